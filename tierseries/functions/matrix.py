@@ -44,6 +44,11 @@ def day_lines(block: ColumnOrName, header_lines: int = HEADER_LINES) -> Column:
     )
 
 
+def day_label(line: ColumnOrName) -> Column:
+    """The day number printed at the start of a line, as text. Decoding never trusts it."""
+    return F.trim(F.substring(line, 1, LABEL_WIDTH))
+
+
 def is_short(line: Column) -> Column:
     """Whether a day line ends before its last cell does."""
     return F.length(line) < LINE_WIDTH

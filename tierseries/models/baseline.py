@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierseries.functions.times import month_of
 from tierseries.model import MONTH_KEY
+from tierseries.sizing import fan_out
 
 CLIP_DEVIATIONS = 3
 
@@ -27,6 +28,7 @@ def quiet_baseline(readings: DataFrame, deviations: float = CLIP_DEVIATIONS) ->
     return (
         readings.groupBy("series_id", month_of("ts").alias("month_start"), "value_nt")
         .count()
+        .transform(fan_out, *MONTH_KEY)
         .groupBy(*MONTH_KEY)
         .agg(
             F.sum("count").alias("n_readings"),

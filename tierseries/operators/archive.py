@@ -8,7 +8,14 @@ from tierseries.functions.times import day_of
 from tierseries.model import FETCH_ORDER, FINAL, MONTH_KEY, PROVISIONAL, REAL_TIME
 from tierseries.operators.catalog import latest_listings
 from tierseries.operators.history import History, along_history
-from tierseries.operators.pages import distinct_fetches, inspect_pages, is_sound, sound_pages
+from tierseries.operators.pages import (
+    distinct_fetches,
+    explode_lines,
+    inspect_pages,
+    is_sound,
+    pages_with_blocks,
+    sound_pages,
+)
 
 MAX_PAGES_PER_MONTH = 20_000
 
@@ -26,6 +33,20 @@ def with_recovery(rejects: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def mislabelled_days(pages: DataFrame) -> DataFrame:
+    """The day lines whose printed number is not their position.
+
+    In a sound page these are the readings whose date rests on position alone. In a page with a
+    line too few or too many, the first of them shows where it was lost or added.
+    """
+    return (
+        explode_lines(pages_with_blocks(pages))
+        .withColumn("label", matrix.day_label("line"))
+        .where(F.ltrim("label", F.lit("0")) != F.col("day_no").cast("string"))
+        .select("fetch_id", *_PAGE_KEY, "day_no", "label", "line")
+    )
+
+
 def refetch_changes(pages: DataFrame, max_pages_per_month: int = MAX_PAGES_PER_MONTH) -> DataFrame:
     """Count the hours that each sound page added, removed and changed since the one before."""
 

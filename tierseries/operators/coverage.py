@@ -71,6 +71,17 @@ def missing_hours(requests: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def absent_years(requests: DataFrame, readings: DataFrame) -> DataFrame:
+    """The requested years of which a series has nothing stored, and how many requests want each."""
+    wanted = (
+        ranges.requested_years(requests)
+        .groupBy("series_id", F.col("year").alias("store_year"))
+        .agg(F.count("*").alias("n_requests"))
+    )
+    stored = readings.select("series_id", F.year("ts").alias("store_year")).distinct()
+    return wanted.join(stored, ["series_id", "store_year"], "left_anti")
+
+
 def missing_months(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """The months in which a request lacks hours, and all twelve of a year with nothing stored."""
     n_missing = F.bit_count("days") * HOURS_PER_DAY - _total_in_request("n_readings")

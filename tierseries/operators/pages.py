@@ -22,6 +22,8 @@ from tierseries.model import FETCH_ORDER, HOUR_KEY, MONTH_KEY, REAL_TIME
 from tierseries.operators.series import keep_last
 from tierseries.sizing import fan_out
 
+_PAGE_COLUMNS = ("fetch_id", *MONTH_KEY, "tier", "fetched_at")
+
 
 def is_sound() -> Column:
     """Whether an inspected page can be trusted."""
@@ -39,6 +41,21 @@ def with_day_lines(pages: DataFrame, header_lines: int = matrix.HEADER_LINES) ->
     return pages.withColumn("lines", evaluated_once(lines))
 
 
+def pages_with_blocks(pages: DataFrame) -> DataFrame:
+    """Each successful fetch that has a data block, sound or not, once and with its ``lines``."""
+    fetched = with_day_lines(pages.where(F.isnull("fetch_error"))).where(F.isnotnull("lines"))
+    return distinct_fetches(fetched.select(*_PAGE_COLUMNS, "lines"))
+
+
+def explode_lines(pages: DataFrame) -> DataFrame:
+    """One row per day ``line``, with its position from 1 as ``day_no``."""
+    return (
+        pages.select("*", F.posexplode("lines").alias("day_no", "line"))
+        .withColumn("day_no", F.col("day_no") + 1)
+        .drop("lines")
+    )
+
+
 def inspect_pages(pages: DataFrame, header_lines: int = matrix.HEADER_LINES) -> DataFrame:
     """Judge every page, without ever failing on one.
 
@@ -72,7 +89,7 @@ def drop_sound_bodies(inspected: DataFrame) -> DataFrame:
 
 def keep_sound(inspected: DataFrame) -> DataFrame:
     """The sound pages among inspected ones, with their cells in place of their bodies."""
-    return inspected.where(is_sound()).select("fetch_id", *MONTH_KEY, "tier", "fetched_at", "days")
+    return inspected.where(is_sound()).select(*_PAGE_COLUMNS, "days")
 
 
 def sound_pages(pages: DataFrame) -> DataFrame:

@@ -11,10 +11,9 @@ from tierseries.functions import matrix
 from tierseries.functions.columns import matches
 from tierseries.functions.readings import mask_sentinel
 from tierseries.functions.times import days_in_month, hour_at, month_of
-from tierseries.model import HOURS_PER_DAY, MONTH_KEY
-from tierseries.operators.pages import distinct_fetches, with_day_lines
-
-_PAGE_COLUMNS = ("fetch_id", *MONTH_KEY, "fetched_at")
+from tierseries.model import HOURS_PER_DAY
+from tierseries.operators.pages import explode_lines, pages_with_blocks
+from tierseries.operators.series import shift_time
 
 
 def split_day_tokens(pages: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def split_day_tokens(pages: DataFrame) -> DataFrame:
 
     ``n_tokens`` counts the tokens found; fewer than 24 means that cells touch.
     """
-    return _token_rows(_pages_with_lines(pages))
+    return _token_rows(pages_with_blocks(pages))
 
 
 def mask_open_tail(token_rows: DataFrame) -> DataFrame:
@@ -36,41 +35,34 @@ def mask_open_tail(token_rows: DataFrame) -> DataFrame:
 def decode_spaced_pages(pages: DataFrame) -> DataFrame:
     """Hourly rows from the pages that were fetched while their month was running.
 
-    ``malformed`` marks a token that is no number of up to four digits. Where ``aligned`` is
-    false the line did not have 24 tokens, so its values may stand at the wrong hours.
+    Token k is the hour that ends at k:00, and is stamped with that hour's start. ``malformed``
+    marks a token that is no number of up to four digits. Where ``aligned`` is false the line did
+    not have 24 tokens, so its values may stand at the wrong hours.
     """
-    running = _pages_with_lines(pages.where(month_of("fetched_at") == F.col("month_start")))
+    running = pages_with_blocks(pages.where(month_of("fetched_at") == F.col("month_start")))
     whole = running.where(F.size("lines") == days_in_month("month_start"))
-    hours_into_month = (F.col("day_no") - 1) * HOURS_PER_DAY + F.col("hour")
+    hour_end = hour_at("month_start", (F.col("day_no") - 1) * HOURS_PER_DAY + F.col("index") + 1)
     number = F.when(matches("token", "-?[0-9]{1,4}"), F.col("token").try_cast("int"))
     return (
         mask_open_tail(_token_rows(whole))
-        .select("*", F.posexplode("tokens").alias("hour", "token"))
+        .select("*", F.posexplode("tokens").alias("index", "token"))
         .withColumn("number", number)
         .select(
             "fetch_id",
             "series_id",
-            hour_at("month_start", hours_into_month).alias("ts"),
+            hour_end.alias("ts"),
             mask_sentinel("number").cast("double").alias("value_nt"),
             (F.isnotnull("token") & F.isnull("number")).alias("malformed"),
             (F.col("n_tokens") == HOURS_PER_DAY).alias("aligned"),
         )
+        .transform(shift_time)
     )
 
 
-def _pages_with_lines(pages: DataFrame) -> DataFrame:
-    fetched = with_day_lines(pages.where(F.isnull("fetch_error")))
-    return distinct_fetches(fetched.where(F.isnotnull("lines")).select(*_PAGE_COLUMNS, "lines"))
-
-
 def _token_rows(pages: DataFrame) -> DataFrame:
     return (
-        pages.select(*_PAGE_COLUMNS, F.posexplode("lines").alias("day_index", "line"))
+        explode_lines(pages)
         .withColumn("found", matrix.spaced_tokens("line"))
-        .select(
-            *_PAGE_COLUMNS,
-            (F.col("day_index") + 1).alias("day_no"),
-            F.size("found").alias("n_tokens"),
-            matrix.hour_tokens("found").alias("tokens"),
-        )
+        .withColumns({"n_tokens": F.size("found"), "tokens": matrix.hour_tokens("found")})
+        .drop("line", "found")
     )

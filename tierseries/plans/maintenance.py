@@ -9,6 +9,7 @@ from tierseries.model import MONTH_KEY
 from tierseries.operators import feed, pages, saved_files
 from tierseries.operators.archive import with_recovery
 from tierseries.operators.summaries import describe_years
+from tierseries.overlap import side_by_side
 from tierseries.scratch import checkpointed, staged
 from tierseries.sizing import fan_out
 from tierseries.sources import text_files
@@ -30,9 +31,12 @@ def quarantine(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
 def rebuild_store(archive: DataFrame, warehouse: Warehouse) -> None:
     """Fill the store from the page archive alone, each month in the best tier ever fetched."""
     inspected = checkpointed(pages.drop_sound_bodies(pages.inspect_pages(archive)))
-    warehouse.rejected_pages.append_new(inspected.where(~pages.is_sound()))
     best = fan_out(pages.best_pages(pages.keep_sound(inspected)), *MONTH_KEY)
-    warehouse.store.replace_years(pages.store_updates(best))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.rejected_pages.append_new(inspected.where(~pages.is_sound())),
+        lambda: warehouse.store.replace_years(pages.store_updates(best)),
+    )
 
 
 def import_year_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -41,9 +45,12 @@ def import_year_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     Bad lines go to the rejects table. A file without any reading replaces nothing.
     """
     lines = staged(saved_files.drop_good_texts(saved_files.year_file_lines(files)), "lines")
-    warehouse.rejected_lines.append_new(lines.where(~saved_files.is_good()))
     readings = saved_files.file_readings(lines)
-    warehouse.store.replace_years(readings)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.rejected_lines.append_new(lines.where(~saved_files.is_good())),
+        lambda: warehouse.store.replace_years(readings),
+    )
     return readings
 
 

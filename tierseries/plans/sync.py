@@ -15,6 +15,7 @@ from tierseries.operators import pages, requests
 from tierseries.operators.catalog import overlay_catalog, tier_intervals
 from tierseries.operators.manifest import months_to_refresh, years_to_check
 from tierseries.operators.summaries import describe_years
+from tierseries.overlap import side_by_side
 from tierseries.scratch import checkpointed
 from tierseries.sizing import fan_out
 from tierseries.sources.catalog_file import CatalogFile
@@ -53,22 +54,23 @@ def sync(typed: DataFrame, warehouse: Warehouse, publisher: Publisher, today: da
     Invalid requests, and pages that are absent or unsound, go to the warehouse's rejects tables
     and stop nothing.
     """
+    spark, store = warehouse.spark, warehouse.store
     checked = checkpointed(requests.validate_requests(typed))
-    warehouse.rejected_requests.append_new(checked.where(~requests.is_valid()))
     valid = checked.where(requests.is_valid())
+    side_by_side(
+        spark,
+        lambda: warehouse.rejected_requests.append_new(checked.where(~requests.is_valid())),
+        lambda: refresh_catalog(warehouse.catalog, publisher.index_pages(valid)),
+    )
 
-    warehouse.store.table.recover()
-    refresh_catalog(warehouse.catalog, publisher.index_pages(valid))
-    planned = checkpointed(plan_refresh(valid, warehouse, today))
-
-    answers = pages.inspect_pages(fan_out(publisher.month_pages(planned), *MONTH_KEY))
-    reason = F.when(F.isnull("fetch_id"), NO_PAGE).otherwise(F.col("reason"))
-    answers = checkpointed(pages.drop_sound_bodies(answers.withColumn("reason", reason)))
-    warehouse.rejected_pages.append_new(answers.where(~pages.is_sound()))
-
+    store.table.recover()
+    answers = _ask(publisher, checkpointed(plan_refresh(valid, warehouse, today)))
     sound = pages.keep_sound(answers)
-    touched = warehouse.store.partitions_of_months(sound)
-    warehouse.store.upsert(pages.store_updates(sound), touched)
+    side_by_side(
+        spark,
+        lambda: warehouse.rejected_pages.append_new(answers.where(~pages.is_sound())),
+        lambda: store.upsert(pages.store_updates(sound), store.partitions_of_months(sound)),
+    )
     return SyncRun(warehouse, valid, answers)
 
 
@@ -108,3 +110,9 @@ def explain_backlog(planned: DataFrame, publisher: Publisher, today: date) -> Da
     )
     page_key = [*MONTH_KEY, "tier"]
     return planned.join(answers, page_key).select(*page_key, cause.alias("cause"))
+
+
+def _ask(publisher: Publisher, planned: DataFrame) -> DataFrame:
+    answers = pages.inspect_pages(fan_out(publisher.month_pages(planned), *MONTH_KEY))
+    reason = F.when(F.isnull("fetch_id"), NO_PAGE).otherwise(F.col("reason"))
+    return checkpointed(pages.drop_sound_bodies(answers.withColumn("reason", reason)))

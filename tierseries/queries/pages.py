@@ -192,6 +192,21 @@ FROM page_hours GROUP BY ALL
 )
 
 
+def mislabelled_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day lines whose printed number differs from the position that dates them."""
+    return archive.mislabelled_days(_month_pages(spark, data_dir))
+
+
+MISLABELLED_DAYS_SQL = statement(
+    PAGES,
+    """
+SELECT fetch_id, series_id, month_start, tier, day_no, trim(line[:3], ' ') AS label, line
+FROM page_lines JOIN day_lines USING (fetch_id)
+WHERE fetch_error IS NULL AND ltrim(label, '0') <> day_no::VARCHAR
+""",
+)
+
+
 def page_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each refetch of a month added, removed and changed."""
     return archive.refetch_changes(_month_pages(spark, data_dir))

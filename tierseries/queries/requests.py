@@ -83,6 +83,23 @@ FROM request_hours LEFT JOIN hourly_store USING (series_id, ts) WHERE value_nt I
 )
 
 
+def absent_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested years that the store lacks entirely, which a sync loads whole."""
+    tables = Tables(spark, data_dir)
+    return coverage.absent_years(tables.valid_requests(), tables.readings())
+
+
+ABSENT_YEARS_SQL = statement(
+    READINGS,
+    REQUESTS,
+    """
+SELECT series_id, year(ts)::INT AS store_year, count(DISTINCT request_id) AS n_requests
+FROM request_hours h ANTI JOIN readings r ON r.series_id = h.series_id AND year(r.ts) = year(h.ts)
+GROUP BY ALL
+""",
+)
+
+
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which each request lacks hours, with absent years in full."""
     tables = Tables(spark, data_dir)

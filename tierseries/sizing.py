@@ -26,14 +26,18 @@ def as_lookup(rows: DataFrame, row_bytes: int | None = None) -> DataFrame:
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows that are about to be multiplied over all tasks.
+    """Spread rows that are small, but about to cause much work, over all tasks.
 
     Adaptive execution sizes tasks by their input, so it would give a few megabytes of ranges to
     one task even though they expand into billions of hours.
     """
-    spark = rows.sparkSession
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session wants for a large shuffle, and at least one per core."""
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism), *keys)
+    return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

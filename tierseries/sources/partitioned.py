@@ -17,8 +17,10 @@ from pyspark.sql.types import StructType
 
 from tierseries.filesystem import Location
 from tierseries.functions.columns import ColumnOrName
+from tierseries.sizing import task_count
 
-_PARTITION_BYTES = 2**30
+_PARTITION_BYTES = 256 * 2**20
+_MIN_LANES_PER_YEAR = 64
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class Spread:
 
     @classmethod
     def for_size(cls, n_bytes: int) -> "Spread":
-        """A spread that keeps partitions near a gigabyte even if all data lies in one year."""
+        """A spread that keeps partitions under 256 MB even if all data lies in one year."""
         n_parts = max(1, math.ceil(n_bytes / _PARTITION_BYTES))
         return cls(by_month=n_parts > 1, buckets=math.ceil(n_parts / 12))
 
@@ -81,10 +83,11 @@ class PartitionedTable:
     ) -> DataFrame:
         """All rows, or those in folders that agree with one of ``partitions`` on the levels ``by``."""
         levels = [name for name in self._levels if name in by and partitions is not None]
-        folders = [self.path]
+        folders = [self.path] if self.exists() else []
         if "year" in levels:
-            folders = [f"{self.path}/year={year}" for year in sorted({p.year for p in partitions})]
-        folders = [folder for folder in folders if Location(self.spark, folder).exists()]
+            wanted = tuple({f"/year={partition.year}" for partition in partitions})
+            years = Location(self.spark, f"{self.path}/year=*").matches()
+            folders = [folder for folder in years if folder.endswith(wanted)]
         if not folders or (partitions is not None and not partitions):
             return self._blank_rows(self.spark.range(0)).select(*self._schema.names).limit(0)
         schema = ", ".join([self.layout.schema, *[f"{name} int" for name in self._levels]])
@@ -124,7 +127,7 @@ class PartitionedTable:
             self.overwrite(rows)
             return
         both = self._placed(rows).unionByName(self._placed(self._rows_beside(rows, partitions)))
-        rivals = Window.partitionBy(*self._levels, *self.layout.key).orderBy(*order)
+        rivals = Window.partitionBy(*self._levels, *self.layout.key, "lane").orderBy(*order)
         beaten = F.lead(F.lit(True)).over(rivals)
         winners = self._clustered(both).withColumn("beaten", beaten).where(F.isnull("beaten"))
         self._write(winners.drop("beaten"), "overwrite")
@@ -175,14 +178,23 @@ class PartitionedTable:
         return rows.to(self._schema).withColumns(self._levels)
 
     def _clustered(self, placed: DataFrame) -> DataFrame:
-        """Ranges give even tasks whatever the skew, few files, and tight statistics per file."""
-        return placed.repartitionByRange(*self._levels, *self.layout.key)
+        """Give each partition to a few tasks, its lanes: enough to use the cluster, yet few files.
+
+        A lane takes whole months of a series, which keeps files compact and splits a hot series.
+        """
+        per_year = self.spread.buckets * (12 if "month" in self._levels else 1)
+        n_lanes = math.ceil(max(task_count(self.spark), _MIN_LANES_PER_YEAR) / per_year)
+        dated_by = self.layout.dated_by
+        parts = [F.month(name) if name == dated_by else name for name in self.layout.key]
+        lane = F.pmod(F.hash(*parts), F.lit(n_lanes))
+        return placed.withColumn("lane", lane).repartition(*self._levels, "lane")
 
     def _write(self, clustered: DataFrame, mode: str) -> None:
         if not self.exists():
             self._spread_file.create_text(json.dumps(asdict(self.spread)))
         (
-            clustered.sortWithinPartitions(*self._levels, *self.layout.key)
+            clustered.drop("lane")
+            .sortWithinPartitions(*self._levels, *self.layout.key)
             .write.partitionBy(*self._levels)
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode=mode)

@@ -1,5 +1,7 @@
 """A folder of Parquet tables, one ``<name>.parquet`` each, read with their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierseries import model
@@ -36,17 +38,22 @@ class Tables:
         self.spark = spark
         self._folder = folder
 
-    def read(self, name: str) -> DataFrame:
-        """A whole table.
+    def scan(self, name: str) -> DataFrame:
+        """A whole table, in the splits in which it lies on disk."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    def read(self, name: str, deal_by: Sequence[str] = ()) -> DataFrame:
+        """A whole table, ready for parallel work.
 
         Documents compress so well that minutes of parsing can fit in one scan split. If a table of
-        them is too small to give every core a split, it is dealt out first.
+        them is too small to give every core a split, it is dealt out first. ``deal_by`` asks the
+        same for any other table.
         """
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        keys = deal_by or _DOCUMENT_KEYS.get(name)
         cores = self.spark.sparkContext.defaultParallelism
-        if name in _DOCUMENT_KEYS and self.size(name) < cores * _SMALLEST_SCAN_SPLIT:
-            return rows.repartition(cores, *_DOCUMENT_KEYS[name])
-        return rows
+        if keys and self.size(name) < cores * _SMALLEST_SCAN_SPLIT:
+            return self.scan(name).repartition(cores, *keys)
+        return self.scan(name)
 
     def size(self, name: str) -> int:
         """The bytes that a table takes on disk."""

@@ -34,6 +34,7 @@ _ANSWER_FIELDS = pa.schema(
     }
 )
 _BODIES_PER_BATCH = 64
+_WEB_SCHEMES = ("http", "https")
 _TRANSIENT_STATUS = (408, 429, 500, 502, 503, 504)
 
 
@@ -42,19 +43,19 @@ class FetchPolicy:
     """How to treat the publishers.
 
     ``max_parallel`` is the most retrievals that run at once; by default, one per core. Addresses
-    come from data, so ``file`` has to be named in ``schemes`` before local files can be read.
+    come from data, so a mirror on a file system is only read if its scheme is in ``schemes``.
     """
 
     max_parallel: int | None = None
     timeout_seconds: float = 30.0
     attempts: int = 3
     backoff_seconds: float = 1.0
-    schemes: tuple[str, ...] = ("http", "https")
+    schemes: tuple[str, ...] = _WEB_SCHEMES
 
 
 def save_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
     """Write each ``body`` to its ``path``, by way of a hidden name so that none is seen in part."""
-    files, root = pyarrow.fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
+    files, root = _file_system(root_uri)
     for batch in batches:
         for path, body in zip(batch["path"].to_pylist(), batch["body"]):
             if ".." in path.split("/"):
@@ -84,8 +85,13 @@ def retrieve(url: str | None, policy: FetchPolicy) -> bytes:
     """The body at ``url``. Failures that may pass are tried again, with growing pauses."""
     if url is None:
         raise ValueError("no address")
-    if urllib.parse.urlsplit(url).scheme not in policy.schemes:
+    scheme = urllib.parse.urlsplit(url).scheme
+    if scheme not in policy.schemes:
         raise ValueError(f"the scheme is not one of {', '.join(policy.schemes)}")
+    if scheme not in _WEB_SCHEMES:
+        files, path = _file_system(url)
+        with files.open_input_stream(path, compression=None) as stream:
+            return stream.read()
     attempt = 1
     while True:
         try:
@@ -98,6 +104,10 @@ def retrieve(url: str | None, policy: FetchPolicy) -> bytes:
         attempt += 1
 
 
+def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def _answer(url: str | None, policy: FetchPolicy) -> dict:
     answer = {"fetch_id": secrets.randbits(63), "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
     try:

@@ -1,8 +1,12 @@
 """Run a streaming job over history that has been archived as tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierseries.filesystem import Location
+from tierseries.overlap import side_by_side
 from tierseries.scratch import scratch_path
 from tierseries.sources.tables import SCHEMAS, Tables
 from tierseries.streaming.job import StreamJob, read_inbox
@@ -24,17 +28,24 @@ def backfill(job: StreamJob, tables: Tables, *names: str, n_deliveries: int = 3)
     """
     spark = tables.spark
     inboxes = {name: scratch_path(spark, f"{name}-inbox") for name in names}
-    parts = {name: _by_arrival(tables.read(name), ARRIVAL_IDS[name], n_deliveries) for name in names}
+    side_by_side(
+        spark, *[partial(_hold_back, tables, name, inboxes[name], n_deliveries) for name in names]
+    )
     for delivery in range(n_deliveries):
-        for name in names:
-            parts[name][delivery].write.parquet(f"{inboxes[name]}/{delivery}")
+        for inbox in inboxes.values():
+            held = Location(spark, f"{inbox}-held/delivery={delivery}")
+            if held.exists():
+                held.move_to(Location(spark, f"{inbox}/{delivery}"))
         job.catch_up(*[read_inbox(spark, inboxes[name], SCHEMAS[name]) for name in names])
     return job.result()
 
 
-def _by_arrival(rows: DataFrame, arrival_id: str, n_parts: int) -> list[DataFrame]:
-    least, greatest = rows.agg(F.min(arrival_id), F.max(arrival_id)).fillna(0).first()
-    ends = [least + (greatest - least) * part // n_parts for part in range(1, n_parts + 1)]
-    arrival = F.col(arrival_id)
-    later = [(arrival > after) & (arrival <= end) for after, end in zip(ends, ends[1:])]
-    return [rows.where(condition) for condition in [arrival <= ends[0], *later]]
+def _hold_back(tables: Tables, name: str, inbox: str, n_deliveries: int) -> None:
+    """Make the inbox, and cut the table beside it into equal ranges of its arrival ids."""
+    Location(tables.spark, inbox).create_folder()
+    arrival = F.col(ARRIVAL_IDS[name])
+    least, greatest = tables.scan(name).agg(F.min(arrival), F.max(arrival)).fillna(0).first()
+    starts = [least + (greatest - least + 1) * n // n_deliveries for n in range(1, n_deliveries)]
+    delivery = sum([(arrival >= start).cast("int") for start in starts], F.lit(0))
+    rows = tables.read(name, deal_by=[ARRIVAL_IDS[name]]).withColumn("delivery", delivery)
+    rows.write.partitionBy("delivery").parquet(f"{inbox}-held")

@@ -32,6 +32,9 @@ class StreamJob(ABC):
 
     name: str
 
+    # An update reads its batch more than once. That is only worth a cache if it means parsing.
+    parses_documents = False
+
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
@@ -64,7 +67,8 @@ class StreamJob(ABC):
         return self.warehouse.table(f"{self.name}/{name}", layout, spread)
 
     def _run_batch(self, batch: DataFrame, _batch_no: int) -> None:
-        batch.persist()
+        if self.parses_documents:
+            batch.persist()
         try:
             self.update(batch)
         finally:

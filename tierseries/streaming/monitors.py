@@ -90,6 +90,7 @@ class SeriesFreshness(StreamJob):
     """
 
     name = "series_freshness"
+    parses_documents = True
 
     def __init__(self, warehouse: Warehouse, now: datetime):
         super().__init__(warehouse)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tierseries.operators import pages
+from tierseries.overlap import side_by_side
 from tierseries.streaming.job import StreamJob
 
 
@@ -10,14 +11,19 @@ class StoreRefresh(StreamJob):
     """Upserts every sound page, and puts each unsound one into the rejects table once."""
 
     name = "store_refresh"
+    parses_documents = True
 
     def prepare(self, month_pages: DataFrame) -> DataFrame:
         return pages.drop_sound_bodies(pages.inspect_pages(month_pages))
 
     def update(self, batch: DataFrame) -> None:
-        self.warehouse.rejected_pages.append_new(batch.where(~pages.is_sound()))
         store, sound = self.warehouse.store, pages.keep_sound(batch)
-        store.upsert(pages.net_store_updates(sound), store.partitions_of_months(sound))
+        touched = store.partitions_of_months(sound)
+        side_by_side(
+            self.warehouse.spark,
+            lambda: self.warehouse.rejected_pages.append_new(batch.where(~pages.is_sound())),
+            lambda: store.upsert(pages.net_store_updates(sound), touched),
+        )
 
     def result(self) -> DataFrame:
         return self.warehouse.store.readings()

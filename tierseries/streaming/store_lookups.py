@@ -46,6 +46,7 @@ class TierPromotions(StreamJob):
     """The best tier in which each month was ever listed, and the stored readings behind it."""
 
     name = "tier_promotions"
+    parses_documents = True
 
     def __init__(self, warehouse: Warehouse, readings: DataFrame):
         super().__init__(warehouse)
