@@ -31,4 +31,5 @@ def _types(table: pa.Table) -> list:
 def _sorted(table: pa.Table) -> pd.DataFrame:
     scalars = [field for field in table.schema if not pa.types.is_list(field.type)]
     exact_first = sorted(scalars, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pandas()
+    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
+    return ordered.to_pandas(date_as_object=False)
