@@ -46,10 +46,3 @@ def data_dir(request):
 def warehouse(spark, tmp_path):
     """Laid out as a large one would be. The named queries cover the small layout."""
     return Warehouse(spark, str(tmp_path / "ware house"), Spread(by_month=True, buckets=3))
-
-
-@pytest.fixture
-def no_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -19,9 +19,9 @@ def test_year_files_hold_readings_in_time_order_and_other_years_stay(spark, tmp_
     maintenance.export_years(store_rows(spark, series_rows(rows[0][1], [5, 5])), str(tmp_path))
     maintenance.export_years(store_rows(spark, rows[:0:-1]), str(tmp_path))
 
-    assert {path.name: path.read_text() for path in (tmp_path / "1").iterdir()} == {
-        "2023.txt": "Date\tValues\tdatatype\n2023-12-31 23:00:00\t5\tF\n",
-        "2024.txt": "Date\tValues\tdatatype\n"
+    assert {path.name: path.read_text() for path in (tmp_path / "0").iterdir()} == {
+        "1_2023.txt": "Date\tValues\tdatatype\n2023-12-31 23:00:00\t5\tF\n",
+        "1_2024.txt": "Date\tValues\tdatatype\n"
         "2024-01-01 00:00:00\t-12\tP\n2024-01-01 02:00:00\t-105\tP\n",
     }
 
@@ -29,7 +29,7 @@ def test_year_files_hold_readings_in_time_order_and_other_years_stay(spark, tmp_
 def test_importing_an_export_gives_the_readings_back(spark, awkward_dir, warehouse, tmp_path):
     readings = Tables(spark, awkward_dir).readings().drop("fetched_at")
     folder = str(tmp_path / "export")
-    maintenance.export_years(readings, folder, prefix="index_")
+    maintenance.export_years(readings, folder)
     maintenance.import_year_files(text_files.read_year_files(spark, folder), warehouse)
     assert_same_rows(warehouse.store.readings().drop("fetched_at"), readings.toArrow())
     assert warehouse.rejected_lines.read().isEmpty()
@@ -62,9 +62,9 @@ def test_month_files_keep_missing_hours_and_are_replaced(spark, tmp_path):
         fetched = month_pages(spark, page(1, month("2024-02"), {at("2024-02-01 01:00"): value}))
         maintenance.export_recent_months(fetched, date(2024, 3, 20), str(tmp_path))
 
-    (file,) = (tmp_path / "1").iterdir()
+    (file,) = (tmp_path / "0").iterdir()
     lines = file.read_text().splitlines()
-    assert (file.name, len(lines)) == ("2024-02.txt", 697)
+    assert (file.name, len(lines)) == ("1_2024-02.txt", 697)
     assert lines[:3] == ["Date\tvalue", "2024-02-01 00:00:00\t", "2024-02-01 01:00:00\t-12"]
 
 

@@ -84,7 +84,7 @@ def test_the_current_month_needs_no_store(collector, tmp_path):
     hours = collector.current_month(save_to=str(tmp_path / "saved")).toArrow()
     assert hours["ts"].to_pylist() == hours_of(MARCH)
     assert hours["value_nt"].to_pylist() == [-60] + [None] * 743
-    assert {path.name for path in (tmp_path / "saved/1").iterdir()} == {"2024-02.txt", "2024-03.txt"}
+    assert {path.stem for path in (tmp_path / "saved/0").iterdir()} == {"1_2024-02", "1_2024-03"}
     assert not collector.warehouse.store.table.exists()
 
 
@@ -137,4 +137,4 @@ def test_the_command_line_syncs_and_exports(spark, site, tmp_path):
     main(["export-years", *stored, str(tmp_path / "years")])
 
     assert counts(spark.read.parquet(output)) == [("RT", -3, 24)]
-    assert len((tmp_path / "years/1/2024.txt").read_text().splitlines()) == 1 + 744 + 696 + 1
+    assert len((tmp_path / "years/0/1_2024.txt").read_text().splitlines()) == 1 + 744 + 696 + 1

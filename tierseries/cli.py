@@ -86,7 +86,7 @@ def _import_years(spark: SparkSession, arguments: Arguments) -> None:
 def _export_years(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """write the store as one text file per series and year"""
     readings = _warehouse(spark, arguments).store.readings()
-    return maintenance.export_years(readings, arguments.path, arguments.prefix)
+    return maintenance.export_years(readings, arguments.path)
 
 
 def _follow(spark: SparkSession, arguments: Arguments) -> None:
@@ -155,8 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-feed", _merge_feed, stored, located)
     importer = add("import-years", _import_years, stored, located)
     importer.add_argument("--series-id", type=int, help="the folder is flat and holds this series")
-    exporter = add("export-years", _export_years, stored, located)
-    exporter.add_argument("--prefix", default="", help="start of each name, ending in an underscore")
+    add("export-years", _export_years, stored, located)
     follower = add("follow", _follow, stored, located)
     follower.add_argument("--every", help="keep running, with a batch every so often: '5 minutes'")
     query = add("query", _query)

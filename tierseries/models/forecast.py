@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tierseries.functions.times import zoneless
 from tierseries.model import HOUR_KEY, HOURS_PER_DAY
-from tierseries.models.linear import LinearScore, clamp, fit_score
+from tierseries.models.linear import LinearScore, clamp, fit_least_squares
 from tierseries.operators.blocks import block_window, neighbour, with_margins, without_margins
 
 HORIZON_HOURS = 6
@@ -25,7 +25,7 @@ def fit_forecast(readings: DataFrame, before: datetime) -> LinearScore:
     """Learn from the readings earlier than ``before``, and from no others."""
     cases = _with_context(readings.where(F.col("ts") < zoneless(before)))
     change = F.col("actual_nt") - F.col("value_nt")
-    return fit_score(cases.where(change.isNotNull()), _features(), change, "gaussian", F.lit(1))
+    return fit_least_squares(cases.where(change.isNotNull()), _features(), change)
 
 
 def forecast(readings: DataFrame, model: LinearScore, since: datetime) -> DataFrame:

@@ -1,15 +1,17 @@
-"""A generalised linear model that Spark ML fits and a plain column expression applies."""
+"""Linear models that are fitted on the cluster and applied as plain column expressions."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Just enough of a penalty to keep the equations solvable when a feature is constant.
-_RIDGE = 1e-6
+from tierseries.scratch import checkpointed
+
+Features = Mapping[str, Column]
 
 
 @dataclass(frozen=True)
@@ -19,32 +21,43 @@ class LinearScore:
     intercept: float = 0.0
     weights: Mapping[str, float] = field(default_factory=dict)
 
-    def of(self, features: Mapping[str, Column]) -> Column:
+    def of(self, features: Features) -> Column:
         """The score of a row, given the expression behind each feature."""
         terms = [features[name] * weight for name, weight in self.weights.items()]
         return sum(terms, F.lit(self.intercept))
 
 
-def fit_score(
-    cases: DataFrame, features: Mapping[str, Column], label: Column, family: str, weight: Column
-) -> LinearScore:
-    """Fit a ``gaussian`` or ``binomial`` model. Without any case, the score is always zero."""
-    columns = {**features, "label": label, "weight": weight}
-    table = cases.select(*[value.cast("double").alias(name) for name, value in columns.items()])
-    table.persist()
-    try:
-        if table.count() == 0:
-            return LinearScore()
-        assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
-        regression = GeneralizedLinearRegression(
-            family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3
-        )
-        model = regression.fit(assembled)
-    finally:
-        table.unpersist()
+def fit_least_squares(cases: DataFrame, features: Features, label: Column) -> LinearScore:
+    """Ordinary least squares in one pass, which needs no cache of the cases.
+
+    Spark sums the products of all columns, and the small system that they form is solved in a way
+    that tolerates constant features. Without any case the score is always zero.
+    """
+    columns = {"one": F.lit(1), **features, "label": label}
+    names = list(columns)
+    upper = np.triu_indices(len(names))
+    products = [f"coalesce(sum({names[a]} * {names[b]}), 0)" for a, b in zip(*upper)]
+    sums = np.zeros((len(names), len(names)))
+    sums[upper] = sums.T[upper] = _as_doubles(cases, columns).selectExpr(*products).first()
+    intercept, *weights = np.linalg.lstsq(sums[:-1, :-1], sums[:-1, -1], rcond=None)[0].tolist()
+    return LinearScore(intercept, dict(zip(features, weights)))
+
+
+def fit_logistic(cases: DataFrame, features: Features, label: Column, weight: Column) -> LinearScore:
+    """The log-odds of a true label. Without any case the score is always zero."""
+    table = checkpointed(_as_doubles(cases, {**features, "label": label, "weight": weight}))
+    if table.isEmpty():
+        return LinearScore()
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
+    regression = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-6, tol=1e-5)
+    model = regression.fit(assembled)
     return LinearScore(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value, held between two limits."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def _as_doubles(rows: DataFrame, columns: Features) -> DataFrame:
+    return rows.select(*[value.cast("double").alias(name) for name, value in columns.items()])

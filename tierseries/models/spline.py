@@ -63,7 +63,8 @@ def _knots_by_block(readings: DataFrame) -> DataFrame:
         .select(*_BLOCK_KEY, tails.alias("before"), heads.alias("after"))
         .withColumns({"before": _tail("before"), "after": _head("after")})
     )
-    return blocks.join(margins.hint("merge"), _BLOCK_KEY)
+    # An outer join adds no filter to either side, so both read the same shuffle of the readings.
+    return blocks.join(margins, _BLOCK_KEY, "full")
 
 
 def _head(knots: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierseries.functions.readings import is_storm
 from tierseries.functions.times import zoneless
 from tierseries.model import HOUR_KEY, STORM_THRESHOLD_NT
-from tierseries.models.linear import LinearScore, clamp, fit_score
+from tierseries.models.linear import LinearScore, clamp, fit_logistic
 from tierseries.operators.blocks import block_window, neighbour, with_margins, without_margins
 
 HORIZON_HOURS = 6
@@ -29,7 +29,7 @@ def fit_warning(readings: DataFrame, before: datetime) -> LinearScore:
         .groupBy("margin", "change_1h", "change_3h", "storm_follows")
         .count()
     )
-    return fit_score(counts, _features(), F.col("storm_follows"), "binomial", F.col("count"))
+    return fit_logistic(counts, _features(), F.col("storm_follows"), F.col("count"))
 
 
 def warn(readings: DataFrame, model: LinearScore, since: datetime) -> DataFrame:

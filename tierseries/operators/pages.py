@@ -124,21 +124,16 @@ def decode_hours(sound: DataFrame) -> DataFrame:
     return (
         page_days(sound)
         .withColumn("hour", F.explode(matrix.hours_of_day()))
-        .select(
-            "fetch_id",
-            "series_id",
-            hour_at("obs_date", F.col("hour")).alias("ts"),
-            matrix.cell_value("cells", "hour").alias("value_nt"),
-            "tier",
-            "fetched_at",
-        )
+        .withColumn("ts", hour_at("obs_date", F.col("hour")))
+        .withColumn("value_nt", matrix.cell_value("cells", "hour"))
+        .select("fetch_id", *HOUR_KEY, "value_nt", "tier", "fetched_at", "month_start")
     )
 
 
 def store_updates(sound: DataFrame) -> DataFrame:
     """What pages have to say to the store: readings, and deletions once their month is over."""
-    hours = decode_hours(sound).where(~fetched_while_open("ts") | has_reading())
-    return hours.withColumnRenamed("fetch_id", "delivery_id")
+    hours = decode_hours(sound).where(~fetched_while_open("month_start") | has_reading())
+    return hours.withColumnRenamed("fetch_id", "delivery_id").drop("month_start")
 
 
 def net_store_updates(sound: DataFrame) -> DataFrame:

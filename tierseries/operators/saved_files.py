@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierseries.functions.columns import evaluated_once, matches
 from tierseries.functions.readings import mask_sentinel
-from tierseries.functions.times import hour_at, month_of
+from tierseries.functions.times import hour_at, month_of, month_text
 from tierseries.model import HOUR_KEY, MONTH_KEY, REAL_TIME, TIERS
 from tierseries.operators.series import append_series, drop_missing, keep_last
 from tierseries.sizing import as_lookup, fan_out
@@ -45,19 +45,19 @@ def is_good() -> Column:
 
 def year_file_lines(files: DataFrame) -> DataFrame:
     """One row per data line of the year files; see :func:`is_good` for those that parsed."""
-    lines = _parse_lines(files, YEAR_FORMAT, F.year("day") == F.col("file_year"))
-    return lines.withColumn("tier", _field(3))
+    lines = _parse_lines(files, YEAR_FORMAT, F.format_string("%04d-", "file_year"))
+    return lines.withColumn("tier", F.substring_index("line", "\t", -1))
 
 
 def month_file_lines(files: DataFrame) -> DataFrame:
     """One row per data line of the month files, which are all real-time."""
-    lines = _parse_lines(files, MONTH_FORMAT, month_of("day") == F.col("month_start"))
+    lines = _parse_lines(files, MONTH_FORMAT, month_text("month_start"))
     return lines.withColumn("tier", F.lit(REAL_TIME))
 
 
 def drop_good_texts(lines: DataFrame) -> DataFrame:
     """Null the text of the lines that parsed. Only bad ones are worth keeping as they were."""
-    return lines.withColumn("line", F.when(~is_good(), F.col("line"))).drop("date_text")
+    return lines.withColumn("line", F.when(~is_good(), F.col("line")))
 
 
 def file_readings(lines: DataFrame) -> DataFrame:
@@ -128,29 +128,29 @@ def render_month_files(rows: DataFrame) -> DataFrame:
     return _render(rows.withColumn("month_start", month_of("ts")), MONTH_KEY, MONTH_FORMAT)
 
 
-def _field(position: int) -> Column:
-    return F.split_part("line", F.lit("\t"), F.lit(position))
-
-
-def _parse_lines(files: DataFrame, text_format: TextFormat, in_period: Column) -> DataFrame:
+def _parse_lines(files: DataFrame, text_format: TextFormat, period: Column) -> DataFrame:
+    """The time has a fixed width, so a line that fits the pattern is cut by position."""
     lines = F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
-    well_formed = matches("line", text_format.line_pattern)
-    day = F.when(well_formed, F.substring("line", 1, 10).try_cast("date"))
-    ts = hour_at("day", F.substring("line", 12, 2).try_cast("int"))
+    day, hour = F.substring("line", 1, 10), F.substring("line", 12, 2)
+    value = F.substring_index(F.substr("line", F.lit(21)), "\t", 1)
+    fields = F.struct(
+        hour_at(day.try_cast("date"), hour.cast("int")).alias("ts"),
+        F.when(value != "", value.cast("double")).alias("value"),
+    )
+    well_formed = F.startswith("line", "period") & matches("line", text_format.line_pattern)
     return (
-        files.select("*", F.posexplode(lines).alias("line_index", "line"))
-        .drop("file_text")
+        files.withColumn("period", period)
+        .select("*", F.posexplode(lines).alias("line_no", "line"))
         .where(~F.col("line").isin("", text_format.header))
-        .withColumn("day", evaluated_once(day))
+        .withColumn("fields", evaluated_once(F.when(well_formed, fields)))
         .withColumns(
             {
-                "line_no": F.col("line_index") + 1,
-                "date_text": _field(1),
-                "ts": F.when(in_period, ts),
-                "value_nt": mask_sentinel(F.nullif(_field(2), F.lit("")).try_cast("double")),
+                "line_no": F.col("line_no") + 1,
+                "ts": F.col("fields.ts"),
+                "value_nt": mask_sentinel("fields.value"),
             }
         )
-        .drop("line_index", "day")
+        .drop("file_text", "period", "fields")
     )
 
 

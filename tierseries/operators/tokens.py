@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierseries.functions import matrix
-from tierseries.functions.columns import matches
+from tierseries.functions.columns import evaluated_once, matches
 from tierseries.functions.readings import mask_sentinel
 from tierseries.functions.times import days_in_month, hour_at, month_of
 from tierseries.model import HOURS_PER_DAY
@@ -45,7 +45,7 @@ def decode_spaced_pages(pages: DataFrame) -> DataFrame:
     number = F.when(matches("token", "-?[0-9]{1,4}"), F.col("token").try_cast("int"))
     return (
         mask_open_tail(_token_rows(whole))
-        .select("*", F.posexplode("tokens").alias("index", "token"))
+        .select("*", F.posexplode_outer("tokens").alias("index", "token"))
         .withColumn("number", number)
         .select(
             "fetch_id",
@@ -62,7 +62,7 @@ def decode_spaced_pages(pages: DataFrame) -> DataFrame:
 def _token_rows(pages: DataFrame) -> DataFrame:
     return (
         explode_lines(pages)
-        .withColumn("found", matrix.spaced_tokens("line"))
+        .withColumn("found", evaluated_once(matrix.spaced_tokens("line")))
         .withColumns({"n_tokens": F.size("found"), "tokens": matrix.hour_tokens("found")})
         .drop("line", "found")
     )

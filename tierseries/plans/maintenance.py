@@ -65,9 +65,9 @@ def restore_years(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return restored.join(years, ["series_id", "store_year"], "right").fillna(False, ["restored"])
 
 
-def export_years(rows: DataFrame, root: str, prefix: str = "") -> DataFrame:
+def export_years(rows: DataFrame, root: str) -> DataFrame:
     """Save one text file per series and year, and describe the folder as read back."""
-    text_files.write_year_files(saved_files.render_year_files(rows), root, prefix)
+    text_files.write_year_files(saved_files.render_year_files(rows), root)
     return saved_files.describe_year_files(text_files.read_year_files(rows.sparkSession, root))
 
 

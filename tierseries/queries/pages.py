@@ -39,7 +39,7 @@ def _sound_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_month_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound page as hourly rows, one set per fetch."""
-    return pages.decode_hours(_sound_fetches(spark, data_dir))
+    return pages.decode_hours(_sound_fetches(spark, data_dir)).drop("month_start")
 
 
 DECODE_MONTH_PAGES_SQL = statement(
@@ -82,7 +82,7 @@ def export_monthly_files(spark: SparkSession, data_dir: str, today: date = TODAY
     """Save the last and the current real-time month as text files, and read their lines back."""
     root = scratch_path(spark, "month-files")
     lines = maintenance.export_recent_months(_month_pages(spark, data_dir), today, root)
-    return lines.select(*MONTH_KEY, "date_text", "value_nt")
+    return lines.select(*MONTH_KEY, F.substring_index("line", "\t", 1).alias("date_text"), "value_nt")
 
 
 EXPORT_MONTHLY_FILES_SQL = statement(

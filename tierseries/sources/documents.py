@@ -10,6 +10,17 @@ from tierseries.filesystem import Location
 from tierseries.functions.columns import ColumnOrName, as_column
 from tierseries.sources.transfer import save_files
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SERIES_PER_SHELF = 1000
+
+
+def shelf() -> Column:
+    """The name of a folder that a thousand neighbouring series share.
+
+    One folder for all series would grow without limit, and one each would be slow to list.
+    """
+    return F.expr(f"series_id div {_SERIES_PER_SHELF}")
+
 
 def write_documents(rows: DataFrame, root: str, path: Column, text: ColumnOrName) -> None:
     """Save each row's ``text`` in UTF-8 at its ``path`` under ``root``; a null text is no file.
@@ -30,7 +41,6 @@ def write_documents(rows: DataFrame, root: str, path: Column, text: ColumnOrName
 
 def read_documents(reader: DataFrameReader | DataStreamReader, root: str, names: str) -> DataFrame:
     """The ``path`` and whole ``text`` of each non-empty file under ``root`` whose name matches."""
-    files = reader.schema("text string").text(
-        root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names
-    )
-    return files.select(F.col("_metadata.file_path").alias("path"), "text")
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA)
+    found = files.load(root, recursiveFileLookup=True, pathGlobFilter=names)
+    return found.select("path", F.col("content").cast("string").alias("text"))

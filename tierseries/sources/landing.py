@@ -1,6 +1,6 @@
 """A landing tree of month pages, with one file per fetch::
 
-    <series_id>/<tier>/<YYYY-MM>_<fetched_at>_<fetch_id>.html
+    <YYYY-MM>/<shelf>/<series_id>_<tier>_<fetched_at>_<fetch_id>.html
 
 A refetch never replaces an earlier file, because a file stream ignores a path that it has seen.
 """
@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tierseries.functions.times import month_text, parse_month
 from tierseries.operators.pages import distinct_fetches
-from tierseries.sources.documents import read_documents, write_documents
+from tierseries.sources.documents import read_documents, shelf, write_documents
 
-_PATH = r"/(-?\d+)/([A-Z]+)/(\d{4}-\d\d)_([-\d]+T[\dh.]+)_(-?\d+)\.html$"
+_PATH = r"/(\d{4}-\d\d)/[^/]+/(-?\d+)_([A-Z]+)_([-\d]+T[\dh.]+)_(-?\d+)\.html$"
 
 # Spaces and colons do not travel well in file names: 11:05:00 is written T11h05h00.
 _IN_TIME, _IN_NAME = " :", "Th"
@@ -22,8 +22,8 @@ _IN_TIME, _IN_NAME = " :", "Th"
 def land_pages(pages: DataFrame, root: str) -> None:
     """Save the body of every fetch that has one, sound or not."""
     stamp = F.translate(F.col("fetched_at").cast("string"), _IN_TIME, _IN_NAME)
-    name = F.concat_ws("_", month_text("month_start"), stamp, "fetch_id")
-    path = F.concat_ws("/", "series_id", "tier", F.concat(name, F.lit(".html")))
+    name = F.concat_ws("_", "series_id", "tier", stamp, "fetch_id")
+    path = F.concat_ws("/", month_text("month_start"), shelf(), F.concat(name, F.lit(".html")))
     write_documents(distinct_fetches(pages.where(F.col("html") != "")), root, path, "html")
 
 
@@ -38,9 +38,9 @@ def read_landed_pages(reader: DataFrameReader | DataStreamReader, root: str) ->
         .where(F.col("path").rlike(_PATH))
         .select(
             part(5).try_cast("bigint").alias("fetch_id"),
-            part(1).try_cast("bigint").alias("series_id"),
-            parse_month(part(3)).alias("month_start"),
-            part(2).alias("tier"),
+            part(2).try_cast("bigint").alias("series_id"),
+            parse_month(part(1)).alias("month_start"),
+            part(3).alias("tier"),
             F.col("path").alias("url"),
             F.col("text").alias("html"),
             F.translate(part(4), _IN_NAME, _IN_TIME).try_cast("timestamp_ntz").alias("fetched_at"),

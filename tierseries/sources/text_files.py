@@ -1,53 +1,55 @@
 """Folders of tab-separated files::
 
-    <series_id>/<YYYY>.txt       one year of a series
-    <series_id>/<YYYY-MM>.txt    one real-time month
+    <shelf>/<series_id>_<YYYY>.txt       one year of a series
+    <shelf>/<series_id>_<YYYY-MM>.txt    one real-time month
 
 Files are read whole, because the order of their lines matters. None is larger than a year.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierseries.functions.times import month_text, parse_month
-from tierseries.sources.documents import read_documents, write_documents
+from tierseries.sources.documents import read_documents, shelf, write_documents
 
-_SERIES_FOLDER = r"/(-?\d+)/[^/]+$"
-_YEAR_NAME = r"/(?:[^/]*_)?(\d+)\.txt$"
-_MONTH_NAME = r"/(\d{4}-\d\d)\.txt$"
+_NAME = r"/([^/]*)_([-\d]+)\.txt$"
 
 
-def write_year_files(files: DataFrame, root: str, prefix: str = "") -> None:
+def write_year_files(files: DataFrame, root: str) -> None:
     """Save each ``file_text``, replacing the file of that series and year and no other."""
-    path = F.format_string("%d/%s%d.txt", "series_id", F.lit(prefix), "file_year")
-    write_documents(files, root, path, "file_text")
+    _write(files, root, F.col("file_year"))
 
 
 def read_year_files(spark: SparkSession, root: str, series_id: int | None = None) -> DataFrame:
-    """The year files under ``root``. Their names may have a prefix that ends in an underscore.
+    """The year files under ``root``.
 
-    Give ``series_id`` for a flat folder that holds the files of one series.
+    Give ``series_id`` for a folder that holds one series; any text may then precede ``_<YYYY>``.
     """
-    series = F.regexp_extract("path", _SERIES_FOLDER, 1) if series_id is None else F.lit(series_id)
-    files = read_documents(spark.read, root, "*.txt").select(
-        series.try_cast("bigint").alias("series_id"),
-        F.regexp_extract("path", _YEAR_NAME, 1).try_cast("int").alias("file_year"),
-        F.col("text").alias("file_text"),
-    )
-    return files.dropna(subset=["series_id", "file_year"])
+    return _read(spark, root, _name_part(2).try_cast("int").alias("file_year"), series_id)
 
 
 def write_month_files(files: DataFrame, root: str) -> None:
     """Save each ``file_text``, replacing the file of that series and month and no other."""
-    path = F.format_string("%d/%s.txt", "series_id", month_text("month_start"))
-    write_documents(files, root, path, "file_text")
+    _write(files, root, month_text("month_start"))
 
 
 def read_month_files(spark: SparkSession, root: str) -> DataFrame:
     """The month files under ``root``."""
+    return _read(spark, root, parse_month(_name_part(2)).alias("month_start"), None)
+
+
+def _name_part(index: int) -> Column:
+    return F.regexp_extract("path", _NAME, index)
+
+
+def _write(files: DataFrame, root: str, period: Column) -> None:
+    path = F.format_string("%s/%s_%s.txt", shelf(), "series_id", period)
+    write_documents(files, root, path, "file_text")
+
+
+def _read(spark: SparkSession, root: str, period: Column, series_id: int | None) -> DataFrame:
+    series = _name_part(1) if series_id is None else F.lit(series_id)
     files = read_documents(spark.read, root, "*.txt").select(
-        F.regexp_extract("path", _SERIES_FOLDER, 1).try_cast("bigint").alias("series_id"),
-        parse_month(F.regexp_extract("path", _MONTH_NAME, 1)).alias("month_start"),
-        F.col("text").alias("file_text"),
+        series.try_cast("bigint").alias("series_id"), period, F.col("text").alias("file_text")
     )
-    return files.dropna(subset=["series_id", "month_start"])
+    return files.dropna()
