@@ -9,13 +9,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, data_files, series_rows, store_rows
+from tests.builders import at, data_files, requests_for, rows_of, series_rows, store_rows
 from tests.comparing import assert_same_rows, run_sql
 from tierseries import scratch
-from tierseries.operators import pages
+from tierseries.operators import charts, pages
 from tierseries.overlap import side_by_side
 from tierseries.queries.registry import QUERIES, sql_of
-from tierseries.sizing import as_lookup
+from tierseries.sizing import as_lookup, salted_join
 from tierseries.sources.store import HourlyStore
 from tierseries.sources.tables import Tables
 
@@ -80,6 +80,23 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_d
     assert_same_rows(result, run_sql(sql_of(name), awkward_dir))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_crowded_key_is_joined_whole_by_several_tasks(spark, how):
+    many = spark.range(3000).selectExpr("id", "if(id < 1000, -1, id % 50) AS key")
+    few = spark.range(-2, 60).selectExpr("id AS fact", "floor(id / 2) AS key")
+    joined = salted_join(many, few, ["key"], "id", how, max_rows_per_key=100)
+    assert rows_of(joined) == rows_of(many.join(few, "key", how))
+    placed = set(rows_of(joined.select("key", F.spark_partition_id())))
+    assert sum(key == -1 for key, _ in placed) > 1
+
+
+def test_everyone_may_ask_for_the_same_day(spark):
+    asked = requests_for(spark, *[("2024-03-01", "2024-03-01")] * 2000)
+    chart = charts.range_chart(asked, store_rows(spark, series_rows(at("2024-03-01 21:00"), [1] * 5)))
+    per_request = chart.groupBy("request_id", "axis_end").count()
+    assert rows_of(per_request) == [(n, at("2024-03-01 23:00"), 3) for n in range(2000)]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch.scratch_path(spark, "x").startswith(scratch.shared_folder(spark))
 

@@ -16,6 +16,7 @@ HOURS_PER_DAY = 24
 
 HOUR_KEY = ("series_id", "ts")
 MONTH_KEY = ("series_id", "month_start")
+PAGE_KEY = ("series_id", "month_start", "tier")
 
 # Fetch times can tie; the ids, which rise with arrival, then decide what is later.
 FETCH_ORDER = ("fetched_at", "fetch_id")

@@ -16,7 +16,7 @@ def fit_calibration(feed: DataFrame) -> DataFrame:
     """
     pairs = (
         readings_by_tier(feed)
-        .select("series_id", F.col(REAL_TIME).alias("x"), (F.col(FINAL) - F.col("x")).alias("d"))
+        .withColumns({"x": F.col(REAL_TIME), "d": F.col(FINAL) - F.col(REAL_TIME)})
         .where(F.isnotnull("d"))
     )
     products = {a + b: F.sum(F.col(a) * F.col(b)) for a, b in ("xx", "xd", "dd")}

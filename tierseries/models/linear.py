@@ -13,6 +13,8 @@ from tierseries.scratch import checkpointed
 
 Features = Mapping[str, Column]
 
+_DECIMALS = 5
+
 
 @dataclass(frozen=True)
 class LinearScore:
@@ -40,7 +42,7 @@ def fit_least_squares(cases: DataFrame, features: Features, label: Column) -> Li
     sums = np.zeros((len(names), len(names)))
     sums[upper] = sums.T[upper] = _as_doubles(cases, columns).selectExpr(*products).first()
     intercept, *weights = np.linalg.lstsq(sums[:-1, :-1], sums[:-1, -1], rcond=None)[0].tolist()
-    return LinearScore(intercept, dict(zip(features, weights)))
+    return _score(intercept, features, weights)
 
 
 def fit_logistic(cases: DataFrame, features: Features, label: Column, weight: Column) -> LinearScore:
@@ -51,7 +53,7 @@ def fit_logistic(cases: DataFrame, features: Features, label: Column, weight: Co
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
     regression = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-6, tol=1e-5)
     model = regression.fit(assembled)
-    return LinearScore(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
+    return _score(model.intercept, features, model.coefficients.toArray().tolist())
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
@@ -59,5 +61,11 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def _score(intercept: float, features: Features, weights: list[float]) -> LinearScore:
+    """Later digits only reflect the order in which tasks finished, so they are cut off."""
+    rounded = {name: round(weight, _DECIMALS) for name, weight in zip(features, weights)}
+    return LinearScore(round(intercept, _DECIMALS), rounded)
+
+
 def _as_doubles(rows: DataFrame, columns: Features) -> DataFrame:
     return rows.select(*[value.cast("double").alias(name) for name, value in columns.items()])

@@ -1,5 +1,6 @@
 """Group storms into typical courses of fall and recovery, by k-means on their scaled readings."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -33,10 +34,10 @@ def storm_shapes(readings: DataFrame, n_hours: int = SHAPE_HOURS) -> DataFrame:
 
 
 def cluster_shapes(shapes: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame:
-    """Add ``cluster_no``. Every cluster is used if there are enough different shapes.
+    """Add ``cluster_no``, counted from the briefest typical course to the most lasting.
 
-    An unlucky start can leave a cluster empty, most of all when many shapes are equal. The fit is
-    then repeated from another start, chosen more thoroughly.
+    Every cluster is used if there are enough different shapes. An unlucky start can leave one
+    empty, most of all when many shapes are equal; the fit is then repeated from a better start.
     """
     shapes = checkpointed(shapes)
     n_possible = shapes.select("shape").distinct().limit(n_clusters).count()
@@ -44,9 +45,10 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame
         return shapes.withColumn("cluster_no", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
     for seed in _SEEDS:
-        model = KMeans(
-            k=n_possible, seed=seed, initSteps=2 + seed, maxIter=200, predictionCol="cluster_no"
-        ).fit(points)
+        model = KMeans(k=n_possible, seed=seed, initSteps=2 + seed, maxIter=200).fit(points)
         if all(model.summary.clusterSizes):
-            return model.transform(points).drop("features")
+            lasting = [centre.sum() for centre in model.clusterCenters()]
+            numbers = F.lit(np.argsort(np.argsort(lasting)).tolist())
+            cluster_no = numbers[F.col("prediction")].alias("cluster_no")
+            return model.transform(points).select(*shapes.columns, cluster_no)
     raise RuntimeError(f"no start filled all {n_possible} clusters")

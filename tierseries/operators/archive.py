@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierseries.functions import matrix
 from tierseries.functions.times import day_of
-from tierseries.model import FETCH_ORDER, FINAL, MONTH_KEY, PROVISIONAL, REAL_TIME
+from tierseries.model import FETCH_ORDER, FINAL, MONTH_KEY, PAGE_KEY, PROVISIONAL, REAL_TIME
 from tierseries.operators.catalog import latest_listings
 from tierseries.operators.history import History, along_history
 from tierseries.operators.pages import (
@@ -16,19 +16,17 @@ from tierseries.operators.pages import (
     pages_with_blocks,
     sound_pages,
 )
+from tierseries.sizing import crowded_keys, salted_join
 
-MAX_PAGES_PER_MONTH = 20_000
+MAX_PAGES_PER_MONTH = 10_000
 
-_PAGE_KEY = [*MONTH_KEY, "tier"]
 
-
-def with_recovery(rejects: DataFrame, pages: DataFrame) -> DataFrame:
+def with_recovery(rejects: DataFrame, sound: DataFrame) -> DataFrame:
     """Add ``recovered``: whether a sound page of the same month and tier came after the reject."""
-    rivals = pages.join(rejects.select(*_PAGE_KEY), _PAGE_KEY, "left_semi")
     position = F.struct(*FETCH_ORDER)
-    last_sound = sound_pages(rivals).groupBy(*_PAGE_KEY).agg(F.max(position).alias("last_sound"))
+    last_sound = sound.groupBy(*PAGE_KEY).agg(F.max(position).alias("last_sound"))
     recovered = F.coalesce(F.col("last_sound") > position, F.lit(False))
-    return rejects.join(last_sound, _PAGE_KEY, "left").select(
+    return salted_join(rejects, last_sound, PAGE_KEY, "fetch_id", "left").select(
         *rejects.columns, recovered.alias("recovered")
     )
 
@@ -43,7 +41,7 @@ def mislabelled_days(pages: DataFrame) -> DataFrame:
         explode_lines(pages_with_blocks(pages))
         .withColumn("label", matrix.day_label("line"))
         .where(F.ltrim("label", F.lit("0")) != F.col("day_no").cast("string"))
-        .select("fetch_id", *_PAGE_KEY, "day_no", "label", "line")
+        .select("fetch_id", *PAGE_KEY, "day_no", "label", "line")
     )
 
 
@@ -53,7 +51,8 @@ def refetch_changes(pages: DataFrame, max_pages_per_month: int = MAX_PAGES_PER_M
     def pair_up(sound: DataFrame, history: History) -> DataFrame:
         return history.previous(sound, "before", F.struct("fetch_id", "tier", "days"))
 
-    pairs = along_history(sound_pages(pages), MONTH_KEY, FETCH_ORDER, pair_up, max_pages_per_month)
+    crowded = crowded_keys(pages, MONTH_KEY, max_pages_per_month)
+    pairs = along_history(sound_pages(pages), MONTH_KEY, FETCH_ORDER, pair_up, crowded)
     days = F.zip_with(
         "before.days",
         "days",
@@ -120,10 +119,10 @@ def unfetched_months(index_pages: DataFrame, pages: DataFrame) -> DataFrame:
     offered = latest_listings(index_pages).select(
         "series_id", "tier", F.explode("months").alias("month_start")
     )
-    fetches = inspect_pages(pages).select(*_PAGE_KEY, *FETCH_ORDER, is_sound().alias("sound"))
+    fetches = inspect_pages(pages).select(*PAGE_KEY, *FETCH_ORDER, is_sound().alias("sound"))
     attempts = (
         distinct_fetches(fetches)
-        .groupBy(*_PAGE_KEY)
+        .groupBy(*PAGE_KEY)
         .agg(
             F.bool_or("sound").alias("held"),
             F.count("*").alias("n_attempts"),
@@ -131,7 +130,7 @@ def unfetched_months(index_pages: DataFrame, pages: DataFrame) -> DataFrame:
         )
     )
     return (
-        offered.join(attempts, _PAGE_KEY, "left")
+        offered.join(attempts, list(PAGE_KEY), "left")
         .where(~F.col("held").eqNullSafe(True))
         .select(
             "series_id",

@@ -5,18 +5,26 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierseries.functions import bits
 from tierseries.functions.readings import is_storm
 from tierseries.functions.times import day_of, hour_number, month_of
 from tierseries.model import HOUR_KEY, MONTH_KEY, STORM_THRESHOLD_NT
 from tierseries.operators.blocks import block_of
 from tierseries.operators.pages import decode_hours, recent_pages
-from tierseries.operators.requests import join_days, request_months
+from tierseries.operators.requests import (
+    join_months,
+    on_requested_day,
+    request_months,
+    within_requests,
+)
 from tierseries.operators.series import drop_missing
+from tierseries.scratch import checkpointed
 from tierseries.sizing import as_lookup, fan_out
 
 CHART_COLUMNS = 1200
 
+# Each requested month turns into up to 744 rows, so a popular one is split early.
+_MONTHS_DRAWN_PER_TASK = 500
+
 
 def recent_chart(pages: DataFrame, today: date, threshold: float = STORM_THRESHOLD_NT) -> DataFrame:
     """The real-time readings of the last and the current month, against the storm line.
@@ -44,33 +52,26 @@ def range_chart(
     The axis limits are worked out from daily summaries beforehand, so the result, which can be
     many times the size of the store, is never shuffled.
     """
+    wanted = within_requests(readings, requests).withColumn("month_start", month_of("ts"))
     daily = (
-        readings.groupBy("series_id", day_of("ts").alias("obs_date"))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        .groupBy("series_id", month_of("obs_date").alias("month_start"))
-        .agg(F.flatten(F.collect_list(F.array("first_ts", "last_ts"))).alias("day_limits"))
-    )
-    limits = F.filter("day_limits", lambda ts: bits.has_bit("days", F.dayofmonth(ts)))
-    request = Window.partitionBy("request_id")
-    months = (
-        request_months(requests)
-        .hint("merge")
-        .join(daily, list(MONTH_KEY))
-        .select(
-            "request_id",
-            *MONTH_KEY,
-            "days",
-            F.min(F.array_min(limits)).over(request).alias("axis_start"),
-            F.max(F.array_max(limits)).over(request).alias("axis_end"),
-        )
+        wanted.groupBy(*MONTH_KEY, day_of("ts"))
+        .agg(F.array(F.min("ts"), F.max("ts")).alias("limits"))
+        .groupBy(*MONTH_KEY)
+        .agg(F.flatten(F.collect_list("limits")).alias("limits"))
     )
-    return join_days(readings, months).select(
+    limits, request = F.filter("limits", on_requested_day), Window.partitionBy("request_id")
+    months = join_months(request_months(requests), daily).select(
         "request_id",
-        *HOUR_KEY,
-        "value_nt",
-        is_storm(threshold=threshold).alias("below_threshold"),
-        "axis_start",
-        "axis_end",
+        *MONTH_KEY,
+        "days",
+        F.min(F.array_min(limits)).over(request).alias("axis_start"),
+        F.max(F.array_max(limits)).over(request).alias("axis_end"),
+    )
+    return (
+        join_months(checkpointed(months), wanted, per_task=_MONTHS_DRAWN_PER_TASK)
+        .where(on_requested_day("ts"))
+        .withColumn("below_threshold", is_storm(threshold=threshold))
+        .select("request_id", *HOUR_KEY, "value_nt", "below_threshold", "axis_start", "axis_end")
     )
 
 

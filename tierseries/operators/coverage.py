@@ -86,9 +86,9 @@ def missing_months(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """The months in which a request lacks hours, and all twelve of a year with nothing stored."""
     n_missing = F.bit_count("days") * HOURS_PER_DAY - _total_in_request("n_readings")
     year_absent = F.count("n_readings").over(Window.partitionBy("request_id", "year")) == 0
+    whole_years = ranges.months_of_years(ranges.requested_years(requests))
     return (
-        ranges.months_of_years(ranges.requested_years(requests))
-        .join(stored_months(readings), list(MONTH_KEY), "left")
+        ranges.join_months(whole_years, stored_months(readings), "left")
         .withColumn("n_missing", n_missing)
         .withColumn("year_absent", year_absent)
         .where((F.col("n_missing") > 0) | F.col("year_absent"))
@@ -105,11 +105,8 @@ def stale_months(requests: DataFrame, readings: DataFrame, catalog: DataFrame) -
         .withColumn("n_stale", n_stale(F.col("expected_tier")))
         .where(F.col("n_stale") > 0)
     )
-    return (
-        ranges.request_months(requests)
-        .hint("merge")
-        .join(stale, list(MONTH_KEY))
-        .select("request_id", *MONTH_KEY, "expected_tier", "n_stale")
+    return ranges.join_months(ranges.request_months(requests), stale).select(
+        "request_id", *MONTH_KEY, "expected_tier", "n_stale"
     )
 
 
@@ -124,9 +121,9 @@ def answer_requests(checked: DataFrame, months: DataFrame) -> DataFrame:
         .when(F.col("n_readings") == F.col("n_hours"), "complete")
         .otherwise("partial")
     )
+    asked = ranges.request_months(checked.where(ranges.is_valid()))
     served = (
-        ranges.request_months(checked.where(ranges.is_valid()))
-        .join(months.select(*MONTH_KEY, "daily"), list(MONTH_KEY), "left")
+        ranges.join_months(asked, months.select(*MONTH_KEY, "daily"), "left")
         .groupBy(*request)
         .agg(
             F.sum(_total_in_request("n_readings")).alias("n_readings"),

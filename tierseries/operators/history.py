@@ -2,8 +2,8 @@
 
 Nearly every key has a handful of versions, and an ordinary window serves it best. But nothing
 bounds their number: a collector caught in a loop can deliver one hour without end. So
-:func:`along_history` looks for crowded keys first, and runs the same job on those with steps that
-spread a single key over the cluster. Both ways give the same rows.
+:func:`along_history` runs the same job on crowded keys with steps that spread a single key over the
+cluster. Both ways give the same rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,10 +15,6 @@ from tierseries.functions.columns import ColumnOrName, as_column
 from tierseries.scratch import checkpointed
 from tierseries.sizing import as_lookup
 
-MAX_ROWS_PER_KEY = 500_000
-
-_SAMPLED_ROWS_PER_CROWDED_KEY = 100
-
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -32,7 +28,7 @@ class History:
         self.order = list(order)
         self._window = Window.partitionBy(*keys).orderBy(*order)
 
-    def without_copies(self, rows: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         """Keep one of the rows that tie in the order. Such rows must be copies of each other."""
         position = F.struct(*self.order)
         is_copy = F.lag(position).over(self._window).eqNullSafe(position)
@@ -72,8 +68,9 @@ class SlicedHistory(History):
         self._window = Window.partitionBy(*keys, "slice").orderBy(*order)
         self._slices = Window.partitionBy(*keys).orderBy("slice")
 
-    def without_copies(self, rows):
-        return rows.dropDuplicates([*self.keys, *self.order])
+    def prepare(self, rows):
+        ranged = rows.distinct().repartitionByRange(*self.keys, *self.order)
+        return checkpointed(ranged.withColumn("slice", F.spark_partition_id()))
 
     def previous(self, rows, name, value):
         return self._shifted(rows, name, value, F.lag, F.max_by)
@@ -105,40 +102,27 @@ class SlicedHistory(History):
         self, rows: DataFrame, name: str, summary: Column, carried: Column, result: Column
     ) -> DataFrame:
         slice_key = [*self.keys, "slice"]
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
-        sliced = checkpointed(ranged.withColumn("slice", F.spark_partition_id()))
-        carries = (
-            sliced.groupBy(*slice_key)
-            .agg(summary.alias("summary"))
-            .select(*slice_key, carried.alias("carried"))
-        )
-        completed = sliced.join(carries.hint("merge"), slice_key)
-        return completed.select(*rows.columns, result.alias(name))
+        summaries = rows.groupBy(*slice_key).agg(summary.alias("summary"))
+        carries = as_lookup(summaries.select(*slice_key, carried.alias("carried")))
+        return rows.join(carries, slice_key).select(*rows.columns, result.alias(name))
+
+
+Job = Callable[[DataFrame, History], DataFrame]
 
 
 def along_history(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    job: Callable[[DataFrame, History], DataFrame],
-    max_rows_per_key: int = MAX_ROWS_PER_KEY,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], job: Job, crowded: DataFrame | None
 ) -> DataFrame:
-    """Run ``job(rows, history)`` on all rows, with copies removed.
+    """Run ``job(rows, history)`` on all rows, with copies removed. It may filter and add columns.
 
-    A sample finds the keys with about ``max_rows_per_key`` rows or more. It only decides which
-    way a key takes; every row is processed.
+    ``crowded`` holds the keys to slice, as :func:`tierseries.sizing.crowded_keys` finds them.
     """
-    keys = list(keys)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_KEY / max_rows_per_key)
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    crowded = sampled.where(F.col("count") > max_rows_per_key * fraction).select(*keys)
 
     def run(part: DataFrame, history: History) -> DataFrame:
-        return job(history.without_copies(part), history)
+        return job(history.prepare(part), history)
 
-    if crowded.isEmpty():
+    if crowded is None:
         return run(rows, History(keys, order))
-    crowded = as_lookup(crowded)
-    ordinary = run(rows.join(crowded, keys, "left_anti"), History(keys, order))
-    sliced = run(rows.join(crowded, keys, "left_semi"), SlicedHistory(keys, order))
-    return ordinary.unionByName(sliced)
+    ordinary = run(rows.join(crowded, list(keys), "left_anti"), History(keys, order))
+    sliced = run(rows.join(crowded, list(keys), "left_semi"), SlicedHistory(keys, order))
+    return ordinary.unionByName(sliced.drop("slice"))

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierseries.functions import bits, times
+from tierseries.functions.columns import ColumnOrName
 from tierseries.model import HOURS_PER_DAY, MONTH_KEY
-from tierseries.sizing import as_lookup
+from tierseries.sizing import MAX_ROWS_PER_KEY, as_lookup, salted_join
 
 
 def validate_requests(typed: DataFrame) -> DataFrame:
@@ -88,19 +89,26 @@ def explode_days(months: DataFrame) -> DataFrame:
     )
 
 
-def join_days(rows: DataFrame, months: DataFrame) -> DataFrame:
-    """Pair each hourly row with those of ``months`` whose mask holds its day."""
-    return (
-        rows.withColumn("month_start", times.month_of("ts"))
-        .join(as_lookup(months), list(MONTH_KEY))
-        .where(bits.has_bit("days", F.dayofmonth("ts")))
-        .drop("month_start", "days")
-    )
+def join_months(
+    months: DataFrame, facts: DataFrame, how: str = "inner", per_task: int = MAX_ROWS_PER_KEY
+) -> DataFrame:
+    """Join the months of requests to ``facts`` about them. Everyone may want the same month."""
+    return salted_join(months, facts, MONTH_KEY, "request_id", how, per_task)
+
+
+def on_requested_day(time: ColumnOrName) -> Column:
+    """Whether the mask ``days`` holds the day of ``time``."""
+    return bits.has_bit("days", F.dayofmonth(time))
 
 
 def within_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The hourly rows that at least one request covers, each once."""
-    return join_days(rows, requested_days(requests)).select(*rows.columns)
+    return (
+        rows.withColumn("month_start", times.month_of("ts"))
+        .join(as_lookup(requested_days(requests)), list(MONTH_KEY))
+        .where(on_requested_day("ts"))
+        .select(*rows.columns)
+    )
 
 
 def request_calendar(requests: DataFrame, today: date) -> DataFrame:

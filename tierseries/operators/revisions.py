@@ -1,5 +1,7 @@
 """How the delivered value of an hour changes over time and from tier to tier."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ from tierseries.model import (
     TIERS,
 )
 from tierseries.operators.feed import deliveries, version
-from tierseries.operators.history import MAX_ROWS_PER_KEY, History, along_history
-from tierseries.operators.requests import explode_days, request_months, within_requests
+from tierseries.operators.history import History, Job, along_history
+from tierseries.operators.requests import explode_days, join_months, request_months, within_requests
 from tierseries.scratch import checkpointed
-from tierseries.sizing import fan_out
+from tierseries.sizing import MAX_ROWS_PER_KEY, crowded_keys, fan_out
 
 TIER_STEPS = ((REAL_TIME, PROVISIONAL), (PROVISIONAL, FINAL), (REAL_TIME, FINAL))
 
@@ -32,9 +34,9 @@ def latest_readings(feed: DataFrame, max_rows_per_hour: int = MAX_ROWS_PER_KEY)
         rows = history.numbered(rows, "n_versions")
         return history.following(rows, "successor", "batch_id").where(F.isnull("successor"))
 
-    return along_history(
-        deliveries(feed), HOUR_KEY, DELIVERY_ORDER, keep_latest, max_rows_per_hour
-    ).select(*HOUR_KEY, "value_nt", "tier", *DELIVERY_ORDER, F.col("n_versions").cast("bigint"))
+    return _along_hours(deliveries(feed), DELIVERY_ORDER, keep_latest, max_rows_per_hour).select(
+        *HOUR_KEY, "value_nt", "tier", *DELIVERY_ORDER, F.col("n_versions").cast("bigint")
+    )
 
 
 def revision_history(feed: DataFrame, max_rows_per_hour: int = MAX_ROWS_PER_KEY) -> DataFrame:
@@ -51,9 +53,9 @@ def revision_history(feed: DataFrame, max_rows_per_hour: int = MAX_ROWS_PER_KEY)
         return history.following(history.numbered(rows, "version_no"), "valid_to", "fetched_at")
 
     valid_from = F.col("fetched_at").alias("valid_from")
-    return along_history(
-        deliveries(feed), HOUR_KEY, DELIVERY_ORDER, versions, max_rows_per_hour
-    ).select(*HOUR_KEY, "version_no", "value_nt", "tier", valid_from, "valid_to")
+    return _along_hours(deliveries(feed), DELIVERY_ORDER, versions, max_rows_per_hour).select(
+        *HOUR_KEY, "version_no", "value_nt", "tier", valid_from, "valid_to"
+    )
 
 
 def late_batches(feed: DataFrame, max_rows_per_hour: int = MAX_ROWS_PER_KEY) -> DataFrame:
@@ -66,7 +68,7 @@ def late_batches(feed: DataFrame, max_rows_per_hour: int = MAX_ROWS_PER_KEY) ->
     overtaken = F.col("newest_at") > F.col("fetched_at")
     lateness = F.when(overtaken, seconds_between("fetched_at", "newest_at"))
     return (
-        along_history(arrivals, HOUR_KEY, ["batch_id"], newest_so_far, max_rows_per_hour)
+        _along_hours(arrivals, ["batch_id"], newest_so_far, max_rows_per_hour)
         .groupBy("series_id", "batch_id")
         .agg(
             F.count("*").alias("n_hours"),
@@ -98,7 +100,7 @@ def readings_as_known(
 
     order = ("at", "request_id", "batch_id")
     return (
-        along_history(timeline, HOUR_KEY, order, look_back, max_rows_per_hour)
+        _along_hours(timeline, order, look_back, max_rows_per_hour)
         .where(F.isnotnull("request_id") & F.isnotnull("known.value_nt"))
         .select(
             "request_id",
@@ -147,6 +149,10 @@ def tier_revision_stats(feed: DataFrame) -> DataFrame:
     )
 
 
+def _along_hours(rows: DataFrame, order: Sequence[str], job: Job, max_rows: int) -> DataFrame:
+    return along_history(rows, HOUR_KEY, order, job, crowded_keys(rows, HOUR_KEY, max_rows))
+
+
 def _asked_hours(requests: DataFrame, delivered: DataFrame) -> DataFrame:
     """The hours of each request, less the days for which nothing can have been known."""
     covered = delivered.groupBy("series_id", month_of("ts").alias("month_start")).agg(
@@ -154,9 +160,7 @@ def _asked_hours(requests: DataFrame, delivered: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_delivery"),
     )
     months = (
-        request_months(requests)
-        .hint("merge")
-        .join(covered, list(MONTH_KEY))
+        join_months(request_months(requests), covered)
         .where(F.col("first_delivery") <= F.col("requested_at"))
         .select(
             "request_id",

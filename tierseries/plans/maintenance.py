@@ -24,8 +24,9 @@ def merge_feed(delivered: DataFrame, store: HourlyStore) -> None:
 
 def quarantine(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Put every unsound page into the rejects table; return that table with ``recovered``."""
-    warehouse.rejected_pages.append_new(pages.inspect_pages(archive).where(~pages.is_sound()))
-    return with_recovery(warehouse.rejected_pages.read(), archive)
+    verdicts = checkpointed(pages.drop_sound_bodies(pages.inspect_pages(archive)).drop("days"))
+    warehouse.rejected_pages.append_new(verdicts.where(~pages.is_sound()))
+    return with_recovery(warehouse.rejected_pages.read(), verdicts.where(pages.is_sound()))
 
 
 def rebuild_store(archive: DataFrame, warehouse: Warehouse) -> None:

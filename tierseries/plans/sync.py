@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierseries.model import MONTH_KEY
+from tierseries.model import MONTH_KEY, PAGE_KEY
 from tierseries.operators import pages, requests
 from tierseries.operators.catalog import overlay_catalog, tier_intervals
 from tierseries.operators.manifest import months_to_refresh, years_to_check
@@ -108,8 +108,7 @@ def explain_backlog(planned: DataFrame, publisher: Publisher, today: date) -> Da
         .when(F.col("is_stale"), "still_stale")
         .otherwise("gap")
     )
-    page_key = [*MONTH_KEY, "tier"]
-    return planned.join(answers, page_key).select(*page_key, cause.alias("cause"))
+    return planned.join(answers, list(PAGE_KEY)).select(*PAGE_KEY, cause.alias("cause"))
 
 
 def _ask(publisher: Publisher, planned: DataFrame) -> DataFrame:

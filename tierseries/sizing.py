@@ -1,30 +1,78 @@
-"""Joins and task counts in the two cases where Spark's own size estimates mislead it."""
+"""Joins and task counts that rest on measured sizes, where Spark's own estimates mislead it."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from tierseries.scratch import checkpointed
 
+MAX_ROWS_PER_KEY = 200_000
+
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 _BYTES_PER_FIELD = 16
+_FIXED_WIDTH = (BooleanType, NumericType, DateType, TimestampNTZType)
+_SAMPLED_ROWS_PER_SHARE = 100
 
 
-def as_lookup(rows: DataFrame, row_bytes: int | None = None) -> DataFrame:
-    """Compute the smaller side of a join, and pick the join strategy from its measured size.
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join, and pick the strategy from its true size.
 
     Spark's estimate is far off after an explode or an aggregation. The side is broadcast if it
     fits the session's broadcast threshold. Otherwise it takes a sort-merge join, in which adaptive
-    execution splits hot keys. Pass ``row_bytes`` for rows that are not fixed-width.
+    execution splits hot keys.
     """
-    measured = Observation()
-    rows = checkpointed(rows.observe(measured, F.count("*").alias("n_rows")))
-    size = measured.get["n_rows"] * (row_bytes or _BYTES_PER_FIELD * len(rows.columns))
-    fits = size <= _broadcast_threshold(rows.sparkSession)
+    rows, fits = _measure(rows)
     return F.broadcast(rows) if fits else rows.hint("merge")
 
 
+def prefilter(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """Drop rows with other keys if that takes no shuffle; otherwise leave it to a later join."""
+    wanted_keys, fits = _measure(wanted_keys)
+    return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi") if fits else rows
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
+    """The keys with more than about ``max_rows`` rows, ready to join, or None if there are none.
+
+    ``n_shares`` is the number of tasks that each deserves. It is estimated from a sample, which
+    only decides how the work is divided and never which rows are processed.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SHARE / max_rows)
+    n_shares = F.ceil(F.count("*") / (max_rows * fraction)).alias("n_shares")
+    counted = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(n_shares)
+    crowded = counted.where(F.col("n_shares") > 1)
+    return None if crowded.isEmpty() else as_lookup(crowded)
+
+
+def salted_join(
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    salt_by: str,
+    how: str = "inner",
+    max_rows_per_key: int = MAX_ROWS_PER_KEY,
+) -> DataFrame:
+    """An inner or left join in which one key may hold any share of ``many``.
+
+    The rows of a crowded key are dealt out by their column ``salt_by``, and that key's rows in
+    ``few``, which must be of bounded number, are copied to each share.
+    """
+    keys = list(keys)
+    crowded = crowded_keys(many, keys, max_rows_per_key)
+    if crowded is None:
+        return many.join(few.hint("merge"), keys, how)
+    n_shares = F.coalesce("n_shares", F.lit(1))
+    salts = (F.pmod(F.xxhash64(salt_by), n_shares), F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    many, few = [
+        fan_out(side.join(crowded, keys, "left").withColumn("salt", salt), *keys, "salt")
+        for side, salt in zip((many, few), salts)
+    ]
+    return many.join(few.hint("merge"), [*keys, "salt"], how).drop("salt", "n_shares")
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are small, but about to cause much work, over all tasks.
 
@@ -40,6 +88,16 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
 
 
+def _measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows, computed once, and whether they are small enough to broadcast."""
+    unbounded = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    lengths = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in unbounded]
+    row_bytes = sum(lengths, F.lit(len(rows.columns) * _BYTES_PER_FIELD))
+    meter = Observation()
+    rows = checkpointed(rows.observe(meter, F.zeroifnull(F.sum(row_bytes)).alias("n_bytes")))
+    return rows, meter.get["n_bytes"] <= _broadcast_threshold(rows.sparkSession)
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()

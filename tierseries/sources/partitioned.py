@@ -73,8 +73,13 @@ class PartitionedTable:
     def exists(self) -> bool:
         return self._spread_file.exists()
 
+    def years(self) -> set[int]:
+        """The years that have a folder."""
+        folders = Location(self.spark, f"{self.path}/year=*").matches()
+        return {int(folder.rpartition("=")[2]) for folder in folders}
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` fall in; no more than the table has folders."""
+        """The partitions that ``rows`` fall in."""
         levels = [column.alias(name) for name, column in self._levels.items()]
         return {Partition(**row.asDict()) for row in rows.select(*levels).distinct().collect()}
 
@@ -85,9 +90,8 @@ class PartitionedTable:
         levels = [name for name in self._levels if name in by and partitions is not None]
         folders = [self.path] if self.exists() else []
         if "year" in levels:
-            wanted = tuple({f"/year={partition.year}" for partition in partitions})
-            years = Location(self.spark, f"{self.path}/year=*").matches()
-            folders = [folder for folder in years if folder.endswith(wanted)]
+            years = self.years() & {partition.year for partition in partitions}
+            folders = [f"{self.path}/year={year}" for year in sorted(years)]
         if not folders or (partitions is not None and not partitions):
             return self._blank_rows(self.spark.range(0)).select(*self._schema.names).limit(0)
         schema = ", ".join([self.layout.schema, *[f"{name} int" for name in self._levels]])

@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierseries.model import FETCH_ORDER, FINAL, MONTH_KEY, PROVISIONAL
+from tierseries.model import FETCH_ORDER, FINAL, PAGE_KEY, PROVISIONAL
 from tierseries.operators import manifest
 from tierseries.operators.series import keep_last
-from tierseries.sizing import as_lookup
+from tierseries.sizing import prefilter
 from tierseries.sources.transfer import ANSWER_SCHEMA, FetchPolicy, download
 
-_PAGE_KEY = [*MONTH_KEY, "tier"]
-
 
 def fetch_all(addresses: DataFrame, landing: str, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
     """Retrieve every ``url``, and add the ``body`` or a ``fetch_error`` to its row.
@@ -55,10 +53,9 @@ class ArchivePublisher:
         return self.index_archive
 
     def month_pages(self, months: DataFrame) -> DataFrame:
-        asked = months.select(*_PAGE_KEY)
-        attempts = self.month_archive.join(as_lookup(asked), _PAGE_KEY, "left_semi")
-        with_blanks = attempts.unionByName(asked, allowMissingColumns=True)
-        return keep_last(with_blanks, _PAGE_KEY, FETCH_ORDER)
+        asked = months.select(*PAGE_KEY)
+        latest = keep_last(prefilter(self.month_archive, asked), PAGE_KEY, FETCH_ORDER)
+        return asked.join(latest.hint("merge"), list(PAGE_KEY), "left")
 
 
 @dataclass(frozen=True)
@@ -76,7 +73,7 @@ class WebPublisher:
         return self._fetch(pages, manifest.index_page_path, "index_pages")
 
     def month_pages(self, months: DataFrame) -> DataFrame:
-        return self._fetch(months.select(*_PAGE_KEY), manifest.month_page_path, "month_pages")
+        return self._fetch(months.select(*PAGE_KEY), manifest.month_page_path, "month_pages")
 
     def _fetch(self, pages: DataFrame, path_of, kind: str) -> DataFrame:
         addresses = manifest.with_urls(pages, self.sources, path_of(self.folders))

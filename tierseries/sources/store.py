@@ -40,7 +40,8 @@ class HourlyStore:
 
     def readings_near(self, series_years: DataFrame) -> DataFrame:
         """The readings in the folders that hold the given ``series_id`` and ``year`` pairs."""
-        return _readings(self.table.read(self._partitions_of_years(series_years)))
+        stored_years = series_years.where(F.col("year").isin(self.table.years()))
+        return _readings(self.table.read(self._partitions_of_years(stored_years)))
 
     def upsert(self, updates: DataFrame, partitions: set[Partition] | None = None) -> None:
         """Merge rows that are unique by series and hour, rewriting only the folders they touch."""

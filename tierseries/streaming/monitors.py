@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tierseries.functions.times import day_of, hours_between, month_of, zoneless
 from tierseries.model import FETCH_ORDER
 from tierseries.operators import pages
+from tierseries.sizing import as_lookup
 from tierseries.sources.partitioned import Layout
 from tierseries.sources.warehouse import Warehouse
 from tierseries.streaming.job import StreamJob
@@ -133,7 +134,7 @@ class SeriesFreshness(StreamJob):
         )
         trailing = (
             fetches.where(~F.col("sound"))
-            .join(totals.select(*key, "last_sound"), key)
+            .join(as_lookup(totals.select(*key, "last_sound")), key)
             .where(F.isnull("last_sound") | (position > F.col("last_sound")))
             .groupBy(*key)
             .agg(F.count("*").alias("failures_in_a_row"))

@@ -95,7 +95,8 @@ class RequestAnswers(StreamJob):
 
     def update(self, batch: DataFrame) -> None:
         checked = requests.validate_requests(batch)
-        needed = requests.request_months(checked.where(requests.is_valid()))
+        asked = requests.request_months(checked.where(requests.is_valid()))
+        needed = asked.where(F.year("month_start").isin(self._stored.years()))
         months = self._stored.read(self._stored.partitions_of(needed))
         answers = coverage.answer_requests(checked, months)
         self.answers.append_new(answers, self.answers.partitions_of(batch))
