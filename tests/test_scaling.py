@@ -51,8 +51,9 @@ def test_no_shuffle_gathers_a_whole_series(spark, sample_dir, name):
     assert keys and "series_id" not in keys
 
 
-def test_the_deepest_storms_are_narrowed_down_before_the_shuffle(spark, sample_dir):
-    assert "row_number(), 10, Partial" in plan_of(QUERIES["deepest_storms"](spark, sample_dir))
+@pytest.mark.parametrize(("name", "n_kept"), [("deepest_storms", 10), ("upsert_change_log", 1)])
+def test_the_best_rows_of_a_key_are_chosen_before_the_shuffle(spark, sample_dir, name, n_kept):
+    assert f"row_number(), {n_kept}, Partial" in plan_of(QUERIES[name](spark, sample_dir))
 
 
 def test_one_year_of_one_series_is_written_by_several_tasks(spark, tmp_path):

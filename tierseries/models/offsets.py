@@ -6,11 +6,12 @@ each series covers, and that is kept as the *edges* of its stretches of consecut
 hundreds of times smaller than the readings. The unknowns stay distributed throughout.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tierseries.operators.blocks import block_of
 from tierseries.operators.runs import hour_spans
+from tierseries.overlap import side_by_side
 from tierseries.scratch import staged
 from tierseries.sizing import as_lookup
 
@@ -25,22 +26,34 @@ def level_offsets(
     It stops when no series' mean residual exceeds ``tolerance_nt``, and raises if that is not
     reached rather than return a rough answer.
     """
-    n, residual, direction = F.col("n_readings"), F.col("residual"), F.col("direction")
-    edges = staged(_coverage_edges(readings), "edges")
-    state = staged(_initial_state(readings), "offsets")
-    last_energy = float("inf")
+    n, residual, direction, response = map(F.col, ("n_readings", "residual", "direction", "response"))
+    figures = [
+        F.zeroifnull(F.max(F.abs(residual) / n)).alias("worst"),
+        F.sum(residual * residual / n).alias("energy"),
+        F.sum(direction * response).alias("curvature"),
+        F.sum(response * response / n).alias("response_energy"),
+    ]
+    edges, state = side_by_side(
+        readings.sparkSession,
+        lambda: staged(_coverage_edges(readings), "edges"),
+        lambda: staged(_initial_state(readings), "offsets"),
+    )
     for _ in range(max_iterations):
-        energy, worst = state.agg(F.sum(residual * residual / n), F.max(F.abs(residual) / n)).first()
-        if worst is None or worst <= tolerance_nt:
+        meter = Observation()
+        state = staged(_with_response(state, edges).observe(meter, *figures), "offsets")
+        found = meter.get
+        if found["worst"] <= tolerance_nt:
             return state.select("series_id", "n_readings", "offset_nt")
-        state = state.withColumn("direction", residual / n + energy / last_energy * direction)
-        state = staged(_with_response(state, edges), "offsets")
-        step = energy / state.agg(F.sum(direction * F.col("response"))).first()[0]
-        moved = {
-            "offset_nt": F.col("offset_nt") + step * direction,
-            "residual": residual - step * F.col("response"),
-        }
-        state, last_energy = state.withColumns(moved).drop("response"), energy
+        step = found["energy"] / found["curvature"]
+        momentum = step * found["response_energy"] / found["curvature"] - 1
+        remaining = residual - step * response
+        state = state.withColumns(
+            {
+                "offset_nt": F.col("offset_nt") + step * direction,
+                "residual": remaining,
+                "direction": remaining / n + momentum * direction,
+            }
+        ).drop("response")
     raise RuntimeError(f"the offsets did not settle in {max_iterations} iterations")
 
 
@@ -54,7 +67,7 @@ def _initial_state(readings: DataFrame) -> DataFrame:
             F.count("*").alias("n_readings"),
             F.sum(F.col("value_nt") - F.col("level")).alias("residual"),
         )
-        .withColumns({"offset_nt": F.lit(0.0), "direction": F.lit(0.0)})
+        .withColumns({"offset_nt": F.lit(0.0), "direction": F.expr("residual / n_readings")})
     )
 
 

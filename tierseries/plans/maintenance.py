@@ -19,7 +19,7 @@ from tierseries.sources.warehouse import Warehouse
 
 def merge_feed(delivered: DataFrame, store: HourlyStore) -> None:
     """Merge delivered hours: newer rows replace older ones, and withdrawals delete readings."""
-    store.upsert(feed.store_updates(delivered))
+    store.upsert(feed.store_updates(delivered), store.partitions_of(feed.deliveries(delivered)))
 
 
 def quarantine(archive: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -66,10 +66,11 @@ def sync(typed: DataFrame, warehouse: Warehouse, publisher: Publisher, today: da
     store.table.recover()
     answers = _ask(publisher, checkpointed(plan_refresh(valid, warehouse, today)))
     sound = pages.keep_sound(answers)
+    touched = store.partitions_of(sound, "month_start")
     side_by_side(
         spark,
         lambda: warehouse.rejected_pages.append_new(answers.where(~pages.is_sound())),
-        lambda: store.upsert(pages.store_updates(sound), store.partitions_of_months(sound)),
+        lambda: store.upsert(pages.store_updates(sound), touched),
     )
     return SyncRun(warehouse, valid, answers)
 

@@ -22,6 +22,13 @@ from tierseries.sizing import task_count
 _PARTITION_BYTES = 256 * 2**20
 _MIN_LANES_PER_YEAR = 64
 
+# Sorted hours take almost no room as deltas, which halves the files against a dictionary of them.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#ts": "false",
+}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -200,7 +207,7 @@ class PartitionedTable:
             clustered.drop("lane")
             .sortWithinPartitions(*self._levels, *self.layout.key)
             .write.partitionBy(*self._levels)
-            .option("partitionOverwriteMode", "dynamic")
+            .options(**_WRITE_OPTIONS)
             .parquet(self.path, mode=mode)
         )
 

@@ -43,13 +43,16 @@ class HourlyStore:
         stored_years = series_years.where(F.col("year").isin(self.table.years()))
         return _readings(self.table.read(self._partitions_of_years(stored_years)))
 
+    def partitions_of(self, rows: DataFrame, time: str = "ts") -> set[Partition]:
+        """The folders that hold the given pairs of ``series_id`` and ``time``."""
+        return self.table.partitions_of(rows.select("series_id", F.col(time).alias("ts")))
+
     def upsert(self, updates: DataFrame, partitions: set[Partition] | None = None) -> None:
-        """Merge rows that are unique by series and hour, rewriting only the folders they touch."""
-        self.table.merge(updates, _PRECEDENCE, partitions)
+        """Merge rows that are unique by series and hour, rewriting only the folders they touch.
 
-    def partitions_of_months(self, months: DataFrame) -> set[Partition]:
-        """The folders of the given ``series_id`` and ``month_start`` pairs."""
-        return self.table.partitions_of(months.withColumnRenamed("month_start", "ts"))
+        Pass those ``partitions`` if they are cheaper to find than by computing ``updates`` twice.
+        """
+        self.table.merge(updates, _PRECEDENCE, partitions)
 
     def replace_years(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of each series and year that they have a row in."""

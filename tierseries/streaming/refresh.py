@@ -18,7 +18,7 @@ class StoreRefresh(StreamJob):
 
     def update(self, batch: DataFrame) -> None:
         store, sound = self.warehouse.store, pages.keep_sound(batch)
-        touched = store.partitions_of_months(sound)
+        touched = store.partitions_of(sound, "month_start")
         side_by_side(
             self.warehouse.spark,
             lambda: self.warehouse.rejected_pages.append_new(batch.where(~pages.is_sound())),
