@@ -16,7 +16,7 @@ from tierseries.model import TIERS
 from tierseries.sources.tables import SCHEMAS
 
 SERIES = (-7, 0, 3, 2**40)
-MONTHS = [month(text) for text in ("1969-12", "1970-01", "2023-12", "2024-01", "2024-02", "2024-03")]
+MONTHS = list(map(month, ["1969-12", "1970-01", "2023-12", "2024-01", "2024-02", "2024-03"]))
 FETCH_TIMES = [
     at(text)
     for text in (
@@ -81,7 +81,8 @@ def _month_pages(chance: random.Random) -> list:
             5: [lines[n][:50] + "<b><!-- a > b\n -->" + lines[n][50:] + "</b>"],
         }.get(damage, [lines[n]])
         html = page_html(lines)
-        html = {6: None, 7: "", 8: "<pre>busy</pre>", 9: html.replace("\n", "\r\n")}.get(damage, html)
+        other_bodies = {6: None, 7: "", 8: "<pre>busy</pre>", 9: html.replace("\n", "\r\n")}
+        html = other_bodies.get(damage, html)
         url = chance.choice(["https://A.example/x://y", "http://a.EXAMPLE", "no scheme", "x://"])
         error = {10: "timeout", 11: ""}.get(damage)
         series, tier = chance.choice(SERIES[:3]), chance.choice(TIERS)
@@ -194,8 +195,9 @@ def _year_files(chance: random.Random) -> list:
 
 
 def _month_files(chance: random.Random) -> list:
+    header, tiers = "Date\tvalue", ["", "\tRT"]
     return [
-        (3, first_day, kind, FETCH_TIMES[0], _file_text(chance, "Date\tvalue", first_day, ["", "\tRT"]))
+        (3, first_day, kind, FETCH_TIMES[0], _file_text(chance, header, first_day, tiers))
         for first_day in MONTHS[-2:]
         for kind in ("current", "last")
     ] + [(0, MONTHS[0], "last", FETCH_TIMES[0], None)]

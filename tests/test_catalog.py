@@ -41,7 +41,8 @@ def test_failed_and_empty_pages_hide_no_earlier_listing(spark):
 def test_refresh_overwrites_the_file_but_keeps_what_no_page_speaks_of(spark, warehouse):
     first = [index_page(1, "F", months("2016-12")), index_page(2, "P", months("2017-01"))]
     refresh_catalog(warehouse.catalog, index_pages(spark, *first))
-    second = [index_page(3, "F", None, error="down"), index_page(4, "P", months("2017-02", "2021-06"))]
+    failed = index_page(3, "F", None, error="down")
+    second = [failed, index_page(4, "P", months("2017-02", "2021-06"))]
     refresh_catalog(warehouse.catalog, index_pages(spark, *second))
 
     files = Path(warehouse.catalog.path).glob("*.csv")

@@ -208,11 +208,13 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir, readings):
     for year, tier, pct, n_readings, quantile in found:
         values = groups.get_group((year, tier)).to_numpy()
         assert n_readings == len(values) and quantile in values
-        assert (values < quantile).mean() - 0.001 <= pct / 100 <= (values <= quantile).mean() + 0.001
+        assert (values < quantile).mean() <= pct / 100 + 0.001
+        assert (values <= quantile).mean() >= pct / 100 - 0.001
 
 
 def test_distinct_hours_are_within_five_percent(spark, data_dir):
-    delivered = pd.read_parquet(f"{data_dir}/hourly_feed.parquet").dropna().query("value_nt != 9999")
+    delivered = pd.read_parquet(f"{data_dir}/hourly_feed.parquet")
+    delivered = delivered.dropna().query("value_nt != 9999")
     expected = {
         span: (len(rows), pytest.approx(len(rows.drop_duplicates(KEY)), rel=0.05, abs=5))
         for pattern in ("%Y-%m", "%Y", "all")

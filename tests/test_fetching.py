@@ -57,7 +57,8 @@ def test_failures_become_rows_and_answers_are_landed(spark, tmp_path):
     for name, body in bodies.items():
         (tmp_path / name).write_bytes(body)
     urls = [(name, (tmp_path / name).as_uri()) for name in [*bodies, "gone"]]
-    addresses = frame(spark, "name string, url string", [*urls, ("null", None), ("odd", "http://[")])
+    urls += [("null", None), ("odd", "http://[")]
+    addresses = frame(spark, "name string, url string", urls)
     landing = str(tmp_path / "landing")
 
     fetched = fetch_all(addresses, landing, FetchPolicy(max_parallel=1, schemes=("file",)))

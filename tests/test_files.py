@@ -69,7 +69,7 @@ def test_month_files_keep_missing_hours_and_are_replaced(spark, tmp_path):
 
 
 def test_landed_pages_come_back_unchanged(spark, tmp_path):
-    bodies = ["﻿é台😀\r\n\r\n", "no line end", "\x00\n"]
+    bodies = ["\ufeffé台😀\r\n\r\n", "no line end", "\x00\n"]
     stamps = ["2024-03-10 02:30", "2024-03-10 02:30", "1969-01-01 00:00:00.000001"]
     rows = [page(-n, month("2024-03"), bodies[n], fetched=stamps[n], series=-4) for n in range(3)]
     without_body = [page(7, month("2024-03"), ""), page(8, month("2024-03"), None)]

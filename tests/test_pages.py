@@ -106,7 +106,7 @@ def test_data_block_follows_html_rules(spark):
         '<PRE CLASS="data">a</PRE>': "a",
         "<pre id='x' class='wide data'>b</pre><pre class=data>second</pre>": "b",
         "<pre\nclass = data\nlang=en>c</pre >": "c",
-        '<pre class="metadata">no</pre><pre class="data-note">no</pre><pre class="data">d</pre>': "d",
+        '<pre class="metadata">no</pre><pre class="data-note">no</pre><pre class=data>d</pre>': "d",
         '<!-- <pre class="data">no</pre> --><pre class="data">e<!-- </pre> -->e</pre>': "ee",
         '<pre title="a > b class=data">no</pre><pre title=">" class="data">f</pre>': "f",
         '<pre class="data"><a href="x>y">g</a> < 5</pre>': "g < 5",
@@ -159,7 +159,8 @@ def test_best_page_prefers_tier_then_time_then_id(spark):
         page(4, MARCH, 4, "RT", "2024-06-01"),
         page(5, MARCH, "unsound", "F", "2024-07-01"),
     )
-    assert rows_of(pages.best_pages(pages.sound_pages(fetched)), "fetch_id") == [(2,)]
+    kept = pages.drop_outranked(pages.inspect_pages(fetched.union(fetched)))
+    assert rows_of(kept, "fetch_id", "reason") == [(2, None), (5, "no_block")]
 
 
 def test_recent_chart_reaches_back_across_new_year(spark):

@@ -16,8 +16,12 @@ def results(request, spark, data_dir):
         for item in request.session.items
         if item.function is test_query_matches_its_sql
     }
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(lambda n=name: QUERIES[n](spark, data_dir).toArrow()) for name in names}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

@@ -22,9 +22,9 @@ TODAY = date(2022, 10, 22)
 
 
 def whole_year(year, tier, **exceptions):
-    """Each hour's tier. An exception such as ``F=predicate`` or ``absent=predicate`` overrides it."""
+    """Each hour's tier, unless an exception like ``F=predicate`` or ``absent=predicate`` holds."""
     hours = [ts for n in range(1, 13) for ts in hours_of(date(year, n, 1)) if ts.date() <= TODAY]
-    tiers = {ts: next((t for t, applies in exceptions.items() if applies(ts)), tier) for ts in hours}
+    tiers = {ts: next((t for t, holds in exceptions.items() if holds(ts)), tier) for ts in hours}
     return {ts: found for ts, found in tiers.items() if found != "absent"}
 
 
@@ -40,7 +40,7 @@ SCENARIOS = {
         ("2022-11-01", "2022-12-31"),
         [*every_month(2022, "missing", "RT", last=9), ("2022-10", "missing open", "RT")],
     ),
-    "before the catalog starts": ({}, ("1950-01-01", "1950-01-01"), every_month(1950, "missing", "F")),
+    "before the catalog": ({}, ("1950-01-01", "1950-01-01"), every_month(1950, "missing", "F")),
     "far future": ({}, ("2023-01-01", "9999-12-31"), [("2022-10", "open", "RT")]),
     "warm": (whole_year(2020, "P"), ("2020-01-01", "2020-12-31"), []),
     "gap": (
@@ -68,7 +68,11 @@ SCENARIOS = {
         ("2017-01-01", "2017-06-30"),
         [("2017-01", "stale", "P")],
     ),
-    "open month": (whole_year(2022, "RT"), ("2022-10-01", "2022-10-05"), [("2022-10", "open", "RT")]),
+    "open month": (
+        whole_year(2022, "RT"),
+        ("2022-10-01", "2022-10-05"),
+        [("2022-10", "open", "RT")],
+    ),
 }
 
 
@@ -148,7 +152,7 @@ def test_the_hour_that_daylight_saving_skips_can_be_missing(spark):
 
 def test_chart_axes_span_the_readings_of_each_request(spark):
     stored = store_rows(spark, series_rows(at("2023-12-31 23:00"), [-50, ..., -51]))
-    ranges = [("0001-01-01", "9999-12-31"), ("2024-01-01", "2024-01-01"), ("2024-01-02", "2024-01-09")]
+    ranges = [("0001-1-1", "9999-12-31"), ("2024-1-1", "2024-1-1"), ("2024-1-2", "2024-1-9")]
     early, late = at("2023-12-31 23:00"), at("2024-01-01 01:00")
     assert rows_of(charts.range_chart(requests_for(spark, *ranges), stored)) == [
         (0, 1, early, -50, False, early, late),
@@ -160,7 +164,8 @@ def test_chart_axes_span_the_readings_of_each_request(spark):
 def test_a_month_without_a_known_root_keeps_its_row(spark):
     wanted = [(series, month("2024-02"), "P") for series in (1, 2, 3)]
     months = frame(spark, "series_id bigint, month_start date, tier string", wanted)
-    sources = frame(spark, SERIES_SOURCES_SCHEMA, [(1, "a", "https://a.example/x//"), (2, "b", None)])
+    roots = [(1, "a", "https://a.example/x//"), (2, "b", None)]
+    sources = frame(spark, SERIES_SOURCES_SCHEMA, roots)
     assert rows_of(manifest.with_urls(months, sources, manifest.month_page_path()), "url") == [
         (None,),
         (None,),

@@ -55,7 +55,8 @@ def test_stuck_runs_and_spikes_are_found_wherever_the_border_falls(spark):
 
 
 def test_the_trailing_day_is_clock_hours_and_looks_into_the_block_before(spark):
-    rows = [(1, after(hour), value, "F", None) for hour, value in {-24: -9, -23: 2, -1: 4, 0: 9}.items()]
+    values = {-24: -9, -23: 2, -1: 4, 0: 9}
+    rows = [(1, after(hour), value, "F", None) for hour, value in values.items()]
     last = rows_of(summaries.rolling_day_stats(store_rows(spark, rows)))[-1]
     assert last == (1, BORDER, 9, 3, 5, 2, 5)
 

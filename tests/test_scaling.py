@@ -34,7 +34,8 @@ def test_decoding_needs_no_shuffle_or_python_and_parses_each_page_once(spark, sa
 
 
 def test_recent_months_are_chosen_in_the_scan(spark, sample_dir):
-    (pushed,) = re.findall("PushedFilters: .*", plan_of(QUERIES["current_month_series"](spark, sample_dir)))
+    plan = plan_of(QUERIES["current_month_series"](spark, sample_dir))
+    (pushed,) = re.findall("PushedFilters: .*", plan)
     assert "EqualTo(tier,RT)" in pushed and "GreaterThanOrEqual(month_start,2024-03-01)" in pushed
 
 
@@ -45,7 +46,9 @@ def test_a_range_read_prunes_folders_and_row_groups(spark, warehouse):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,", plan)
 
 
-@pytest.mark.parametrize("name", ["rolling_day_stats", "suspect_readings", "storm_episodes", "gap_runs"])
+@pytest.mark.parametrize(
+    "name", ["rolling_day_stats", "suspect_readings", "storm_episodes", "gap_runs"]
+)
 def test_no_shuffle_gathers_a_whole_series(spark, sample_dir, name):
     keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(QUERIES[name](spark, sample_dir)))
     assert keys and "series_id" not in keys
@@ -93,7 +96,8 @@ def test_a_crowded_key_is_joined_whole_by_several_tasks(spark, how):
 
 def test_everyone_may_ask_for_the_same_day(spark):
     asked = requests_for(spark, *[("2024-03-01", "2024-03-01")] * 2000)
-    chart = charts.range_chart(asked, store_rows(spark, series_rows(at("2024-03-01 21:00"), [1] * 5)))
+    stored = store_rows(spark, series_rows(at("2024-03-01 21:00"), [1] * 5))
+    chart = charts.range_chart(asked, stored)
     per_request = chart.groupBy("request_id", "axis_end").count()
     assert rows_of(per_request) == [(n, at("2024-03-01 23:00"), 3) for n in range(2000)]
 

@@ -3,6 +3,8 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from tests.builders import (
     at,
     data_files,
@@ -21,7 +23,7 @@ from tierseries.sources.store import HourlyStore
 
 HOUR, STORED_AT = "2024-01-05 00:00", "2024-01-10"
 
-# The stored value, tier and fetch time; the delivered value, fetch time and tier; what is read back.
+# The stored value, tier and fetch time; the delivered value, fetch time and tier; the outcome.
 MERGES = [
     ((-10, "RT", STORED_AT), (-12, "2024-02-01", "P"), (-12, "P")),
     ((-10, "F", STORED_AT), (-12, "2024-02-01", "P"), (-12, "P")),
@@ -55,8 +57,9 @@ def test_merge_rules(spark, warehouse):
 
 
 def test_replaying_an_old_piece_of_the_feed_changes_nothing(spark, warehouse):
-    old = [delivery(1, "2024-01-01", -1, "2024-02-02"), delivery(1, "2024-01-02", 9, "2024-02-02")]
-    new = [delivery(2, "2024-01-01", None, "2024-02-02"), delivery(2, "2024-01-02", 2, "2024-02-02")]
+    tied = "2024-02-02"
+    old = [delivery(1, "2024-01-01", -1, tied), delivery(1, "2024-01-02", 9, tied)]
+    new = [delivery(2, "2024-01-01", None, tied), delivery(2, "2024-01-02", 2, tied)]
     for piece in (old + new, old, []):
         merge_feed(feed_rows(spark, *piece), warehouse.store)
         assert rows_of(warehouse.store.readings(), "ts", "value_nt") == [(at("2024-01-02"), 2)]
@@ -111,16 +114,24 @@ def test_an_absent_store_reads_as_empty_and_is_not_created(warehouse):
     assert not Path(warehouse.root).exists()
 
 
-def test_an_overwrite_that_died_between_removing_and_moving_is_finished(spark, tmp_path):
-    store = HourlyStore(spark, str(tmp_path))
+def test_an_overwrite_that_died_while_swapping_folders_is_finished_once(spark, tmp_path):
+    store = HourlyStore(spark, str(tmp_path / "store"))
     store.replace_years(store_rows(spark, new_years(1)))
-    staging = tmp_path / ".spark-staging-killed"
-    staging.mkdir()
+    HourlyStore(spark, str(tmp_path / "next")).replace_years(store_rows(spark, new_years(1, 2)[1:]))
+    staging = (tmp_path / "next").rename(tmp_path / "store/.spark-staging-killed")
     (staging / "_SUCCESS").touch()
-    (tmp_path / "year=2022").rename(staging / "year=2022")
+    for half_removed in (tmp_path / "store/year=2022").iterdir():
+        half_removed.unlink()
+
+    for batch_id, ts in enumerate(["2022-05-01", "2021-05-01"]):
+        merge_feed(feed_rows(spark, delivery(batch_id, ts, 5, "2024-01-01")), store)
+    assert [row[2] for row in rows_of(store.readings())] == [1, 5, 2, 5, 2]
+
 
-    merge_feed(feed_rows(spark, delivery(1, "2022-05-01", 5, "2024-01-01")), store)
-    assert [row[2] for row in rows_of(store.readings())] == [1, 1, 5, 1]
+def test_a_folder_of_foreign_partitions_is_not_taken_for_an_empty_store(spark, tmp_path):
+    (tmp_path / "year=2022").mkdir()
+    with pytest.raises(FileExistsError):
+        HourlyStore(spark, str(tmp_path))
 
 
 def test_appending_adds_each_key_once_even_if_part_of_it_is_null(spark, tmp_path):
@@ -139,6 +150,7 @@ def test_the_spread_grows_with_the_data():
 
 
 def test_numbering_runs_across_months_and_comes_sorted(spark):
-    rows = [r for n in (2, 1) for r in series_rows(at("2023-12-31 22:00"), [1, ..., 1, 1], series=n)]
+    start, values = at("2023-12-31 22:00"), [1, ..., 1, 1]
+    rows = series_rows(start, values, series=1) + series_rows(start, values, series=2)
     numbered = number_by_time(store_rows(spark, rows[::-1])).select("series_id", "row_no")
     assert [tuple(row) for row in numbered.collect()] == [(s, n) for s in (1, 2) for n in (1, 2, 3)]

@@ -48,7 +48,8 @@ def _serve(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _recent(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """fetch the open real-time month, without using the store"""
     collector = _collector(spark, arguments)
-    return (collector.recent_chart if arguments.chart else collector.current_month)(arguments.save_to)
+    fetch = collector.recent_chart if arguments.chart else collector.current_month
+    return fetch(arguments.save_to)
 
 
 def _catalog(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -121,12 +122,12 @@ def _collector(spark: SparkSession, arguments: Arguments) -> Collector:
 def _parser() -> argparse.ArgumentParser:
     stored, published, ranged, located = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
     stored.add_argument("--warehouse", required=True, help="folder of the store and its companions")
-    stored.add_argument("--expected-gb", type=int, default=0, help="size to lay a new store out for")
+    stored.add_argument("--expected-gb", type=int, default=0, help="final size of a new store")
     origin = published.add_mutually_exclusive_group(required=True)
     origin.add_argument("--sources", help="Parquet table of series_id and base_url")
     origin.add_argument("--base-url", help="the publisher's root, for a single series")
     published.add_argument("--series-id", type=int, default=1, help="id of that single series")
-    published.add_argument("--folder-prefix", default="", help="text before each tier's folder name")
+    published.add_argument("--folder-prefix", default="", help="start of each tier's folder name")
     published.add_argument("--max-parallel", type=int, help="most retrievals to run at once")
     published.add_argument("--schemes", default="http,https", help="address schemes to allow")
     published.add_argument("--today", type=date.fromisoformat, help="default: the date in UTC")

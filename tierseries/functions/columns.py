@@ -11,6 +11,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def struct_of(**fields) -> Column:
+    """A struct of the given columns or constants."""
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
 def evaluated_once(expression: Column) -> Column:
     """Select a costly expression so that later filters reuse its value.
 

@@ -4,9 +4,12 @@ A month has at most 744 readings, so its histogram fits in one row. The whole it
 that row, and takes no further shuffle however many passes it needs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierseries.functions.columns import struct_of
 from tierseries.functions.times import month_of
 from tierseries.model import MONTH_KEY
 from tierseries.sizing import fan_out
@@ -19,11 +22,14 @@ def quiet_baseline(readings: DataFrame, deviations: float = CLIP_DEVIATIONS) ->
 
     def clip_again(state: Column, _: Column) -> Column:
         kept = state["kept"]
-        clipped = _state(_clip(kept, deviations), F.size(kept), state["n_passes"] + 1)
+        clipped = struct_of(
+            kept=_clip(kept, deviations), size_before=F.size(kept), n_passes=state["n_passes"] + 1
+        )
         return F.when(F.size(kept) == state["size_before"], state).otherwise(clipped)
 
     # A pass that drops anything drops a whole bin, so one step per bin always reaches the end.
-    settled = F.aggregate("bins", _state(F.col("bins"), F.lit(0), F.lit(0)), clip_again)
+    unclipped = struct_of(kept=F.col("bins"), size_before=0, n_passes=0)
+    settled = F.aggregate("bins", unclipped, clip_again)
     sums = F.col("sums")
     return (
         readings.groupBy("series_id", month_of("ts").alias("month_start"), "value_nt")
@@ -47,29 +53,20 @@ def quiet_baseline(readings: DataFrame, deviations: float = CLIP_DEVIATIONS) ->
     )
 
 
-def _state(kept: Column, size_before: Column, n_passes: Column) -> Column:
-    return F.struct(kept.alias("kept"), size_before.alias("size_before"), n_passes.alias("n_passes"))
-
-
-def _with_sums(bins: Column, use) -> Column:
-    """Pass the count, sum and sum of squares of a histogram, around one of its values, to ``use``."""
-
-    def sums(origin: Column, n: Column, total: Column, squares: Column) -> Column:
-        return F.struct(
-            origin.alias("origin"), n.alias("n"), total.alias("total"), squares.alias("squares")
-        )
+def _with_sums(bins: Column, use: Callable[[Column], Column]) -> Column:
+    """Pass a histogram's count, sum and sum of squares, around one of its values, to ``use``."""
 
     def add(so_far: Column, one: Column) -> Column:
         distance, count = one["value_nt"] - so_far["origin"], one["count"]
-        return sums(
-            so_far["origin"],
-            so_far["n"] + count,
-            so_far["total"] + count * distance,
-            so_far["squares"] + count * distance * distance,
+        return struct_of(
+            origin=so_far["origin"],
+            n=so_far["n"] + count,
+            total=so_far["total"] + count * distance,
+            squares=so_far["squares"] + count * distance * distance,
         )
 
-    zero = F.lit(0.0)
-    return F.aggregate(bins, sums(F.get(bins, 0)["value_nt"], zero, zero, zero), add, use)
+    nothing = struct_of(origin=F.get(bins, 0)["value_nt"], n=0.0, total=0.0, squares=0.0)
+    return F.aggregate(bins, nothing, add, use)
 
 
 def _scaled_variance(sums: Column) -> Column:

@@ -45,7 +45,9 @@ def fit_least_squares(cases: DataFrame, features: Features, label: Column) -> Li
     return _score(intercept, features, weights)
 
 
-def fit_logistic(cases: DataFrame, features: Features, label: Column, weight: Column) -> LinearScore:
+def fit_logistic(
+    cases: DataFrame, features: Features, label: Column, weight: Column
+) -> LinearScore:
     """The log-odds of a true label. Without any case the score is always zero."""
     table = checkpointed(_as_doubles(cases, {**features, "label": label, "weight": weight}))
     if table.isEmpty():

@@ -26,7 +26,8 @@ def level_offsets(
     It stops when no series' mean residual exceeds ``tolerance_nt``, and raises if that is not
     reached rather than return a rough answer.
     """
-    n, residual, direction, response = map(F.col, ("n_readings", "residual", "direction", "response"))
+    n, residual = F.col("n_readings"), F.col("residual")
+    direction, response = F.col("direction"), F.col("response")
     figures = [
         F.zeroifnull(F.max(F.abs(residual) / n)).alias("worst"),
         F.sum(residual * residual / n).alias("energy"),

@@ -1,9 +1,9 @@
 """Estimate the hours of short outages with the natural cubic spline through a series.
 
 The spline's slopes solve a diagonally dominant tridiagonal system, in which the influence of a
-reading at least halves with each reading in between. After 48 readings it is below the precision of
-the data by ten orders of magnitude. Each gap is therefore solved on its own, from the 48 readings on
-either side however far away they lie, and no task needs a whole series.
+reading at least halves with each reading in between. After 48 readings it is down to the rounding
+error of a double. Each gap is therefore solved on its own, from the 48 readings on either side
+however far away they lie, and no task needs a whole series.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,7 +48,7 @@ def fill_gaps(readings: DataFrame, max_gap_hours: int = MAX_GAP_HOURS) -> DataFr
 
 
 def _knots_by_block(readings: DataFrame) -> DataFrame:
-    """Each block's ``own`` readings in time order, with enough of those ``before`` and ``after``."""
+    """Each block's ``own`` readings in time order, and the nearest ``before`` and ``after`` it."""
     knot = F.struct("hour", F.col("value_nt").alias("value"))
     blocks = (
         readings.withColumn("hour", hour_number("ts"))

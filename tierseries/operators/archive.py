@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierseries.functions import matrix
+from tierseries.functions.columns import struct_of
 from tierseries.functions.times import day_of
 from tierseries.model import FETCH_ORDER, FINAL, MONTH_KEY, PAGE_KEY, PROVISIONAL, REAL_TIME
 from tierseries.operators.catalog import latest_listings
@@ -54,9 +55,7 @@ def refetch_changes(pages: DataFrame, max_pages_per_month: int = MAX_PAGES_PER_M
     crowded = crowded_keys(pages, MONTH_KEY, max_pages_per_month)
     pairs = along_history(sound_pages(pages), MONTH_KEY, FETCH_ORDER, pair_up, crowded)
     days = F.zip_with(
-        "before.days",
-        "days",
-        lambda old, new: F.when(old != new, F.struct(old.alias("old"), new.alias("new"))),
+        "before.days", "days", lambda old, new: F.when(old != new, struct_of(old=old, new=new))
     )
     page = ("fetch_id", *MONTH_KEY, "prev_fetch_id", "tier_changed")
     old, new = F.col("old"), F.col("new")

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tierseries.functions.columns import ColumnOrName
 from tierseries.functions.times import hour_number
 
-BLOCK_BITS = 11
-BLOCK_HOURS = 2**BLOCK_BITS
+# About twelve weeks. A power of two, so that a shift finds the block, also before 1970.
+BLOCK_HOURS = 2048
 
 
 def block_of(hour: ColumnOrName) -> Column:
     """The block that holds an hour number."""
-    return F.shiftright(hour, BLOCK_BITS)
+    return F.shiftright(hour, BLOCK_HOURS.bit_length() - 1)
 
 
 def with_margins(rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:

@@ -60,7 +60,8 @@ def inspect_pages(pages: DataFrame, header_lines: int = matrix.HEADER_LINES) ->
     """Judge every page, without ever failing on one.
 
     Adds ``reason``, the first fault found or null for a sound page; ``first_bad_day``, the line
-    at fault where one is; and ``days``, the packed cells of each day of a sound page.
+    at fault where one is; and ``days``, the packed cells of each day of a sound page. Only unsound
+    pages keep their ``html``, since only they are worth keeping whole.
     """
     reason = (
         F.when(F.isnotnull("fetch_error"), "fetch_failed")
@@ -74,19 +75,15 @@ def inspect_pages(pages: DataFrame, header_lines: int = matrix.HEADER_LINES) ->
         F.col("reason") == "short_line", matrix.first_position("lines", matrix.is_short)
     ).when(F.col("reason") == "junk_cell", matrix.first_position("lines", matrix.has_junk))
     days = F.when(is_sound(), F.transform("lines", matrix.packed_cells))
+    html = F.when(~is_sound(), F.col("html"))
     return (
         with_day_lines(pages, header_lines)
         .withColumn("reason", evaluated_once(reason))
-        .withColumns({"first_bad_day": first_bad_day, "days": days})
+        .withColumns({"first_bad_day": first_bad_day, "days": days, "html": html})
         .drop("lines")
     )
 
 
-def drop_sound_bodies(inspected: DataFrame) -> DataFrame:
-    """Null the ``html`` of sound pages. Only rejects are worth keeping whole."""
-    return inspected.withColumn("html", F.when(~is_sound(), F.col("html")))
-
-
 def keep_sound(inspected: DataFrame) -> DataFrame:
     """The sound pages among inspected ones, with their cells in place of their bodies."""
     return inspected.where(is_sound()).select(*_PAGE_COLUMNS, "days")
@@ -97,9 +94,10 @@ def sound_pages(pages: DataFrame) -> DataFrame:
     return keep_sound(inspect_pages(pages))
 
 
-def best_pages(sound: DataFrame) -> DataFrame:
-    """One page per series and month: the latest of the best tier ever fetched."""
-    return keep_last(sound, MONTH_KEY, [tier_rank(), *FETCH_ORDER])
+def drop_outranked(inspected: DataFrame) -> DataFrame:
+    """Of a month's sound pages keep the latest of the best tier. Each unsound fetch stays once."""
+    contests = inspected.withColumn("apart", F.when(~is_sound(), F.col("fetch_id")))
+    return keep_last(contests, [*MONTH_KEY, "apart"], [tier_rank(), *FETCH_ORDER]).drop("apart")
 
 
 def recent_pages(pages: DataFrame, today: date, months_back: int = 0) -> DataFrame:

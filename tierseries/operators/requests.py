@@ -114,7 +114,9 @@ def within_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
 def request_calendar(requests: DataFrame, today: date) -> DataFrame:
     """Each request month by month, with the calendar facts that planning needs."""
     month, open_month = F.col("month_start"), today.replace(day=1)
-    state = F.when(month < open_month, "closed").when(month > open_month, "future").otherwise("open")
+    state = (
+        F.when(month < open_month, "closed").when(month > open_month, "future").otherwise("open")
+    )
     return request_months(requests).select(
         "request_id",
         "month_start",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierseries.functions import bits
+from tierseries.functions.columns import struct_of
 from tierseries.functions.matrix import hours_of_day
 from tierseries.functions.readings import is_storm
 from tierseries.functions.times import hour_at, month_of, seconds_between
@@ -125,11 +126,11 @@ def readings_by_tier(feed: DataFrame) -> DataFrame:
 def tier_revision_stats(feed: DataFrame) -> DataFrame:
     """How far each series' readings move in each step from one tier to a better one."""
     steps = [
-        F.struct(
-            F.lit(worse).alias("from_tier"),
-            F.lit(better).alias("to_tier"),
-            (F.col(better) - F.col(worse)).alias("change"),
-            (is_storm(better) != is_storm(worse)).alias("crossed"),
+        struct_of(
+            from_tier=worse,
+            to_tier=better,
+            change=F.col(better) - F.col(worse),
+            crossed=is_storm(better) != is_storm(worse),
         )
         for worse, better in TIER_STEPS
     ]

@@ -17,6 +17,7 @@ Previous = Callable[[str], Column]
 Continues = Callable[[Previous], Column]
 Measures = Mapping[str, Callable[[str], Column]]
 
+# A divisor of the block length, so that no piece crosses into another block.
 _HOURS_PER_MASK = 32
 
 

@@ -55,15 +55,19 @@ def month_file_lines(files: DataFrame) -> DataFrame:
     return lines.withColumn("tier", F.lit(REAL_TIME))
 
 
-def drop_good_texts(lines: DataFrame) -> DataFrame:
-    """Null the text of the lines that parsed. Only bad ones are worth keeping as they were."""
-    return lines.withColumn("line", F.when(~is_good(), F.col("line")))
+def settle_lines(lines: DataFrame) -> DataFrame:
+    """Of a year file's good lines for one hour keep the last, even if its value is empty.
 
+    Bad lines all stay, and only they keep their text.
+    """
+    text, number = [F.when(~is_good(), F.col(name)) for name in ("line", "line_no")]
+    contests = lines.withColumns({"line": text, "apart": number})
+    return keep_last(contests, [*YEAR_FILE_KEY, "ts", "apart"], ["line_no"]).drop("apart")
 
-def file_readings(lines: DataFrame) -> DataFrame:
-    """The readings in parsed year files. An hour's last good line wins, even if it is empty."""
-    good = lines.where(is_good()).select(*HOUR_KEY, "value_nt", "tier", "line_no")
-    return drop_missing(keep_last(good, HOUR_KEY, ["line_no"])).drop("line_no")
+
+def line_readings(lines: DataFrame, *more: str) -> DataFrame:
+    """The readings on the good lines."""
+    return drop_missing(lines.where(is_good())).select(*HOUR_KEY, "value_nt", "tier", *more)
 
 
 def stack_saved_files(year_files: DataFrame, month_files: DataFrame) -> DataFrame:
@@ -72,8 +76,7 @@ def stack_saved_files(year_files: DataFrame, month_files: DataFrame) -> DataFram
         year_file_lines(year_files).withColumn("origin", F.lit("year")),
         month_file_lines(month_files).withColumnRenamed("file_kind", "origin"),
     )
-    columns = (*HOUR_KEY, "value_nt", "tier", "origin")
-    return drop_missing(append_series(*[part.where(is_good()).select(*columns) for part in parts]))
+    return append_series(*[line_readings(part, "origin") for part in parts])
 
 
 def reconcile(year_files: DataFrame, readings: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def reconcile(year_files: DataFrame, readings: DataFrame) -> DataFrame:
     )
     sides = ("file_value", "file_tier", "store_value", "store_tier")
     return (
-        side(file_readings(year_file_lines(year_files)), "file")
+        side(line_readings(settle_lines(year_file_lines(year_files))), "file")
         .join(side(in_filed_years, "store"), list(HOUR_KEY), "full")
         .select(*HOUR_KEY, difference.alias("difference"), *sides)
         .where(F.isnotnull("difference"))

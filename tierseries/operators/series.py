@@ -21,7 +21,8 @@ def drop_missing(rows: DataFrame) -> DataFrame:
 
 def slice_range(rows: DataFrame, start: date, end: date) -> DataFrame:
     """Keep the hours from the start of day ``start`` to the end of day ``end``."""
-    return rows.where(F.col("ts").between(zoneless(start), zoneless(datetime.combine(end, time.max))))
+    last_moment = datetime.combine(end, time.max)
+    return rows.where(F.col("ts").between(zoneless(start), zoneless(last_moment)))
 
 
 def shift_time(rows: DataFrame, hours: int = -1) -> DataFrame:

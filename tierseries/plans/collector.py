@@ -24,7 +24,7 @@ def one_source(spark: SparkSession, base_url: str, series_id: int = 1) -> DataFr
 
 
 class Collector:
-    """Follows the series in ``sources`` (``series_id``, ``base_url``) and keeps them in a warehouse.
+    """Keeps the series in ``sources`` (``series_id``, ``base_url``) current in a warehouse.
 
     Ranges are two ``YYYY-MM-DD`` texts with both days included; anything else raises
     ``ValueError``. Results are sorted by series and time. ``today`` defaults to the date in UTC.
@@ -55,7 +55,8 @@ class Collector:
     def update_catalog(self) -> DataFrame:
         """Ask the publishers which months are final and provisional now, and save the answer."""
         index_pages = self.publisher.index_pages(self.sources)
-        return sync.refresh_catalog(self.warehouse.catalog, index_pages).orderBy("series_id", "tier")
+        catalog = sync.refresh_catalog(self.warehouse.catalog, index_pages)
+        return catalog.orderBy("series_id", "tier")
 
     def missing_months(self, start: str, end: str) -> DataFrame:
         """The months in which the store lacks hours of the range. Nothing is fetched."""
@@ -93,7 +94,7 @@ class Collector:
             F.lit(REAL_TIME).alias("tier"),
         )
         fetched = self.publisher.month_pages(months)
-        maintenance.quarantine(fetched, self.warehouse)
+        self.warehouse.reject_unsound(pages.inspect_pages(fetched))
         if save_to is not None:
             maintenance.export_recent_months(fetched, self.today, save_to)
         return fetched

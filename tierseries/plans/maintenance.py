@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierseries.model import MONTH_KEY
 from tierseries.operators import feed, pages, saved_files
 from tierseries.operators.archive import with_recovery
 from tierseries.operators.summaries import describe_years
@@ -24,19 +23,18 @@ def merge_feed(delivered: DataFrame, store: HourlyStore) -> None:
 
 def quarantine(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Put every unsound page into the rejects table; return that table with ``recovered``."""
-    verdicts = checkpointed(pages.drop_sound_bodies(pages.inspect_pages(archive)).drop("days"))
-    warehouse.rejected_pages.append_new(verdicts.where(~pages.is_sound()))
+    verdicts = checkpointed(pages.inspect_pages(archive).drop("days"))
+    warehouse.reject_unsound(verdicts)
     return with_recovery(warehouse.rejected_pages.read(), verdicts.where(pages.is_sound()))
 
 
 def rebuild_store(archive: DataFrame, warehouse: Warehouse) -> None:
     """Fill the store from the page archive alone, each month in the best tier ever fetched."""
-    inspected = checkpointed(pages.drop_sound_bodies(pages.inspect_pages(archive)))
-    best = fan_out(pages.best_pages(pages.keep_sound(inspected)), *MONTH_KEY)
+    chosen = checkpointed(fan_out(pages.drop_outranked(pages.inspect_pages(archive)), "fetch_id"))
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.rejected_pages.append_new(inspected.where(~pages.is_sound())),
-        lambda: warehouse.store.replace_years(pages.store_updates(best)),
+        lambda: warehouse.reject_unsound(chosen),
+        lambda: warehouse.store.replace_years(pages.store_updates(pages.keep_sound(chosen))),
     )
 
 
@@ -45,8 +43,8 @@ def import_year_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Bad lines go to the rejects table. A file without any reading replaces nothing.
     """
-    lines = staged(saved_files.drop_good_texts(saved_files.year_file_lines(files)), "lines")
-    readings = saved_files.file_readings(lines)
+    lines = staged(saved_files.settle_lines(saved_files.year_file_lines(files)), "lines")
+    readings = saved_files.line_readings(lines)
     side_by_side(
         warehouse.spark,
         lambda: warehouse.rejected_lines.append_new(lines.where(~saved_files.is_good())),
@@ -73,7 +71,7 @@ def export_years(rows: DataFrame, root: str) -> DataFrame:
 
 
 def export_recent_months(archive: DataFrame, today: date, root: str) -> DataFrame:
-    """Save each series' last and current real-time month; return the folder's lines as read back."""
+    """Save each series' last and current real-time month, and return the lines as read back."""
     hours = pages.decode_hours(pages.recent_pages(archive, today, months_back=1))
     text_files.write_month_files(saved_files.render_month_files(hours), root)
     return saved_files.month_file_lines(text_files.read_month_files(archive.sparkSession, root))

@@ -69,7 +69,7 @@ def sync(typed: DataFrame, warehouse: Warehouse, publisher: Publisher, today: da
     touched = store.partitions_of(sound, "month_start")
     side_by_side(
         spark,
-        lambda: warehouse.rejected_pages.append_new(answers.where(~pages.is_sound())),
+        lambda: warehouse.reject_unsound(answers),
         lambda: store.upsert(pages.store_updates(sound), touched),
     )
     return SyncRun(warehouse, valid, answers)
@@ -115,4 +115,4 @@ def explain_backlog(planned: DataFrame, publisher: Publisher, today: date) -> Da
 def _ask(publisher: Publisher, planned: DataFrame) -> DataFrame:
     answers = pages.inspect_pages(fan_out(publisher.month_pages(planned), *MONTH_KEY))
     reason = F.when(F.isnull("fetch_id"), NO_PAGE).otherwise(F.col("reason"))
-    return checkpointed(pages.drop_sound_bodies(answers.withColumn("reason", reason)))
+    return checkpointed(answers.withColumn("reason", reason))

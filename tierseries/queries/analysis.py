@@ -222,7 +222,8 @@ SUSPECT_READINGS_SQL = statement(
     READINGS,
     """
 islands AS (
-  SELECT *, ts - to_hours(row_number() OVER (PARTITION BY series_id, value_nt ORDER BY ts)) AS island
+  SELECT *,
+         ts - to_hours(row_number() OVER (PARTITION BY series_id, value_nt ORDER BY ts)) AS island
   FROM readings)
 """,
     """

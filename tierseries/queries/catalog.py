@@ -21,7 +21,7 @@ PUBLISHED_MONTHS_SQL = statement(
 
 
 def update_tier_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the catalog of final and provisional intervals from the index pages, and read it back."""
+    """Write the final and provisional intervals that the index pages list, and read them back."""
     file = CatalogFile(spark, scratch_path(spark, "catalog"))
     return refresh_catalog(file, Tables(spark, data_dir).read("index_pages"))
 

@@ -64,7 +64,7 @@ def forecast_six_hours(
 def storm_warning(
     spark: SparkSession, data_dir: str, hold_out_from: datetime = HOLD_OUT_FROM
 ) -> DataFrame:
-    """The chance of a storm within six hours for the held-out weeks, beside what really happened."""
+    """The chance of a storm within six hours for the held-out weeks, beside what happened."""
     readings = Tables(spark, data_dir).readings()
     model = warning.fit_warning(readings, before=hold_out_from)
     return warning.warn(readings, model, since=hold_out_from).where(F.isnotnull("storm_follows"))
@@ -72,4 +72,5 @@ def storm_warning(
 
 def storm_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storms of all series grouped into four typical courses."""
-    return shapes.cluster_shapes(shapes.storm_shapes(Tables(spark, data_dir).readings())).drop("shape")
+    courses = shapes.storm_shapes(Tables(spark, data_dir).readings())
+    return shapes.cluster_shapes(courses).drop("shape")

@@ -82,7 +82,8 @@ def export_monthly_files(spark: SparkSession, data_dir: str, today: date = TODAY
     """Save the last and the current real-time month as text files, and read their lines back."""
     root = scratch_path(spark, "month-files")
     lines = maintenance.export_recent_months(_month_pages(spark, data_dir), today, root)
-    return lines.select(*MONTH_KEY, F.substring_index("line", "\t", 1).alias("date_text"), "value_nt")
+    date_text = F.substring_index("line", "\t", 1).alias("date_text")
+    return lines.select(*MONTH_KEY, date_text, "value_nt")
 
 
 EXPORT_MONTHLY_FILES_SQL = statement(
@@ -115,7 +116,7 @@ FROM month_pages WHERE html <> ''
 
 
 def quarantine_bad_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set every unsound page aside with its reason, and tell whether a later fetch made up for it."""
+    """Set each unsound page aside with its reason, and tell whether a later fetch made it good."""
     tables = Tables(spark, data_dir)
     warehouse = new_warehouse(tables, sized_for="month_pages")
     rejects = maintenance.quarantine(tables.read("month_pages"), warehouse)

@@ -107,7 +107,8 @@ def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MISSING_MONTHS_IN = """
-SELECT request_id, series_id, month_start, count(ts) AS n_missing, count(*) > count(ts) AS year_absent
+SELECT request_id, series_id, month_start,
+       count(ts) AS n_missing, count(*) > count(ts) AS year_absent
 FROM (SELECT request_id, series_id, month_start, ts
       FROM request_hours ANTI JOIN {readings} USING (series_id, ts)
       UNION ALL

@@ -133,7 +133,8 @@ SELECT series_id, ts,
        CASE WHEN s.tier IS NULL THEN 'only_file' WHEN f.tier IS NULL THEN 'only_store'
             WHEN f.value_nt <> s.value_nt THEN 'value' WHEN f.tier <> s.tier THEN 'tier'
        END AS difference,
-       f.value_nt AS file_value, f.tier AS file_tier, s.value_nt AS store_value, s.tier AS store_tier
+       f.value_nt AS file_value, f.tier AS file_tier,
+       s.value_nt AS store_value, s.tier AS store_tier
 FROM file_readings f FULL JOIN in_filed_years s USING (series_id, ts) WHERE difference IS NOT NULL
 """,
 )

@@ -3,7 +3,6 @@
 import re
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,8 @@ from tierseries.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDERS: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, and whose contents last until the application ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -46,8 +47,11 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent.rstrip('/')}/tierseries-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+def _own_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark).rstrip("/")
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _OWN_FOLDERS:
+        folder = f"{parent}/tierseries-{uuid.uuid4().hex}"
+        Location(spark, folder).create_temporary_folder()
+        _OWN_FOLDERS[key] = folder
+    return _OWN_FOLDERS[key]

@@ -6,7 +6,11 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hours and pages compress so well that even half a megabyte is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A stream checkpoints small tables in every batch, which must not pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression slows building a plan several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

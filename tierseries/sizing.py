@@ -90,7 +90,7 @@ def task_count(spark: SparkSession) -> int:
 
 def _measure(rows: DataFrame) -> tuple[DataFrame, bool]:
     """The rows, computed once, and whether they are small enough to broadcast."""
-    unbounded = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    unbounded = [f.name for f in rows.schema if not isinstance(f.dataType, _FIXED_WIDTH)]
     lengths = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in unbounded]
     row_bytes = sum(lengths, F.lit(len(rows.columns) * _BYTES_PER_FIELD))
     meter = Observation()

@@ -74,7 +74,11 @@ class PartitionedTable:
         self.layout = layout
         self._schema = StructType.fromDDL(layout.schema)
         self._spread_file = Location(spark, f"{path}/_spread.json")
-        self.spread = Spread(**json.loads(self._spread_file.read_text())) if self.exists() else spread
+        if self.exists():
+            spread = Spread(**json.loads(self._spread_file.read_text()))
+        elif Location(spark, f"{path}/*=*").matches():
+            raise FileExistsError(f"{path} holds partitions, but no record of how they are spread")
+        self.spread = spread
         self._levels = self._partition_columns()
 
     def exists(self) -> bool:
@@ -93,7 +97,7 @@ class PartitionedTable:
     def read(
         self, partitions: Collection[Partition] | None = None, by: Sequence[str] = Partition._fields
     ) -> DataFrame:
-        """All rows, or those in folders that agree with one of ``partitions`` on the levels ``by``."""
+        """All rows, or those in folders that equal one of ``partitions`` in the levels ``by``."""
         levels = [name for name in self._levels if name in by and partitions is not None]
         folders = [self.path] if self.exists() else []
         if "year" in levels:
@@ -101,8 +105,7 @@ class PartitionedTable:
             folders = [f"{self.path}/year={year}" for year in sorted(years)]
         if not folders or (partitions is not None and not partitions):
             return self._blank_rows(self.spark.range(0)).select(*self._schema.names).limit(0)
-        schema = ", ".join([self.layout.schema, *[f"{name} int" for name in self._levels]])
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        rows = self._scan(self.path, folders)
         if levels:
             names = ", ".join(f"'{name}'" for name in _folder_names(partitions, levels))
             rows = rows.where(f"concat_ws('/', {', '.join(levels)}) IN ({names})")
@@ -114,6 +117,7 @@ class PartitionedTable:
         Spark leaves a partition alone if it gets no row. Each of ``partitions`` therefore gets one
         row of nulls, which :meth:`read` hides.
         """
+        self.recover()
         placed = self._placed(rows)
         if partitions and self.exists():
             names = ",".join(_folder_names(partitions, list(self._levels)))
@@ -153,18 +157,22 @@ class PartitionedTable:
         self._write(self._clustered(self._placed(rows)), "append")
 
     def recover(self) -> None:
-        """Finish an overwrite whose application was killed while it swapped folders.
+        """Finish an overwrite whose application was killed while Spark swapped the folders.
 
-        Spark removes a partition just before it moves the staged one into its place. If it dies
-        in between, the only copy is the staged one, and its job is marked as successful.
+        Such a job leaves its staging folder behind, marked as successful and holding the partitions
+        that were still to be moved. Every write starts with this, and so must any read that a
+        write is going to depend on.
         """
         pattern = "/".join(f"{name}=*" for name in self._levels)
         for marker in Location(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS").matches():
             staging = marker.removesuffix("/_SUCCESS")
-            for folder in Location(self.spark, f"{staging}/{pattern}").matches():
-                target = Location(self.spark, self.path + folder.removeprefix(staging))
-                if not target.exists():
-                    Location(self.spark, folder).move_to(target)
+            if folders := Location(self.spark, f"{staging}/{pattern}").matches():
+                self._write(self._scan(staging, folders), "overwrite")
+            Location(self.spark, marker).move_to(Location(self.spark, f"{staging}/_RECOVERED"))
+
+    def _scan(self, root: str, folders: Sequence[str]) -> DataFrame:
+        schema = ", ".join([self.layout.schema, *[f"{name} int" for name in self._levels]])
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
     def _partition_columns(self) -> dict[str, Column]:
         levels = {}

@@ -23,7 +23,7 @@ _SERIES_YEAR = ["series_id", "year"]
 
 
 class HourlyStore:
-    """The store under ``path``. If it does not exist, it reads as empty and the first write makes it."""
+    """The store under ``path``. It reads as empty until the first write creates it."""
 
     def __init__(self, spark: SparkSession, path: str, spread: Spread = Spread()):
         self.table = PartitionedTable(spark, path, STORE, spread)

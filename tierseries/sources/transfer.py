@@ -109,7 +109,8 @@ def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def _answer(url: str | None, policy: FetchPolicy) -> dict:
-    answer = {"fetch_id": secrets.randbits(63), "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+    now = datetime.now(UTC).replace(tzinfo=None)
+    answer = {"fetch_id": secrets.randbits(63), "fetched_at": now}
     try:
         return {**answer, "body": retrieve(url, policy)}
     except (OSError, HTTPException, ValueError) as error:

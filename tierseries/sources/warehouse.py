@@ -2,16 +2,17 @@
 
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tierseries.model import MONTH_KEY, MONTH_PAGES_SCHEMA, RANGE_REQUESTS_SCHEMA
+from tierseries.model import MONTH_PAGES_SCHEMA, PAGE_KEY, RANGE_REQUESTS_SCHEMA
+from tierseries.operators.pages import is_sound
 from tierseries.sources.catalog_file import CatalogFile
 from tierseries.sources.partitioned import Layout, PartitionedTable, Spread
 from tierseries.sources.store import HourlyStore
 
 REJECTED_PAGES = Layout(
     f"{MONTH_PAGES_SCHEMA}, reason string, first_bad_day int",
-    (*MONTH_KEY, "tier", "fetch_id"),
+    (*PAGE_KEY, "fetch_id"),
     dated_by="month_start",
 )
 REJECTED_REQUESTS = Layout(
@@ -57,3 +58,7 @@ class Warehouse:
     @cached_property
     def rejected_lines(self) -> PartitionedTable:
         return self.table("rejected_lines", REJECTED_LINES)
+
+    def reject_unsound(self, inspected: DataFrame) -> None:
+        """Set the unsound ones among inspected pages aside, each fetch once."""
+        self.rejected_pages.append_new(inspected.where(~is_sound()))

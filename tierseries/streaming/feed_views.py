@@ -18,7 +18,8 @@ from tierseries.sources.warehouse import Warehouse
 from tierseries.streaming.job import StreamJob
 
 HOURS = Layout(
-    "series_id bigint, ts timestamp_ntz, value_nt double, fetched_at timestamp_ntz, batch_id bigint",
+    "series_id bigint, ts timestamp_ntz, value_nt double, "
+    "fetched_at timestamp_ntz, batch_id bigint",
     HOUR_KEY,
     dated_by="ts",
 )

@@ -14,7 +14,7 @@ BYTES_PER_CORE_AND_BATCH = 128 * 2**20
 def read_inbox(
     spark: SparkSession, path: str, schema: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive under ``path`` as a stream; a backlog comes in several batches."""
+    """Stream the Parquet files that arrive under ``path``. A backlog comes in several batches."""
     cores = spark.sparkContext.defaultParallelism
     return (
         spark.readStream.schema(schema)

@@ -14,14 +14,14 @@ class StoreRefresh(StreamJob):
     parses_documents = True
 
     def prepare(self, month_pages: DataFrame) -> DataFrame:
-        return pages.drop_sound_bodies(pages.inspect_pages(month_pages))
+        return pages.inspect_pages(month_pages)
 
     def update(self, batch: DataFrame) -> None:
         store, sound = self.warehouse.store, pages.keep_sound(batch)
         touched = store.partitions_of(sound, "month_start")
         side_by_side(
             self.warehouse.spark,
-            lambda: self.warehouse.rejected_pages.append_new(batch.where(~pages.is_sound())),
+            lambda: self.warehouse.reject_unsound(batch),
             lambda: store.upsert(pages.net_store_updates(sound), touched),
         )
 
