@@ -6,7 +6,7 @@ The patterns use possessive loops, which neither backtrack nor grow the stack on
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierseries.functions.columns import ColumnOrName, matches
+from tierseries.functions.columns import ColumnOrName, as_column, matches
 
 # An index row holds the year, one padding cell, January to December, and more padding.
 _JANUARY_CELL = 3
@@ -32,12 +32,17 @@ def _up_to_end_tag(name: str) -> str:
     return rf"((?:[^<]++|<(?!/(?i:{name})[\s>]))*+)"
 
 
+def _without(html: Column, opening: str, pattern: str) -> Column:
+    """Most texts have nothing to remove, and a plain search finds that out much sooner."""
+    return F.when(html.contains(opening), F.regexp_replace(html, pattern, "")).otherwise(html)
+
+
 def _without_comments(html: ColumnOrName) -> Column:
-    return F.regexp_replace(html, _COMMENT, "")
+    return _without(as_column(html), "<!--", _COMMENT)
 
 
 def _without_tags(html: Column) -> Column:
-    return F.regexp_replace(html, _ANY_TAG, "")
+    return _without(html, "<", _ANY_TAG)
 
 
 def _elements(html: Column, name: str) -> Column:
@@ -47,13 +52,14 @@ def _elements(html: Column, name: str) -> Column:
 
 def _cell_text(cell: Column) -> Column:
     content = F.regexp_extract(cell, _up_to_end_tag("t[dhr]"), 1)
-    return F.trim(F.regexp_replace(_without_tags(content), _BLANK, " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(content, _ANY_TAG, ""), _BLANK, " "))
 
 
 def data_block(html: ColumnOrName) -> Column:
     """The text of the first ``pre`` element of class ``data``, or null if there is none."""
     pattern = F.lit(_DATA_BLOCK_START + _up_to_end_tag("pre"))
-    return _without_tags(F.get(F.regexp_extract_all(_without_comments(html), pattern, 1), 0))
+    blocks = F.regexp_extract_all(_without_comments(html), pattern, 1)
+    return F.get(F.transform(blocks, _without_tags), 0)
 
 
 def table_rows(html: ColumnOrName) -> Column:

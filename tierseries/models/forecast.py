@@ -8,13 +8,19 @@ backwards, and one that falls into a gap counts as "no change".
 import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierseries.functions.times import zoneless
 from tierseries.model import HOUR_KEY, HOURS_PER_DAY
 from tierseries.models.linear import LinearScore, clamp, fit_least_squares
-from tierseries.operators.blocks import block_window, neighbour, with_margins, without_margins
+from tierseries.operators.blocks import (
+    block_window,
+    neighbour,
+    trailing,
+    with_margins,
+    without_margins,
+)
 
 HORIZON_HOURS = 6
 
@@ -41,16 +47,11 @@ def forecast(readings: DataFrame, model: LinearScore, since: datetime) -> DataFr
 
 def _with_context(readings: DataFrame) -> DataFrame:
     value, window = F.col("value_nt"), block_window()
-    forgotten = window.rangeBetween(Window.unboundedPreceding, -_MEMORY_HOURS)
-
-    def over_week(aggregate: Column) -> Column:
-        return aggregate.over(window) - F.zeroifnull(aggregate.over(forgotten))
-
     yesterday = neighbour(HORIZON_HOURS - HOURS_PER_DAY) - neighbour(-HOURS_PER_DAY)
     context = {
         **{f"change_{hours}h": F.zeroifnull(value - neighbour(-hours)) for hours in (1, 3, 6)},
         "change_yesterday": F.zeroifnull(yesterday),
-        "week_mean": over_week(F.sum(value)) / over_week(F.count(value)),
+        "week_mean": trailing(F.sum(value), _MEMORY_HOURS) / trailing(F.count("*"), _MEMORY_HOURS),
         "actual_nt": F.max(value).over(window.rangeBetween(HORIZON_HOURS, HORIZON_HOURS)),
     }
     blocks = with_margins(readings, before=_MEMORY_HOURS, after=HORIZON_HOURS)

@@ -42,3 +42,15 @@ def neighbour(hours: int) -> Column:
     window = block_window()
     unbroken = F.lead("hour", hours).over(window) == F.col("hour") + hours
     return F.when(unbroken, F.lead("value_nt", hours).over(window))
+
+
+def trailing(total: Column, hours: int) -> Column:
+    """A sum or count over so many clock hours up to the row.
+
+    It is taken as the difference of two running totals, since Spark would add a sliding frame up
+    afresh for every row. For whole numbers that is exact.
+    """
+    window = block_window()
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    too_old = window.rangeBetween(Window.unboundedPreceding, -hours)
+    return total.over(so_far) - F.zeroifnull(total.over(too_old))

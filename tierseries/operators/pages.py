@@ -117,6 +117,11 @@ def page_days(sound: DataFrame) -> DataFrame:
     )
 
 
+def day_matrix(sound: DataFrame) -> DataFrame:
+    """One row per page and day, with the array of its 24 ``values_nt``."""
+    return page_days(sound).withColumn("values_nt", matrix.cell_values("cells")).drop("cells")
+
+
 def decode_hours(sound: DataFrame) -> DataFrame:
     """One row per page and hour, stamped with the hour's start. A missing hour has a null value."""
     return (
@@ -150,16 +155,15 @@ def net_store_updates(sound: DataFrame) -> DataFrame:
 def last_valid_cells(sound: DataFrame) -> DataFrame:
     """How far each day of each page is filled: the position and value of its last reading."""
     return (
-        page_days(sound)
-        .withColumn("values", matrix.cell_values("cells"))
-        .withColumn("last_hour_no", matrix.last_filled_position("values"))
+        day_matrix(sound)
+        .withColumn("last_hour_no", matrix.last_filled_position("values_nt"))
         .select(
             "fetch_id",
             "obs_date",
             "last_hour_no",
             hour_at("obs_date", F.col("last_hour_no") - 1).alias("last_ts"),
-            F.try_element_at("values", "last_hour_no").alias("last_value_nt"),
-            F.size(F.array_compact("values")).alias("n_readings"),
+            F.try_element_at("values_nt", "last_hour_no").alias("last_value_nt"),
+            F.size(F.array_compact("values_nt")).alias("n_readings"),
         )
     )
 

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tierseries.functions import times
 from tierseries.functions.readings import is_storm, mask_sentinel
 from tierseries.model import HOUR_KEY, HOURS_PER_DAY, MONTH_KEY
-from tierseries.operators.blocks import block_window, neighbour, with_margins, without_margins
+from tierseries.operators.blocks import (
+    block_window,
+    neighbour,
+    trailing,
+    with_margins,
+    without_margins,
+)
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -80,9 +86,10 @@ def monthly_means(readings: DataFrame) -> DataFrame:
 def rolling_day_stats(readings: DataFrame) -> DataFrame:
     """Each reading with the figures of the 24 clock hours up to it, and its hourly change."""
     day = block_window().rangeBetween(1 - HOURS_PER_DAY, 0)
+    n_readings = trailing(F.count("*"), HOURS_PER_DAY)
     figures = {
-        "n_24h": F.count("*").over(day),
-        "mean_24h": F.avg("value_nt").over(day),
+        "n_24h": n_readings,
+        "mean_24h": trailing(F.sum("value_nt"), HOURS_PER_DAY) / n_readings,
         "min_24h": F.min("value_nt").over(day),
         "change_1h": F.col("value_nt") - neighbour(-1),
     }

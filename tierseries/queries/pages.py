@@ -137,6 +137,36 @@ FROM checked_pages p WHERE reason IS NOT NULL
 )
 
 
+def split_day_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw day lines of every fetched page, sound or not, for looking into a fault."""
+    lines = pages.explode_lines(pages.pages_with_blocks(_month_pages(spark, data_dir)))
+    return lines.select("fetch_id", "day_no", "line")
+
+
+SPLIT_DAY_LINES_SQL = statement(
+    PAGES,
+    """
+SELECT fetch_id, day_no, line FROM page_lines JOIN day_lines USING (fetch_id)
+WHERE fetch_error IS NULL
+""",
+)
+
+
+def split_fixed_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sound page in wide form: one row per day, with its 24 values cut at fixed positions."""
+    days = pages.day_matrix(_sound_fetches(spark, data_dir))
+    return days.select("fetch_id", "series_id", "obs_date", "values_nt")
+
+
+SPLIT_FIXED_WIDTH_SQL = statement(
+    PAGES,
+    """
+SELECT fetch_id, series_id, ts::DATE AS obs_date, list(value_nt ORDER BY ts) AS values_nt
+FROM page_hours GROUP BY ALL
+""",
+)
+
+
 def split_day_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day line split at spaces into 24 tokens, which shows where cells touch."""
     split = tokens.split_day_tokens(_month_pages(spark, data_dir))

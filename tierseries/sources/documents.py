@@ -25,8 +25,9 @@ def shelf() -> Column:
 def write_documents(rows: DataFrame, root: str, path: Column, text: ColumnOrName) -> None:
     """Save each row's ``text`` in UTF-8 at its ``path`` under ``root``; a null text is no file.
 
-    Spark's own writers choose the file names and add a line end. Here every task saves its rows
-    exactly as they are, and a repeated task or run replaces the same files.
+    Spark's own writers add a line end, need a folder for each file, and move all those folders one
+    by one when the job commits. Here every task saves its rows exactly as they are, each file
+    appears whole, and a repeated task or run replaces the same files.
     """
     folder = Location(rows.sparkSession, root)
     folder.create_folder()
