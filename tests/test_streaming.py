@@ -34,20 +34,36 @@ JOBS = {
     "stream_request_answers": (lambda w: RequestAnswers(w, w.store.readings()), ["range_requests"]),
 }
 
+# The column by which each table's later deliveries are cut, so that they touch only some folders.
+TIMES = {
+    "hourly_feed": "ts",
+    "month_pages": "fetched_at",
+    "index_pages": "fetched_at",
+    "range_requests": "requested_at",
+}
+
+
+def overlapping_deliveries(rows, time):
+    """A random part of all rows; then the rest and some repeats, odd months before even ones."""
+    order = random.Random(0).sample(range(len(rows)), len(rows))
+    first, rest = order[: len(order) * 6 // 10], order[len(order) * 4 // 10 :]
+    is_odd = [moment.month % 2 for moment in rows[time].to_pylist()]
+    later = [[n for n in rest if is_odd[n]], [n for n in rest if not is_odd[n]]]
+    return [rows.take(part) for part in (first, *later)]
+
 
 def run_badly(spark, name, data_dir, folder):
-    """Deliver shuffled, overlapping halves, and crash once a batch is written but not recorded."""
+    """Deliver rows out of order and twice, and crash once a batch is written but not recorded."""
     set_up, names = JOBS[name]
     warehouse = Warehouse(spark, str(folder / "warehouse"), Spread(by_month=True, buckets=2))
     warehouse.store.replace_years(Tables(spark, data_dir).read("hourly_store"))
 
-    def deliver(label, start, end):
+    def deliver(number):
         for table in names:
             rows = pq.read_table(f"{data_dir}/{table}.parquet")
-            order = random.Random(0).sample(range(len(rows)), len(rows))
             (folder / table).mkdir(exist_ok=True)
-            part = rows.take(order[int(start * len(rows)) : int(end * len(rows))])
-            pq.write_table(part, folder / table / f"{label}.parquet")
+            part = overlapping_deliveries(rows, TIMES[table])[number]
+            pq.write_table(part, folder / table / f"{number}.parquet")
         return [read_inbox(spark, str(folder / table), SCHEMAS[table]) for table in names]
 
     doomed = set_up(warehouse)
@@ -59,9 +75,10 @@ def run_badly(spark, name, data_dir, folder):
 
     doomed.update = update_then_crash
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        doomed.catch_up(*deliver("first", 0, 0.6))
+        doomed.catch_up(*deliver(0))
     restarted = set_up(Warehouse(spark, warehouse.root))
-    restarted.catch_up(*deliver("second", 0.4, 1))
+    restarted.catch_up(*deliver(1))
+    restarted.catch_up(*deliver(2))
     return restarted.result().toArrow()
 
 
@@ -105,6 +122,12 @@ def test_revisions_extend_join_split_and_remove_storms_across_new_year(warehouse
     assert revise(job, {a: 0, b: 9999}) == []
 
 
+def test_a_calm_hour_in_an_untouched_month_ends_a_new_storm(warehouse, revise):
+    job, last_hour = StormCatalog(warehouse), "2023-12-31 23:00"
+    assert revise(job, {last_hour: 0, "2024-01-01 00:00": 0}) == []
+    assert revise(job, {last_hour: -60}) == [(at(last_hour), at(last_hour), 1, -60, True)]
+
+
 def test_a_day_whose_readings_are_all_withdrawn_disappears(warehouse, revise):
     job = DailySummary(warehouse)
     assert revise(job, {"2024-01-01": -80}) == [(month("2024-01"), 1, -80, -80, -80, 1)]

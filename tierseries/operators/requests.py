@@ -16,8 +16,8 @@ from tierseries.model import HOURS_PER_DAY, MONTH_KEY
 from tierseries.sizing import MAX_ROWS_PER_KEY, as_lookup, salted_join
 
 
-def validate_requests(typed: DataFrame) -> DataFrame:
-    """Check each request once, and add its dates, ``n_hours`` and ``status``.
+def check_requests(typed: DataFrame) -> DataFrame:
+    """Add the dates, ``n_hours`` and ``status`` of each request.
 
     The status is the first of bad_start, bad_end, reversed and ok that applies.
     """
@@ -31,12 +31,21 @@ def validate_requests(typed: DataFrame) -> DataFrame:
     n_hours = times.days_spanned("start_date", "end_date") * HOURS_PER_DAY
     return (
         typed.withColumns(dates)
-        .dropDuplicates(["request_id"])
         .withColumn("status", status)
         .withColumn("n_hours", F.when(is_valid(), n_hours))
     )
 
 
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """Keep each request once. Rows that share a ``request_id`` are copies."""
+    return requests.dropDuplicates(["request_id"])
+
+
+def validate_requests(typed: DataFrame) -> DataFrame:
+    """Each request once, checked."""
+    return distinct_requests(check_requests(typed))
+
+
 def is_valid() -> Column:
     """Whether a checked request can be served."""
     return F.col("status") == "ok"

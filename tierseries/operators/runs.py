@@ -49,36 +49,46 @@ def hour_spans(rows: DataFrame, *labels: str) -> DataFrame:
     )
 
 
-def collapse_runs(pieces: DataFrame, continues: Continues, measures: Measures) -> DataFrame:
-    """Merge each piece into the one before it wherever ``continues`` holds.
+def collapse_within(
+    pieces: DataFrame, group: str, continues: Continues, measures: Measures
+) -> DataFrame:
+    """Inside each series and ``group``, merge a piece into the one before if it ``continues`` it.
 
     ``continues`` receives a function that gives any column of the previous piece. ``measures``
     maps the other columns to aggregates that can be applied in stages, such as ``F.min``.
+    """
+    window = Window.partitionBy("series_id", group).orderBy("first")
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    goes_on = continues(lambda name: F.lag(name).over(window))
+    return (
+        pieces.withColumn("starts_run", ~goes_on.eqNullSafe(True))
+        .withColumn("run", F.count_if("starts_run").over(so_far))
+        .groupBy("series_id", group, "run")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            *[aggregate(name).alias(name) for name, aggregate in measures.items()],
+        )
+        .drop("run")
+    )
+
+
+def collapse_runs(pieces: DataFrame, continues: Continues, measures: Measures) -> DataFrame:
+    """Like :func:`collapse_within`, but along each whole series.
 
     Runs are first found inside each block of time. Only the first and the last run of a block can
     go on in another, so only those two meet the rest of their series in the second pass.
     """
-    window = Window.partitionBy("series_id", "block").orderBy("first")
-
-    def previous(name: str) -> Column:
-        return F.lag(name).over(window)
-
-    def merge(rows: DataFrame, joins_previous: Column) -> DataFrame:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            rows.withColumn("starts_run", ~F.coalesce(joins_previous, F.lit(False)))
-            .withColumn("run", F.count_if("starts_run").over(so_far))
-            .groupBy("series_id", "block", "run")
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                *[aggregate(name).alias(name) for name, aggregate in measures.items()],
-            )
-            .drop("run")
-        )
 
-    in_blocks = merge(pieces.withColumn("block", block_of("first")), continues(previous))
-    is_inner = previous("first").isNotNull() & F.lead("first").over(window).isNotNull()
-    regrouped = in_blocks.withColumn("block", F.when(is_inner, F.col("block")))
-    crosses_border = block_of(previous("first")) != block_of("first")
-    return merge(regrouped, crosses_border & continues(previous)).drop("block")
+    def continues_across_border(previous: Previous) -> Column:
+        return (block_of(previous("first")) != block_of("first")) & continues(previous)
+
+    block = Window.partitionBy("series_id", "block").orderBy("first")
+    is_inner = F.lag("first").over(block).isNotNull() & F.lead("first").over(block).isNotNull()
+    return (
+        pieces.withColumn("block", block_of("first"))
+        .transform(collapse_within, "block", continues, measures)
+        .withColumn("inner_block", F.when(is_inner, F.col("block")))
+        .transform(collapse_within, "inner_block", continues_across_border, measures)
+        .drop("inner_block")
+    )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tierseries.functions.readings import is_storm
 from tierseries.functions.times import day_of, hour_at, hour_from_number, hour_number, month_of
-from tierseries.model import DELIVERY_ORDER, HOUR_KEY
+from tierseries.model import DELIVERY_ORDER, HOUR_KEY, MONTH_KEY
 from tierseries.operators.feed import deliveries
-from tierseries.operators.runs import Previous, adjoins, collapse_runs, hour_spans
+from tierseries.operators.runs import Previous, adjoins, collapse_runs, collapse_within, hour_spans
 from tierseries.operators.series import drop_missing, keep_last
 from tierseries.operators.summaries import reading_figures
 from tierseries.sizing import as_lookup
@@ -168,21 +168,20 @@ class StormCatalog(FeedView):
         Calm hours alone are kept only at the start of a month, where they may end a storm of the
         month before.
         """
+        hours = hours.withColumn("month_start", month_of("ts"))
         stormy = hours.where(is_storm()).select(
-            "series_id",
+            *MONTH_KEY,
             hour_number("ts").alias("first"),
             hour_number("ts").alias("last"),
             F.lit(1).alias("n_hours"),
             F.col("value_nt").alias("min_nt"),
             F.lit(False).alias("ended"),
         )
-        calm = hour_spans(hours.where(~is_storm()))
+        calm = hour_spans(hours.where(~is_storm()), "month_start")
         calm = calm.withColumns({"n_hours": F.lit(0), "ended": F.lit(True)})
-        start_ts = hour_from_number("first")
-        opens_month = start_ts == hour_at(month_of(start_ts), 0)
-        pieces = collapse_runs(
-            stormy.unionByName(calm, allowMissingColumns=True),
-            lambda previous: self._storm_goes_on(previous) & ~opens_month,
-            self._MEASURES,
+        return (
+            stormy.unionByName(calm, allowMissingColumns=True)
+            .transform(collapse_within, "month_start", self._storm_goes_on, self._MEASURES)
+            .withColumn("start_ts", hour_from_number("first"))
+            .where((F.col("n_hours") > 0) | (F.col("start_ts") == hour_at("month_start", 0)))
         )
-        return pieces.where((F.col("n_hours") > 0) | opens_month).withColumn("start_ts", start_ts)

@@ -91,14 +91,13 @@ class RequestAnswers(StreamJob):
         self._stored = _summarise(readings, DAILY_FIGURES, self.answers.spread)
 
     def prepare(self, typed_requests: DataFrame) -> DataFrame:
-        return typed_requests
+        return requests.check_requests(typed_requests)
 
     def update(self, batch: DataFrame) -> None:
-        checked = requests.validate_requests(batch)
-        asked = requests.request_months(checked.where(requests.is_valid()))
+        asked = requests.request_months(batch.where(requests.is_valid()))
         needed = asked.where(F.year("month_start").isin(self._stored.years()))
         months = self._stored.read(self._stored.partitions_of(needed))
-        answers = coverage.answer_requests(checked, months)
+        answers = coverage.answer_requests(requests.distinct_requests(batch), months)
         self.answers.append_new(answers, self.answers.partitions_of(batch))
 
     def result(self) -> DataFrame:
