@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
+from tierseries.operators import archive, revisions
 from tierseries.session import build_session
 from tierseries.sources.partitioned import Spread
 from tierseries.sources.warehouse import Warehouse
@@ -46,3 +47,18 @@ def data_dir(request):
 def warehouse(spark, tmp_path):
     """Laid out as a large one would be. The named queries cover the small layout."""
     return Warehouse(spark, str(tmp_path / "ware house"), Spread(by_month=True, buckets=3))
+
+
+@pytest.fixture
+def slicing_session(spark, monkeypatch):
+    """A session in which a key with more than seven rows is crowded, and cut into small slices."""
+
+    def crowded_keys(rows, keys, *_):
+        return rows.groupBy(*keys).count().where("count > 7").select(*keys)
+
+    for module in (archive, revisions):
+        monkeypatch.setattr(module, "crowded_keys", crowded_keys)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "9")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session

@@ -17,10 +17,8 @@ from tests.builders import (
     page_html,
     rows_of,
 )
-from tests.comparing import assert_same_rows
 from tierseries.functions.markup import data_block
 from tierseries.operators import archive, charts, pages, tokens
-from tierseries.sources.tables import Tables
 
 MARCH = month("2024-03")
 FILL = "9" * 32
@@ -176,9 +174,3 @@ def test_recent_chart_reaches_back_across_new_year(spark):
         (1, first, -50, "last", False, first, last),
         (1, last, -51, "current", True, first, last),
     ]
-
-
-def test_refetch_changes_are_the_same_when_a_month_is_crowded(spark, awkward_dir):
-    fetched = Tables(spark, awkward_dir).read("month_pages")
-    expected = archive.refetch_changes(fetched).toArrow()
-    assert_same_rows(archive.refetch_changes(fetched, max_pages_per_month=7), expected)

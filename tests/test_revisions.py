@@ -3,10 +3,7 @@
 import pytest
 
 from tests.builders import at, delivery, feed_rows, requests_for, rows_of
-from tests.comparing import assert_same_rows, run_sql
 from tierseries.operators import revisions
-from tierseries.queries.registry import sql_of
-from tierseries.sources.tables import Tables
 
 HOUR = "2024-01-05"
 
@@ -52,16 +49,3 @@ def test_lateness_is_rounded_down(one_hour):
 def test_a_request_sees_only_what_had_been_fetched(spark, one_hour, asked, seen):
     known = revisions.readings_as_known(requests_for(spark, (HOUR, HOUR), asked=asked), one_hour)
     assert rows_of(known, "value_nt", "fetched_at", "revised_since") == seen
-
-
-@pytest.mark.parametrize(
-    "name", ["latest_readings", "revision_history", "late_batches", "readings_as_known"]
-)
-def test_crowded_hours_give_the_same_rows_when_cut_into_slices(spark, awkward_dir, name):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "9")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    tables = Tables(session, awkward_dir)
-    asked = [tables.valid_requests()] if name == "readings_as_known" else []
-    sliced = getattr(revisions, name)(*asked, tables.read("hourly_feed"), max_rows_per_hour=8)
-    assert_same_rows(sliced, run_sql(sql_of(name), awkward_dir))

@@ -15,7 +15,7 @@ from tierseries import scratch
 from tierseries.operators import charts, pages
 from tierseries.overlap import side_by_side
 from tierseries.queries.registry import QUERIES, sql_of
-from tierseries.sizing import as_lookup, salted_join
+from tierseries.sizing import as_lookup, crowded_keys, salted_join
 from tierseries.sources.store import HourlyStore
 from tierseries.sources.tables import Tables
 
@@ -84,11 +84,36 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_d
     assert_same_rows(result, run_sql(sql_of(name), awkward_dir))
 
 
+def test_a_key_is_crowded_only_if_it_is_both_large_and_out_of_proportion(spark):
+    def keys(n_rows, key):
+        return crowded_keys(spark.range(n_rows).selectExpr(f"{key} AS key"), ["key"], 1000)
+
+    assert rows_of(keys(300_000, "if(id % 3 = 0, -1, id)"), "key") == [(-1,)]
+    assert keys(300, "if(id % 3 = 0, -1, id)") is None
+    assert keys(300_000, "id % 100") is None
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "latest_readings",
+        "revision_history",
+        "late_batches",
+        "readings_as_known",
+        "page_refetch_changes",
+    ],
+)
+def test_crowded_keys_give_the_same_rows_when_cut_into_slices(slicing_session, awkward_dir, name):
+    sliced = QUERIES[name](slicing_session, awkward_dir)
+    assert "slice" in plan_of(sliced)
+    assert_same_rows(sliced, run_sql(sql_of(name), awkward_dir))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_crowded_key_is_joined_whole_by_several_tasks(spark, how):
-    many = spark.range(3000).selectExpr("id", "if(id < 1000, -1, id % 50) AS key")
-    few = spark.range(-2, 60).selectExpr("id AS fact", "floor(id / 2) AS key")
-    joined = salted_join(many, few, ["key"], "id", how, max_rows_per_key=100)
+def test_a_crowded_key_is_joined_whole_by_several_tasks(slicing_session, how):
+    many = slicing_session.range(3000).selectExpr("id", "if(id < 1000, -1, id % 50) AS key")
+    few = slicing_session.range(-2, 60).selectExpr("id AS fact", "floor(id / 2) AS key")
+    joined = salted_join(many, few, ["key"], "id", how, harmless_rows=100)
     assert rows_of(joined) == rows_of(many.join(few, "key", how))
     placed = set(rows_of(joined.select("key", F.spark_partition_id())))
     assert sum(key == -1 for key, _ in placed) > 1

@@ -6,7 +6,7 @@ each series covers, and that is kept as the *edges* of its stretches of consecut
 hundreds of times smaller than the readings. The unknowns stay distributed throughout.
 """
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierseries.operators.blocks import block_of
@@ -40,12 +40,12 @@ def level_offsets(
         lambda: staged(_initial_state(readings), "offsets"),
     )
     for _ in range(max_iterations):
-        meter = Observation()
-        state = staged(_with_response(state, edges).observe(meter, *figures), "offsets")
-        found = meter.get
+        state = staged(_with_response(state, edges), "offsets")
+        found = state.agg(*figures).first()
         if found["worst"] <= tolerance_nt:
             return state.select("series_id", "n_readings", "offset_nt")
         step = found["energy"] / found["curvature"]
+        # The next energy over this one, worked out without another pass.
         momentum = step * found["response_energy"] / found["curvature"] - 1
         remaining = residual - step * response
         state = state.withColumns(

@@ -19,7 +19,8 @@ from tierseries.operators.pages import (
 )
 from tierseries.sizing import crowded_keys, salted_join
 
-MAX_PAGES_PER_MONTH = 10_000
+# Pages are large rows, so a much refetched month is split earlier than an hour would be.
+_HARMLESS_PAGES = 30_000
 
 
 def with_recovery(rejects: DataFrame, sound: DataFrame) -> DataFrame:
@@ -46,13 +47,13 @@ def mislabelled_days(pages: DataFrame) -> DataFrame:
     )
 
 
-def refetch_changes(pages: DataFrame, max_pages_per_month: int = MAX_PAGES_PER_MONTH) -> DataFrame:
+def refetch_changes(pages: DataFrame) -> DataFrame:
     """Count the hours that each sound page added, removed and changed since the one before."""
 
     def pair_up(sound: DataFrame, history: History) -> DataFrame:
         return history.previous(sound, "before", F.struct("fetch_id", "tier", "days"))
 
-    crowded = crowded_keys(pages, MONTH_KEY, max_pages_per_month)
+    crowded = crowded_keys(pages, MONTH_KEY, _HARMLESS_PAGES)
     pairs = along_history(sound_pages(pages), MONTH_KEY, FETCH_ORDER, pair_up, crowded)
     days = F.zip_with(
         "before.days", "days", lambda old, new: F.when(old != new, struct_of(old=old, new=new))

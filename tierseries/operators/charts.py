@@ -23,7 +23,7 @@ from tierseries.sizing import as_lookup, fan_out
 CHART_COLUMNS = 1200
 
 # Each requested month turns into up to 744 rows, so a popular one is split early.
-_MONTHS_DRAWN_PER_TASK = 500
+_HARMLESS_REQUESTS = 500
 
 
 def recent_chart(pages: DataFrame, today: date, threshold: float = STORM_THRESHOLD_NT) -> DataFrame:
@@ -68,7 +68,7 @@ def range_chart(
         F.max(F.array_max(limits)).over(request).alias("axis_end"),
     )
     return (
-        join_months(checkpointed(months), wanted, per_task=_MONTHS_DRAWN_PER_TASK)
+        join_months(checkpointed(months), wanted, harmless_rows=_HARMLESS_REQUESTS)
         .where(on_requested_day("ts"))
         .withColumn("below_threshold", is_storm(threshold=threshold))
         .select("request_id", *HOUR_KEY, "value_nt", "below_threshold", "axis_start", "axis_end")

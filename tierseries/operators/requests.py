@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierseries.functions import bits, times
 from tierseries.functions.columns import ColumnOrName
 from tierseries.model import HOURS_PER_DAY, MONTH_KEY
-from tierseries.sizing import MAX_ROWS_PER_KEY, as_lookup, salted_join
+from tierseries.sizing import HARMLESS_ROWS, as_lookup, salted_join
 
 
 def check_requests(typed: DataFrame) -> DataFrame:
@@ -99,10 +99,10 @@ def explode_days(months: DataFrame) -> DataFrame:
 
 
 def join_months(
-    months: DataFrame, facts: DataFrame, how: str = "inner", per_task: int = MAX_ROWS_PER_KEY
+    months: DataFrame, facts: DataFrame, how: str = "inner", harmless_rows: int = HARMLESS_ROWS
 ) -> DataFrame:
     """Join the months of requests to ``facts`` about them. Everyone may want the same month."""
-    return salted_join(months, facts, MONTH_KEY, "request_id", how, per_task)
+    return salted_join(months, facts, MONTH_KEY, "request_id", how, harmless_rows)
 
 
 def on_requested_day(time: ColumnOrName) -> Column:

@@ -23,24 +23,24 @@ from tierseries.operators.feed import deliveries, version
 from tierseries.operators.history import History, Job, along_history
 from tierseries.operators.requests import explode_days, join_months, request_months, within_requests
 from tierseries.scratch import checkpointed
-from tierseries.sizing import MAX_ROWS_PER_KEY, crowded_keys, fan_out
+from tierseries.sizing import crowded_keys, fan_out
 
 TIER_STEPS = ((REAL_TIME, PROVISIONAL), (PROVISIONAL, FINAL), (REAL_TIME, FINAL))
 
 
-def latest_readings(feed: DataFrame, max_rows_per_hour: int = MAX_ROWS_PER_KEY) -> DataFrame:
+def latest_readings(feed: DataFrame) -> DataFrame:
     """The latest version of every hour, null if withdrawn, and the number of its versions."""
 
     def keep_latest(rows: DataFrame, history: History) -> DataFrame:
         rows = history.numbered(rows, "n_versions")
         return history.following(rows, "successor", "batch_id").where(F.isnull("successor"))
 
-    return _along_hours(deliveries(feed), DELIVERY_ORDER, keep_latest, max_rows_per_hour).select(
+    return _along_hours(deliveries(feed), DELIVERY_ORDER, keep_latest).select(
         *HOUR_KEY, "value_nt", "tier", *DELIVERY_ORDER, F.col("n_versions").cast("bigint")
     )
 
 
-def revision_history(feed: DataFrame, max_rows_per_hour: int = MAX_ROWS_PER_KEY) -> DataFrame:
+def revision_history(feed: DataFrame) -> DataFrame:
     """One row per version of an hour, with the time span in which it held.
 
     A delivery that repeats the value and tier before it starts no new version.
@@ -54,12 +54,12 @@ def revision_history(feed: DataFrame, max_rows_per_hour: int = MAX_ROWS_PER_KEY)
         return history.following(history.numbered(rows, "version_no"), "valid_to", "fetched_at")
 
     valid_from = F.col("fetched_at").alias("valid_from")
-    return _along_hours(deliveries(feed), DELIVERY_ORDER, versions, max_rows_per_hour).select(
+    return _along_hours(deliveries(feed), DELIVERY_ORDER, versions).select(
         *HOUR_KEY, "version_no", "value_nt", "tier", valid_from, "valid_to"
     )
 
 
-def late_batches(feed: DataFrame, max_rows_per_hour: int = MAX_ROWS_PER_KEY) -> DataFrame:
+def late_batches(feed: DataFrame) -> DataFrame:
     """The batches that arrived after newer data for some of their hours."""
 
     def newest_so_far(rows: DataFrame, history: History) -> DataFrame:
@@ -69,7 +69,7 @@ def late_batches(feed: DataFrame, max_rows_per_hour: int = MAX_ROWS_PER_KEY) ->
     overtaken = F.col("newest_at") > F.col("fetched_at")
     lateness = F.when(overtaken, seconds_between("fetched_at", "newest_at"))
     return (
-        _along_hours(arrivals, ["batch_id"], newest_so_far, max_rows_per_hour)
+        _along_hours(arrivals, ["batch_id"], newest_so_far)
         .groupBy("series_id", "batch_id")
         .agg(
             F.count("*").alias("n_hours"),
@@ -80,9 +80,7 @@ def late_batches(feed: DataFrame, max_rows_per_hour: int = MAX_ROWS_PER_KEY) ->
     )
 
 
-def readings_as_known(
-    requests: DataFrame, feed: DataFrame, max_rows_per_hour: int = MAX_ROWS_PER_KEY
-) -> DataFrame:
+def readings_as_known(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """The readings that each request could have seen when it was made.
 
     This is an as-of join. An hour's deliveries and the requests for it are put on one timeline,
@@ -101,7 +99,7 @@ def readings_as_known(
 
     order = ("at", "request_id", "batch_id")
     return (
-        _along_hours(timeline, order, look_back, max_rows_per_hour)
+        _along_hours(timeline, order, look_back)
         .where(F.isnotnull("request_id") & F.isnotnull("known.value_nt"))
         .select(
             "request_id",
@@ -150,8 +148,8 @@ def tier_revision_stats(feed: DataFrame) -> DataFrame:
     )
 
 
-def _along_hours(rows: DataFrame, order: Sequence[str], job: Job, max_rows: int) -> DataFrame:
-    return along_history(rows, HOUR_KEY, order, job, crowded_keys(rows, HOUR_KEY, max_rows))
+def _along_hours(rows: DataFrame, order: Sequence[str], job: Job) -> DataFrame:
+    return along_history(rows, HOUR_KEY, order, job, crowded_keys(rows, HOUR_KEY))
 
 
 def _asked_hours(requests: DataFrame, delivered: DataFrame) -> DataFrame:

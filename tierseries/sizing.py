@@ -3,13 +3,14 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from tierseries.scratch import checkpointed
 
-MAX_ROWS_PER_KEY = 200_000
+# A key with no more rows than this is never worth splitting, however small the rest is.
+HARMLESS_ROWS = 200_000
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 _BYTES_PER_FIELD = 16
@@ -34,17 +35,22 @@ def prefilter(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi") if fits else rows
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
-    """The keys with more than about ``max_rows`` rows, ready to join, or None if there are none.
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[str], harmless_rows: int = HARMLESS_ROWS
+) -> DataFrame | None:
+    """The keys that alone would be over half of a task's fair work, or None if there are none.
 
-    ``n_shares`` is the number of tasks that each deserves. It is estimated from a sample, which
-    only decides how the work is divided and never which rows are processed.
+    They come ready to join, with ``n_shares``, the number of parts to split each into. That is
+    estimated from a sample, which only decides how work is divided and never which rows count.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SHARE / max_rows)
-    n_shares = F.ceil(F.count("*") / (max_rows * fraction)).alias("n_shares")
-    counted = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(n_shares)
-    crowded = counted.where(F.col("n_shares") > 1)
-    return None if crowded.isEmpty() else as_lookup(crowded)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SHARE / harmless_rows)
+    counted = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    total, largest = counted.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    share = max(harmless_rows * fraction, total / task_count(rows.sparkSession) / 2)
+    if largest <= share:
+        return None
+    n_shares = F.ceil(F.col("count") / share).alias("n_shares")
+    return as_lookup(counted.where(F.col("count") > share).select(*keys, n_shares))
 
 
 def salted_join(
@@ -53,7 +59,7 @@ def salted_join(
     keys: Sequence[str],
     salt_by: str,
     how: str = "inner",
-    max_rows_per_key: int = MAX_ROWS_PER_KEY,
+    harmless_rows: int = HARMLESS_ROWS,
 ) -> DataFrame:
     """An inner or left join in which one key may hold any share of ``many``.
 
@@ -61,7 +67,7 @@ def salted_join(
     ``few``, which must be of bounded number, are copied to each share.
     """
     keys = list(keys)
-    crowded = crowded_keys(many, keys, max_rows_per_key)
+    crowded = crowded_keys(many, keys, harmless_rows)
     if crowded is None:
         return many.join(few.hint("merge"), keys, how)
     n_shares = F.coalesce("n_shares", F.lit(1))
@@ -93,9 +99,9 @@ def _measure(rows: DataFrame) -> tuple[DataFrame, bool]:
     unbounded = [f.name for f in rows.schema if not isinstance(f.dataType, _FIXED_WIDTH)]
     lengths = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in unbounded]
     row_bytes = sum(lengths, F.lit(len(rows.columns) * _BYTES_PER_FIELD))
-    meter = Observation()
-    rows = checkpointed(rows.observe(meter, F.zeroifnull(F.sum(row_bytes)).alias("n_bytes")))
-    return rows, meter.get["n_bytes"] <= _broadcast_threshold(rows.sparkSession)
+    rows = checkpointed(rows)
+    n_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return rows, n_bytes <= _broadcast_threshold(rows.sparkSession)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
