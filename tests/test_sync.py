@@ -138,3 +138,19 @@ def test_the_command_line_syncs_and_exports(spark, site, tmp_path):
 
     assert counts(spark.read.parquet(output)) == [("RT", -3, 24)]
     assert len((tmp_path / "years/0/1_2024.txt").read_text().splitlines()) == 1 + 744 + 696 + 1
+
+
+def test_the_command_line_reads_the_store_without_a_publisher(spark, warehouse, capsys):
+    warehouse.store.replace_years(store_rows(spark, series_rows(at("2024-01-01"), [-77], series=5)))
+    main(["chart", "--warehouse", warehouse.root, "--series-id", "5", "2024-1-1", "2024-1-1"])
+    assert "-77.0" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "start", "complaint"),
+    [("chart", "2024-02-01", "after its end"), ("sync", "2024-01-01", "--base-url is required")],
+)
+def test_the_command_line_explains_a_wrong_call(command, start, complaint, capsys):
+    with pytest.raises(SystemExit):
+        main([command, "--warehouse", "unused", start, "2024-01-31"])
+    assert complaint in capsys.readouterr().err

@@ -1,6 +1,6 @@
 """Keep hourly series that are published by month and revised later current."""
 
-import argparse
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierseries.model import HOURLY_FEED_SCHEMA, RANGE_REQUESTS_SCHEMA, SERIES_SOURCES_SCHEMA
 from tierseries.operators.manifest import TIER_FOLDERS
 from tierseries.plans import maintenance, sync
-from tierseries.plans.collector import Collector, one_source
+from tierseries.plans.collector import Collector, one_source, parse_range
 from tierseries.queries.registry import QUERIES
 from tierseries.session import build_session
 from tierseries.sources import text_files
@@ -19,13 +19,18 @@ from tierseries.sources.transfer import FetchPolicy
 from tierseries.sources.warehouse import Warehouse
 from tierseries.streaming.refresh import StoreRefresh
 
-Arguments = argparse.Namespace
-Command = Callable[[SparkSession, Arguments], DataFrame | None]
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Its result is written to ``--output``, or else previewed."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if "start" in arguments:
+        try:
+            parse_range(arguments.start, arguments.end)
+        except ValueError as error:
+            parser.error(str(error))
     result = arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
     if result is not None and arguments.output:
         result.write.parquet(arguments.output)
@@ -33,64 +38,64 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def _sync(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _sync(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """fetch what a range lacks, and give its readings"""
     return _collector(spark, arguments).sync(arguments.start, arguments.end)
 
 
-def _serve(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _serve(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """sync for a Parquet table of range requests"""
     typed = spark.read.schema(RANGE_REQUESTS_SCHEMA).parquet(arguments.path)
     collector = _collector(spark, arguments)
     return sync.sync(typed, collector.warehouse, collector.publisher, collector.today).readings()
 
 
-def _recent(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _recent(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """fetch the open real-time month, without using the store"""
     collector = _collector(spark, arguments)
     fetch = collector.recent_chart if arguments.chart else collector.current_month
     return fetch(arguments.save_to)
 
 
-def _catalog(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _catalog(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """update the catalog of final and provisional months"""
     return _collector(spark, arguments).update_catalog()
 
 
-def _missing(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _missing(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """list the months of a range that lack hours"""
     return _collector(spark, arguments).missing_months(arguments.start, arguments.end)
 
 
-def _stale(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _stale(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """list the months of a range that are stored in an outdated tier"""
     return _collector(spark, arguments).stale_months(arguments.start, arguments.end)
 
 
-def _chart(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _chart(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """give the table behind a chart of a stored range"""
     return _collector(spark, arguments).chart(arguments.start, arguments.end)
 
 
-def _merge_feed(spark: SparkSession, arguments: Arguments) -> None:
+def _merge_feed(spark: SparkSession, arguments: Namespace) -> None:
     """merge a Parquet table of delivered hours into the store"""
     delivered = spark.read.schema(HOURLY_FEED_SCHEMA).parquet(arguments.path)
     maintenance.merge_feed(delivered, _warehouse(spark, arguments).store)
 
 
-def _import_years(spark: SparkSession, arguments: Arguments) -> None:
+def _import_years(spark: SparkSession, arguments: Namespace) -> None:
     """replace years of the store from a folder of text files"""
     files = text_files.read_year_files(spark, arguments.path, arguments.series_id)
     maintenance.import_year_files(files, _warehouse(spark, arguments))
 
 
-def _export_years(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _export_years(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """write the store as one text file per series and year"""
     readings = _warehouse(spark, arguments).store.readings()
     return maintenance.export_years(readings, arguments.path)
 
 
-def _follow(spark: SparkSession, arguments: Arguments) -> None:
+def _follow(spark: SparkSession, arguments: Namespace) -> None:
     """merge the month pages that land in a folder tree"""
     job = StoreRefresh(_warehouse(spark, arguments))
     landed = read_landed_pages(spark.readStream, arguments.path)
@@ -100,16 +105,16 @@ def _follow(spark: SparkSession, arguments: Arguments) -> None:
         job.catch_up(landed)
 
 
-def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """run a named query over a folder of tables"""
     return QUERIES[arguments.name](spark, arguments.data_dir)
 
 
-def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
+def _warehouse(spark: SparkSession, arguments: Namespace) -> Warehouse:
     return Warehouse(spark, arguments.warehouse, Spread.for_size(arguments.expected_gb * 2**30))
 
 
-def _collector(spark: SparkSession, arguments: Arguments) -> Collector:
+def _collector(spark: SparkSession, arguments: Namespace) -> Collector:
     if arguments.sources:
         sources = spark.read.schema(SERIES_SOURCES_SCHEMA).parquet(arguments.sources)
     else:
@@ -119,26 +124,41 @@ def _collector(spark: SparkSession, arguments: Arguments) -> Collector:
     return Collector(sources, _warehouse(spark, arguments), policy, folders, arguments.today)
 
 
-def _parser() -> argparse.ArgumentParser:
-    stored, published, ranged, located = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
-    stored.add_argument("--warehouse", required=True, help="folder of the store and its companions")
-    stored.add_argument("--expected-gb", type=int, default=0, help="final size of a new store")
-    origin = published.add_mutually_exclusive_group(required=True)
+def _warehouse_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--warehouse", required=True, help="folder of the store and the catalog")
+    options.add_argument("--expected-gb", type=int, default=0, help="final size of a new store")
+    return options
+
+
+def _series_options(fetches: bool) -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    origin = options.add_mutually_exclusive_group(required=fetches)
     origin.add_argument("--sources", help="Parquet table of series_id and base_url")
-    origin.add_argument("--base-url", help="the publisher's root, for a single series")
-    published.add_argument("--series-id", type=int, default=1, help="id of that single series")
-    published.add_argument("--folder-prefix", default="", help="start of each tier's folder name")
-    published.add_argument("--max-parallel", type=int, help="most retrievals to run at once")
-    published.add_argument("--schemes", default="http,https", help="address schemes to allow")
-    published.add_argument("--today", type=date.fromisoformat, help="default: the date in UTC")
-    ranged.add_argument("start", help="first day, YYYY-MM-DD")
-    ranged.add_argument("end", help="last day, YYYY-MM-DD")
-    located.add_argument("path")
-
-    parser = argparse.ArgumentParser(prog="tierseries", description=__doc__)
+    origin.add_argument("--base-url", default="", help="the publisher's root, for a single series")
+    options.add_argument("--series-id", type=int, default=1, help="id of that single series")
+    options.add_argument("--folder-prefix", default="", help="start of each tier's folder name")
+    options.add_argument("--max-parallel", type=int, help="most retrievals to run at once")
+    options.add_argument("--schemes", default="http,https", help="address schemes to allow")
+    options.add_argument("--today", type=date.fromisoformat, help="default: the date in UTC")
+    return options
+
+
+def _positionals(**helps: str) -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    for name, text in helps.items():
+        options.add_argument(name, help=text)
+    return options
+
+
+def _parser() -> ArgumentParser:
+    stored, located = _warehouse_options(), _positionals(path="the table or folder")
+    published, offline = _series_options(fetches=True), _series_options(fetches=False)
+    ranged = _positionals(start="first day, YYYY-MM-DD", end="last day, YYYY-MM-DD")
+    parser = ArgumentParser(prog="tierseries", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, run: Command, *parents: ArgumentParser) -> ArgumentParser:
         command = commands.add_parser(name, parents=parents, help=run.__doc__)
         command.add_argument("--output", help="new folder for the result, as Parquet")
         command.set_defaults(run=run)
@@ -150,9 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     recent.add_argument("--save-to", help="also save this month and the last as text files")
     recent.add_argument("--chart", action="store_true", help="give the chart table of both months")
     add("catalog", _catalog, stored, published)
-    add("missing", _missing, stored, published, ranged)
+    add("missing", _missing, stored, offline, ranged)
     add("stale", _stale, stored, published, ranged)
-    add("chart", _chart, stored, published, ranged)
+    add("chart", _chart, stored, offline, ranged)
     add("merge-feed", _merge_feed, stored, located)
     importer = add("import-years", _import_years, stored, located)
     importer.add_argument("--series-id", type=int, help="the folder is flat and holds this series")
@@ -161,5 +181,5 @@ def _parser() -> argparse.ArgumentParser:
     follower.add_argument("--every", help="keep running, with a batch every so often: '5 minutes'")
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    query.add_argument("data_dir")
+    query.add_argument("data_dir", help="the folder of Parquet tables")
     return parser

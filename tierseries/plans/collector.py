@@ -23,6 +23,14 @@ def one_source(spark: SparkSession, base_url: str, series_id: int = 1) -> DataFr
     )
 
 
+def parse_range(start: str, end: str) -> tuple[date, date]:
+    """The first and last day of a range. Raises ``ValueError`` if it is not one."""
+    first, last = [datetime.strptime(text, "%Y-%m-%d").date() for text in (start, end)]
+    if first > last:
+        raise ValueError(f"the range starts on {first}, after its end on {last}")
+    return first, last
+
+
 class Collector:
     """Keeps the series in ``sources`` (``series_id``, ``base_url``) current in a warehouse.
 
@@ -104,9 +112,7 @@ class Collector:
         return valid, self.warehouse.store.readings_near(requests.requested_years(valid))
 
     def _typed(self, start: str, end: str) -> DataFrame:
-        first, last = [datetime.strptime(text, "%Y-%m-%d").date() for text in (start, end)]
-        if first > last:
-            raise ValueError(f"the range starts on {first}, after its end on {last}")
+        first, last = parse_range(start, end)
         return self.sources.select(
             F.col("series_id").alias("request_id"),
             "series_id",

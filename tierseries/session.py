@@ -1,5 +1,7 @@
 """A Spark session set up for this library."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 _DEFAULT_SETTINGS = {
@@ -15,6 +17,11 @@ _DEFAULT_SETTINGS = {
 }
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or reuse a session. Any other session works too: no result depends on a setting."""
     builder = SparkSession.builder.appName("tierseries")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from tierseries.scratch import checkpointed
+from tierseries.session import is_single_machine
 
 # A key with no more rows than this is never worth splitting, however small the rest is.
 HARMLESS_ROWS = 200_000
@@ -83,9 +84,12 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are small, but about to cause much work, over all tasks.
 
     Adaptive execution sizes tasks by their input, so it would give a few megabytes of ranges to
-    one task even though they expand into billions of hours.
+    one task even though they expand into billions of hours. It never merges these tasks again,
+    so a single machine gets no more of them than it has cores.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores if is_single_machine(spark) else task_count(spark), *keys)
 
 
 def task_count(spark: SparkSession) -> int:

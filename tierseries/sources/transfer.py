@@ -109,6 +109,7 @@ def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def _answer(url: str | None, policy: FetchPolicy) -> dict:
+    """Tasks share no counter, so the id is random; the time, in microseconds, gives the order."""
     now = datetime.now(UTC).replace(tzinfo=None)
     answer = {"fetch_id": secrets.randbits(63), "fetched_at": now}
     try:
