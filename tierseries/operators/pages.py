@@ -20,7 +20,7 @@ from tierseries.functions.readings import fetched_while_open, has_reading, tier_
 from tierseries.functions.times import days_in_month, hour_at
 from tierseries.model import FETCH_ORDER, HOUR_KEY, MONTH_KEY, REAL_TIME
 from tierseries.operators.series import keep_last
-from tierseries.sizing import fan_out
+from tierseries.sizing import as_lookup, fan_out
 
 _PAGE_COLUMNS = ("fetch_id", *MONTH_KEY, "tier", "fetched_at")
 
@@ -146,10 +146,14 @@ def net_store_updates(sound: DataFrame) -> DataFrame:
     one decoded. Only months that have none yet are settled hour by hour.
     """
     is_open = fetched_while_open("month_start")
-    closed = keep_last(sound.where(~is_open), MONTH_KEY, FETCH_ORDER)
-    running = sound.where(is_open).join(closed, list(MONTH_KEY), "left_anti")
-    by_hour = keep_last(store_updates(running), HOUR_KEY, ["fetched_at", "delivery_id"])
-    return store_updates(fan_out(closed, *MONTH_KEY)).unionByName(by_hour)
+    closed, running = sound.where(~is_open), sound.where(is_open)
+    settled = as_lookup(closed.select(*MONTH_KEY).distinct())
+    unsettled = distinct_fetches(running.join(settled, list(MONTH_KEY), "left_anti"))
+    by_page, by_hour = [
+        store_updates(fan_out(chosen, "fetch_id"))
+        for chosen in (keep_last(closed, MONTH_KEY, FETCH_ORDER), unsettled)
+    ]
+    return by_page.unionByName(keep_last(by_hour, HOUR_KEY, ["fetched_at", "delivery_id"]))
 
 
 def last_valid_cells(sound: DataFrame) -> DataFrame:
