@@ -143,10 +143,11 @@ def test_appending_adds_each_key_once_even_if_part_of_it_is_null(spark, tmp_path
     assert rows_of(table.read()) == rows
 
 
-def test_the_spread_grows_with_the_data():
+def test_the_spread_grows_with_the_data_up_to_what_one_commit_can_move():
     assert Spread.for_size(0) == Spread.for_size(10**8) == Spread()
     assert Spread.for_size(10**9) == Spread(by_month=True, buckets=1)
-    assert Spread.for_size(10**14).buckets > 1000
+    assert Spread.for_size(10**11) == Spread(by_month=True, buckets=32)
+    assert Spread.for_size(10**14) == Spread(by_month=True, buckets=256)
 
 
 def test_numbering_runs_across_months_and_comes_sorted(spark):

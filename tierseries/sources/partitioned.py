@@ -20,6 +20,7 @@ from tierseries.functions.columns import ColumnOrName
 from tierseries.sizing import task_count
 
 _PARTITION_BYTES = 256 * 2**20
+_MAX_BUCKETS = 256
 _MIN_LANES_PER_YEAR = 64
 
 # Sorted hours take almost no room as deltas, which halves the files against a dictionary of them.
@@ -52,9 +53,13 @@ class Spread:
 
     @classmethod
     def for_size(cls, n_bytes: int) -> "Spread":
-        """A spread that keeps partitions under 256 MB even if all data lies in one year."""
+        """A spread that keeps partitions under 256 MB even if all data lies in one year.
+
+        Beyond about a terabyte the partitions grow instead of their number, because Spark moves
+        folders one by one when it commits. Many tasks then share each partition.
+        """
         n_parts = max(1, math.ceil(n_bytes / _PARTITION_BYTES))
-        return cls(by_month=n_parts > 1, buckets=math.ceil(n_parts / 12))
+        return cls(by_month=n_parts > 1, buckets=min(math.ceil(n_parts / 12), _MAX_BUCKETS))
 
 
 class Partition(NamedTuple):
@@ -126,7 +131,7 @@ class PartitionedTable:
             levels = {name: values[index] for index, name in enumerate(self._levels)}
             blanks = self._blank_rows(folders).withColumns(levels).drop("col")
             placed = placed.unionByName(blanks)
-        self._write(self._clustered(placed), "overwrite")
+        self._write(self._clustered(placed, partitions), "overwrite")
 
     def merge(
         self,
@@ -141,17 +146,18 @@ class PartitionedTable:
         if not self.exists():
             self.overwrite(rows)
             return
-        both = self._placed(rows).unionByName(self._placed(self._rows_beside(rows, partitions)))
+        partitions = self._about_to_change(rows, partitions)
+        both = self._placed(rows).unionByName(self._placed(self.read(partitions)))
         rivals = Window.partitionBy(*self._levels, *self.layout.key, "lane").orderBy(*order)
         beaten = F.lead(F.lit(True)).over(rivals)
-        winners = self._clustered(both).withColumn("beaten", beaten).where(F.isnull("beaten"))
-        self._write(winners.drop("beaten"), "overwrite")
+        ranked = self._clustered(both, partitions).withColumn("beaten", beaten)
+        self._write(ranked.where(F.isnull("beaten")).drop("beaten"), "overwrite")
 
     def append_new(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Add one row for each key that the table lacks, rewriting nothing."""
         rows = rows.to(self._schema).dropDuplicates(list(self.layout.key))
         if self.exists():
-            known = self._rows_beside(rows, partitions).alias("known")
+            known = self.read(self._about_to_change(rows, partitions)).alias("known")
             same_key = [F.equal_null(f"new.{name}", f"known.{name}") for name in self.layout.key]
             rows = rows.alias("new").join(known, same_key, "left_anti")
         self._write(self._clustered(self._placed(rows)), "append")
@@ -186,9 +192,11 @@ class PartitionedTable:
             levels["bucket"] = F.pmod(hashed, F.lit(self.spread.buckets)).cast("int")
         return levels
 
-    def _rows_beside(self, rows: DataFrame, partitions: Collection[Partition] | None) -> DataFrame:
+    def _about_to_change(
+        self, rows: DataFrame, partitions: Collection[Partition] | None
+    ) -> Collection[Partition]:
         self.recover()
-        return self.read(self.partitions_of(rows) if partitions is None else partitions)
+        return self.partitions_of(rows) if partitions is None else partitions
 
     def _blank_rows(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in self._schema})
@@ -196,13 +204,14 @@ class PartitionedTable:
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.to(self._schema).withColumns(self._levels)
 
-    def _clustered(self, placed: DataFrame) -> DataFrame:
+    def _clustered(self, placed: DataFrame, partitions: Collection[Partition] = ()) -> DataFrame:
         """Give each partition to a few tasks, its lanes: enough to use the cluster, yet few files.
 
         A lane takes whole months of a series, which keeps files compact and splits a hot series.
         """
         per_year = self.spread.buckets * (12 if "month" in self._levels else 1)
-        n_lanes = math.ceil(max(task_count(self.spark), _MIN_LANES_PER_YEAR) / per_year)
+        n_folders = len(_folder_names(partitions, list(self._levels))) or per_year
+        n_lanes = math.ceil(max(task_count(self.spark) / n_folders, _MIN_LANES_PER_YEAR / per_year))
         dated_by = self.layout.dated_by
         parts = [F.month(name) if name == dated_by else name for name in self.layout.key]
         lane = F.pmod(F.hash(*parts), F.lit(n_lanes))
