@@ -55,7 +55,7 @@ class FetchPolicy:
 
 def save_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
     """Write each ``body`` to its ``path``, by way of a hidden name so that none is seen in part."""
-    files, root = _file_system(root_uri)
+    files, root = file_system(root_uri)
     for batch in batches:
         for path, body in zip(batch["path"].to_pylist(), batch["body"]):
             if ".." in path.split("/"):
@@ -89,7 +89,7 @@ def retrieve(url: str | None, policy: FetchPolicy) -> bytes:
     if scheme not in policy.schemes:
         raise ValueError(f"the scheme is not one of {', '.join(policy.schemes)}")
     if scheme not in _WEB_SCHEMES:
-        files, path = _file_system(url)
+        files, path = file_system(url)
         with files.open_input_stream(path, compression=None) as stream:
             return stream.read()
     attempt = 1
@@ -104,7 +104,8 @@ def retrieve(url: str | None, policy: FetchPolicy) -> bytes:
         attempt += 1
 
 
-def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system that holds an address, as a task reaches it, and the path within it."""
     return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
