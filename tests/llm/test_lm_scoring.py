@@ -48,7 +48,9 @@ def test_neighbours_and_batch_borders_change_no_score(model, monkeypatch):
 
 
 def test_the_gradient_matches_finite_differences(model, monkeypatch):
-    monkeypatch.setattr(attention, "_exponential", np.exp)
+    monkeypatch.setattr(attention, "_exponential", lambda values, least_bits: np.exp(values))
+    monkeypatch.setattr(attention, "_BITS_PER_NAT", 1)
+    monkeypatch.setattr(attention, "_BITS_OF_ONE", 0)
     texts = sequences([0, 1, 2, 3, 4, 5, 0, 2], [5, 5, 1])
 
     def loss(change):

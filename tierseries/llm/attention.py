@@ -7,6 +7,7 @@ cost of a softmax over a few dozen classes, which makes it affordable to train o
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,11 @@ N_PREDECESSOR_BUCKETS = 61
 
 _TOKENS_PER_BATCH = 6144
 _CLUSTERING_ROUNDS = 15
-_FLOAT_ONE, _FLOAT_OCTAVE = 127 * 2.0**23, 2.0**23
-_MAX_OCTAVES = 100
+
+# A float doubles when its bits, read as an integer, rise by 2**23.
+_BITS_OF_ONE = np.float32(127 * 2**23)
+_BITS_PER_NAT = np.float32(2**23 / np.log(2))
+_REACH_IN_BITS = np.float32(60 * 2**23)
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,12 @@ class Architecture:
         if self.width % 2 or not 0 < self.overlap <= self.stride:
             raise ValueError("the width must be even, and the overlap from 1 to the stride")
 
+    @cached_property
+    def distances(self) -> np.ndarray:
+        """How far each predicting token of a window lies after each token of it."""
+        places = np.arange(self.overlap + self.stride)
+        return places[self.overlap :, None] - places
+
     def shapes(self) -> list[tuple[int, int]]:
         """The shapes of the :class:`Weights`, in their order."""
         readout = (self.n_classes, 2 * self.width)
@@ -66,9 +76,11 @@ class Weights(NamedTuple):
 
     @classmethod
     def view(cls, flat: np.ndarray, architecture: Architecture) -> "Weights":
-        shapes = architecture.shapes()
-        parts = Ragged.from_lengths(flat, [rows * columns for rows, columns in shapes])
-        return cls(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
+        parts = []
+        for rows, columns in architecture.shapes():
+            parts.append(flat[: rows * columns].reshape(rows, columns))
+            flat = flat[rows * columns :]
+        return cls(*parts)
 
 
 class Lexicon(NamedTuple):
@@ -99,11 +111,24 @@ class Batch(NamedTuple):
     tokens: np.ndarray
 
 
+class _Tables(NamedTuple):
+    """What a forward pass needs of the weights, mostly in the units of the exponential.
+
+    A row of ``hidden`` is an embedding with room beside it for what the token attends to.
+    """
+
+    weights: Weights
+    hidden: np.ndarray
+    queries: np.ndarray
+    window_bias: np.ndarray
+    readout: np.ndarray
+    class_bias: np.ndarray
+
+
 class _Pass(NamedTuple):
     """What a forward pass leaves for the backward one. ``odds`` has a row for each class."""
 
     windows: np.ndarray
-    current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     hidden: np.ndarray
@@ -139,9 +164,9 @@ class AttentionModel:
 
     def log_probabilities(self, sequences: Ragged) -> np.ndarray:
         """The natural logarithm of each token's probability, given those before it."""
-        logs = [np.empty(0)]
+        logs, tables = [np.empty(0)], self._tables()
         for rows, slots, tokens in self.batches(sequences):
-            odds = self._forward(rows).odds
+            odds = self._forward(rows, tables).odds
             chosen = odds.take(self.lexicon.classes.take(tokens) * odds.shape[1] + slots)
             of_class = np.log(chosen / odds.sum(axis=0).take(slots))
             logs.append(of_class + self.lexicon.log_shares.take(tokens))
@@ -150,78 +175,86 @@ class AttentionModel:
     def gradient(self, batch: Batch) -> np.ndarray:
         """The gradient of the mean negative log probability of the tokens."""
         shape, (rows, slots, tokens) = self.architecture, batch
-        flat = np.zeros_like(self.parameters)
-        weights, slope = Weights.view(self.parameters, shape), Weights.view(flat, shape)
-        windows, current, queries, attention, hidden, d_logits = self._forward(rows)
+        flat, tables = np.zeros_like(self.parameters), self._tables()
+        weights, slope = tables.weights, Weights.view(flat, shape)
+        windows, queries, attention, hidden, d_logits = self._forward(rows, tables)
 
-        counts = np.zeros(len(current), np.float32)
+        counts = np.zeros(len(hidden), np.float32)
         counts[slots] = 1
         d_logits *= counts / d_logits.sum(axis=0)
-        d_logits.ravel()[self.lexicon.classes.take(tokens) * len(current) + slots] -= 1
+        targets = self.lexicon.classes.take(tokens) * len(hidden) + slots
+        np.subtract.at(d_logits.ravel(), targets, np.float32(1))
         slope.class_bias[:, 0] = d_logits @ counts
         slope.readout[:] = d_logits @ hidden
 
-        d_current = d_logits.T @ weights.readout[:, : shape.width]
-        d_context = (d_logits.T @ weights.readout[:, shape.width :]).reshape(queries.shape)
+        d_hidden = (d_logits.T @ weights.readout).reshape(len(windows), shape.stride, -1)
+        d_direct, d_context = d_hidden[..., : shape.width], d_hidden[..., shape.width :]
         d_scores = d_context @ windows.mT
         d_scores -= _row_sums(d_scores * attention)
         d_scores *= attention
-        distances = np.maximum(self._distances(), 0).ravel()
+        distances = np.maximum(shape.distances, 0).ravel()
         slope.distance_bias[0] = np.bincount(distances, d_scores.sum(axis=0).ravel())
-        d_queries = (d_scores @ windows).reshape(current.shape)
-        slope.match[:] = current.T @ d_queries
-
-        d_windows = attention.mT @ d_context
-        d_windows += d_scores.mT @ queries
-        d_current += d_queries @ weights.match.T
-        by_window = d_current.reshape(queries.shape)
-        by_window += d_windows[:, shape.overlap :]
-        by_window[:-1, -shape.overlap :] += d_windows[1:, : shape.overlap]
+        d_queries = np.zeros_like(weights.embedding)
+        _add_rows(d_queries, rows[shape.overlap :], (d_scores @ windows).reshape(-1, shape.width))
+        slope.match[:] = weights.embedding.T @ d_queries
+        np.matmul(d_queries, weights.match.T, out=slope.embedding)
+
+        causes = np.empty((len(windows), 2 * shape.stride, shape.width), np.float32)
+        causes[:, : shape.stride] = d_context
+        np.multiply(queries, 1 / _BITS_PER_NAT, out=causes[:, shape.stride :])
+        d_windows = np.hstack([attention, d_scores]).mT @ causes
+        d_current = d_direct + d_windows[:, shape.overlap :]
+        d_current[:-1, -shape.overlap :] += d_windows[1:, : shape.overlap]
+        _add_rows(slope.embedding, rows[shape.overlap :], d_current.reshape(-1, shape.width))
         np.add.at(slope.embedding, rows[: shape.overlap], d_windows[0, : shape.overlap])
-        # Scattering is quick only for plain vectors; as complex numbers, they hold two channels.
-        for sums, amounts in zip(*(x.view(np.complex64).T for x in (slope.embedding, d_current))):
-            np.add.at(sums, rows[shape.overlap :], amounts)
-        return flat / np.float32(len(slots))
-
-    def _forward(self, rows: np.ndarray) -> _Pass:
+        return flat * np.float32(1 / len(slots))
+
+    def _tables(self) -> _Tables:
+        weights = Weights.view(self.parameters, self.architecture)
+        distances = self.architecture.distances
+        window_bias = np.where(distances < 0, -np.inf, weights.distance_bias[0, distances])
+        return _Tables(
+            weights,
+            np.hstack([weights.embedding, weights.embedding]),
+            weights.embedding @ (weights.match * _BITS_PER_NAT),
+            window_bias * _BITS_PER_NAT + _BITS_OF_ONE,
+            weights.readout * _BITS_PER_NAT,
+            weights.class_bias * _BITS_PER_NAT + _BITS_OF_ONE,
+        )
+
+    def _forward(self, rows: np.ndarray, tables: _Tables) -> _Pass:
         shape = self.architecture
-        weights = Weights.view(self.parameters, shape)
-        vectors = weights.embedding.take(rows, axis=0)
+        hidden = tables.hidden.take(rows, axis=0)
+        vectors, hidden = hidden[:, : shape.width], hidden[shape.overlap :]
         windows = sliding_window_view(vectors, shape.overlap + shape.stride, 0)[:: shape.stride].mT
-        current = vectors[shape.overlap :]
-        queries = (current @ weights.match).reshape(-1, shape.stride, shape.width)
+        queries = tables.queries.take(rows[shape.overlap :].reshape(-1, shape.stride), axis=0)
 
-        distances = self._distances()
         scores = queries @ windows.mT
-        scores += weights.distance_bias[0, distances]
-        attention = _exponential(scores)
-        attention *= (distances >= 0).astype(np.float32)
-        attention *= 1 / _row_sums(attention)
-
-        hidden = np.empty((len(current), 2 * shape.width), np.float32)
-        hidden[:, : shape.width] = current
+        scores += tables.window_bias
+        attention = _exponential(scores, least_bits=0)
+        attention *= 1 / (_row_sums(attention) + np.finfo(np.float32).tiny)
         np.matmul(attention, windows, out=hidden[:, shape.width :].reshape(queries.shape))
-        logits = weights.readout @ hidden.T
-        logits += weights.class_bias
-        return _Pass(windows, current, queries, attention, hidden, _exponential(logits))
 
-    def _distances(self) -> np.ndarray:
-        """How far each predicting token of a window lies after each token of it."""
-        places = np.arange(self.architecture.overlap + self.architecture.stride)
-        return places[self.architecture.overlap :, None] - places
+        logits = tables.readout @ hidden.T
+        logits += tables.class_bias
+        odds = _exponential(logits, least_bits=_BITS_OF_ONE - _REACH_IN_BITS)
+        return _Pass(windows, queries, attention, hidden, odds)
 
 
-def _exponential(values: np.ndarray) -> np.ndarray:
-    """``exp``, drawn straight between powers of two by writing a float's bits (Schraudolph, 1999).
+def _exponential(bits: np.ndarray, least_bits: float) -> np.ndarray:
+    """``exp(x)``, given ``x * _BITS_PER_NAT + _BITS_OF_ONE``, by reading that as a float's bits.
 
-    It is several times quicker than the true curve, and a softmax over it still sums to one.
+    The curve runs straight between powers of two (Schraudolph, 1999). It is several times quicker
+    than the true one, and a softmax over it still sums to one.
     """
-    reach = _MAX_OCTAVES * _FLOAT_OCTAVE / 2
-    values *= np.float32(_FLOAT_OCTAVE / np.log(2))
-    values += np.float32(_FLOAT_ONE)
-    if values.min() < _FLOAT_ONE - reach or values.max() > _FLOAT_ONE + reach:
-        values = values.clip(_FLOAT_ONE - reach, _FLOAT_ONE + reach)
-    return values.astype(np.int32).view(np.float32)
+    bits.clip(least_bits, _BITS_OF_ONE + _REACH_IN_BITS, out=bits)
+    return bits.astype(np.int32).view(np.float32)
+
+
+def _add_rows(sums: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """Scattering is quick only for plain vectors; as complex numbers, they hold two channels."""
+    for column, values in zip(sums.view(np.complex64).T, amounts.view(np.complex64).T):
+        np.add.at(column, rows, values)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

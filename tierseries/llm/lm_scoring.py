@@ -103,14 +103,22 @@ def log10_probability(ids: str, model: AttentionModel) -> Column:
 
 
 def _tokenized(docs: DataFrame, tokenizer: BpeTokenizer, common: CommonWords) -> DataFrame:
+    def spell(words: pa.Array) -> Ragged:
+        ids = tokenizer.encode(Ragged.from_texts(pc.binary_replace_slice(words, 0, 0, " ")))
+        return Ragged(ids.values.astype(_id_type(tokenizer.size + 1)), ids.bounds)
+
+    # Common words are in nearly every batch, so they are merged once for all.
+    common_spellings = spell(common.words)
+
     def read_words(batch: pa.Array) -> pa.Array:
         texts, words = lower_case_words(Ragged.from_texts(batch))
-        spaced = pc.binary_replace_slice(words, 0, 0, " ")
-        spellings = tokenizer.encode(Ragged.from_texts(spaced))
-        narrow = spellings.values.astype(_id_type(tokenizer.size + 1))
-        ids = spell_out(texts, Ragged(narrow, spellings.bounds))
+        places = common.places_of(words)
+        is_rare = places < 0
+        spellings = Ragged.stacked([common_spellings, spell(words.filter(is_rare))])
+        rows = np.where(is_rare, len(common_spellings) + np.cumsum(is_rare) - 1, places)
+        ids = spell_out(texts, spellings.take(rows))
         ended = np.insert(ids.values, ids.bounds[1:], tokenizer.size)
-        fields = common.look_up(texts, words)
+        fields = common.look_up(texts, words, places)
         fields["ids"] = Ragged.from_lengths(ended, ids.lengths() + 1).to_binary()
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

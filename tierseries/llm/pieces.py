@@ -10,6 +10,7 @@ Each depends only on a few neighbouring characters, so all are found at once for
 import re
 import sys
 from collections.abc import Collection
+from itertools import pairwise
 
 import numpy as np
 from tokenizers import Regex
@@ -48,10 +49,12 @@ class PieceSplitter:
         return Ragged(texts.values, bounds), np.searchsorted(bounds, texts.bounds)
 
     def _literal_ranges(self, texts: Ragged) -> list[tuple[int, int]]:
-        data, bounds = texts.values.data, texts.bounds.tolist()
+        data = texts.values.data
+        if not self._literals.search(data):
+            return []
         return [
             found.span()
-            for start, end in zip(bounds, bounds[1:])
+            for start, end in pairwise(texts.bounds.tolist())
             for found in self._literals.finditer(data, start, end)
         ]
 

@@ -33,6 +33,12 @@ class Ragged:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return cls.from_lengths(lists.flatten().to_numpy(zero_copy_only=False), lengths)
 
+    @classmethod
+    def stacked(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        """The rows of one or more parts, one after another."""
+        values = np.concatenate([part.values for part in parts])
+        return cls.from_lengths(values, np.concatenate([part.lengths() for part in parts]))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 

@@ -31,9 +31,12 @@ class CommonWords:
     words: pa.Array
     logs: np.ndarray
 
-    def look_up(self, texts: Ragged, words: pa.Array) -> dict[str, pa.Array]:
+    def places_of(self, words: pa.Array) -> np.ndarray:
+        """Where each word stands in the head, or -1."""
+        return pc.index_in(words, self.words).fill_null(-1).to_numpy()
+
+    def look_up(self, texts: Ragged, words: pa.Array, places: np.ndarray) -> dict[str, pa.Array]:
         """The ``LOOKUP_FIELDS`` of texts that are given as numbers of ``words``."""
-        places = pc.index_in(words, self.words).fill_null(len(self.logs)).to_numpy()
         logs = np.append(self.logs, 0)[places].take(texts.values)
         rare = texts.keep(logs == 0)
         rare_words = pa.ListArray.from_arrays(rare.bounds.astype(np.int32), words.take(rare.values))
@@ -50,7 +53,9 @@ class WordCounts:
 
     def __init__(self, docs: DataFrame, max_common: int = 2**19):
         counted = docs.select("text").mapInArrow(_count_words, "word binary, count bigint")
-        totals = staged(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+        # The tasks have summed their words already, so Spark need not try again before it shuffles.
+        by_word = counted.repartition("word").groupBy("word")
+        totals = staged(by_word.agg(F.sum("count").alias("count")), "word-counts")
         short = F.length("word").between(1, _LONGEST_COMMON_WORD)
         octave = F.when(short, F.floor(F.log2("count"))).otherwise(-1)
         n_ends = F.sum(F.when(F.length("word") == 0, F.col("count")).otherwise(0))
