@@ -6,6 +6,7 @@ ascending order, each at all its positions at once, and indexes the pairs that t
 Nothing is shuffled.
 """
 
+import hashlib
 import heapq
 import json
 import os
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierseries.llm.columns import batched
+from tierseries.llm.columns import batched, with_fields
 from tierseries.llm.pieces import PieceSplitter
 from tierseries.llm.ragged import Ragged, numbered_pieces, run_bounds
 
@@ -27,6 +28,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 INDEX_BYTES = 2**24
 
 _PART_BYTES = 2**18
+_PART_IDS = 2**16
 _GONE = -1
 
 
@@ -57,9 +59,12 @@ class BpeTokenizer:
 
     def decode(self, ids: Ragged) -> list[str]:
         """The texts of id lists. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
-        known = ids.keep((ids.values >= 0) & (ids.values < self.size))
-        spelled = spell_out(Ragged(known.values.astype(np.intp), known.bounds), self._spellings)
-        return [str(text.data, "utf-8", "replace") for text in spelled]
+        texts = []
+        for part in ids.parts(_PART_IDS):
+            known = part.keep((part.values >= 0) & (part.values < self.size))
+            spelled = self._spellings.take(known.values.astype(np.intp)).regroup(known.bounds)
+            texts += [str(text.data, "utf-8", "replace") for text in spelled]
+        return texts
 
     def _merge(self, pieces: pa.Array) -> Ragged:
         raw = Ragged.from_texts(pieces)
@@ -106,11 +111,27 @@ def decode(
     return rows.withColumn(into, batched(bpe_decode, ids, "string"))
 
 
+def round_trip(docs: DataFrame, tokenizer: BpeTokenizer, text: str = "text") -> DataFrame:
+    """Do :func:`encode` and then :func:`decode` in one Python worker, to save its memory.
+
+    Adds ``ids``, ``decoded``, and ``ids_sha256``, the digest of the ids as little-endian unsigned
+    32-bit integers, by which a trainer can check what it reads.
+    """
+
+    def bpe_round_trip(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(Ragged.from_texts(texts))
+        digests = [hashlib.sha256(row.astype("<u4")).hexdigest() for row in ids]
+        fields = [ids.to_lists(), tokenizer.decode(ids), digests]
+        return pa.StructArray.from_arrays(fields, ["ids", "decoded", "ids_sha256"])
+
+    result = "struct<ids: array<int>, decoded: string, ids_sha256: string>"
+    return with_fields(docs, batched(bpe_round_trip, F.make_valid_utf8(text), result, INDEX_BYTES))
+
+
 def spell_out(rows: Ragged, spellings: Ragged) -> Ragged:
     """Replace each value of ``rows`` by the whole row of ``spellings`` that it numbers."""
-    parts = [spellings.take(part.values).regroup(part.bounds) for part in rows.parts(2**16)]
-    values = np.concatenate([spellings.values[:0], *(part.values for part in parts)])
-    return Ragged.from_lengths(values, np.concatenate([[], *(part.lengths() for part in parts)]))
+    parts = [spellings.take(part.values).regroup(part.bounds) for part in rows.parts(_PART_IDS)]
+    return Ragged.stacked([Ragged.from_lengths(spellings.values[:0], []), *parts])
 
 
 class _Merges:

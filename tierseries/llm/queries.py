@@ -6,19 +6,16 @@ The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source, n
 
 from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierseries.llm.bpe import decode, encode, load_tokenizer
-from tierseries.llm.columns import batched
+from tierseries.llm.bpe import load_tokenizer, round_trip
 from tierseries.llm.embedding_dedup import near_duplicate_vectors
 from tierseries.llm.lm_scoring import score_texts
 from tierseries.llm.mixing import MixSettings, SourceMix
 from tierseries.llm.packing import read_packed, write_packed
 from tierseries.llm.quality_classifier import fit_quality, score_quality
 from tierseries.llm.quality_rules import BASE_RULES, judge
-from tierseries.llm.ragged import Ragged
 from tierseries.llm.simhash import near_duplicate_groups
 from tierseries.llm.suffix_dedup import find_repeats
 from tierseries.llm.toxicity import fit_toxicity, score_toxicity
@@ -44,17 +41,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
-    """Encode and decode ``docs``. The ids are hashed as little-endian 32-bit integers."""
-
-    def id_bytes(lists: pa.Array) -> pa.Array:
-        ids = Ragged.from_lists(lists)
-        return Ragged(ids.values.astype("<u4"), ids.bounds).to_binary()
-
-    tokenizer = load_tokenizer()
-    return decode(encode(docs.select("doc_id", "text"), tokenizer), tokenizer).select(
+    """Encode and decode ``docs``, and give each row's ids with their digests."""
+    return round_trip(docs.select("doc_id", "text"), load_tokenizer()).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(batched(id_bytes, "ids", "binary"), 256).alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
