@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierseries.functions import times
-from tierseries.functions.readings import is_storm, mask_sentinel
+from tierseries.functions.readings import has_reading, is_storm, mask_sentinel
 from tierseries.model import HOUR_KEY, HOURS_PER_DAY, MONTH_KEY
 from tierseries.operators.blocks import (
     block_window,
@@ -41,13 +41,17 @@ def describe_years(readings: DataFrame) -> DataFrame:
     )
 
 
-def series_extent(readings: DataFrame, sources: DataFrame, now: datetime) -> DataFrame:
-    """Each series' first and last reading, its coverage between them and its lag behind now."""
-    extents = readings.groupBy("series_id").agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count("*").alias("n_readings"),
-        F.max_by("value_nt", "ts").alias("last_value_nt"),
+def series_extent(stored: DataFrame, sources: DataFrame, now: datetime) -> DataFrame:
+    """Each series' first and last reading, its coverage between them and its lag behind now.
+
+    A series is listed even if all that is ``stored`` of it are deleted readings.
+    """
+    read_at = F.when(has_reading(), F.col("ts"))
+    extents = stored.groupBy("series_id").agg(
+        F.min(read_at).alias("first_ts"),
+        F.max(read_at).alias("last_ts"),
+        F.count("value_nt").alias("n_readings"),
+        F.max_by("value_nt", read_at).alias("last_value_nt"),
     )
     n_hours = times.hours_between("first_ts", "last_ts") + 1
     return sources.join(extents, "series_id", "full").select(

@@ -23,7 +23,7 @@ storms AS (
 def series_extent(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Each series' first and last stored hour, its coverage and how far it lags behind now."""
     tables = Tables(spark, data_dir)
-    return summaries.series_extent(tables.readings(), tables.read("series_sources"), now)
+    return summaries.series_extent(tables.read("hourly_store"), tables.read("series_sources"), now)
 
 
 SERIES_EXTENT_SQL = statement(
@@ -33,7 +33,8 @@ SELECT series_id, series_name, min(ts) AS first_ts, max(ts) AS last_ts, count(ts
        arg_max(value_nt, ts) AS last_value_nt,
        n_readings / (date_diff('hour', first_ts, last_ts) + 1) AS coverage,
        date_diff('hour', last_ts, TIMESTAMP '2024-03-20 11:00:00') AS hours_behind
-FROM series_sources FULL JOIN readings USING (series_id) GROUP BY 1, 2
+FROM series_sources FULL JOIN (SELECT DISTINCT series_id FROM hourly_store) USING (series_id)
+LEFT JOIN readings USING (series_id) GROUP BY 1, 2
 """,
 )
 
