@@ -33,11 +33,14 @@ def storm_shapes(readings: DataFrame, n_hours: int = SHAPE_HOURS) -> DataFrame:
     )
 
 
-def cluster_shapes(shapes: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame:
+def cluster_shapes(
+    shapes: DataFrame, n_clusters: int = N_CLUSTERS, max_rounds: int = 1000
+) -> DataFrame:
     """Add ``cluster_no``, counted from the briefest typical course to the most lasting.
 
     Every cluster is used if there are enough different shapes. An unlucky start can leave one
     empty, most of all when many shapes are equal; the fit is then repeated from a better start.
+    So is a fit that has not settled after ``max_rounds``; an unsettled one is never returned.
     """
     shapes = checkpointed(shapes)
     n_possible = shapes.select("shape").distinct().limit(n_clusters).count()
@@ -45,10 +48,10 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame
         return shapes.withColumn("cluster_no", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
     for seed in _SEEDS:
-        model = KMeans(k=n_possible, seed=seed, initSteps=2 + seed, maxIter=200).fit(points)
-        if all(model.summary.clusterSizes):
+        model = KMeans(k=n_possible, seed=seed, initSteps=2 + seed, maxIter=max_rounds).fit(points)
+        if model.summary.numIter < max_rounds and all(model.summary.clusterSizes):
             lasting = [centre.sum() for centre in model.clusterCenters()]
             numbers = F.lit(np.argsort(np.argsort(lasting)).tolist())
             cluster_no = numbers[F.col("prediction")].alias("cluster_no")
             return model.transform(points).select(*shapes.columns, cluster_no)
-    raise RuntimeError(f"no start filled all {n_possible} clusters")
+    raise RuntimeError(f"no start settled on {n_possible} filled clusters in {max_rounds} rounds")
