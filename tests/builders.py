@@ -1,6 +1,9 @@
 """Build small inputs and read small results. All pages and readings are made up for the tests."""
 
 import calendar
+import contextlib
+import io
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -126,6 +129,19 @@ def requests_for(spark: SparkSession, *ranges: tuple, **details) -> DataFrame:
     return valid_requests(typed_requests(spark, *ranges, **details))
 
 
+def plan_of(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return re.sub(r"#\d+L?", "", printed.getvalue())
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Run the query, and count the rows that all its shuffles carried."""
+    result.collect()
+    stages = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(result))
+    return round(sum(map(float, stages)))
+
+
 def data_files(folder: str) -> set[str]:
     """The Parquet files under a folder. Their names change whenever they are rewritten."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

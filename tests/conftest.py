@@ -5,7 +5,6 @@ import pytest
 from tests.awkward_tables import write_awkward_tables
 from tierseries.operators import archive, revisions
 from tierseries.session import build_session
-from tierseries.sources.partitioned import Spread
 from tierseries.sources.warehouse import Warehouse
 
 
@@ -45,8 +44,7 @@ def data_dir(request):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    """Laid out as a large one would be. The named queries cover the small layout."""
-    return Warehouse(spark, str(tmp_path / "ware house"), Spread(by_month=True, buckets=3))
+    return Warehouse(spark, str(tmp_path / "ware house"))
 
 
 @pytest.fixture

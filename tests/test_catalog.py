@@ -2,9 +2,12 @@
 
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.builders import index_html, index_page, index_pages, month, rows_of
 from tierseries.operators import catalog
-from tierseries.plans.sync import refresh_catalog
+from tierseries.plans.sync import save_catalog, take_in_indexes
 from tierseries.sources.catalog_file import CatalogFile
 
 
@@ -40,10 +43,10 @@ def test_failed_and_empty_pages_hide_no_earlier_listing(spark):
 
 def test_refresh_overwrites_the_file_but_keeps_what_no_page_speaks_of(spark, warehouse):
     first = [index_page(1, "F", months("2016-12")), index_page(2, "P", months("2017-01"))]
-    refresh_catalog(warehouse.catalog, index_pages(spark, *first))
+    take_in_indexes(index_pages(spark, *first), warehouse)
     failed = index_page(3, "F", None, error="down")
     second = [failed, index_page(4, "P", months("2017-02", "2021-06"))]
-    refresh_catalog(warehouse.catalog, index_pages(spark, *second))
+    take_in_indexes(index_pages(spark, *second), warehouse)
 
     files = Path(warehouse.catalog.path).glob("*.csv")
     assert {line for file in files for line in file.read_text().splitlines()} == {
@@ -53,6 +56,22 @@ def test_refresh_overwrites_the_file_but_keeps_what_no_page_speaks_of(spark, war
     }
 
 
+def test_a_failed_or_killed_write_leaves_the_old_catalog(spark, warehouse):
+    file = warehouse.catalog
+    old, new = (
+        catalog.tier_intervals(index_pages(spark, index_page(1, tier, months("2016-12"))))
+        for tier in "FP"
+    )
+    file.write(old)
+    with pytest.raises(Exception, match="made-up failure"):
+        file.write(new.where(F.raise_error("made-up failure").isNull()))
+    assert rows_of(file.read()) == rows_of(old)
+
+    Path(file.path).rename(f"{file.path}-history/replaced-1")
+    assert rows_of(file.read()) == rows_of(old)
+    assert rows_of(save_catalog(file, new, keep_unlisted=False)) == rows_of(new)
+
+
 def test_a_one_series_file_is_read_by_tier_and_not_by_position(spark, tmp_path):
     path = tmp_path / "intervals.txt"
     path.write_bytes(b"datatype,starttime,endtime\r\nP,2011-01,2011-12\r\nF,1990-01,2010-6.0\r\n")

@@ -5,6 +5,8 @@ import urllib.error
 import urllib.request
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.builders import data_files, frame, rows_of
 from tierseries.sources.publishers import fetch_all
@@ -72,3 +74,35 @@ def test_failures_become_rows_and_answers_are_landed(spark, tmp_path):
         ("page", b"\xff\r\n", True),
     ]
     assert len(data_files(landing)) == 1
+
+
+def test_a_fetch_that_stopped_midway_retrieves_only_the_rest(spark, tmp_path, monkeypatch):
+    paths, landing = [tmp_path / str(n) for n in range(12)], str(tmp_path / "landing")
+    addresses = frame(spark, "url string", [(path.as_uri(),) for path in paths])
+    policy = FetchPolicy(max_parallel=2, chunk_size=2, schemes=("file",))
+    write = DataFrameWriter.parquet
+
+    def stop_at_the_second_chunk(writer, path, **options):
+        if path == landing and data_files(landing):
+            raise ConnectionError
+        write(writer, path, **options)
+
+    for path in paths:
+        path.write_text("early")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(DataFrameWriter, "parquet", stop_at_the_second_chunk)
+        fetch_all(addresses, landing, policy)
+    n_landed = spark.read.parquet(landing).count()
+    for path in paths:
+        path.write_text("late")
+
+    bodies = fetch_all(addresses, landing, policy).groupBy("body").count()
+    assert rows_of(bodies) == [(b"early", n_landed), (b"late", 12 - n_landed)]
+
+
+def test_one_host_is_asked_by_few_tasks(spark, tmp_path):
+    addresses = spark.range(200).selectExpr("printf('https://h%d.example/%d', id % 4, id) AS url")
+    refuse_all = FetchPolicy(max_parallel=8, max_per_host=2, schemes=())
+    fetched = fetch_all(addresses, str(tmp_path), refuse_all)
+    tasks = fetched.select(F.substring("url", 9, 2).alias("host"), F.input_file_name()).distinct()
+    assert rows_of(tasks.groupBy("host").count(), "count") == [(2,)] * 4

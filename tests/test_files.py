@@ -6,14 +6,21 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.builders import at, month, month_pages, page, rows_of, series_rows, store_rows
+from tests.builders import at, frame, month, month_pages, page, rows_of, series_rows, store_rows
 from tests.comparing import assert_same_rows
+from tierseries.model import CATALOG_FILE_SCHEMA
+from tierseries.operators.catalog import usable_catalog
+from tierseries.operators.saved_files import stack_saved_files
 from tierseries.plans import maintenance
 from tierseries.sources import landing, text_files
 from tierseries.sources.documents import write_documents
 from tierseries.sources.tables import Tables
 
 
+def rejected_names(warehouse):
+    return [path.rpartition("/")[2] for (path,) in rows_of(warehouse.rejected_files.read())]
+
+
 def test_year_files_hold_readings_in_time_order_and_other_years_stay(spark, tmp_path):
     rows = series_rows(at("2023-12-31 23:00"), [1, -12, None, -105], tier="P")
     maintenance.export_years(store_rows(spark, series_rows(rows[0][1], [5, 5])), str(tmp_path))
@@ -51,10 +58,54 @@ def test_a_flat_folder_is_imported_with_its_bad_lines_set_aside(spark, warehouse
     (folder / "notes.txt").write_text("not a year")
 
     for _ in range(2):
-        maintenance.import_year_files(text_files.read_year_files(spark, str(folder), 7), warehouse)
+        maintenance.import_year_folder(str(folder), warehouse, series_id=7)
     assert rows_of(warehouse.store.readings()) == [(7, at("2020-01-01"), -12, "RT", None)]
     rejects = [(7, 2020, number, line) for number, line in enumerate(bad, start=7)]
-    assert rows_of(warehouse.rejected_lines.read()) == rejects
+    assert rows_of(warehouse.rejected_lines.read().drop("path")) == rejects
+    assert rejected_names(warehouse) == ["notes.txt"]
+
+    maintenance.import_year_folder(str(folder), warehouse)
+    assert rejected_names(warehouse) == ["index_2020.txt", "notes.txt"]
+
+
+def test_a_series_folder_can_be_read_by_itself(spark, warehouse, tmp_path):
+    readings = store_rows(spark, series_rows(at("2023-12-31 23:00"), [-0.0, -12], series=7))
+    entries = [(7, "P", "2023-01", "2023-12"), (7, "F", "2020-01", "2022-12")]
+    catalog = usable_catalog(frame(spark, CATALOG_FILE_SCHEMA, entries))
+    maintenance.export_series_folders(readings, catalog, str(tmp_path / "out"), prefix="index")
+
+    folder = tmp_path / "out/0/7"
+    assert {path.name: path.read_text() for path in folder.iterdir()} == {
+        "index_2023.txt": "Date\tValues\tdatatype\n2023-12-31 23:00:00\t0\tF\n",
+        "index_2024.txt": "Date\tValues\tdatatype\n2024-01-01 00:00:00\t-12\tF\n",
+        "datatype_intervals.txt": "datatype,starttime,endtime\n"
+        "F,2020-01,2022-12\nP,2023-01,2023-12\n",
+    }
+    maintenance.import_year_folder(str(folder), warehouse)
+    assert rows_of(warehouse.store.readings()) == rows_of(readings)
+    assert rejected_names(warehouse) == []
+
+
+def test_saved_months_are_read_with_their_kind(spark, warehouse, tmp_path):
+    folder, start = tmp_path / "old", "Date\tvalue\n2024-02-01 00:00:00"
+    folder.mkdir()
+    (folder / "index_2024_2_realtime.txt").write_text(f"{start}\t1\n2024-02-01 01:00:00\t2.0\n")
+    (folder / "index_2024_2_lastmonth.txt").write_text(f"{start}\t\n2024-03-01 00:00:00\t3\n")
+    (folder / "index_2024_13_realtime.txt").write_text(f"{start}\t4\n")
+
+    hours = maintenance.import_month_folder(str(folder), warehouse, series_id=7)
+    assert rows_of(hours) == [
+        (7, at("2024-02-01 00:00"), None, "last"),
+        (7, at("2024-02-01 01:00"), 2, "current"),
+    ]
+    assert rejected_names(warehouse) == ["index_2024_13_realtime.txt"]
+    ((line_no, path),) = rows_of(warehouse.rejected_lines.read(), "line_no", "path")
+    assert line_no == 3 and path.endswith("/old/index_2024_2_lastmonth.txt")
+
+    readers = (text_files.read_year_files, text_files.read_month_files)
+    files = [read(spark, str(folder), 7).where(text_files.is_named()) for read in readers]
+    stacked = stack_saved_files(*files)
+    assert rows_of(stacked, "value_nt", "origin") == [(1, "current"), (2, "current")]
 
 
 def test_month_files_keep_missing_hours_and_are_replaced(spark, tmp_path):
@@ -62,9 +113,9 @@ def test_month_files_keep_missing_hours_and_are_replaced(spark, tmp_path):
         fetched = month_pages(spark, page(1, month("2024-02"), {at("2024-02-01 01:00"): value}))
         maintenance.export_recent_months(fetched, date(2024, 3, 20), str(tmp_path))
 
-    (file,) = (tmp_path / "0").iterdir()
+    (file,) = (tmp_path / "0/1").iterdir()
     lines = file.read_text().splitlines()
-    assert (file.name, len(lines)) == ("1_2024-02.txt", 697)
+    assert (file.name, len(lines)) == ("series_2024_2_lastmonth.txt", 697)
     assert lines[:3] == ["Date\tvalue", "2024-02-01 00:00:00\t", "2024-02-01 01:00:00\t-12"]
 
 
@@ -76,7 +127,8 @@ def test_landed_pages_come_back_unchanged(spark, tmp_path):
     root = str(tmp_path / "land ing%20é")
     landing.land_pages(month_pages(spark, *rows, *rows, *without_body), root)
 
-    landed = landing.read_landed_pages(spark.read, root)
+    landed = landing.read_landed_pages(spark, root)
+    assert not landed.inputFiles()
     assert rows_of(landed.drop("url")) == rows_of(month_pages(spark, *rows).drop("url"))
 
 

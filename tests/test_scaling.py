@@ -1,7 +1,5 @@
 """The properties that keep jobs alive on large and skewed data."""
 
-import contextlib
-import io
 import re
 from datetime import date
 from types import SimpleNamespace
@@ -9,25 +7,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, data_files, requests_for, rows_of, series_rows, store_rows
+from tests.builders import at, data_files, plan_of, requests_for, rows_of, series_rows, store_rows
 from tests.comparing import assert_same_rows, run_sql
 from tierseries import scratch
-from tierseries.operators import charts, pages
+from tierseries.operators import charts, coverage, pages
 from tierseries.overlap import side_by_side
 from tierseries.queries.registry import QUERIES, sql_of
-from tierseries.sizing import as_lookup, crowded_keys, salted_join
+from tierseries.sizing import KeySieve, as_lookup, crowded_keys, salted_join
+from tierseries.sources import publishers
 from tierseries.sources.store import HourlyStore
 from tierseries.sources.tables import Tables
 
 
-def plan_of(result) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return re.sub(r"#\d+L?", "", printed.getvalue())
-
-
 def test_decoding_needs_no_shuffle_or_python_and_parses_each_page_once(spark, sample_dir):
-    archive = Tables(spark, sample_dir).scan("month_pages")
+    archive = Tables(spark, sample_dir).read("month_pages")
     plan = plan_of(pages.store_updates(pages.sound_pages(archive)))
     assert "Exchange" not in plan and "Python" not in plan
     assert plan.count("regexp_extract_all") == 1
@@ -42,7 +35,7 @@ def test_recent_months_are_chosen_in_the_scan(spark, sample_dir):
 def test_a_range_read_prunes_folders_and_row_groups(spark, warehouse):
     warehouse.store.replace_years(store_rows(spark, series_rows(at("2024-01-31"), [1] * 48)))
     plan = plan_of(warehouse.store.readings_between(date(2024, 2, 1), date(2024, 2, 2)))
-    assert re.search(r"PartitionFilters: .*2024/2", plan)
+    assert re.search(r"PartitionFilters: .*202402", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,", plan)
 
 
@@ -84,6 +77,36 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_d
     assert_same_rows(result, run_sql(sql_of(name), awkward_dir))
 
 
+def test_the_archive_is_ranked_without_its_bodies(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(publishers, "checkpointed", lambda rows: rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    archive = Tables(session, sample_dir).read("month_pages")
+    asked = session.sql("SELECT 1 AS series_id, DATE '2024-01-01' AS month_start, 'RT' AS tier")
+    plan = plan_of(publishers.ArchivePublisher(archive, archive).month_pages(asked, date.max))
+    ranked = re.findall(r"\) Window.*\nInput .*", plan)
+    assert ranked and not any("html" in columns for columns in ranked)
+
+
+def test_a_sieve_loses_no_wanted_row_even_if_the_types_differ(spark):
+    rows, wanted = spark.range(1000), spark.range(0, 1000, 7).selectExpr("int(id) AS id")
+    sieve = KeySieve(wanted, ["id"])
+    passing, others = rows_of(sieve.passing(rows)), rows_of(sieve.others(rows))
+    assert set(rows_of(wanted)) <= set(passing) and len(passing) < 150
+    assert sorted(passing + others) == rows_of(rows)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_one_long_request_grows_into_hours_in_many_tasks(spark, threshold):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    stored = store_rows(session, series_rows(at("2001-01-01"), [1, None, 1]))
+    missing = coverage.missing_hours(requests_for(session, ("2001-01-01", "2008-12-31")), stored)
+    sizes = [size for _, size in rows_of(missing.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 8 and sum(sizes) == (8 * 365 + 2) * 24 - 2
+
+
 def test_a_key_is_crowded_only_if_it_is_both_large_and_out_of_proportion(spark):
     def keys(n_rows, key):
         return crowded_keys(spark.range(n_rows).selectExpr(f"{key} AS key"), ["key"], 1000)

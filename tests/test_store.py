@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import (
@@ -12,13 +13,17 @@ from tests.builders import (
     feed_rows,
     frame,
     month,
+    month_pages,
+    page,
     rows_of,
     series_rows,
+    shuffled_rows,
     store_rows,
 )
+from tierseries.operators import pages
 from tierseries.operators.series import number_by_time
 from tierseries.plans.maintenance import merge_feed
-from tierseries.sources.partitioned import Layout, PartitionedTable, Spread
+from tierseries.sources.partitioned import Layout, PartitionedTable
 from tierseries.sources.store import HourlyStore
 
 HOUR, STORED_AT = "2024-01-05 00:00", "2024-01-10"
@@ -65,27 +70,37 @@ def test_replaying_an_old_piece_of_the_feed_changes_nothing(spark, warehouse):
         assert rows_of(warehouse.store.readings(), "ts", "value_nt") == [(at("2024-01-02"), 2)]
 
 
-def test_only_touched_years_are_rewritten_and_other_series_stay(spark, tmp_path):
-    store = HourlyStore(spark, str(tmp_path))
-    store.replace_years(store_rows(spark, new_years(1) + new_years(2)))
-    before = data_files(str(tmp_path))
-    merge_feed(feed_rows(spark, delivery(1, "2022-01-01", 5, "2024-01-01")), store)
+@pytest.mark.parametrize("arrivals", ["feed page", "page feed", "feed page feed"])
+@pytest.mark.parametrize("compacts", [False, True])
+def test_a_tie_between_sources_goes_to_the_incoming_row(spark, warehouse, arrivals, compacts):
+    store, fetched = warehouse.store, page(5, month("2024-01"), {at(HOUR): -7}, fetched=STORED_AT)
+    for batch_id, source in zip([900, 2, 900], arrivals.split()):
+        if source == "feed":
+            merge_feed(feed_rows(spark, delivery(batch_id, HOUR, -1, STORED_AT)), store)
+        else:
+            store.upsert(pages.store_updates(pages.sound_pages(month_pages(spark, fetched))))
+        if compacts:
+            store.table.compact()
+    assert rows_of(store.table.read(), "source") == [(source,)]
 
-    assert {name.split("/")[0] for name in before ^ data_files(str(tmp_path))} == {"year=2022"}
-    assert [row[2] for row in rows_of(store.readings())] == [1, 5, 1, 1, 1, 1]
 
-
-def test_a_large_store_rewrites_one_month_of_one_bucket(spark, warehouse):
+def test_a_one_row_merge_rewrites_nothing_and_shuffles_no_other_series(spark, warehouse):
+    store = warehouse.store
     rows = [row for n in range(12) for row in series_rows(at("2022-01-31"), [1] * 48, series=n)]
-    warehouse.store.replace_years(store_rows(spark, rows))
-    path = warehouse.store.table.path
-    before = data_files(path)
-    reopened = HourlyStore(spark, path)
-    merge_feed(feed_rows(spark, delivery(1, "2022-02-01", 5, "2024-01-01")), reopened)
+    store.replace_years(store_rows(spark, rows))
+    before = data_files(store.table.path)
+    merge_feed(feed_rows(spark, delivery(1, "2022-02-01", 5, "2024-01-01")), store)
 
-    assert len({Path(name).parent for name in before}) == 6
-    assert len({Path(name).parent for name in before ^ data_files(path)}) == 1
-    assert reopened.readings().count() == len(rows)
+    (added,) = before ^ data_files(store.table.path)
+    assert pq.read_metadata(f"{store.table.path}/{added}").num_rows == 1
+    assert 24 < shuffled_rows(store.readings()) < 30
+    merged = rows_of(store.readings())
+    assert [row[2] for row in merged] == [1] * 72 + [5] + [1] * 503
+
+    store.table.compact()
+    rewritten = before ^ data_files(store.table.path)
+    assert {str(Path(name).parent) for name in rewritten} == {"year=2022/month=2"}
+    assert rows_of(spark.read.parquet(store.table.path), *store.readings().columns) == merged
 
 
 def test_replacing_a_year_empties_the_months_that_it_lacks(spark, warehouse):
@@ -97,6 +112,8 @@ def test_replacing_a_year_empties_the_months_that_it_lacks(spark, warehouse):
             (at("2022-06-01"), 7),
             (at("2023-01-01"), 1),
         ]
+    plain = spark.read.parquet(warehouse.store.table.path)
+    assert plain.where("series_id IS NULL OR ts IS NULL OR tier IS NULL").isEmpty()
 
 
 def test_a_range_covers_its_whole_last_day_and_opens_no_other_year(spark, warehouse):
@@ -120,20 +137,16 @@ def test_an_overwrite_that_died_while_swapping_folders_is_finished_once(spark, t
     HourlyStore(spark, str(tmp_path / "next")).replace_years(store_rows(spark, new_years(1, 2)[1:]))
     staging = (tmp_path / "next").rename(tmp_path / "store/.spark-staging-killed")
     (staging / "_SUCCESS").touch()
-    for half_removed in (tmp_path / "store/year=2022").iterdir():
+    for half_removed in (tmp_path / "store/year=2022/month=1").iterdir():
         half_removed.unlink()
 
+    with pytest.raises(RuntimeError, match="unfinished"):
+        store.readings()
     for batch_id, ts in enumerate(["2022-05-01", "2021-05-01"]):
         merge_feed(feed_rows(spark, delivery(batch_id, ts, 5, "2024-01-01")), store)
     assert [row[2] for row in rows_of(store.readings())] == [1, 5, 2, 5, 2]
 
 
-def test_a_folder_of_foreign_partitions_is_not_taken_for_an_empty_store(spark, tmp_path):
-    (tmp_path / "year=2022").mkdir()
-    with pytest.raises(FileExistsError):
-        HourlyStore(spark, str(tmp_path))
-
-
 def test_appending_adds_each_key_once_even_if_part_of_it_is_null(spark, tmp_path):
     layout = Layout("id bigint, part string, day date", ("id", "part"), dated_by="day")
     table = PartitionedTable(spark, str(tmp_path), layout)
@@ -143,13 +156,6 @@ def test_appending_adds_each_key_once_even_if_part_of_it_is_null(spark, tmp_path
     assert rows_of(table.read()) == rows
 
 
-def test_the_spread_grows_with_the_data_up_to_what_one_commit_can_move():
-    assert Spread.for_size(0) == Spread.for_size(10**8) == Spread()
-    assert Spread.for_size(10**9) == Spread(by_month=True, buckets=1)
-    assert Spread.for_size(10**11) == Spread(by_month=True, buckets=32)
-    assert Spread.for_size(10**14) == Spread(by_month=True, buckets=256)
-
-
 def test_numbering_runs_across_months_and_comes_sorted(spark):
     start, values = at("2023-12-31 22:00"), [1, ..., 1, 1]
     rows = series_rows(start, values, series=1) + series_rows(start, values, series=2)

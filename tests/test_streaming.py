@@ -7,15 +7,30 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from tests.builders import at, delivery, feed_rows, month, month_pages, page, rows_of
+from pyspark.sql import functions as F
+
+from tests.builders import (
+    at,
+    data_files,
+    delivery,
+    feed_rows,
+    month,
+    month_pages,
+    page,
+    rows_of,
+    series_rows,
+    store_rows,
+    typed_requests,
+)
 from tests.comparing import assert_same_rows, run_sql
+from tierseries import sizing
+from tierseries.cli import main
 from tierseries.queries.registry import sql_of
 from tierseries.queries.snapshot import NOW
 from tierseries.sources import landing
-from tierseries.sources.partitioned import Spread
 from tierseries.sources.tables import SCHEMAS, Tables
 from tierseries.sources.warehouse import Warehouse
+from tierseries.streaming import job as stream_job
 from tierseries.streaming.feed_views import DailySummary, StormCatalog, ThresholdAlerts
 from tierseries.streaming.job import read_inbox
 from tierseries.streaming.monitors import FetchHealth, SeriesFreshness
@@ -55,7 +70,7 @@ def overlapping_deliveries(rows, time):
 def run_badly(spark, name, data_dir, folder):
     """Deliver rows out of order and twice, and crash once a batch is written but not recorded."""
     set_up, names = JOBS[name]
-    warehouse = Warehouse(spark, str(folder / "warehouse"), Spread(by_month=True, buckets=2))
+    warehouse = Warehouse(spark, str(folder / "warehouse"))
     warehouse.store.replace_years(Tables(spark, data_dir).read("hourly_store"))
 
     def deliver(number):
@@ -150,6 +165,55 @@ def test_an_old_landed_page_never_restores_a_deleted_reading(spark, warehouse, t
     ]
     for arrived in arrivals:
         landing.land_pages(month_pages(spark, *arrived), root)
-        job.catch_up(landing.read_landed_pages(spark.readStream, root))
+        job.catch_up(landing.stream_landed_pages(spark, root, 2**20))
         assert rows_of(job.result()) == [(1, first, 5, "P", at("2024-03-01"))]
         assert rows_of(warehouse.rejected_pages.read(), "fetch_id", "reason") == [(2, "no_block")]
+
+
+@pytest.mark.parametrize("name", list(JOBS)[:5])
+def test_a_batch_for_one_series_rewrites_no_file_and_adds_only_that_series(spark, warehouse, name):
+    set_up, (table,) = JOBS[name]
+    job, hour = set_up(warehouse), "2024-01-01"
+
+    def deliver(first_id, value, *series):
+        if table == "hourly_feed":
+            rows = [delivery(first_id + n, hour, value, hour, series=n) for n in series]
+            job.update(job.prepare(feed_rows(spark, *rows)))
+        else:
+            rows = [page(first_id + n, month("2024-01"), value, series=n) for n in series]
+            job.update(job.prepare(month_pages(spark, *rows)))
+        return data_files(warehouse.root)
+
+    before, after = deliver(0, -60, 1, 2, 3), deliver(10, -70, 2)
+    added = [pq.ParquetFile(f"{warehouse.root}/{name}").read() for name in after - before]
+    assert before < after
+    assert {series for rows in added for series in rows["series_id"].to_pylist()} == {2}
+
+
+def test_storms_survive_when_other_groups_pass_the_sieve(warehouse, revise, monkeypatch):
+    monkeypatch.setattr(sizing, "_SIEVE_CLASSES", 1)
+    job = StormCatalog(warehouse)
+    revise(job, {"2024-01-05": -60})
+    assert [row[3] for row in revise(job, {"2024-02-05": -70})] == [-60, -70]
+
+
+def test_a_restart_does_not_scan_the_store_again(spark, warehouse):
+    readings = store_rows(spark, series_rows(at("2024-01-01"), [-60]))
+    RequestAnswers(warehouse, readings)
+    job = RequestAnswers(warehouse, readings.where(F.raise_error("scanned again").isNull()))
+    job.update(job.prepare(typed_requests(spark, ("2024-01-01", "2024-01-01"))))
+    assert rows_of(job.result(), "status", "min_nt") == [("partial", -60)]
+
+
+def test_following_takes_a_backlog_in_batches_and_compacts(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_job, "BATCHES_PER_COMPACTION", 3)
+    root = tmp_path / "landing"
+    fetches = [page(n, month("2024-01"), n) for n in (1, 2)]
+    landing.land_pages(month_pages(spark, *fetches), str(root))
+    (root / "stray.html").write_text("made-up page that is in the wrong place")
+    main(["follow", "--warehouse", warehouse.root, "--batch-bytes", "10", str(root)])
+
+    plain = spark.read.parquet(warehouse.store.table.path)
+    assert rows_of(plain.groupBy("value_nt", "change_no").count()) == [(2, 0, 744)]
+    ((url,),) = rows_of(warehouse.rejected_pages.read(), "url")
+    assert url.endswith("/stray.html")

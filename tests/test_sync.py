@@ -1,6 +1,7 @@
 """Whole syncs, against an archive and against a folder that is laid out like a publisher's site."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +26,7 @@ from tierseries.plans.collector import Collector, one_source
 from tierseries.plans.sync import sync
 from tierseries.sources.publishers import ArchivePublisher
 from tierseries.sources.store import HourlyStore
+from tierseries.sources.tables import Tables
 from tierseries.sources.transfer import FetchPolicy
 from tierseries.sources.warehouse import Warehouse
 
@@ -80,11 +82,59 @@ def test_later_syncs_fetch_only_the_open_month_and_upgrades(spark, site, collect
     assert rows_of(collector.chart("2024-03-01", "2024-03-31"), "below_threshold") == [(True,)]
 
 
+def test_a_fetched_open_month_deletes_nothing(spark, collector):
+    store = collector.warehouse.store
+    store.replace_years(store_rows(spark, series_rows(at("2024-03-02"), [-9], "RT")))
+    assert rows_of(collector.sync("2024-03-01", "2024-03-31"), "value_nt") == [(-60,), (-9,)]
+    fetched_on = rows_of(store.table.read().selectExpr("date(fetched_at)"))
+    assert fetched_on == [(None,), (TODAY,)]
+
+
+def test_a_failing_index_page_is_rejected_and_demotes_nothing(site, collector):
+    collector.update_catalog()
+    (site / "provisional/index.html").write_text("<p>Made-up maintenance notice</p>")
+    assert counts(collector.sync("2024-01-31", "2024-01-31")) == [("P", -2, 24)]
+    rejects = rows_of(collector.warehouse.rejected_indexes.read(), "tier", "reason")
+    assert rejects == [("F", "fetch_failed"), ("F", "fetch_failed"), ("P", "no_table")]
+
+
+def test_a_request_from_the_year_one_makes_one_folder_of_rejects(spark, warehouse):
+    publisher = ArchivePublisher(index_pages(spark), month_pages(spark))
+    sync(typed_requests(spark, ("0001-01-01", "2024-03-01")), warehouse, publisher, TODAY)
+    assert warehouse.rejected_pages.read().count() == 2023 * 12 + 3
+    assert len(list(Path(warehouse.rejected_pages.path).rglob("*=*"))) == 1
+
+
+def test_a_mirror_that_stopped_retrieves_nothing_twice(spark, site, collector, monkeypatch):
+    archive = f"{collector.warehouse.root}/archive"
+    (site / "realtime/index.html").write_text(index_html([JANUARY, MARCH]))
+    (site / "provisional/202401/index.html").write_text("")
+
+    def lose_the_cluster(*_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Tables, "add_fetches", lose_the_cluster)
+        collector.mirror(archive)
+    march = site / "realtime/202403/index.html"
+    n_bytes = len(march.read_bytes())
+    march.write_text("changed afterwards")
+
+    assert rows_of(collector.mirror(archive).drop("series_id")) == [
+        ("F", "failed", None, None, 0, 0, 0, 0),
+        ("P", "ok", JANUARY, JANUARY, 0, 1, 0, 0),
+        ("RT", "ok", JANUARY, MARCH, 1, 0, 1, n_bytes),
+    ]
+    assert Tables(spark, archive).read("month_pages").count() == 3
+    assert collector.warehouse.rejected_pages.read().count() == 2
+
+
 def test_the_current_month_needs_no_store(collector, tmp_path):
     hours = collector.current_month(save_to=str(tmp_path / "saved")).toArrow()
     assert hours["ts"].to_pylist() == hours_of(MARCH)
     assert hours["value_nt"].to_pylist() == [-60] + [None] * 743
-    assert {path.stem for path in (tmp_path / "saved/0").iterdir()} == {"1_2024-02", "1_2024-03"}
+    saved = {path.stem for path in (tmp_path / "saved/0/1").iterdir()}
+    assert saved == {"series_2024_2_lastmonth", "series_2024_3_realtime"}
     assert not collector.warehouse.store.table.exists()
 
 

@@ -12,9 +12,8 @@ from tierseries.plans import maintenance, sync
 from tierseries.plans.collector import Collector, one_source, parse_range
 from tierseries.queries.registry import QUERIES
 from tierseries.session import build_session
-from tierseries.sources import text_files
-from tierseries.sources.landing import read_landed_pages
-from tierseries.sources.partitioned import Spread
+from tierseries.sources.landing import stream_landed_pages
+from tierseries.sources.text_files import DEFAULT_PREFIX
 from tierseries.sources.transfer import FetchPolicy
 from tierseries.sources.warehouse import Warehouse
 from tierseries.streaming.refresh import StoreRefresh
@@ -85,8 +84,31 @@ def _merge_feed(spark: SparkSession, arguments: Namespace) -> None:
 
 def _import_years(spark: SparkSession, arguments: Namespace) -> None:
     """replace years of the store from a folder of text files"""
-    files = text_files.read_year_files(spark, arguments.path, arguments.series_id)
-    maintenance.import_year_files(files, _warehouse(spark, arguments))
+    warehouse = _warehouse(spark, arguments)
+    maintenance.import_year_folder(arguments.path, warehouse, arguments.series_id)
+
+
+def _read_months(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """give the hours in a folder of saved real-time months"""
+    warehouse = _warehouse(spark, arguments)
+    return maintenance.import_month_folder(arguments.path, warehouse, arguments.series_id)
+
+
+def _export_series(spark: SparkSession, arguments: Namespace) -> None:
+    """give each series a flat folder with its year files and its catalog"""
+    warehouse = _warehouse(spark, arguments)
+    readings, catalog = warehouse.store.readings(), warehouse.catalog.read()
+    maintenance.export_series_folders(readings, catalog, arguments.path, arguments.prefix)
+
+
+def _mirror(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """copy every page on offer into a folder of archive tables"""
+    return _collector(spark, arguments).mirror(arguments.path)
+
+
+def _compact(spark: SparkSession, arguments: Namespace) -> None:
+    """rewrite the months that merges have added to, which makes reading them cheaper"""
+    _warehouse(spark, arguments).store.table.compact()
 
 
 def _export_years(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -98,7 +120,7 @@ def _export_years(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _follow(spark: SparkSession, arguments: Namespace) -> None:
     """merge the month pages that land in a folder tree"""
     job = StoreRefresh(_warehouse(spark, arguments))
-    landed = read_landed_pages(spark.readStream, arguments.path)
+    landed = stream_landed_pages(spark, arguments.path, arguments.batch_bytes)
     if arguments.every:
         job.start(landed, processingTime=arguments.every).awaitTermination()
     else:
@@ -111,7 +133,7 @@ def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, arguments: Namespace) -> Warehouse:
-    return Warehouse(spark, arguments.warehouse, Spread.for_size(arguments.expected_gb * 2**30))
+    return Warehouse(spark, arguments.warehouse)
 
 
 def _collector(spark: SparkSession, arguments: Namespace) -> Collector:
@@ -127,7 +149,6 @@ def _collector(spark: SparkSession, arguments: Namespace) -> Collector:
 def _warehouse_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--warehouse", required=True, help="folder of the store and the catalog")
-    options.add_argument("--expected-gb", type=int, default=0, help="final size of a new store")
     return options
 
 
@@ -177,8 +198,15 @@ def _parser() -> ArgumentParser:
     importer = add("import-years", _import_years, stored, located)
     importer.add_argument("--series-id", type=int, help="the folder is flat and holds this series")
     add("export-years", _export_years, stored, located)
+    reader = add("read-months", _read_months, stored, located)
+    reader.add_argument("--series-id", type=int, help="the folder is flat and holds this series")
+    exporter = add("export-series", _export_series, stored, located)
+    exporter.add_argument("--prefix", default=DEFAULT_PREFIX, help="start of the year files' names")
+    add("mirror", _mirror, stored, published, located)
+    add("compact", _compact, stored)
     follower = add("follow", _follow, stored, located)
     follower.add_argument("--every", help="keep running, with a batch every so often: '5 minutes'")
+    follower.add_argument("--batch-bytes", type=int, default=2**30, help="most to read at once")
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("data_dir", help="the folder of Parquet tables")

@@ -18,31 +18,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in the file, or in everything under the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def matches(self) -> list[str]:
         """The paths that this one matches when read as a glob pattern."""
         return [found.getPath().toString() for found in self._files.globStatus(self._path) or []]
 
-    def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, text: str) -> None:
-        """Create a small file, which appears whole or not at all."""
-        draft = Location(self._spark, f"{self._path.toString()}.draft")
-        stream = self._files.create(draft._path, True)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        draft.move_to(self)
-
     def move_to(self, target: "Location") -> None:
         """Rename to a place that is still free."""
         self._files.mkdirs(target._path.getParent())

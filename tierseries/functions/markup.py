@@ -62,6 +62,11 @@ def data_block(html: ColumnOrName) -> Column:
     return F.get(F.transform(blocks, _without_tags), 0)
 
 
+def has_table(html: ColumnOrName) -> Column:
+    """Whether the page holds a table at all."""
+    return F.coalesce(_without_comments(html).rlike(_start_tag("table")), F.lit(False))
+
+
 def table_rows(html: ColumnOrName) -> Column:
     """The first table as an array of rows, each an array of trimmed cell texts."""
     pattern = _start_tag("table") + _up_to_end_tag("table")

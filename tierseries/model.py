@@ -14,6 +14,14 @@ STORM_THRESHOLD_NT = -50
 
 HOURS_PER_DAY = 24
 
+# Where a stored row came from. Rows taken over from files or an older store name no source.
+FROM_FEED = "feed"
+FROM_PAGE = "page"
+
+# A month file was saved while its month was running, or during the next.
+CURRENT_FILE = "current"
+LAST_FILE = "last"
+
 HOUR_KEY = ("series_id", "ts")
 MONTH_KEY = ("series_id", "month_start")
 PAGE_KEY = ("series_id", "month_start", "tier")

@@ -7,16 +7,20 @@ from tierseries.functions import matrix
 from tierseries.functions.columns import struct_of
 from tierseries.functions.times import day_of
 from tierseries.model import FETCH_ORDER, FINAL, MONTH_KEY, PAGE_KEY, PROVISIONAL, REAL_TIME
-from tierseries.operators.catalog import latest_listings
+from tierseries.operators.catalog import CATALOG_KEY, inspect_indexes, latest_listings
 from tierseries.operators.history import History, along_history
 from tierseries.operators.pages import (
     distinct_fetches,
     explode_lines,
     inspect_pages,
     is_sound,
+    keep_sound,
+    net_store_updates,
     pages_with_blocks,
     sound_pages,
 )
+from tierseries.operators.series import keep_last
+from tierseries.scratch import checkpointed
 from tierseries.sizing import crowded_keys, salted_join
 
 # Pages are large rows, so a much refetched month is split earlier than an hour would be.
@@ -140,3 +144,50 @@ def unfetched_months(index_pages: DataFrame, pages: DataFrame) -> DataFrame:
             "last_attempt_at",
         )
     )
+
+
+def page_fates(pages: DataFrame) -> DataFrame:
+    """For each fetch, the hours that it decides, and the ``reason`` to keep or to drop it.
+
+    That is unsound; latest, of its month and tier; still_needed, for some hour; or superseded.
+    """
+    inspected = checkpointed(distinct_fetches(inspect_pages(pages).drop("html", "url")))
+    sound = keep_sound(inspected)
+    won = net_store_updates(sound).groupBy(F.col("delivery_id").alias("fetch_id")).count()
+    latest = keep_last(sound, PAGE_KEY, FETCH_ORDER).select("fetch_id", F.lit(True).alias("latest"))
+    reason = (
+        F.when(~is_sound(), "unsound")
+        .when(F.col("latest"), "latest")
+        .when(F.col("count") > 0, "still_needed")
+        .otherwise("superseded")
+    )
+    return (
+        inspected.join(won, "fetch_id", "left")
+        .join(latest, "fetch_id", "left")
+        .withColumns({"n_hours_won": F.zeroifnull("count"), "reason": reason})
+        .select("fetch_id", *PAGE_KEY, "n_hours_won", "reason")
+    )
+
+
+def describe_mirror(index_pages: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per series and tier, what its one index page lists and how the listed months were served."""
+    absent = F.isnotnull("fetch_error")
+    counts = {
+        "n_sound": F.count_if(is_sound()),
+        "n_unsound": F.count_if(~is_sound() & ~absent),
+        "n_absent": F.count_if(absent),
+        "n_bytes": F.sum("size"),
+    }
+    served = (
+        inspect_pages(pages.withColumn("size", F.octet_length("html")))
+        .groupBy(*CATALOG_KEY)
+        .agg(*[count.alias(name) for name, count in counts.items()])
+    )
+    status = F.when(~is_sound(), "failed").when(F.size("months") > 0, "ok").otherwise("empty")
+    indexes = inspect_indexes(index_pages).select(
+        *CATALOG_KEY,
+        status.alias("index_status"),
+        F.array_min("months").alias("first_month"),
+        F.array_max("months").alias("last_month"),
+    )
+    return indexes.join(served, list(CATALOG_KEY), "left").fillna(0, list(counts))

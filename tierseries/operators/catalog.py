@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierseries.functions.columns import ColumnOrName, as_column, evaluated_once
-from tierseries.functions.markup import listed_months
-from tierseries.functions.times import month_of, months_between, parse_month
+from tierseries.functions.markup import has_table, listed_months
+from tierseries.functions.times import month_of, month_text, months_between, parse_month
 from tierseries.model import FETCH_ORDER, FINAL, PROVISIONAL, REAL_TIME
 from tierseries.operators.pages import distinct_fetches
 from tierseries.operators.series import keep_last
@@ -19,6 +19,17 @@ CATALOG_KEY = ("series_id", "tier")
 CATALOG_COLUMNS = (*CATALOG_KEY, "start_month", "end_month")
 
 
+def inspect_indexes(index_pages: DataFrame) -> DataFrame:
+    """Add each page's ``months``, and a ``reason`` if it failed or has no table.
+
+    Only such pages keep their ``html``.
+    """
+    reason = F.when(F.isnotnull("fetch_error"), "fetch_failed").when(~has_table("html"), "no_table")
+    months = F.when(F.isnull("fetch_error"), listed_months("html"))
+    inspected = index_pages.withColumns({"months": evaluated_once(months), "reason": reason})
+    return inspected.withColumn("html", F.when(F.isnotnull("reason"), F.col("html")))
+
+
 def listings(index_pages: DataFrame) -> DataFrame:
     """The index pages that list any month, each with the array of its ``months``."""
     return (
@@ -42,13 +53,37 @@ def latest_listings(index_pages: DataFrame) -> DataFrame:
 
 def tier_intervals(index_pages: DataFrame) -> DataFrame:
     """The catalog that the publishers' latest listings describe."""
-    return latest_listings(index_pages.where(F.col("tier") != REAL_TIME)).select(
+    return listed_intervals(listings(index_pages.where(F.col("tier") != REAL_TIME)))
+
+
+def listed_intervals(pages: DataFrame) -> DataFrame:
+    """The same from final and provisional index pages that have their ``months`` already."""
+    return keep_last(pages.where(F.size("months") > 0), CATALOG_KEY, FETCH_ORDER).select(
         *CATALOG_KEY,
         F.array_min("months").alias("start_month"),
         F.array_max("months").alias("end_month"),
     )
 
 
+def catalog_entries(catalog: DataFrame) -> DataFrame:
+    """A catalog in the text form of its file."""
+    return catalog.select(
+        "series_id",
+        F.col("tier").alias("datatype"),
+        month_text("start_month").alias("starttime"),
+        month_text("end_month").alias("endtime"),
+    )
+
+
+def render_catalog_files(catalog: DataFrame) -> DataFrame:
+    """One ``file_text`` per series, without the series column and with final before provisional."""
+    entries = catalog_entries(catalog)
+    fields = entries.columns[1:]
+    lines = F.sort_array(F.collect_list(F.concat_ws(",", *fields)))
+    text = F.concat_ws("\n", F.lit(",".join(fields)), lines, F.lit(""))
+    return entries.groupBy("series_id").agg(text.alias("file_text"))
+
+
 def parse_catalog(entries: DataFrame) -> DataFrame:
     """Type the entries of a catalog file, with ``status`` ok, bad_month or reversed."""
     status = (

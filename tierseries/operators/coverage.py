@@ -13,6 +13,13 @@ from tierseries.functions.times import day_of, hour_at, month_of
 from tierseries.model import FINAL, HOURS_PER_DAY, MONTH_KEY, PROVISIONAL
 from tierseries.operators import requests as ranges
 from tierseries.operators.catalog import expected_tier, tier_bounds
+from tierseries.sizing import KeySieve, fan_out
+
+
+def in_requested_years(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The hourly rows, less nearly all those of series and years that nobody asked for."""
+    asked = KeySieve(ranges.requested_years(requests), ["series_id", "year"])
+    return asked.passing(rows.withColumn("year", F.year("ts"))).drop("year")
 
 
 def stored_months(readings: DataFrame) -> DataFrame:
@@ -51,16 +58,28 @@ def n_stale(tier: Column) -> Column:
 
 
 def missing_hours(requests: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every requested hour without a reading. ``stored`` includes the store's deleted rows."""
+    """Every requested hour without a reading. ``stored`` includes the store's deleted rows.
+
+    Requests meet the store month by month. The months are then dealt out over all tasks, and only
+    after that, with no further shuffle, does each grow into its hours.
+    """
     hour_bit = bits.bit(F.hour("ts"))
-    held = stored.groupBy("series_id", day_of("ts").alias("obs_date")).agg(
-        F.bit_or(hour_bit).alias("with_row"),
-        F.bit_or(F.when(has_reading(), hour_bit)).alias("with_reading"),
+    day = F.struct("obs_date", F.struct("with_row", "with_reading"))
+    held = (
+        in_requested_years(stored, requests)
+        .groupBy("series_id", day_of("ts").alias("obs_date"))
+        .agg(
+            F.bit_or(hour_bit).alias("with_row"),
+            F.bit_or(F.when(has_reading(), hour_bit)).alias("with_reading"),
+        )
+        .groupBy("series_id", month_of("obs_date").alias("month_start"))
+        .agg(F.map_from_entries(F.collect_list(day)).alias("held"))
     )
+    months = ranges.requested_days(requests).join(held, list(MONTH_KEY), "left")
+    masks = F.try_element_at("held", "obs_date")
     return (
-        ranges.explode_days(ranges.requested_days(requests))
-        .join(held, ["series_id", "obs_date"], "left")
-        .fillna(0, ["with_row", "with_reading"])
+        ranges.explode_days(fan_out(months, "month_start", "series_id", "days"))
+        .withColumns({name: F.zeroifnull(masks[name]) for name in ("with_row", "with_reading")})
         .withColumn("hour", F.explode(hours_of_day()))
         .where(~bits.has_bit("with_reading", "hour"))
         .select(
@@ -87,8 +106,9 @@ def missing_months(requests: DataFrame, readings: DataFrame) -> DataFrame:
     n_missing = F.bit_count("days") * HOURS_PER_DAY - _total_in_request("n_readings")
     year_absent = F.count("n_readings").over(Window.partitionBy("request_id", "year")) == 0
     whole_years = ranges.months_of_years(ranges.requested_years(requests))
+    stored = stored_months(in_requested_years(readings, requests))
     return (
-        ranges.join_months(whole_years, stored_months(readings), "left")
+        ranges.join_months(whole_years, stored, "left")
         .withColumn("n_missing", n_missing)
         .withColumn("year_absent", year_absent)
         .where((F.col("n_missing") > 0) | F.col("year_absent"))
@@ -99,7 +119,7 @@ def missing_months(requests: DataFrame, readings: DataFrame) -> DataFrame:
 def stale_months(requests: DataFrame, readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """The months of each request that hold readings of another tier than the catalog's."""
     stale = (
-        stored_months(readings)
+        stored_months(in_requested_years(readings, requests))
         .join(tier_bounds(catalog), "series_id")
         .withColumn("expected_tier", expected_tier("month_start"))
         .withColumn("n_stale", n_stale(F.col("expected_tier")))

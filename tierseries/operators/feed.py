@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tierseries.functions import bits
 from tierseries.functions.readings import fetched_while_open, has_reading, mask_sentinel
-from tierseries.functions.times import day_of
-from tierseries.model import DELIVERY_ORDER, HOUR_KEY
+from tierseries.functions.times import day_of, month_of
+from tierseries.model import DELIVERY_ORDER, FROM_FEED, FROM_PAGE, HOUR_KEY
 from tierseries.operators.series import keep_last
 
 
@@ -24,6 +24,7 @@ def version(*columns: str) -> Column:
 def store_updates(feed: DataFrame) -> DataFrame:
     """What the feed has to say to the store: the latest reading or withdrawal of each hour."""
     latest = keep_last(deliveries(feed), HOUR_KEY, DELIVERY_ORDER)
+    latest = latest.withColumn("source", F.lit(FROM_FEED))
     return latest.withColumnRenamed("batch_id", "delivery_id")
 
 
@@ -55,6 +56,25 @@ def change_log(stored: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def changes_by_month(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per series and month, where the readings ``after`` came from and how they differ."""
+    old = before.select(*HOUR_KEY, F.struct("value_nt", "tier").alias("old"))
+    new = after.withColumn("new", F.struct("value_nt", "tier"))
+    return (
+        old.join(new, list(HOUR_KEY), "full")
+        .groupBy("series_id", month_of("ts").alias("month_start"))
+        .agg(
+            F.count_if(has_reading() & F.isnull("source")).alias("n_from_store"),
+            F.count_if(F.col("source") == FROM_FEED).alias("n_from_feed"),
+            F.count_if(F.col("source") == FROM_PAGE).alias("n_from_pages"),
+            F.sum("value_nt").alias("value_sum"),
+            F.count_if(F.isnull("old")).alias("n_inserted"),
+            F.count_if(F.col("old") != F.col("new")).alias("n_updated"),
+            F.count_if(F.isnull("new")).alias("n_deleted"),
+        )
+    )
+
+
 def touched_years(feed: DataFrame, readings: DataFrame) -> DataFrame:
     """Size a merge: per series and year, the hours that the feed touches and those stored."""
 

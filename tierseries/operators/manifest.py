@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierseries.functions.times import compact_month_text
 from tierseries.model import FINAL, MONTH_KEY, PROVISIONAL, REAL_TIME
 from tierseries.operators.catalog import expected_tier, tier_bounds, tier_to_fetch
-from tierseries.operators.coverage import n_stale, stored_months
+from tierseries.operators.coverage import in_requested_years, n_stale, stored_months
 from tierseries.operators.requests import months_of_years, requested_years
 
 # The folder under a publisher's root that holds each tier.
@@ -51,7 +51,7 @@ def months_to_refresh(
     lacks_hours = days.bitwiseAND(F.bitwise_not(F.zeroifnull("full_days"))) != 0
     is_stale = (days != 0) & (n_stale(expected_tier("month_start")) > 0)
     return (
-        wanted.join(stored_months(readings), list(MONTH_KEY), "left")
+        wanted.join(stored_months(in_requested_years(readings, requests)), list(MONTH_KEY), "left")
         .join(tier_bounds(catalog), "series_id", "left")
         .withColumns({"is_missing": year_absent | lacks_hours, "is_stale": is_stale})
         .fillna(False, list(_FLAGS))

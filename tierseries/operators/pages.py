@@ -18,7 +18,7 @@ from tierseries.functions.columns import evaluated_once
 from tierseries.functions.markup import data_block
 from tierseries.functions.readings import fetched_while_open, has_reading, tier_rank
 from tierseries.functions.times import days_in_month, hour_at
-from tierseries.model import FETCH_ORDER, HOUR_KEY, MONTH_KEY, REAL_TIME
+from tierseries.model import FETCH_ORDER, FROM_PAGE, HOUR_KEY, MONTH_KEY, REAL_TIME
 from tierseries.operators.series import keep_last
 from tierseries.sizing import as_lookup, fan_out
 
@@ -136,6 +136,7 @@ def decode_hours(sound: DataFrame) -> DataFrame:
 def store_updates(sound: DataFrame) -> DataFrame:
     """What pages have to say to the store: readings, and deletions once their month is over."""
     hours = decode_hours(sound).where(~fetched_while_open("month_start") | has_reading())
+    hours = hours.withColumn("source", F.lit(FROM_PAGE))
     return hours.withColumnRenamed("fetch_id", "delivery_id").drop("month_start")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierseries.functions.columns import evaluated_once, matches
 from tierseries.functions.readings import mask_sentinel
 from tierseries.functions.times import hour_at, month_of, month_text
-from tierseries.model import HOUR_KEY, MONTH_KEY, REAL_TIME, TIERS
+from tierseries.model import HOUR_KEY, LAST_FILE, MONTH_KEY, REAL_TIME, TIERS
 from tierseries.operators.series import append_series, drop_missing, keep_last
 from tierseries.sizing import as_lookup, fan_out
 
@@ -65,6 +65,15 @@ def settle_lines(lines: DataFrame) -> DataFrame:
     return keep_last(contests, [*YEAR_FILE_KEY, "ts", "apart"], ["line_no"]).drop("apart")
 
 
+def settle_month_lines(lines: DataFrame) -> DataFrame:
+    """One row per hour with a good line in month files, even if its value is empty.
+
+    The file saved after the month beats the one saved during it, and a later line an earlier one.
+    """
+    order = [F.col("file_kind") == LAST_FILE, "line_no"]
+    return keep_last(lines.where(is_good()), HOUR_KEY, order)[*HOUR_KEY, "value_nt", "file_kind"]
+
+
 def line_readings(lines: DataFrame, *more: str) -> DataFrame:
     """The readings on the good lines."""
     return drop_missing(lines.where(is_good())).select(*HOUR_KEY, "value_nt", "tier", *more)
@@ -127,8 +136,9 @@ def render_year_files(rows: DataFrame) -> DataFrame:
 
 
 def render_month_files(rows: DataFrame) -> DataFrame:
-    """One ``file_text`` per series and month. Hours without a reading keep an empty value."""
-    return _render(rows.withColumn("month_start", month_of("ts")), MONTH_KEY, MONTH_FORMAT)
+    """One ``file_text`` per series, month and ``file_kind``. Missing hours have an empty value."""
+    monthly = rows.withColumn("month_start", month_of("ts"))
+    return _render(monthly, (*MONTH_KEY, "file_kind"), MONTH_FORMAT)
 
 
 def _parse_lines(files: DataFrame, text_format: TextFormat, period: Column) -> DataFrame:

@@ -11,7 +11,9 @@ from tierseries.model import HOUR_KEY, MONTH_KEY, REAL_TIME
 from tierseries.operators import charts, coverage, pages, requests
 from tierseries.operators.manifest import TIER_FOLDERS
 from tierseries.plans import maintenance, sync
+from tierseries.plans.mirror import mirror
 from tierseries.sources.publishers import WebPublisher
+from tierseries.sources.tables import Tables
 from tierseries.sources.transfer import FetchPolicy
 from tierseries.sources.warehouse import Warehouse
 
@@ -62,10 +64,17 @@ class Collector:
 
     def update_catalog(self) -> DataFrame:
         """Ask the publishers which months are final and provisional now, and save the answer."""
-        index_pages = self.publisher.index_pages(self.sources)
-        catalog = sync.refresh_catalog(self.warehouse.catalog, index_pages)
+        index_pages = self.publisher.index_pages(self.sources, self.today)
+        catalog = sync.take_in_indexes(index_pages, self.warehouse)
+        self.publisher.finish_run()
         return catalog.orderBy("series_id", "tier")
 
+    def mirror(self, archive: str) -> DataFrame:
+        """Copy every page on offer, in all three tiers, into the tables under ``archive``."""
+        tables = Tables(self.warehouse.spark, archive)
+        report = mirror(self.publisher, tables, self.warehouse, self.today)
+        return report.orderBy("series_id", "tier")
+
     def missing_months(self, start: str, end: str) -> DataFrame:
         """The months in which the store lacks hours of the range. Nothing is fetched."""
         missing = coverage.missing_months(*self._requests_and_readings(start, end))
@@ -101,7 +110,8 @@ class Collector:
             F.explode(F.array(F.add_months(open_month, -1), open_month)).alias("month_start"),
             F.lit(REAL_TIME).alias("tier"),
         )
-        fetched = self.publisher.month_pages(months)
+        fetched = self.publisher.month_pages(months, self.today)
+        self.publisher.finish_run()
         self.warehouse.reject_unsound(pages.inspect_pages(fetched))
         if save_to is not None:
             maintenance.export_recent_months(fetched, self.today, save_to)

@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierseries.model import CURRENT_FILE, LAST_FILE
 from tierseries.operators import feed, pages, saved_files
-from tierseries.operators.archive import with_recovery
+from tierseries.operators.archive import page_fates, with_recovery
+from tierseries.operators.catalog import render_catalog_files
 from tierseries.operators.summaries import describe_years
 from tierseries.overlap import side_by_side
 from tierseries.scratch import checkpointed, staged
-from tierseries.sizing import fan_out
+from tierseries.sizing import KeySieve, fan_out
 from tierseries.sources import text_files
 from tierseries.sources.store import HourlyStore
 from tierseries.sources.warehouse import Warehouse
@@ -18,7 +20,7 @@ from tierseries.sources.warehouse import Warehouse
 
 def merge_feed(delivered: DataFrame, store: HourlyStore) -> None:
     """Merge delivered hours: newer rows replace older ones, and withdrawals delete readings."""
-    store.upsert(feed.store_updates(delivered), store.partitions_of(feed.deliveries(delivered)))
+    store.upsert(feed.store_updates(delivered))
 
 
 def quarantine(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -28,6 +30,17 @@ def quarantine(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
     return with_recovery(warehouse.rejected_pages.read(), verdicts.where(pages.is_sound()))
 
 
+def prune_archive(archive: DataFrame, path: str) -> DataFrame:
+    """Write the pages that a rebuild still needs as a new table, and tell each page's fate."""
+    fates = checkpointed(page_fates(archive))
+    needed = fates.where(F.col("reason").isin("latest", "still_needed"))
+    bodies = pages.distinct_fetches(KeySieve(needed, ["fetch_id"]).passing(archive))
+    bodies.join(needed, "fetch_id", "left_semi").select(*archive.columns).write.parquet(path)
+    pruned = archive.sparkSession.read.schema(archive.schema).parquet(path)
+    kept = pruned.select("fetch_id", F.lit(True).alias("kept"))
+    return fates.join(kept, "fetch_id", "left").fillna(False, ["kept"])
+
+
 def rebuild_store(archive: DataFrame, warehouse: Warehouse) -> None:
     """Fill the store from the page archive alone, each month in the best tier ever fetched."""
     chosen = checkpointed(fan_out(pages.drop_outranked(pages.inspect_pages(archive)), "fetch_id"))
@@ -53,6 +66,25 @@ def import_year_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return readings
 
 
+def import_year_folder(root: str, warehouse: Warehouse, series_id: int | None = None) -> None:
+    """Import the year files under a folder. Those with unreadable names go to the rejects."""
+    files = text_files.read_year_files(warehouse.spark, root, series_id)
+    import_year_files(_named_files(files, warehouse), warehouse)
+
+
+def import_month_folder(
+    root: str, warehouse: Warehouse, series_id: int | None = None
+) -> DataFrame:
+    """The hours in the month files under a folder, each once and with the kind of its file.
+
+    Bad lines, and files with unreadable names, go to the rejects.
+    """
+    files = _named_files(text_files.read_month_files(warehouse.spark, root, series_id), warehouse)
+    lines = saved_files.month_file_lines(files).withColumn("file_year", F.year("month_start"))
+    warehouse.rejected_lines.append_new(lines.where(~saved_files.is_good()))
+    return saved_files.settle_month_lines(lines)
+
+
 def restore_years(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Import saved years, and describe each stored year with whether it was ``restored``."""
     restored = (
@@ -70,8 +102,34 @@ def export_years(rows: DataFrame, root: str) -> DataFrame:
     return saved_files.describe_year_files(text_files.read_year_files(rows.sparkSession, root))
 
 
+def export_series_folders(
+    rows: DataFrame, catalog: DataFrame, root: str, prefix: str = text_files.DEFAULT_PREFIX
+) -> DataFrame:
+    """Give each series a flat folder of year files and its catalog; return the lines read back."""
+    years = saved_files.render_year_files(rows)
+    text_files.write_series_folders(years, render_catalog_files(catalog), root, prefix)
+    lines = F.posexplode(F.split(F.rtrim("file_text", F.lit("\n")), "\n"))
+    return (
+        text_files.read_series_folders(rows.sparkSession, root)
+        .select("series_id", "file_label", lines.alias("line_no", "line_text"))
+        .withColumn("line_no", F.col("line_no") + 1)
+    )
+
+
+def export_months(hours: DataFrame, root: str) -> DataFrame:
+    """Save one file per series, month and ``file_kind``, and return the lines as read back."""
+    text_files.write_month_files(saved_files.render_month_files(hours), root)
+    return saved_files.month_file_lines(text_files.read_month_files(hours.sparkSession, root))
+
+
 def export_recent_months(archive: DataFrame, today: date, root: str) -> DataFrame:
     """Save each series' last and current real-time month, and return the lines as read back."""
     hours = pages.decode_hours(pages.recent_pages(archive, today, months_back=1))
-    text_files.write_month_files(saved_files.render_month_files(hours), root)
-    return saved_files.month_file_lines(text_files.read_month_files(archive.sparkSession, root))
+    kind = F.when(F.col("month_start") < today.replace(day=1), LAST_FILE).otherwise(CURRENT_FILE)
+    return export_months(hours.withColumn("file_kind", kind), root)
+
+
+def _named_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    files = checkpointed(files)
+    warehouse.rejected_files.append_new(files.where(~text_files.is_named()))
+    return files.where(text_files.is_named())

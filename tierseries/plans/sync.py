@@ -10,12 +10,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierseries.model import MONTH_KEY, PAGE_KEY
+from tierseries.model import FETCH_ORDER, PAGE_KEY
 from tierseries.operators import pages, requests
-from tierseries.operators.catalog import overlay_catalog, tier_intervals
+from tierseries.operators.catalog import (
+    CATALOG_KEY,
+    inspect_indexes,
+    listed_intervals,
+    overlay_catalog,
+)
+from tierseries.operators.feed import changes_by_month
 from tierseries.operators.manifest import months_to_refresh, years_to_check
+from tierseries.operators.series import drop_missing, keep_last
 from tierseries.operators.summaries import describe_years
 from tierseries.overlap import side_by_side
+from tierseries.plans.maintenance import merge_feed
 from tierseries.scratch import checkpointed
 from tierseries.sizing import fan_out
 from tierseries.sources.catalog_file import CatalogFile
@@ -51,8 +59,8 @@ class SyncRun:
 def sync(typed: DataFrame, warehouse: Warehouse, publisher: Publisher, today: date) -> SyncRun:
     """Serve a table of range requests as they were typed.
 
-    Invalid requests, and pages that are absent or unsound, go to the warehouse's rejects tables
-    and stop nothing.
+    Invalid requests, failed index pages, and month pages that are absent or unsound go to the
+    warehouse's rejects tables and stop nothing.
     """
     spark, store = warehouse.spark, warehouse.store
     checked = checkpointed(requests.validate_requests(typed))
@@ -60,30 +68,56 @@ def sync(typed: DataFrame, warehouse: Warehouse, publisher: Publisher, today: da
     side_by_side(
         spark,
         lambda: warehouse.rejected_requests.append_new(checked.where(~requests.is_valid())),
-        lambda: refresh_catalog(warehouse.catalog, publisher.index_pages(valid)),
+        lambda: take_in_indexes(publisher.index_pages(valid, today), warehouse),
     )
 
     store.table.recover()
-    answers = _ask(publisher, checkpointed(plan_refresh(valid, warehouse, today)))
-    sound = pages.keep_sound(answers)
-    touched = store.partitions_of(sound, "month_start")
+    answers = _ask(publisher, checkpointed(plan_refresh(valid, warehouse, today)), today)
     side_by_side(
         spark,
         lambda: warehouse.reject_unsound(answers),
-        lambda: store.upsert(pages.store_updates(sound), touched),
+        lambda: store.upsert(pages.store_updates(pages.keep_sound(answers))),
     )
+    publisher.finish_run()
     return SyncRun(warehouse, valid, answers)
 
 
-def refresh_catalog(file: CatalogFile, index_pages: DataFrame) -> DataFrame:
-    """Rewrite the catalog from index pages, and return it as read back.
+def nightly_update(
+    delivered: DataFrame, typed: DataFrame, warehouse: Warehouse, publisher: Publisher, today: date
+) -> DataFrame:
+    """Merge the feed, fetch what the requests still need, and report the changes by month."""
+    store = warehouse.store
+    store.table.recover()
+    # Merges only add files, so this goes on showing the store as it is now.
+    before = store.readings()
+    merge_feed(delivered, store)
+    sync(typed, warehouse, publisher, today)
+    return changes_by_month(before, drop_missing(store.table.read()))
+
+
+def take_in_indexes(index_pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Update the catalog from final and provisional index pages, and return it as read back.
+
+    A page whose latest attempt failed goes to the rejects. Its saved interval stays, so that a
+    publisher's bad day does not demote its whole history to real-time.
+    """
+    inspected = checkpointed(inspect_indexes(fan_out(index_pages, "fetch_id")))
+    failed = keep_last(inspected, CATALOG_KEY, FETCH_ORDER).where(~pages.is_sound())
+    catalog, _ = side_by_side(
+        warehouse.spark,
+        lambda: save_catalog(warehouse.catalog, listed_intervals(inspected), keep_unlisted=True),
+        lambda: warehouse.rejected_indexes.append_new(failed),
+    )
+    return catalog
+
+
+def save_catalog(file: CatalogFile, catalog: DataFrame, keep_unlisted: bool) -> DataFrame:
+    """Replace the catalog, and return it as read back.
 
-    A saved interval stays if no page speaks of it, so that a publisher's bad day does not demote
-    its whole history to real-time.
+    With ``keep_unlisted``, saved intervals that the new one says nothing about are carried over.
     """
-    catalog = tier_intervals(index_pages)
-    if file.exists():
-        catalog = checkpointed(overlay_catalog(file.read(), catalog))
+    if keep_unlisted and file.exists():
+        catalog = overlay_catalog(file.read(), catalog)
     file.write(catalog)
     return file.read()
 
@@ -101,7 +135,7 @@ def read_requested(store: HourlyStore, valid: DataFrame) -> DataFrame:
 
 def explain_backlog(planned: DataFrame, publisher: Publisher, today: date) -> DataFrame:
     """Say why each month of a plan made right after a sync would be fetched once more."""
-    answers = pages.inspect_pages(publisher.month_pages(planned))
+    answers = pages.inspect_pages(publisher.month_pages(planned, today))
     cause = (
         F.when(F.col("month_start") == today.replace(day=1), "open_month")
         .when(F.isnull("fetch_id"), NO_PAGE)
@@ -112,7 +146,7 @@ def explain_backlog(planned: DataFrame, publisher: Publisher, today: date) -> Da
     return planned.join(answers, list(PAGE_KEY)).select(*PAGE_KEY, cause.alias("cause"))
 
 
-def _ask(publisher: Publisher, planned: DataFrame) -> DataFrame:
-    answers = pages.inspect_pages(fan_out(publisher.month_pages(planned), *MONTH_KEY))
+def _ask(publisher: Publisher, planned: DataFrame, today: date) -> DataFrame:
+    answers = pages.inspect_pages(publisher.month_pages(planned, today))
     reason = F.when(F.isnull("fetch_id"), NO_PAGE).otherwise(F.col("reason"))
     return checkpointed(answers.withColumn("reason", reason))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierseries.operators import catalog
-from tierseries.plans.sync import refresh_catalog
+from tierseries.plans.sync import save_catalog
 from tierseries.queries.terms import LISTINGS, READINGS, SAVED_CATALOG, statement
 from tierseries.scratch import scratch_path
 from tierseries.sources.catalog_file import CatalogFile
@@ -23,7 +23,8 @@ PUBLISHED_MONTHS_SQL = statement(
 def update_tier_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the final and provisional intervals that the index pages list, and read them back."""
     file = CatalogFile(spark, scratch_path(spark, "catalog"))
-    return refresh_catalog(file, Tables(spark, data_dir).read("index_pages"))
+    listed = catalog.tier_intervals(Tables(spark, data_dir).read("index_pages"))
+    return save_catalog(file, listed, keep_unlisted=False)
 
 
 UPDATE_TIER_CATALOG_SQL = statement(LISTINGS, "SELECT * FROM intervals")

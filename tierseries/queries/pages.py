@@ -97,7 +97,7 @@ def scan_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each fetch as a file, and describe the documents found in that tree."""
     root = scratch_path(spark, "landing")
     landing.land_pages(_month_pages(spark, data_dir), root)
-    return landing.read_landed_pages(spark.read, root).select(
+    return landing.read_landed_pages(spark, root).select(
         "fetch_id",
         "series_id",
         "tier",
@@ -118,7 +118,7 @@ FROM month_pages WHERE html <> ''
 def quarantine_bad_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each unsound page aside with its reason, and tell whether a later fetch made it good."""
     tables = Tables(spark, data_dir)
-    warehouse = new_warehouse(tables, sized_for="month_pages")
+    warehouse = new_warehouse(tables)
     rejects = maintenance.quarantine(tables.read("month_pages"), warehouse)
     return rejects.select("fetch_id", *MONTH_KEY, "tier", "reason", "first_bad_day", "recovered")
 
@@ -308,3 +308,28 @@ LEFT JOIN checked_pages p USING (series_id, tier, month_start)
 GROUP BY ALL
 """,
 )
+
+
+def prune_page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrink the archive to the pages that rebuilding the store needs, and give each one's fate."""
+    return maintenance.prune_archive(_month_pages(spark, data_dir), scratch_path(spark, "pruned"))
+
+
+PRUNE_PAGE_ARCHIVE_SQL = statement(
+    PAGES,
+    """
+won AS (
+  SELECT fetch_id FROM page_hours WHERE closed OR value_nt IS NOT NULL QUALIFY row_number()
+    OVER (PARTITION BY series_id, ts ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+newest AS (
+  SELECT fetch_id FROM sound_pages QUALIFY row_number()
+    OVER (PARTITION BY series_id, month_start, tier ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+fates AS (
+  SELECT fetch_id, series_id, month_start, tier, coalesce(n, 0) AS n_hours_won,
+         CASE WHEN reason IS NOT NULL THEN 'unsound' WHEN fetch_id IN (FROM newest) THEN 'latest'
+              WHEN n > 0 THEN 'still_needed' ELSE 'superseded' END AS reason
+  FROM checked_pages
+  LEFT JOIN (SELECT fetch_id, count(*) AS n FROM won GROUP BY 1) USING (fetch_id))
+""",
+    "SELECT *, reason IN ('latest', 'still_needed') AS kept FROM fates",
+)

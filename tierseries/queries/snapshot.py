@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from tierseries.scratch import scratch_path
-from tierseries.sources.partitioned import Spread
 from tierseries.sources.tables import Tables
 from tierseries.sources.warehouse import Warehouse
 
@@ -11,14 +10,13 @@ NOW = datetime(2024, 3, 20, 11)
 TODAY = NOW.date()
 
 
-def new_warehouse(tables: Tables, sized_for: str) -> Warehouse:
-    """An empty scratch warehouse, partitioned to suit the size of the named table."""
-    spread = Spread.for_size(tables.size(sized_for))
-    return Warehouse(tables.spark, scratch_path(tables.spark, "warehouse"), spread)
+def new_warehouse(tables: Tables) -> Warehouse:
+    """An empty scratch warehouse."""
+    return Warehouse(tables.spark, scratch_path(tables.spark, "warehouse"))
 
 
 def loaded_warehouse(tables: Tables) -> Warehouse:
     """A scratch warehouse whose store starts as ``hourly_store``, deleted rows included."""
-    warehouse = new_warehouse(tables, sized_for="hourly_store")
+    warehouse = new_warehouse(tables)
     warehouse.store.replace_years(tables.read("hourly_store"))
     return warehouse

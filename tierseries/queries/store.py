@@ -4,11 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierseries.model import HOUR_KEY
 from tierseries.operators import saved_files
+from tierseries.operators.catalog import usable_catalog
 from tierseries.operators.series import number_by_time
 from tierseries.plans import maintenance
 from tierseries.queries.snapshot import loaded_warehouse, new_warehouse
-from tierseries.queries.terms import PAGES, READINGS, SAVED_FILES, statement
+from tierseries.queries.terms import PAGES, READINGS, SAVED_CATALOG, SAVED_FILES, statement
 from tierseries.scratch import scratch_path
 from tierseries.sources import text_files
 from tierseries.sources.tables import Tables
@@ -38,7 +40,7 @@ FROM readings WHERE ts::DATE BETWEEN '2023-12-15' AND '2024-03-01'
 def rebuild_best_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store made from the page archive alone, each month in the best tier ever fetched."""
     tables = Tables(spark, data_dir)
-    warehouse = new_warehouse(tables, sized_for="month_pages")
+    warehouse = new_warehouse(tables)
     maintenance.rebuild_store(tables.read("month_pages"), warehouse)
     return warehouse.store.readings()
 
@@ -56,9 +58,9 @@ QUALIFY value_nt IS NOT NULL AND rank()
 def import_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived year files into a folder, and load that folder into a new store."""
     tables = Tables(spark, data_dir)
-    folder, warehouse = scratch_path(spark, "year-files"), new_warehouse(tables, "year_files")
+    folder, warehouse = scratch_path(spark, "year-files"), new_warehouse(tables)
     text_files.write_year_files(tables.read("year_files"), folder)
-    maintenance.import_year_files(text_files.read_year_files(spark, folder), warehouse)
+    maintenance.import_year_folder(folder, warehouse)
     return warehouse.store.readings().drop("fetched_at")
 
 
@@ -138,3 +140,55 @@ SELECT series_id, ts,
 FROM file_readings f FULL JOIN in_filed_years s USING (series_id, ts) WHERE difference IS NOT NULL
 """,
 )
+
+
+def import_month_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack the archived month files, merge each series' hours, save those and read them back."""
+    tables, folder = Tables(spark, data_dir), scratch_path(spark, "month-files")
+    text_files.write_month_files(tables.read("month_files"), folder)
+    hours = maintenance.import_month_folder(folder, new_warehouse(tables))
+    saved = maintenance.export_months(hours, scratch_path(spark, "merged-months"))
+    return saved.select(*HOUR_KEY, "value_nt", "file_kind")
+
+
+IMPORT_MONTH_FILES_SQL = statement(
+    SAVED_FILES,
+    """
+SELECT series_id, ts, value_nt, origin AS file_kind FROM good_lines WHERE origin <> 'year'
+QUALIFY row_number() OVER (PARTITION BY series_id, ts ORDER BY origin DESC, line_no DESC) = 1
+""",
+)
+
+
+def export_series_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a flat folder of year files and a catalog for each series, and read every line back."""
+    tables, root = Tables(spark, data_dir), scratch_path(spark, "series-folders")
+    catalog = usable_catalog(tables.read("tier_catalog"))
+    return maintenance.export_series_folders(tables.readings(), catalog, root)
+
+
+EXPORT_SERIES_FOLDERS_SQL = statement(
+    READINGS,
+    SAVED_CATALOG,
+    """
+lines AS (
+  SELECT series_id, strftime(ts, '%Y') AS file_label,
+         concat_ws(chr(9), ts, value_nt::BIGINT, tier) AS line_text
+  FROM readings
+  UNION ALL
+  SELECT series_id, 'catalog',
+         concat_ws(',', tier, strftime(start_month, '%Y-%m'), strftime(end_month, '%Y-%m'))
+  FROM saved_intervals)
+""",
+    """
+SELECT series_id, file_label,
+       (1 + row_number() OVER (PARTITION BY series_id, file_label ORDER BY line_text))::INT
+         AS line_no, line_text
+FROM lines
+UNION ALL
+SELECT DISTINCT series_id, file_label, 1,
+       if(file_label = 'catalog', 'datatype,starttime,endtime',
+          concat_ws(chr(9), 'Date', 'Values', 'datatype'))
+FROM lines
+""",
+)

@@ -16,7 +16,7 @@ from tierseries.streaming.store_lookups import RequestAnswers, TierPromotions
 
 def _follow_feed(spark: SparkSession, data_dir: str, view: type[FeedView]) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return backfill(view(new_warehouse(tables, "hourly_feed")), tables, "hourly_feed")
+    return backfill(view(new_warehouse(tables)), tables, "hourly_feed")
 
 
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ FROM storms s LEFT JOIN latest l ON l.series_id = s.series_id AND l.ts = end_ts
 def stream_tier_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that have become provisional or final, and the readings that wait for that."""
     tables = Tables(spark, data_dir)
-    job = TierPromotions(new_warehouse(tables, "index_pages"), tables.readings())
+    job = TierPromotions(new_warehouse(tables), tables.readings())
     return backfill(job, tables, "index_pages")
 
 
@@ -120,7 +120,7 @@ GROUP BY ALL
 def stream_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream of range requests answered from the store."""
     tables = Tables(spark, data_dir)
-    job = RequestAnswers(new_warehouse(tables, "range_requests"), tables.readings())
+    job = RequestAnswers(new_warehouse(tables), tables.readings())
     return backfill(job, tables, "range_requests")
 
 
@@ -146,7 +146,7 @@ FROM dated_requests LEFT JOIN served USING (request_id)
 def stream_series_freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Per series, its newest published hour and whether its fetches keep failing."""
     tables = Tables(spark, data_dir)
-    job = SeriesFreshness(new_warehouse(tables, "month_pages"), now)
+    job = SeriesFreshness(new_warehouse(tables), now)
     return backfill(job, tables, "month_pages")
 
 
@@ -172,7 +172,7 @@ FROM fetches LEFT JOIN newest USING (series_id) GROUP BY ALL
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and failures per publisher host and day."""
     tables = Tables(spark, data_dir)
-    job = FetchHealth(new_warehouse(tables, "index_pages"))
+    job = FetchHealth(new_warehouse(tables))
     return backfill(job, tables, "month_pages", "index_pages")
 
 

@@ -10,7 +10,7 @@ from tierseries.plans import sync
 from tierseries.queries.catalog import update_tier_catalog
 from tierseries.queries.requests import MISSING_MONTHS_IN, STALE_MONTHS_IN
 from tierseries.queries.snapshot import TODAY, loaded_warehouse, new_warehouse
-from tierseries.queries.terms import LISTINGS, PAGES, READINGS, REQUESTS, statement
+from tierseries.queries.terms import FEED, LISTINGS, PAGES, READINGS, REQUESTS, statement
 from tierseries.scratch import checkpointed
 from tierseries.sources.publishers import ArchivePublisher
 from tierseries.sources.tables import Tables
@@ -100,7 +100,7 @@ SYNC_RANGE_SQL = statement(
 def sync_cold_start(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Sync with no store at all, which loads every requested year whole, and report on each."""
     tables = Tables(spark, data_dir)
-    return _sync(tables, new_warehouse(tables, sized_for="month_pages"), today).report()
+    return _sync(tables, new_warehouse(tables), today).report()
 
 
 SYNC_COLD_START_SQL = statement(
@@ -146,3 +146,43 @@ SELECT series_id, month_start, tier,
 FROM second_plan LEFT JOIN answers USING (series_id, month_start, tier)
 """,
 )
+
+
+def nightly_update(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Merge the feed, then sync, and tell per month where readings came from and what changed."""
+    tables = Tables(spark, data_dir)
+    delivered, typed = tables.read("hourly_feed"), tables.read("range_requests")
+    warehouse = loaded_warehouse(tables)
+    return sync.nightly_update(delivered, typed, warehouse, _publisher(tables), today)
+
+
+NIGHTLY_UPDATE_SQL = statement(
+    FEED,
+    """
+merged AS (
+  FROM (FROM hourly_store UNION ALL BY NAME FROM latest) QUALIFY row_number() OVER (
+    PARTITION BY series_id, ts ORDER BY fetched_at DESC NULLS LAST, batch_id NULLS LAST) = 1),
+readings AS (FROM merged WHERE value_nt IS NOT NULL)
+""",
+    REQUESTS,
+    LISTINGS,
+    PAGES,
+    _FIRST_PLAN,
+    _ANSWERS,
+    """
+afterwards AS (
+  FROM (FROM merged UNION ALL BY NAME FROM fetched_hours)
+  QUALIFY value_nt IS NOT NULL AND row_number() OVER (
+    PARTITION BY series_id, ts ORDER BY fetched_at DESC NULLS LAST, fetch_id NULLS LAST) = 1)
+""",
+    """
+SELECT series_id, date_trunc('month', ts)::DATE AS month_start,
+       count(n.tier) - count(batch_id) - count(fetch_id) AS n_from_store,
+       count(batch_id) AS n_from_feed, count(fetch_id) AS n_from_pages,
+       sum(n.value_nt) AS value_sum, count(*) - count(o.tier) AS n_inserted,
+       count(*) FILTER (o.value_nt <> n.value_nt OR o.tier <> n.tier) AS n_updated,
+       count(*) - count(n.tier) AS n_deleted
+FROM (FROM hourly_store WHERE value_nt IS NOT NULL) o FULL JOIN afterwards n USING (series_id, ts)
+GROUP BY 1, 2
+""",
+)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
+from tierseries.functions.columns import ColumnOrName, as_column
 from tierseries.scratch import checkpointed
-from tierseries.session import is_single_machine
 
 # A key with no more rows than this is never worth splitting, however small the rest is.
 HARMLESS_ROWS = 200_000
@@ -17,6 +17,7 @@ _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50
 _BYTES_PER_FIELD = 16
 _FIXED_WIDTH = (BooleanType, NumericType, DateType, TimestampNTZType)
 _SAMPLED_ROWS_PER_SHARE = 100
+_SIEVE_CLASSES = 2**20
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -30,10 +31,33 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits else rows.hint("merge")
 
 
-def prefilter(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
-    """Drop rows with other keys if that takes no shuffle; otherwise leave it to a later join."""
-    wanted_keys, fits = _measure(wanted_keys)
-    return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi") if fits else rows
+class KeySieve:
+    """Tells rows that may share ``keys`` with ``wanted`` from those that cannot, with no shuffle.
+
+    Keys are hashed into a fixed number of classes, and only the set of wanted classes is broadcast,
+    so its size is bounded however many keys there are. Rows with equal keys always stay together.
+    """
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[ColumnOrName]):
+        self._wanted, self._keys = wanted, [as_column(key) for key in keys]
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """Every row with a wanted key, and by chance a few more."""
+        return self._join(rows, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """All rows that :meth:`passing` leaves out."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        """A hash depends on the type, so the wanted keys take the types that they have in rows."""
+        fields = rows.select(*self._keys).schema
+        alike = [key.try_cast(field.dataType) for key, field in zip(self._keys, fields)]
+        own, wanted = (F.pmod(F.xxhash64(*x), F.lit(_SIEVE_CLASSES)) for x in (self._keys, alike))
+        classes = self._wanted.select(wanted.alias("wanted_class")).distinct()
+        if _broadcast_threshold(rows.sparkSession) > 0:
+            classes = F.broadcast(classes)
+        return rows.join(classes, own == F.col("wanted_class"), how)
 
 
 def crowded_keys(
@@ -84,12 +108,9 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are small, but about to cause much work, over all tasks.
 
     Adaptive execution sizes tasks by their input, so it would give a few megabytes of ranges to
-    one task even though they expand into billions of hours. It never merges these tasks again,
-    so a single machine gets no more of them than it has cores.
+    one task even though they expand into billions of hours.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores if is_single_machine(spark) else task_count(spark), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -2,13 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tierseries.filesystem import Location
 from tierseries.functions.columns import ColumnOrName, as_column
-from tierseries.sources.transfer import save_files
+from tierseries.sizing import fan_out
+from tierseries.sources.transfer import list_folders, load_files, save_files
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SERIES_PER_SHELF = 1000
@@ -40,8 +40,26 @@ def write_documents(rows: DataFrame, root: str, path: Column, text: ColumnOrName
     )
 
 
-def read_documents(reader: DataFrameReader | DataStreamReader, root: str, names: str) -> DataFrame:
-    """The ``path`` and whole ``text`` of each non-empty file under ``root`` whose name matches."""
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA)
-    found = files.load(root, recursiveFileLookup=True, pathGlobFilter=names)
+def read_documents(spark: SparkSession, root: str, ending: str) -> DataFrame:
+    """The ``path`` and whole ``text`` of each file under ``root`` whose name ends so.
+
+    Spark's own readers list every file on the driver. Here tasks list the top folder's entries,
+    other tasks list what lies under those, and the files are then dealt out evenly to be read.
+    """
+    root_uri = Location(spark, root).uri()
+    entries = spark.range(0, 1, 1, 1).selectExpr("'' AS path", "true AS is_folder")
+    for recursive in (False, True):
+        opened = partial(list_folders, root_uri=root_uri, recursive=recursive)
+        entries = fan_out(entries.mapInArrow(opened, entries.schema), "path")
+    files = entries.where(~F.col("is_folder") & F.col("path").endswith(ending))
+    bodies = files.mapInArrow(partial(load_files, root_uri=root_uri), "path string, body binary")
+    return bodies.select("path", F.col("body").cast("string").alias("text"))
+
+
+def stream_documents(spark: SparkSession, root: str, ending: str, batch_bytes: int) -> DataFrame:
+    """Like :func:`read_documents`, as files arrive. A backlog comes ``batch_bytes`` at a time."""
+    files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    found = files.load(
+        root, recursiveFileLookup=True, pathGlobFilter=f"*{ending}", maxBytesPerTrigger=batch_bytes
+    )
     return found.select("path", F.col("content").cast("string").alias("text"))

@@ -5,13 +5,13 @@
 A refetch never replaces an earlier file, because a file stream ignores a path that it has seen.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tierseries.functions.times import month_text, parse_month
+from tierseries.model import FETCH_ORDER, PAGE_KEY, TIERS
 from tierseries.operators.pages import distinct_fetches
-from tierseries.sources.documents import read_documents, shelf, write_documents
+from tierseries.sources.documents import read_documents, shelf, stream_documents, write_documents
 
 _PATH = r"/(\d{4}-\d\d)/[^/]+/(-?\d+)_([A-Z]+)_([-\d]+T[\dh.]+)_(-?\d+)\.html$"
 
@@ -27,23 +27,31 @@ def land_pages(pages: DataFrame, root: str) -> None:
     write_documents(distinct_fetches(pages.where(F.col("html") != "")), root, path, "html")
 
 
-def read_landed_pages(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    """The landed pages in the schema of the page archive. Pass ``spark.read`` or ``readStream``."""
+def read_landed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The landed pages in the schema of the page archive, with their paths as ``url``.
 
+    A file whose path cannot be read counts as a failed fetch, so jobs put it among the rejects.
+    """
+    return _as_pages(read_documents(spark, root, ".html"))
+
+
+def stream_landed_pages(spark: SparkSession, root: str, batch_bytes: int) -> DataFrame:
+    """Like :func:`read_landed_pages`, as pages land, at most ``batch_bytes`` at a time."""
+    return _as_pages(stream_documents(spark, root, ".html", batch_bytes))
+
+
+def _as_pages(documents: DataFrame) -> DataFrame:
     def part(index: int) -> Column:
         return F.regexp_extract("path", _PATH, index)
 
-    return (
-        read_documents(reader, root, "*.html")
-        .where(F.col("path").rlike(_PATH))
-        .select(
-            part(5).try_cast("bigint").alias("fetch_id"),
-            part(2).try_cast("bigint").alias("series_id"),
-            parse_month(part(1)).alias("month_start"),
-            part(3).alias("tier"),
-            F.col("path").alias("url"),
-            F.col("text").alias("html"),
-            F.translate(part(4), _IN_NAME, _IN_TIME).try_cast("timestamp_ntz").alias("fetched_at"),
-            F.lit(None).cast("string").alias("fetch_error"),
-        )
+    pages = documents.select(
+        part(5).try_cast("bigint").alias("fetch_id"),
+        part(2).try_cast("bigint").alias("series_id"),
+        parse_month(part(1)).alias("month_start"),
+        F.when(part(3).isin(*TIERS), part(3)).alias("tier"),
+        F.col("path").alias("url"),
+        F.col("text").alias("html"),
+        F.translate(part(4), _IN_NAME, _IN_TIME).try_cast("timestamp_ntz").alias("fetched_at"),
     )
+    misnamed = F.greatest(*[F.isnull(name) for name in (*PAGE_KEY, *FETCH_ORDER)])
+    return pages.withColumn("fetch_error", F.when(misnamed, "the file's path cannot be read"))

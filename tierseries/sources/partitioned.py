@@ -1,14 +1,14 @@
-"""Keyed Parquet tables that are changed partition by partition.
+"""Keyed Parquet tables in folders by date, changed by appending.
 
-Everything rests on Spark's dynamic partition overwrite: new files are staged first, and replace
-the old ones only when the whole job has succeeded. Every change can be repeated without harm, which
-is what makes restarts and replayed stream batches safe. A table has one writer at a time.
+A merge appends its rows with a rising ``change_no`` and rewrites nothing, so it costs what changed.
+A read picks each key's winning version, and shuffles only the groups that have been changed.
+:meth:`PartitionedTable.compact` does that for good, now and then. Every write can be repeated
+without harm, which makes restarts and replayed stream batches safe. A table has a single writer.
 """
 
-import json
-import math
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+import time
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierseries.filesystem import Location
-from tierseries.functions.columns import ColumnOrName
-from tierseries.sizing import task_count
+from tierseries.functions.columns import ColumnOrName, as_column
+from tierseries.functions.times import month_of
+from tierseries.sizing import KeySieve
 
-_PARTITION_BYTES = 256 * 2**20
-_MAX_BUCKETS = 256
-_MIN_LANES_PER_YEAR = 64
+# The ``change_no`` of rows that were their key's only version when they were written.
+_SETTLED = 0
 
 # Sorted hours take almost no room as deltas, which halves the files against a dictionary of them.
 _WRITE_OPTIONS = {
@@ -30,64 +30,45 @@ _WRITE_OPTIONS = {
     "parquet.enable.dictionary#ts": "false",
 }
 
+Period = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class Layout:
-    """What a table holds. ``dated_by`` names the column that decides a row's year and month."""
+    """What a table holds, at any size.
+
+    ``dated_by`` names the column that decides a row's folder: its year, and its month if
+    ``by_month``. Of a key's versions the last in ``precedence`` wins, then the last merged.
+    """
 
     schema: str
     key: tuple[str, ...]
     dated_by: str | None = None
-
-
-@dataclass(frozen=True)
-class Spread:
-    """How finely each year is divided: by month, and by a hash of the first key column.
-
-    A change rewrites whole partitions, so a large table needs many. It is fixed when the table is
-    created and saved with it.
-    """
-
     by_month: bool = False
-    buckets: int = 1
-
-    @classmethod
-    def for_size(cls, n_bytes: int) -> "Spread":
-        """A spread that keeps partitions under 256 MB even if all data lies in one year.
-
-        Beyond about a terabyte the partitions grow instead of their number, because Spark moves
-        folders one by one when it commits. Many tasks then share each partition.
-        """
-        n_parts = max(1, math.ceil(n_bytes / _PARTITION_BYTES))
-        return cls(by_month=n_parts > 1, buckets=min(math.ceil(n_parts / 12), _MAX_BUCKETS))
+    precedence: Callable[[], Sequence[ColumnOrName]] = tuple
 
 
 class Partition(NamedTuple):
-    """One folder of a table. A level that the table does not use is 0."""
+    """One folder of a table. A level that is not used, or not known, is 0."""
 
     year: int = 0
     month: int = 0
-    bucket: int = 0
 
 
 class PartitionedTable:
     """A table under ``path``. One that does not exist yet reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, spread: Spread = Spread()):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.path = path
         self.layout = layout
         self._schema = StructType.fromDDL(layout.schema)
-        self._spread_file = Location(spark, f"{path}/_spread.json")
-        if self.exists():
-            spread = Spread(**json.loads(self._spread_file.read_text()))
-        elif Location(spark, f"{path}/*=*").matches():
-            raise FileExistsError(f"{path} holds partitions, but no record of how they are spread")
-        self.spread = spread
-        self._levels = self._partition_columns()
+        dated = layout.dated_by or F.lit(None).cast("date")
+        parts = {"year": F.year, "month": F.month} if layout.by_month else {"year": F.year}
+        self._levels = {name: F.zeroifnull(part(dated)) for name, part in parts.items()}
 
     def exists(self) -> bool:
-        return self._spread_file.exists()
+        return bool(self.years())
 
     def years(self) -> set[int]:
         """The years that have a folder."""
@@ -95,139 +76,107 @@ class PartitionedTable:
         return {int(folder.rpartition("=")[2]) for folder in folders}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` fall in."""
-        levels = [column.alias(name) for name, column in self._levels.items()]
-        return {Partition(**row.asDict()) for row in rows.select(*levels).distinct().collect()}
-
-    def read(
-        self, partitions: Collection[Partition] | None = None, by: Sequence[str] = Partition._fields
-    ) -> DataFrame:
-        """All rows, or those in folders that equal one of ``partitions`` in the levels ``by``."""
-        levels = [name for name in self._levels if name in by and partitions is not None]
-        folders = [self.path] if self.exists() else []
-        if "year" in levels:
-            years = self.years() & {partition.year for partition in partitions}
-            folders = [f"{self.path}/year={year}" for year in sorted(years)]
-        if not folders or (partitions is not None and not partitions):
-            return self._blank_rows(self.spark.range(0)).select(*self._schema.names).limit(0)
-        rows = self._scan(self.path, folders)
-        if levels:
-            names = ", ".join(f"'{name}'" for name in _folder_names(partitions, levels))
-            rows = rows.where(f"concat_ws('/', {', '.join(levels)}) IN ({names})")
-        return rows.where(F.isnotnull(self.layout.key[0])).select(*self._schema.names)
-
-    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and also ``partitions``.
-
-        Spark leaves a partition alone if it gets no row. Each of ``partitions`` therefore gets one
-        row of nulls, which :meth:`read` hides.
+        """The partitions that ``rows`` fall in, among the years that the table has."""
+        placed = rows.select(*[column.alias(name) for name, column in self._levels.items()])
+        found = placed.where(F.col("year").isin(self.years())).distinct()
+        return {Partition(**row.asDict()) for row in found.collect()}
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current row of every key, in all folders or in the given ones."""
+        versions = self._scan(partitions)
+        settled = versions.where(F.col("change_no") == _SETTLED)
+        changes = versions.where(F.col("change_no") > _SETTLED)
+        changed = KeySieve(changes, self._group(month_of))
+        contested = self._winners(changed.passing(settled).union(changes))
+        return changed.others(settled).drop("change_no").unionByName(contested)
+
+    def read_groups(self, rows: DataFrame, period: Period | None = month_of) -> DataFrame:
+        """The current rows that agree with any of ``rows`` in first key column and ``period``.
+
+        With no period, that is over all time. A few other groups may come along, each whole.
         """
+        versions = self._scan(None if period is None else self.partitions_of(rows))
+        return self._winners(KeySieve(rows, self._group(period)).passing(versions))
+
+    def merge(self, rows: DataFrame) -> None:
+        """Upsert rows that are unique by key, without reading or rewriting any stored file."""
         self.recover()
-        placed = self._placed(rows)
-        if partitions and self.exists():
-            names = ",".join(_folder_names(partitions, list(self._levels)))
-            folders = self.spark.range(0, 1, 1, 1).select(F.explode(F.split(F.lit(names), ",")))
-            values = F.split("col", "/").cast("array<int>")
-            levels = {name: values[index] for index, name in enumerate(self._levels)}
-            blanks = self._blank_rows(folders).withColumns(levels).drop("col")
-            placed = placed.unionByName(blanks)
-        self._write(self._clustered(placed, partitions), "overwrite")
-
-    def merge(
-        self,
-        rows: DataFrame,
-        order: Sequence[ColumnOrName],
-        partitions: Collection[Partition] | None = None,
-    ) -> None:
-        """Upsert rows that are unique by key. The last in ``order`` wins, and null comes first.
-
-        Pass ``partitions`` if :meth:`partitions_of` has been computed for the rows already.
-        """
-        if not self.exists():
-            self.overwrite(rows)
-            return
-        partitions = self._about_to_change(rows, partitions)
-        both = self._placed(rows).unionByName(self._placed(self.read(partitions)))
-        rivals = Window.partitionBy(*self._levels, *self.layout.key, "lane").orderBy(*order)
-        beaten = F.lead(F.lit(True)).over(rivals)
-        ranked = self._clustered(both, partitions).withColumn("beaten", beaten)
-        self._write(ranked.where(F.isnull("beaten")).drop("beaten"), "overwrite")
-
-    def append_new(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
-        """Add one row for each key that the table lacks, rewriting nothing."""
+        self._write(rows, "append", time.time_ns() if self.exists() else _SETTLED)
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Add one row for each key that the table lacks."""
         rows = rows.to(self._schema).dropDuplicates(list(self.layout.key))
         if self.exists():
-            known = self.read(self._about_to_change(rows, partitions)).alias("known")
+            stored = self._scan(self.partitions_of(rows))
+            known = KeySieve(rows, self.layout.key).passing(stored).alias("known")
             same_key = [F.equal_null(f"new.{name}", f"known.{name}") for name in self.layout.key]
             rows = rows.alias("new").join(known, same_key, "left_anti")
-        self._write(self._clustered(self._placed(rows)), "append")
-
-    def recover(self) -> None:
-        """Finish an overwrite whose application was killed while Spark swapped the folders.
-
-        Such a job leaves its staging folder behind, marked as successful and holding the partitions
-        that were still to be moved. Every write starts with this, and so must any read that a
-        write is going to depend on.
-        """
-        pattern = "/".join(f"{name}=*" for name in self._levels)
-        for marker in Location(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS").matches():
-            staging = marker.removesuffix("/_SUCCESS")
-            if folders := Location(self.spark, f"{staging}/{pattern}").matches():
-                self._write(self._scan(staging, folders), "overwrite")
-            Location(self.spark, marker).move_to(Location(self.spark, f"{staging}/_RECOVERED"))
+        self._write(rows, "append")
 
-    def _scan(self, root: str, folders: Sequence[str]) -> DataFrame:
-        schema = ", ".join([self.layout.schema, *[f"{name} int" for name in self._levels]])
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
-
-    def _partition_columns(self) -> dict[str, Column]:
-        levels = {}
-        if self.layout.dated_by is not None:
-            levels["year"] = F.year(self.layout.dated_by)
-            if self.spread.by_month:
-                levels["month"] = F.month(self.layout.dated_by)
-        if self.spread.buckets > 1 or not levels:
-            leading = self._schema[self.layout.key[0]]
-            hashed = F.xxhash64(F.col(leading.name).cast(leading.dataType))
-            levels["bucket"] = F.pmod(hashed, F.lit(self.spread.buckets)).cast("int")
-        return levels
-
-    def _about_to_change(
-        self, rows: DataFrame, partitions: Collection[Partition] | None
-    ) -> Collection[Partition]:
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall in."""
         self.recover()
-        return self.partitions_of(rows) if partitions is None else partitions
-
-    def _blank_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in self._schema})
+        self._write(rows, "overwrite")
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._schema).withColumns(self._levels)
+    def compact(self) -> None:
+        """Rewrite the folders that hold merged rows, leaving one row per key."""
+        self.recover()
+        if partitions := self.partitions_of(self._scan(None).where(F.col("change_no") > _SETTLED)):
+            self.overwrite(self.read(partitions))
 
-    def _clustered(self, placed: DataFrame, partitions: Collection[Partition] = ()) -> DataFrame:
-        """Give each partition to a few tasks, its lanes: enough to use the cluster, yet few files.
+    def recover(self) -> None:
+        """Finish an overwrite that was killed while Spark swapped its finished folders in."""
+        for marker in self._unfinished_swaps():
+            staging = marker.removesuffix("/_SUCCESS")
+            if folders := Location(self.spark, f"{staging}/year=*").matches():
+                self._write(self._files(staging, folders), "overwrite")
+            Location(self.spark, marker).move_to(Location(self.spark, f"{staging}/_RECOVERED"))
 
-        A lane takes whole months of a series, which keeps files compact and splits a hot series.
-        """
-        per_year = self.spread.buckets * (12 if "month" in self._levels else 1)
-        n_folders = len(_folder_names(partitions, list(self._levels))) or per_year
-        n_lanes = math.ceil(max(task_count(self.spark) / n_folders, _MIN_LANES_PER_YEAR / per_year))
-        dated_by = self.layout.dated_by
-        parts = [F.month(name) if name == dated_by else name for name in self.layout.key]
-        lane = F.pmod(F.hash(*parts), F.lit(n_lanes))
-        return placed.withColumn("lane", lane).repartition(*self._levels, "lane")
-
-    def _write(self, clustered: DataFrame, mode: str) -> None:
-        if not self.exists():
-            self._spread_file.create_text(json.dumps(asdict(self.spread)))
+    def _unfinished_swaps(self) -> list[str]:
+        return Location(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS").matches()
+
+    def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
+        if self._unfinished_swaps():
+            raise RuntimeError(f"an overwrite of {self.path} is unfinished; compact() completes it")
+        years = self.years()
+        if partitions is not None:
+            years &= {partition.year for partition in partitions}
+        rows = self._files(self.path, [f"{self.path}/year={year}" for year in sorted(years)])
+        if partitions is not None and self.layout.by_month and years:
+            months = sorted(year * 100 + month for year, month in partitions if year in years)
+            rows = rows.where(f"year * 100 + month IN ({', '.join(map(str, months))})")
+        return rows.drop(*self._levels)
+
+    def _files(self, root: str, folders: Sequence[str]) -> DataFrame:
+        levels = ", ".join(f"{name} int" for name in self._levels)
+        schema = StructType.fromDDL(f"{self.layout.schema}, change_no bigint, {levels}")
+        if not folders:
+            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*blanks).limit(0)
+        # Without an option to tell them apart, Spark takes two reads of the same folders for one,
+        # even if files were added in between.
+        reader = self.spark.read.schema(schema).options(basePath=root, listedAt=time.time_ns())
+        return reader.parquet(*folders)
+
+    def _group(self, period: Period | None) -> list[ColumnOrName]:
+        periods = [period(self.layout.dated_by)] if period and self.layout.dated_by else []
+        return [self.layout.key[0], *periods]
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        """A key has at most one version for each merge since the last compaction."""
+        ranks = {f"rank_{n}": as_column(rank) for n, rank in enumerate(self.layout.precedence())}
+        rivals = Window.partitionBy(*self.layout.key).orderBy(*ranks, "change_no")
+        ranked = versions.withColumns(ranks).withColumn("beaten", F.lead(F.lit(1)).over(rivals))
+        return ranked.where(F.isnull("beaten")).select(*self._schema.names)
+
+    def _write(self, rows: DataFrame, mode: str, change_no: int = _SETTLED) -> None:
+        """Rebalancing gives a small folder one file, and a large one as many tasks as it needs."""
         (
-            clustered.drop("lane")
+            rows.to(self._schema)
+            .withColumns({"change_no": F.lit(change_no).cast("bigint"), **self._levels})
+            .hint("rebalance", *self._levels)
             .sortWithinPartitions(*self._levels, *self.layout.key)
             .write.partitionBy(*self._levels)
             .options(**_WRITE_OPTIONS)
             .parquet(self.path, mode=mode)
         )
-
-
-def _folder_names(partitions: Collection[Partition], levels: Sequence[str]) -> list[str]:
-    return sorted({"/".join(str(getattr(p, level)) for level in levels) for p in partitions})

@@ -1,46 +1,87 @@
 """Where pages come from: the publishers' sites, or an archive of earlier fetches."""
 
-import uuid
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierseries.filesystem import Location
 from tierseries.model import FETCH_ORDER, FINAL, PAGE_KEY, PROVISIONAL
 from tierseries.operators import manifest
+from tierseries.operators.pages import distinct_fetches
 from tierseries.operators.series import keep_last
-from tierseries.sizing import prefilter
+from tierseries.scratch import checkpointed, staged
+from tierseries.sizing import KeySieve, fan_out
 from tierseries.sources.transfer import ANSWER_SCHEMA, FetchPolicy, download
 
+CATALOG_TIERS = (FINAL, PROVISIONAL)
 
-def fetch_all(addresses: DataFrame, landing: str, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
-    """Retrieve every ``url``, and add the ``body`` or a ``fetch_error`` to its row.
 
-    The answers are written to a new table under ``landing`` and read back from it, so using the
-    result twice, or losing an executor later, fetches nothing again.
+def fetch_all(
+    addresses: DataFrame,
+    landing: str,
+    policy: FetchPolicy = FetchPolicy(),
+    as_of: date | None = None,
+) -> DataFrame:
+    """Retrieve the ``url`` of every distinct row, and add the ``body`` or a ``fetch_error``.
+
+    Answers are added to the table ``landing`` chunk by chunk, and rows that it holds already are
+    skipped. So a fetch that stopped retrieves only the rest, and using the result fetches nothing.
+    ``as_of`` is the day that ``fetched_at`` shows, if that is not to be the clock's.
     """
     spark = addresses.sparkSession
-    schema = StructType([*addresses.schema, *StructType.fromDDL(ANSWER_SCHEMA)])
+    schema = StructType([*addresses.schema, *StructType.fromDDL(ANSWER_SCHEMA)]).toNullable()
     n_tasks = policy.max_parallel or spark.sparkContext.defaultParallelism
-    path = f"{landing}/{uuid.uuid4().hex}"
-    answers = addresses.repartition(n_tasks).mapInArrow(partial(download, policy=policy), schema)
-    answers.write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    clock_shift = as_of - datetime.now(UTC).date() if as_of else timedelta()
+    fetch = partial(download, policy=policy, clock_shift=clock_shift)
+
+    def landed() -> DataFrame:
+        return spark.read.schema(schema).parquet(landing)
+
+    Location(spark, landing).create_folder()
+    is_resumed = bool(landed().inputFiles())
+    pending = checkpointed(addresses.subtract(landed().select(*addresses.columns)))
+    n_chunks = math.ceil(pending.count() / (n_tasks * policy.chunk_size))
+    numbered = pending.withColumn("chunk", F.pmod(F.hash("url"), F.lit(max(n_chunks, 1))))
+    chunks = staged(numbered.sortWithinPartitions("chunk"), "manifest")
+    for number in range(n_chunks):
+        chunk = chunks.where(F.col("chunk") == number).drop("chunk")
+        dealt = chunk.repartitionById(n_tasks, _task_of_address(n_tasks, policy.max_per_host))
+        dealt.mapInArrow(fetch, schema).write.parquet(landing, mode="append")
+    if not is_resumed:
+        return landed()
+    asked = addresses.select(F.struct(*addresses.columns).alias("asked"))
+    return landed().join(asked, F.struct(*addresses.columns) == F.col("asked"), "left_semi")
+
+
+def _task_of_address(n_tasks: int, max_per_host: int) -> Column:
+    """Each host has so many neighbouring tasks. Files have no host, and go anywhere."""
+    host = F.lower(F.try_parse_url("url", F.lit("HOST")))
+    first = F.pmod(F.xxhash64(F.coalesce(host, "url")), F.lit(n_tasks))
+    step = F.pmod(F.xxhash64(F.lit("step"), "url"), F.lit(max_per_host))
+    return ((first + step) % n_tasks).cast("int")
 
 
 class Publisher(Protocol):
-    """Answers requests for pages."""
+    """Answers requests for pages on the day ``today``."""
 
-    def index_pages(self, series: DataFrame) -> DataFrame:
-        """The final and provisional index pages of at least the given ``series_id`` values."""
+    def index_pages(
+        self, series: DataFrame, today: date, tiers: Sequence[str] = CATALOG_TIERS
+    ) -> DataFrame:
+        """The index pages of those tiers, for at least the given ``series_id`` values."""
 
-    def month_pages(self, months: DataFrame) -> DataFrame:
+    def month_pages(self, months: DataFrame, today: date) -> DataFrame:
         """One row per given series, month and tier. ``fetch_id`` is null if there is no page."""
 
+    def finish_run(self) -> None:
+        """Note that the answers so far have been used, so that asking again gets fresh ones."""
+
 
 @dataclass(frozen=True)
 class ArchivePublisher:
@@ -49,34 +90,59 @@ class ArchivePublisher:
     index_archive: DataFrame
     month_archive: DataFrame
 
-    def index_pages(self, series: DataFrame) -> DataFrame:
-        return self.index_archive
+    def index_pages(
+        self, series: DataFrame, today: date, tiers: Sequence[str] = CATALOG_TIERS
+    ) -> DataFrame:
+        in_tiers = self.index_archive.where(F.col("tier").isin(*tiers))
+        return KeySieve(series, ["series_id"]).passing(in_tiers)
 
-    def month_pages(self, months: DataFrame) -> DataFrame:
-        asked = months.select(*PAGE_KEY)
-        latest = keep_last(prefilter(self.month_archive, asked), PAGE_KEY, FETCH_ORDER)
-        return asked.join(latest.hint("merge"), list(PAGE_KEY), "left")
+    def month_pages(self, months: DataFrame, today: date) -> DataFrame:
+        """Attempts are ranked by their keys alone, and only the winners' bodies are fetched."""
+        asked, attempts = months.select(*PAGE_KEY), self.month_archive[*PAGE_KEY, *FETCH_ORDER]
+        latest = keep_last(KeySieve(asked, PAGE_KEY).passing(attempts), PAGE_KEY, FETCH_ORDER)
+        answers = checkpointed(asked.join(latest, list(PAGE_KEY), "left"))
+        bodies = KeySieve(answers, ["fetch_id"]).passing(self.month_archive)
+        found = distinct_fetches(fan_out(bodies, "fetch_id")).join(answers, "fetch_id", "left_semi")
+        return found.unionByName(answers.where(F.isnull("fetch_id")), allowMissingColumns=True)
+
+    def finish_run(self) -> None:
+        """An archive keeps nothing between requests."""
 
 
 @dataclass(frozen=True)
 class WebPublisher:
-    """Fetches from the ``base_url`` of each series in ``sources``, and lands what comes back."""
+    """Fetches from the ``base_url`` of each series in ``sources``, and lands what comes back.
+
+    Each run lands in its own folders. Until it is finished, it is resumed by whoever asks next.
+    """
 
     sources: DataFrame
     landing: str
     policy: FetchPolicy = FetchPolicy()
     folders: Mapping[str, str] = field(default_factory=manifest.TIER_FOLDERS.copy)
 
-    def index_pages(self, series: DataFrame) -> DataFrame:
-        tiers = F.explode(F.lit([FINAL, PROVISIONAL]))
-        pages = series.select("series_id").distinct().withColumn("tier", tiers)
-        return self._fetch(pages, manifest.index_page_path, "index_pages")
+    def index_pages(
+        self, series: DataFrame, today: date, tiers: Sequence[str] = CATALOG_TIERS
+    ) -> DataFrame:
+        pages = series.select("series_id").distinct().withColumn("tier", F.explode(F.lit([*tiers])))
+        return self._fetch(pages, manifest.index_page_path(self.folders), "index_pages", today)
+
+    def month_pages(self, months: DataFrame, today: date) -> DataFrame:
+        path = manifest.month_page_path(self.folders)
+        return self._fetch(months.select(*PAGE_KEY), path, "month_pages", today)
+
+    def finish_run(self) -> None:
+        self._finished(str(self._run_no())).create_folder()
+
+    def _run_no(self) -> int:
+        return len(self._finished("*").matches())
 
-    def month_pages(self, months: DataFrame) -> DataFrame:
-        return self._fetch(months.select(*PAGE_KEY), manifest.month_page_path, "month_pages")
+    def _finished(self, name: str) -> Location:
+        return Location(self.sources.sparkSession, f"{self.landing}/finished_runs/{name}")
 
-    def _fetch(self, pages: DataFrame, path_of, kind: str) -> DataFrame:
-        addresses = manifest.with_urls(pages, self.sources, path_of(self.folders))
-        answers = fetch_all(addresses, f"{self.landing}/{kind}", self.policy)
+    def _fetch(self, pages: DataFrame, path: Column, kind: str, today: date) -> DataFrame:
+        addresses = manifest.with_urls(pages, self.sources, path)
+        folder = f"{self.landing}/{kind}/{self._run_no()}"
+        answers = fetch_all(addresses, folder, self.policy, today)
         html = F.make_valid_utf8(F.col("body").cast("string"))
         return answers.withColumn("html", html).drop("body")

@@ -1,80 +1,95 @@
-"""The store of hourly readings: Parquet, kept by year, with one row per series and hour.
+"""The store of hourly readings: Parquet, kept by year and month, with a row per series and hour.
 
-A deleted reading stays as a row with a null value, and every row remembers the fetch time and the
-``delivery_id`` (fetch or batch) that it came from. An old delivery can therefore be merged again at
-any time without undoing anything.
+A deleted reading stays as a row with a null value. Every row remembers its fetch time, its
+``source`` (page or feed) and that source's ``delivery_id`` (fetch or batch). An old delivery can
+therefore be merged again at any time without undoing a later one.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierseries.model import HOUR_KEY, HOURLY_STORE_SCHEMA
+from tierseries.functions.columns import ColumnOrName
+from tierseries.functions.times import month_of
+from tierseries.model import HOUR_KEY, HOURLY_STORE_SCHEMA, MONTH_KEY
 from tierseries.operators.series import drop_missing, slice_range
 from tierseries.sizing import as_lookup
-from tierseries.sources.partitioned import Layout, Partition, PartitionedTable, Spread
+from tierseries.sources.partitioned import Layout, Partition, PartitionedTable
 
-STORE = Layout(f"{HOURLY_STORE_SCHEMA}, delivery_id bigint", HOUR_KEY, dated_by="ts")
-
-# Later fetches win, whatever their tier. Tier and value only make a complete tie repeatable.
-_PRECEDENCE = ("fetched_at", "delivery_id", "tier", "value_nt")
 _SERIES_YEAR = ["series_id", "year"]
 
 
+def _precedence() -> list[ColumnOrName]:
+    """Later fetches win, whatever their tier.
+
+    The ids of different sources are unrelated, so a tie goes to the source that was merged last,
+    and only then to the greater id. Tier and value just make a complete tie repeatable.
+    """
+    same_source = Window.partitionBy(*HOUR_KEY).orderBy("fetched_at", "source").rangeBetween(0, 0)
+    return ["fetched_at", F.max("change_no").over(same_source), "delivery_id", "tier", "value_nt"]
+
+
+STORE = Layout(
+    f"{HOURLY_STORE_SCHEMA}, source string, delivery_id bigint",
+    HOUR_KEY,
+    dated_by="ts",
+    by_month=True,
+    precedence=_precedence,
+)
+
+
 class HourlyStore:
     """The store under ``path``. It reads as empty until the first write creates it."""
 
-    def __init__(self, spark: SparkSession, path: str, spread: Spread = Spread()):
-        self.table = PartitionedTable(spark, path, STORE, spread)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = PartitionedTable(spark, path, STORE)
 
     def readings(self) -> DataFrame:
         """Every stored reading."""
         return _readings(self.table.read())
 
     def readings_between(self, start: date, end: date) -> DataFrame:
-        """The readings of all series on the days ``start`` to ``end``, opening no other year."""
+        """The readings of all series on the days ``start`` to ``end``, opening no other month."""
         months = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
         partitions = {Partition(index // 12, index % 12 + 1) for index in months}
-        return _readings(slice_range(self.table.read(partitions, by=("year", "month")), start, end))
+        return _readings(slice_range(self.table.read(partitions), start, end))
 
     def readings_near(self, series_years: DataFrame) -> DataFrame:
         """The readings in the folders that hold the given ``series_id`` and ``year`` pairs."""
-        stored_years = series_years.where(F.col("year").isin(self.table.years()))
-        return _readings(self.table.read(self._partitions_of_years(stored_years)))
+        return _readings(self.table.read(self._partitions_of_years(series_years)))
 
-    def partitions_of(self, rows: DataFrame, time: str = "ts") -> set[Partition]:
-        """The folders that hold the given pairs of ``series_id`` and ``time``."""
-        return self.table.partitions_of(rows.select("series_id", F.col(time).alias("ts")))
+    def upsert(self, updates: DataFrame) -> None:
+        """Merge rows that are unique by series and hour, by adding files to their months."""
+        self.table.merge(updates)
 
-    def upsert(self, updates: DataFrame, partitions: set[Partition] | None = None) -> None:
-        """Merge rows that are unique by series and hour, rewriting only the folders they touch.
+    def replace_years(self, rows: DataFrame) -> None:
+        """Make ``rows`` all the readings of each series and year that they have a row in.
 
-        Pass those ``partitions`` if they are cheaper to find than by computing ``updates`` twice.
+        Spark replaces only folders that get a row, so each month that a series loses keeps its
+        first hour, as a deleted reading.
         """
-        self.table.merge(updates, _PRECEDENCE, partitions)
-
-    def replace_years(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of each series and year that they have a row in."""
+        self.table.recover()
         if not self.table.exists():
-            self.table.overwrite(rows)
+            self.table.merge(rows)
             return
-        self.table.recover()
-        replaced = as_lookup(rows.select("series_id", F.year("ts").alias("year")).distinct())
-        partitions = self._partitions_of_years(replaced)
-        kept = (
-            self.table.read(partitions)
-            .withColumn("year", F.year("ts"))
-            .join(replaced, _SERIES_YEAR, "left_anti")
+        months = rows.groupBy("series_id", F.year("ts").alias("year"))
+        replaced = as_lookup(months.agg(F.collect_set(month_of("ts")).alias("months")))
+        stored = (
+            self.table.read(self._partitions_of_years(replaced))
+            .withColumns({"year": F.year("ts"), "month_start": month_of("ts")})
+            .join(replaced, _SERIES_YEAR, "left")
         )
-        may_be_emptied = partitions if self.table.spread.by_month else ()
-        self.table.overwrite(kept.unionByName(rows, allowMissingColumns=True), may_be_emptied)
+        lost = stored.where(~F.array_contains("months", F.col("month_start"))).groupBy(*MONTH_KEY)
+        deletions = lost.agg(F.min("ts").alias("ts"), F.min_by("tier", "ts").alias("tier"))
+        kept = stored.where(F.isnull("months")).unionByName(deletions, allowMissingColumns=True)
+        self.table.overwrite(kept.unionByName(rows, allowMissingColumns=True))
 
     def _partitions_of_years(self, series_years: DataFrame) -> set[Partition]:
         january = F.make_date("year", F.lit(1), F.lit(1))
-        found = self.table.partitions_of(series_years.select("series_id", january.alias("ts")))
-        return {partition._replace(month=month) for partition in found for month in range(1, 13)}
+        found = self.table.partitions_of(series_years.select(january.alias("ts")))
+        return {Partition(year, month) for year, _ in found for month in range(1, 13)}
 
 
 def _readings(rows: DataFrame) -> DataFrame:
-    return drop_missing(rows).drop("delivery_id")
+    return drop_missing(rows).drop("source", "delivery_id")

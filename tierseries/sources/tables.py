@@ -1,8 +1,7 @@
 """A folder of Parquet tables, one ``<name>.parquet`` each, read with their declared schemas."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tierseries import model
 from tierseries.filesystem import Location
@@ -21,15 +20,6 @@ SCHEMAS = {
     "month_files": model.MONTH_FILES_SCHEMA,
 }
 
-# The tables whose rows are whole documents, and what tells their rows apart.
-_DOCUMENT_KEYS = {
-    "month_pages": ("fetch_id",),
-    "index_pages": ("fetch_id",),
-    "year_files": ("series_id", "file_year"),
-    "month_files": ("series_id", "month_start"),
-}
-_SMALLEST_SCAN_SPLIT = 4 * 2**20
-
 
 class Tables:
     """The input tables under one folder."""
@@ -38,26 +28,16 @@ class Tables:
         self.spark = spark
         self._folder = folder
 
-    def scan(self, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """A whole table, in the splits in which it lies on disk."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
-    def read(self, name: str, deal_by: Sequence[str] = ()) -> DataFrame:
-        """A whole table, ready for parallel work.
-
-        Documents compress so well that minutes of parsing can fit in one scan split. If a table of
-        them is too small to give every core a split, it is dealt out first. ``deal_by`` asks the
-        same for any other table.
-        """
-        keys = deal_by or _DOCUMENT_KEYS.get(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if keys and self.size(name) < cores * _SMALLEST_SCAN_SPLIT:
-            return self.scan(name).repartition(cores, *keys)
-        return self.scan(name)
-
-    def size(self, name: str) -> int:
-        """The bytes that a table takes on disk."""
-        return Location(self.spark, self._path(name)).size()
+    def add_fetches(self, name: str, fetches: DataFrame) -> DataFrame:
+        """Append the distinct ``fetches`` that a page table lacks, and read them all back."""
+        Location(self.spark, self._path(name)).create_folder()
+        new = fetches.join(self.read(name), "fetch_id", "left_anti")
+        new.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(self._path(name), mode="append")
+        return self.read(name).join(fetches, "fetch_id", "left_semi")
 
     def readings(self) -> DataFrame:
         """``hourly_store`` without its deleted rows."""

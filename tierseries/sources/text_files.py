@@ -1,55 +1,108 @@
-"""Folders of tab-separated files::
+"""Folders of text files::
 
-    <shelf>/<series_id>_<YYYY>.txt       one year of a series
-    <shelf>/<series_id>_<YYYY-MM>.txt    one real-time month
+    <shelf>/<series_id>_<YYYY>.txt                          one year of a series
+    <shelf>/<series_id>/<prefix>_<YYYY>.txt                 the same, in the series' own folder
+    <shelf>/<series_id>/<prefix>_<YYYY>_<M>_realtime.txt    a month, saved while it was running
+    <shelf>/<series_id>/<prefix>_<YYYY>_<M>_lastmonth.txt   a month, saved during the next
+    <shelf>/<series_id>/datatype_intervals.txt              the series' tier catalog
 
-Files are read whole, because the order of their lines matters. None is larger than a year.
+A series' own folder is what single-series tools keep. To read one that has some other name, pass
+its ``series_id``. Files are read whole, because the order of their lines matters. One whose path
+says nothing comes back with a null ``series_id``, so that it can be reported.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierseries.functions.times import month_text, parse_month
+from tierseries.functions.times import parse_day
+from tierseries.model import CURRENT_FILE, LAST_FILE
 from tierseries.sources.documents import read_documents, shelf, write_documents
 
-_NAME = r"/([^/]*)_([-\d]+)\.txt$"
+CATALOG_NAME = "datatype_intervals.txt"
+DEFAULT_PREFIX = "series"
+
+# How the name of each kind of month file ends.
+_KIND_ENDINGS = {CURRENT_FILE: "realtime", LAST_FILE: "lastmonth"}
+
+_YEAR_NAME = r"_(\d{1,4})\.txt$"
+_MONTH_NAME = r"_(\d{4})_(\d\d?)_([a-z]+)\.txt$"
+_SERIES_IN_NAME = r"/(-?\d+)_\d+\.txt$"
+_SERIES_IN_FOLDER = r"/-?\d+/(-?\d+)/[^/]*$"
+
+
+def is_named() -> Column:
+    """Whether the path of a file that was read told what it holds."""
+    return F.isnotnull("series_id")
 
 
 def write_year_files(files: DataFrame, root: str) -> None:
     """Save each ``file_text``, replacing the file of that series and year and no other."""
-    _write(files, root, F.col("file_year"))
+    path = F.format_string("%s/%s_%04d.txt", shelf(), "series_id", "file_year")
+    write_documents(files, root, path, "file_text")
+
+
+def write_series_folders(
+    year_files: DataFrame, catalog_files: DataFrame, root: str, prefix: str = DEFAULT_PREFIX
+) -> None:
+    """Save year files and catalogs in the folders of their series, replacing those there."""
+    year_name = F.format_string("%s_%04d.txt", F.lit(prefix), "file_year")
+    files = year_files.withColumn("name", year_name).unionByName(
+        catalog_files.withColumn("name", F.lit(CATALOG_NAME)), allowMissingColumns=True
+    )
+    _write_to_series_folders(files, root, F.col("name"))
+
+
+def write_month_files(files: DataFrame, root: str, prefix: str = DEFAULT_PREFIX) -> None:
+    """Save each ``file_text``, replacing the file of that series, month and kind and no other."""
+    period = (F.year("month_start"), F.month("month_start"))
+    ending = _translated(F.col("file_kind"), _KIND_ENDINGS)
+    name = F.format_string("%s_%04d_%d_%s.txt", F.lit(prefix), *period, ending)
+    _write_to_series_folders(files, root, name)
 
 
 def read_year_files(spark: SparkSession, root: str, series_id: int | None = None) -> DataFrame:
-    """The year files under ``root``.
+    """The text files under ``root`` other than catalogs, with their ``file_year``."""
+    files = _read(spark, root, series_id, file_year=_path_part(_YEAR_NAME).try_cast("int"))
+    return files.where(~_is_catalog())
 
-    Give ``series_id`` for a folder that holds one series; any text may then precede ``_<YYYY>``.
-    """
-    return _read(spark, root, _name_part(2).try_cast("int").alias("file_year"), series_id)
 
+def read_month_files(spark: SparkSession, root: str, series_id: int | None = None) -> DataFrame:
+    """The text files under ``root``, with their ``month_start`` and ``file_kind``."""
+    year, month, ending = (_path_part(_MONTH_NAME, index) for index in (1, 2, 3))
+    month_start = parse_day(F.concat_ws("-", year, month, F.lit("1")))
+    kind = _translated(ending, {ending: kind for kind, ending in _KIND_ENDINGS.items()})
+    return _read(spark, root, series_id, month_start=month_start, file_kind=kind)
 
-def write_month_files(files: DataFrame, root: str) -> None:
-    """Save each ``file_text``, replacing the file of that series and month and no other."""
-    _write(files, root, month_text("month_start"))
 
+def read_series_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The files in the series' own folders, with a ``file_label``: their year, or ``catalog``."""
+    label = F.when(_is_catalog(), "catalog").otherwise(_path_part(_YEAR_NAME))
+    return _read(spark, root, None, file_label=label)
 
-def read_month_files(spark: SparkSession, root: str) -> DataFrame:
-    """The month files under ``root``."""
-    return _read(spark, root, parse_month(_name_part(2)).alias("month_start"), None)
 
+def _is_catalog() -> Column:
+    return F.col("path").endswith(f"/{CATALOG_NAME}")
 
-def _name_part(index: int) -> Column:
-    return F.regexp_extract("path", _NAME, index)
 
+def _path_part(pattern: str, index: int = 1) -> Column:
+    return F.nullif(F.regexp_extract("path", pattern, index), F.lit(""))
 
-def _write(files: DataFrame, root: str, period: Column) -> None:
-    path = F.format_string("%s/%s_%s.txt", shelf(), "series_id", period)
-    write_documents(files, root, path, "file_text")
+
+def _translated(text: Column, meanings: dict[str, str]) -> Column:
+    return F.coalesce(*[F.when(text == known, meaning) for known, meaning in meanings.items()])
+
+
+def _write_to_series_folders(files: DataFrame, root: str, name: Column) -> None:
+    write_documents(files, root, F.concat_ws("/", shelf(), "series_id", name), "file_text")
 
 
-def _read(spark: SparkSession, root: str, period: Column, series_id: int | None) -> DataFrame:
-    series = _name_part(1) if series_id is None else F.lit(series_id)
-    files = read_documents(spark.read, root, "*.txt").select(
-        series.try_cast("bigint").alias("series_id"), period, F.col("text").alias("file_text")
+def _read(spark: SparkSession, root: str, series_id: int | None, **facts: Column) -> DataFrame:
+    in_path = F.coalesce(_path_part(_SERIES_IN_NAME), _path_part(_SERIES_IN_FOLDER))
+    series = (in_path if series_id is None else F.lit(series_id)).try_cast("bigint")
+    understood = F.least(F.lit(True), *[F.isnotnull(name) for name in facts])
+    return (
+        read_documents(spark, root, ".txt")
+        .withColumns(facts)
+        .withColumn("series_id", F.when(understood, series))
+        .select("series_id", *facts, F.col("text").alias("file_text"), "path")
     )
-    return files.dropna()

@@ -1,6 +1,6 @@
-"""The only Python that runs inside tasks: saving files byte for byte, and downloading addresses.
+"""Python that runs inside tasks: listing, loading and saving files, and downloading addresses.
 
-Spark has no built-in for either. The module travels with the tasks and imports nothing from this
+Spark has no built-in for these. The module travels with the tasks and imports nothing from this
 package, so executors need no installation.
 """
 
@@ -14,10 +14,12 @@ import urllib.request
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from http.client import HTTPException
+from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import cloudpickle
 
@@ -42,11 +44,15 @@ _TRANSIENT_STATUS = (408, 429, 500, 502, 503, 504)
 class FetchPolicy:
     """How to treat the publishers.
 
-    ``max_parallel`` is the most retrievals that run at once; by default, one per core. Addresses
-    come from data, so a mirror on a file system is only read if its scheme is in ``schemes``.
+    ``max_parallel`` is the most retrievals that run at once; by default, one per core. Of
+    these, at most ``max_per_host`` go to one host. Answers are landed in chunks of about
+    ``chunk_size`` for each parallel retrieval. Addresses come from data, so a mirror on a file
+    system is only read if its scheme is in ``schemes``.
     """
 
     max_parallel: int | None = None
+    max_per_host: int = 4
+    chunk_size: int = 5000
     timeout_seconds: float = 30.0
     attempts: int = 3
     backoff_seconds: float = 1.0
@@ -55,7 +61,7 @@ class FetchPolicy:
 
 def save_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
     """Write each ``body`` to its ``path``, by way of a hidden name so that none is seen in part."""
-    files, root = file_system(root_uri)
+    (files, root), made = file_system(root_uri), set()
     for batch in batches:
         for path, body in zip(batch["path"].to_pylist(), batch["body"]):
             if ".." in path.split("/"):
@@ -63,19 +69,46 @@ def save_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.
             target = f"{root}/{path}"
             folder = posixpath.dirname(target)
             draft = f"{folder}/.{uuid.uuid4().hex}"
-            files.create_dir(folder)
+            if folder not in made:
+                files.create_dir(folder)
+                made.add(folder)
             with files.open_output_stream(draft, compression=None) as stream:
                 stream.write(body.as_buffer())
             files.move(draft, target)
         yield pa.record_batch({"n_files": [batch.num_rows]})
 
 
-def download(batches: Iterator[pa.RecordBatch], policy: FetchPolicy) -> Iterator[pa.RecordBatch]:
+def list_folders(
+    batches: Iterator[pa.RecordBatch], root_uri: str, recursive: bool
+) -> Iterator[pa.RecordBatch]:
+    """Replace each ``path`` that ``is_folder`` by what it holds, apart from hidden names."""
+    files, root = file_system(root_uri)
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"]))
+        for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
+            found = files.get_file_info(pyarrow.fs.FileSelector(root + folder, recursive=recursive))
+            entries = [{"path": x.path[len(root) :], "is_folder": not x.is_file} for x in found]
+            shown = [entry for entry in entries if "/." not in entry["path"]]
+            yield pa.RecordBatch.from_pylist(shown, batch.schema)
+
+
+def load_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
+    """The full address and the ``body`` of each ``path``."""
+    files, root = file_system(root_uri)
+    paths = (path for batch in batches for path in batch["path"].to_pylist())
+    while some := list(islice(paths, _BODIES_PER_BATCH)):
+        bodies = [_read_file(files, root + path) for path in some]
+        yield pa.record_batch({"path": [root_uri + path for path in some], "body": bodies})
+
+
+def download(
+    batches: Iterator[pa.RecordBatch], policy: FetchPolicy, clock_shift: timedelta
+) -> Iterator[pa.RecordBatch]:
     """Retrieve each row's ``url``, one after another, and append the columns of the answer."""
     for batch in batches:
         for start in range(0, batch.num_rows, _BODIES_PER_BATCH):
             rows = batch.slice(start, _BODIES_PER_BATCH)
-            answers = [_answer(url, policy) for url in rows["url"].to_pylist()]
+            answers = [_answer(url, policy, clock_shift) for url in rows["url"].to_pylist()]
             added = pa.RecordBatch.from_pylist(answers, _ANSWER_FIELDS)
             names = rows.schema.names + added.schema.names
             yield pa.record_batch(rows.columns + added.columns, names=names)
@@ -89,9 +122,7 @@ def retrieve(url: str | None, policy: FetchPolicy) -> bytes:
     if scheme not in policy.schemes:
         raise ValueError(f"the scheme is not one of {', '.join(policy.schemes)}")
     if scheme not in _WEB_SCHEMES:
-        files, path = file_system(url)
-        with files.open_input_stream(path, compression=None) as stream:
-            return stream.read()
+        return _read_file(*file_system(url))
     attempt = 1
     while True:
         try:
@@ -109,9 +140,14 @@ def file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _answer(url: str | None, policy: FetchPolicy) -> dict:
+def _read_file(files: pyarrow.fs.FileSystem, path: str) -> bytes:
+    with files.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def _answer(url: str | None, policy: FetchPolicy, clock_shift: timedelta) -> dict:
     """Tasks share no counter, so the id is random; the time, in microseconds, gives the order."""
-    now = datetime.now(UTC).replace(tzinfo=None)
+    now = datetime.now(UTC).replace(tzinfo=None) + clock_shift
     answer = {"fetch_id": secrets.randbits(63), "fetched_at": now}
     try:
         return {**answer, "body": retrieve(url, policy)}

@@ -1,63 +1,47 @@
 """One folder with everything that the jobs keep between runs."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tierseries.model import MONTH_PAGES_SCHEMA, PAGE_KEY, RANGE_REQUESTS_SCHEMA
+from tierseries.model import INDEX_PAGES_SCHEMA, MONTH_PAGES_SCHEMA, PAGE_KEY, RANGE_REQUESTS_SCHEMA
 from tierseries.operators.pages import is_sound
 from tierseries.sources.catalog_file import CatalogFile
-from tierseries.sources.partitioned import Layout, PartitionedTable, Spread
+from tierseries.sources.partitioned import Layout, PartitionedTable
 from tierseries.sources.store import HourlyStore
 
+# Rejects are dated by when they came, never by a date that someone typed.
 REJECTED_PAGES = Layout(
     f"{MONTH_PAGES_SCHEMA}, reason string, first_bad_day int",
-    (*PAGE_KEY, "fetch_id"),
-    dated_by="month_start",
+    (*PAGE_KEY, "fetch_id", "url"),
+    dated_by="fetched_at",
 )
+REJECTED_INDEXES = Layout(f"{INDEX_PAGES_SCHEMA}, reason string", ("fetch_id",), "fetched_at")
 REJECTED_REQUESTS = Layout(
     f"{RANGE_REQUESTS_SCHEMA}, status string", ("request_id",), dated_by="requested_at"
 )
 REJECTED_LINES = Layout(
-    "series_id bigint, file_year int, line_no int, line string",
-    ("series_id", "file_year", "line_no", "line"),
+    "series_id bigint, file_year int, line_no int, line string, path string",
+    ("series_id", "file_year", "line_no", "line", "path"),
 )
+REJECTED_FILES = Layout("path string", ("path",))
 
 
 class Warehouse:
-    """The store, the tier catalog and the tables of rejected input under ``root``.
-
-    ``spread`` applies to tables that are created; existing ones keep their own.
-    """
+    """The store, the tier catalog and the tables of rejected input under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, spread: Spread = Spread()):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._spread = spread
-
-    def table(self, name: str, layout: Layout, spread: Spread | None = None) -> PartitionedTable:
+        self.store = HourlyStore(spark, f"{root}/store")
+        self.catalog = CatalogFile(spark, f"{root}/catalog")
+        self.rejected_pages = self.table("rejected_pages", REJECTED_PAGES)
+        self.rejected_indexes = self.table("rejected_indexes", REJECTED_INDEXES)
+        self.rejected_requests = self.table("rejected_requests", REJECTED_REQUESTS)
+        self.rejected_lines = self.table("rejected_lines", REJECTED_LINES)
+        self.rejected_files = self.table("rejected_files", REJECTED_FILES)
+
+    def table(self, name: str, layout: Layout) -> PartitionedTable:
         """The table of that name under the root."""
-        return PartitionedTable(self.spark, f"{self.root}/{name}", layout, spread or self._spread)
-
-    @cached_property
-    def store(self) -> HourlyStore:
-        return HourlyStore(self.spark, f"{self.root}/store", self._spread)
-
-    @cached_property
-    def catalog(self) -> CatalogFile:
-        return CatalogFile(self.spark, f"{self.root}/catalog")
-
-    @cached_property
-    def rejected_pages(self) -> PartitionedTable:
-        return self.table("rejected_pages", REJECTED_PAGES)
-
-    @cached_property
-    def rejected_requests(self) -> PartitionedTable:
-        return self.table("rejected_requests", REJECTED_REQUESTS)
-
-    @cached_property
-    def rejected_lines(self) -> PartitionedTable:
-        return self.table("rejected_lines", REJECTED_LINES)
+        return PartitionedTable(self.spark, f"{self.root}/{name}", layout)
 
     def reject_unsound(self, inspected: DataFrame) -> None:
         """Set the unsound ones among inspected pages aside, each fetch once."""

@@ -2,5 +2,5 @@
 
 None of them has a watermark. Final data arrives years after the hours it revises, so no row is ever
 too late. Without a watermark Spark's state store would grow for ever, so the state lives in
-partitioned tables instead, and a batch opens only the partitions that it touches.
+partitioned tables instead, and a batch appends to them and recomputes only its own series.
 """

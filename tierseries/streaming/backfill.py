@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierseries.filesystem import Location
 from tierseries.overlap import side_by_side
 from tierseries.scratch import scratch_path
+from tierseries.sizing import fan_out
 from tierseries.sources.tables import SCHEMAS, Tables
 from tierseries.streaming.job import StreamJob, read_inbox
 
@@ -44,8 +45,8 @@ def _hold_back(tables: Tables, name: str, inbox: str, n_deliveries: int) -> None
     """Make the inbox, and cut the table beside it into equal ranges of its arrival ids."""
     Location(tables.spark, inbox).create_folder()
     arrival = F.col(ARRIVAL_IDS[name])
-    least, greatest = tables.scan(name).agg(F.min(arrival), F.max(arrival)).fillna(0).first()
+    least, greatest = tables.read(name).agg(F.min(arrival), F.max(arrival)).fillna(0).first()
     starts = [least + (greatest - least + 1) * n // n_deliveries for n in range(1, n_deliveries)]
     delivery = sum([(arrival >= start).cast("int") for start in starts], F.lit(0))
-    rows = tables.read(name, deal_by=[ARRIVAL_IDS[name]]).withColumn("delivery", delivery)
+    rows = fan_out(tables.read(name), ARRIVAL_IDS[name]).withColumn("delivery", delivery)
     rows.write.partitionBy("delivery").parquet(f"{inbox}-held")

@@ -10,10 +10,9 @@ from tierseries.functions.times import day_of, hour_at, hour_from_number, hour_n
 from tierseries.model import DELIVERY_ORDER, HOUR_KEY, MONTH_KEY
 from tierseries.operators.feed import deliveries
 from tierseries.operators.runs import Previous, adjoins, collapse_runs, collapse_within, hour_spans
-from tierseries.operators.series import drop_missing, keep_last
+from tierseries.operators.series import keep_last
 from tierseries.operators.summaries import reading_figures
-from tierseries.sizing import as_lookup
-from tierseries.sources.partitioned import Layout, Partition
+from tierseries.sources.partitioned import Layout, PartitionedTable
 from tierseries.sources.warehouse import Warehouse
 from tierseries.streaming.job import StreamJob
 
@@ -22,6 +21,8 @@ HOURS = Layout(
     "fetched_at timestamp_ntz, batch_id bigint",
     HOUR_KEY,
     dated_by="ts",
+    by_month=True,
+    precedence=lambda: DELIVERY_ORDER,
 )
 DAYS = Layout(
     "series_id bigint, obs_date date, n_readings bigint, mean_nt double, min_nt double, "
@@ -63,14 +64,12 @@ class FeedView(StreamJob):
         return deliveries(feed).drop("tier")
 
     def update(self, batch: DataFrame) -> None:
-        touched = self.hours.partitions_of(batch)
-        if touched:
-            self.hours.merge(keep_last(batch, HOUR_KEY, DELIVERY_ORDER), DELIVERY_ORDER, touched)
-            self.refresh(batch, touched)
+        self.hours.merge(keep_last(batch, HOUR_KEY, DELIVERY_ORDER))
+        self.refresh(batch)
 
     @abstractmethod
-    def refresh(self, batch: DataFrame, touched: set[Partition]) -> None:
-        """Recompute the view for the partitions of ``hours`` that the batch touched."""
+    def refresh(self, batch: DataFrame) -> None:
+        """Recompute the view for the series and times that the batch touched."""
 
 
 class DailySummary(FeedView):
@@ -80,15 +79,15 @@ class DailySummary(FeedView):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.days = self._table("days", DAYS, self.hours.spread)
+        self.days = self._table("days", DAYS)
 
-    def refresh(self, batch: DataFrame, touched: set[Partition]) -> None:
-        readings = drop_missing(self.hours.read(touched))
-        days = readings.groupBy("series_id", day_of("ts").alias("obs_date")).agg(*reading_figures())
-        self.days.overwrite(days, touched)
+    def refresh(self, batch: DataFrame) -> None:
+        hours = self.hours.read_groups(batch, period=day_of)
+        days = hours.groupBy("series_id", day_of("ts").alias("obs_date")).agg(*reading_figures())
+        self.days.merge(days)
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        return self.days.read().where(F.col("n_readings") > 0)
 
 
 class ThresholdAlerts(FeedView):
@@ -104,13 +103,13 @@ class ThresholdAlerts(FeedView):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.alerts = self._table("alerts", ALERTS, self.hours.spread)
+        self.alerts = self._table("alerts", ALERTS)
 
-    def refresh(self, batch: DataFrame, touched: set[Partition]) -> None:
-        self.alerts.recover()
+    def refresh(self, batch: DataFrame) -> None:
+        known = self.alerts.read_groups(batch, period=day_of)
         reported = batch.where(is_storm()).withColumnsRenamed(self._FIRST_REPORT)
         first_reports = (
-            reported.unionByName(self.alerts.read(touched), allowMissingColumns=True)
+            reported.unionByName(known, allowMissingColumns=True)
             .groupBy(*HOUR_KEY)
             .agg(F.min(F.struct(*self._FIRST_REPORT.values())).alias("first"))
             .select(*HOUR_KEY, "first.*")
@@ -120,9 +119,9 @@ class ThresholdAlerts(FeedView):
             .when(is_storm("current_nt"), "standing")
             .otherwise("revised")
         )
-        current = self.hours.read(touched).withColumnRenamed("value_nt", "current_nt")
-        alerts = current.join(as_lookup(first_reports), list(HOUR_KEY)).withColumn("status", status)
-        self.alerts.overwrite(alerts)
+        hours = self.hours.read_groups(batch, period=day_of)
+        current = hours.withColumnRenamed("value_nt", "current_nt").hint("merge")
+        self.alerts.merge(current.join(first_reports, list(HOUR_KEY)).withColumn("status", status))
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("first_batch_id")
@@ -131,8 +130,9 @@ class ThresholdAlerts(FeedView):
 class StormCatalog(FeedView):
     """The storms in the current readings. Revisions can extend, split, join or remove them.
 
-    Storms are first cut out of each touched partition, as pieces. The catalog is then stitched
-    from the pieces, so a storm can cross any number of partitions without their hours being read.
+    Storms are first cut out of each touched month of a series, as pieces. That series' storms are
+    then stitched from its pieces, so one can cross any number of months without their hours being
+    read. Only the rows that come out differently are written.
     """
 
     name = "storm_catalog"
@@ -141,22 +141,34 @@ class StormCatalog(FeedView):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.pieces = self._table("pieces", STORM_PIECES, self.hours.spread)
-        self.storms = self._table("storms", STORMS, self.hours.spread)
-
-    def refresh(self, batch: DataFrame, touched: set[Partition]) -> None:
-        self.pieces.overwrite(self._cut_pieces(self.hours.read(touched)), touched)
-        pieces = self.pieces.read(touched, by=["bucket"])
+        self.pieces = self._table("pieces", STORM_PIECES)
+        self.storms = self._table("storms", STORMS)
+
+    def refresh(self, batch: DataFrame) -> None:
+        touched = batch.withColumnRenamed("ts", "start_ts")
+        pieces = self._cut_pieces(self.hours.read_groups(batch))
+        months = batch.select("series_id", month_of("ts").alias("month_start")).distinct()
+        near = self.pieces.read_groups(touched).withColumn("month_start", month_of("start_ts"))
+        self._replace(self.pieces, near.join(months, list(MONTH_KEY)).drop("month_start"), pieces)
+        pieces = self.pieces.read_groups(touched, period=None).dropna(subset="n_hours")
         storms = (
             collapse_runs(pieces, self._storm_goes_on, self._MEASURES)
             .where(F.col("n_hours") > 0)
             .withColumn("start_ts", hour_from_number("first"))
             .withColumn("end_ts", hour_from_number(F.col("first") + F.col("n_hours") - 1))
         )
-        self.storms.overwrite(storms, touched)
+        self._replace(self.storms, self.storms.read_groups(touched, period=None), storms)
 
     def result(self) -> DataFrame:
-        return self.storms.read()
+        return self.storms.read().dropna(subset="n_hours")
+
+    @staticmethod
+    def _replace(table: PartitionedTable, old: DataFrame, fresh: DataFrame) -> None:
+        """Put ``fresh`` in the place of the ``old`` rows. One that is gone keeps only its key."""
+        key = list(table.layout.key)
+        figures = F.struct(*old.drop(*key).columns)
+        both = fresh.join(old.select(*key, figures.alias("old")), key, "full")
+        table.merge(both.where(~figures.eqNullSafe(F.col("old"))))
 
     @staticmethod
     def _storm_goes_on(previous: Previous) -> Column:

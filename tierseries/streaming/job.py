@@ -5,10 +5,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tierseries.sources.partitioned import Layout, PartitionedTable, Spread
+from tierseries.sources.partitioned import Layout, PartitionedTable
 from tierseries.sources.warehouse import Warehouse
 
 BYTES_PER_CORE_AND_BATCH = 128 * 2**20
+BATCHES_PER_COMPACTION = 32
 
 
 def read_inbox(
@@ -28,6 +29,7 @@ class StreamJob(ABC):
 
     After a failure Spark hands the unfinished batch over again. Every :meth:`update` is therefore
     idempotent, which also makes it indifferent to repeated rows and to the order of arrival.
+    Updates only append, and the job's ``tables`` are compacted every so many batches.
     """
 
     name: str
@@ -37,6 +39,7 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.tables: list[PartitionedTable] = []
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -52,6 +55,8 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start, or resume from the saved progress. ``trigger`` is passed on to Spark."""
+        for table in self.tables:
+            table.recover()
         writer = (
             self.prepare(*streams)
             .writeStream.foreachBatch(self._run_batch)
@@ -63,13 +68,17 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self.start(*streams, availableNow=True).awaitTermination()
 
-    def _table(self, name: str, layout: Layout, spread: Spread | None = None) -> PartitionedTable:
-        return self.warehouse.table(f"{self.name}/{name}", layout, spread)
+    def _table(self, name: str, layout: Layout) -> PartitionedTable:
+        self.tables.append(self.warehouse.table(f"{self.name}/{name}", layout))
+        return self.tables[-1]
 
-    def _run_batch(self, batch: DataFrame, _batch_no: int) -> None:
+    def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
         if self.parses_documents:
             batch.persist()
         try:
             self.update(batch)
         finally:
             batch.unpersist()
+        if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in self.tables:
+                table.compact()

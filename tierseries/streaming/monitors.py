@@ -1,8 +1,8 @@
 """Watch the fetching itself.
 
 Both monitors count fetches, and a count must not rise when a fetch is delivered again. So each
-keeps a narrow log with one row per fetch, and recounts the partitions of the log that a batch
-touched.
+keeps a narrow log with one row per fetch, and recounts only the hosts or series, and the days or
+months, that a batch touched.
 """
 
 from datetime import datetime
@@ -39,7 +39,9 @@ _STATUS_SCHEMA = (
     "series_id bigint, n_fetches bigint, last_fetch_at timestamp_ntz, newest_ts timestamp_ntz, "
     "failures_in_a_row bigint"
 )
-SERIES_MONTHS = Layout(_STATUS_SCHEMA, ("series_id", "last_fetch_at"), dated_by="last_fetch_at")
+SERIES_MONTHS = Layout(
+    f"{_STATUS_SCHEMA}, fetch_month date", ("series_id", "fetch_month"), dated_by="fetch_month"
+)
 SERIES_STATUS = Layout(_STATUS_SCHEMA, ("series_id",))
 
 
@@ -51,7 +53,7 @@ class FetchHealth(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.fetches = self._table("fetches", HOST_FETCHES)
-        self.days = self._table("days", HOST_DAYS, self.fetches.spread)
+        self.days = self._table("days", HOST_DAYS)
 
     def prepare(self, month_pages: DataFrame, index_pages: DataFrame) -> DataFrame:
         def log_entries(fetches: DataFrame, is_index: bool) -> DataFrame:
@@ -67,10 +69,9 @@ class FetchHealth(StreamJob):
         return log_entries(month_pages, False).unionByName(log_entries(index_pages, True))
 
     def update(self, batch: DataFrame) -> None:
-        touched = self.fetches.partitions_of(batch)
-        self.fetches.append_new(batch, touched)
-        self.days.overwrite(
-            self.fetches.read(touched)
+        self.fetches.append_new(batch)
+        self.days.merge(
+            self.fetches.read_groups(batch, period=day_of)
             .groupBy("host", "fetch_date")
             .agg(
                 F.count_if(~F.col("is_index")).alias("n_month_fetches"),
@@ -97,8 +98,8 @@ class SeriesFreshness(StreamJob):
         super().__init__(warehouse)
         self.now = now
         self.fetches = self._table("fetches", SERIES_FETCHES)
-        self.months = self._table("months", SERIES_MONTHS, self.fetches.spread)
-        self.status = self._table("status", SERIES_STATUS, self.fetches.spread)
+        self.months = self._table("months", SERIES_MONTHS)
+        self.status = self._table("status", SERIES_STATUS)
 
     def prepare(self, month_pages: DataFrame) -> DataFrame:
         inspected = pages.with_newest_hour(pages.inspect_pages(month_pages))
@@ -107,10 +108,9 @@ class SeriesFreshness(StreamJob):
         )
 
     def update(self, batch: DataFrame) -> None:
-        touched = self.fetches.partitions_of(batch)
-        self.fetches.append_new(batch, touched)
-        self.months.overwrite(self._by_month(self.fetches.read(touched)))
-        self.status.overwrite(self._by_series(self.months.read(touched, by=["bucket"])))
+        self.fetches.append_new(batch)
+        self.months.merge(self._by_month(self.fetches.read_groups(batch)))
+        self.status.merge(self._by_series(self.months.read_groups(batch, period=None)))
 
     def result(self) -> DataFrame:
         return self.status.read().select(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tierseries.operators import pages
 from tierseries.overlap import side_by_side
+from tierseries.sources.warehouse import Warehouse
 from tierseries.streaming.job import StreamJob
 
 
@@ -13,16 +14,19 @@ class StoreRefresh(StreamJob):
     name = "store_refresh"
     parses_documents = True
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.tables.append(warehouse.store.table)
+
     def prepare(self, month_pages: DataFrame) -> DataFrame:
         return pages.inspect_pages(month_pages)
 
     def update(self, batch: DataFrame) -> None:
         store, sound = self.warehouse.store, pages.keep_sound(batch)
-        touched = store.partitions_of(sound, "month_start")
         side_by_side(
             self.warehouse.spark,
             lambda: self.warehouse.reject_unsound(batch),
-            lambda: store.upsert(pages.net_store_updates(sound), touched),
+            lambda: store.upsert(pages.net_store_updates(sound)),
         )
 
     def result(self) -> DataFrame:

@@ -1,10 +1,10 @@
 """Streams that are held against a store which stands still.
 
-The store is summarised by month once, when the job is set up. A batch then reads only the
-partitions of that summary which it needs, and never an hourly row.
+The store is summarised by month once, when the job is first set up, and the summary stays in the
+warehouse. A batch reads only the series and months that it needs of that, and never an hourly row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierseries.functions.readings import tier_rank
@@ -12,11 +12,16 @@ from tierseries.model import FINAL, MONTH_KEY, PROVISIONAL, REAL_TIME
 from tierseries.operators import coverage, requests
 from tierseries.operators.catalog import listings
 from tierseries.operators.series import keep_last
-from tierseries.scratch import scratch_path
-from tierseries.sources.partitioned import Layout, PartitionedTable, Spread
+from tierseries.sources.partitioned import Layout
 from tierseries.sources.warehouse import Warehouse
 from tierseries.streaming.job import StreamJob
 
+
+def _best_tier_then_earliest() -> list[Column]:
+    earliness = F.col("month_start").cast("timestamp_ntz") - F.col("first_listed_at")
+    return [tier_rank("best_tier"), earliness]
+
+
 TIER_COUNTS = Layout(
     "series_id bigint, month_start date, n_readings bigint, n_final bigint, n_provisional bigint",
     MONTH_KEY,
@@ -33,6 +38,7 @@ PROMOTIONS = Layout(
     "n_behind bigint",
     MONTH_KEY,
     dated_by="month_start",
+    precedence=_best_tier_then_earliest,
 )
 ANSWERS = Layout(
     "request_id bigint, series_id bigint, status string, n_hours bigint, n_readings bigint, "
@@ -42,16 +48,26 @@ ANSWERS = Layout(
 )
 
 
-class TierPromotions(StreamJob):
+class StoreLookup(StreamJob):
+    """A job with a table of ``stored`` months, which a restart finds ready."""
+
+    def __init__(self, warehouse: Warehouse, readings: DataFrame, summary: Layout):
+        super().__init__(warehouse)
+        self.stored = self._table("stored_months", summary)
+        self.stored.recover()
+        if not self.stored.exists():
+            self.stored.overwrite(coverage.stored_months(readings))
+
+
+class TierPromotions(StoreLookup):
     """The best tier in which each month was ever listed, and the stored readings behind it."""
 
     name = "tier_promotions"
     parses_documents = True
 
     def __init__(self, warehouse: Warehouse, readings: DataFrame):
-        super().__init__(warehouse)
+        super().__init__(warehouse, readings, TIER_COUNTS)
         self.promotions = self._table("promotions", PROMOTIONS)
-        self._stored = _summarise(readings, TIER_COUNTS, self.promotions.spread)
 
     def prepare(self, index_pages: DataFrame) -> DataFrame:
         return listings(index_pages.where(F.col("tier") != REAL_TIME)).select(
@@ -62,50 +78,38 @@ class TierPromotions(StreamJob):
         )
 
     def update(self, batch: DataFrame) -> None:
-        earliness = F.col("month_start").cast("timestamp_ntz") - F.col("first_listed_at")
-        precedence = [tier_rank("best_tier"), earliness]
         not_final = F.col("n_readings") - F.col("n_final")
         n_behind = F.when(F.col("best_tier") == FINAL, not_final).when(
             F.col("best_tier") == PROVISIONAL, not_final - F.col("n_provisional")
         )
-        touched = self.promotions.partitions_of(batch)
         listed = (
-            keep_last(batch, MONTH_KEY, precedence)
-            .join(self._stored.read(touched), list(MONTH_KEY), "left")
+            keep_last(batch, MONTH_KEY, PROMOTIONS.precedence())
+            .join(self.stored.read_groups(batch), list(MONTH_KEY), "left")
             .withColumn("n_behind", F.zeroifnull(n_behind))
         )
-        self.promotions.merge(listed, precedence, touched)
+        self.promotions.merge(listed)
 
     def result(self) -> DataFrame:
         return self.promotions.read()
 
 
-class RequestAnswers(StreamJob):
+class RequestAnswers(StoreLookup):
     """One answer per range request: validity, completeness and the deepest reading."""
 
     name = "request_answers"
 
     def __init__(self, warehouse: Warehouse, readings: DataFrame):
-        super().__init__(warehouse)
+        super().__init__(warehouse, readings, DAILY_FIGURES)
         self.answers = self._table("answers", ANSWERS)
-        self._stored = _summarise(readings, DAILY_FIGURES, self.answers.spread)
 
     def prepare(self, typed_requests: DataFrame) -> DataFrame:
         return requests.check_requests(typed_requests)
 
     def update(self, batch: DataFrame) -> None:
         asked = requests.request_months(batch.where(requests.is_valid()))
-        needed = asked.where(F.year("month_start").isin(self._stored.years()))
-        months = self._stored.read(self._stored.partitions_of(needed))
+        months = self.stored.read_groups(asked)
         answers = coverage.answer_requests(requests.distinct_requests(batch), months)
-        self.answers.append_new(answers, self.answers.partitions_of(batch))
+        self.answers.append_new(answers)
 
     def result(self) -> DataFrame:
         return self.answers.read().drop("requested_at")
-
-
-def _summarise(readings: DataFrame, layout: Layout, spread: Spread) -> PartitionedTable:
-    spark = readings.sparkSession
-    summary = PartitionedTable(spark, scratch_path(spark, "stored-months"), layout, spread)
-    summary.overwrite(coverage.stored_months(readings))
-    return summary
