@@ -12,6 +12,10 @@ _DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A stream checkpoints small tables in every batch, which must not pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has more plans than the default cache of compiled code holds, and each start of a stream
+    # would get a class loader of its own and compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every column expression slows building a plan several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
