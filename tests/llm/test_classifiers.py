@@ -72,12 +72,12 @@ def test_the_training_sample_is_bounded_and_counts_copies_once(spark):
     marks = labels_of(spark, [0, 1] + [1] * 31)
 
     def drawn(bound):
-        texts, labels = labelled_sample(docs, marks, "mark", F.upper, bound)
-        return dict(zip(texts.to_pylist(), labels, strict=True))
+        sizes, labels = labelled_sample(docs, marks, "mark", lambda x: F.array(F.length(x)), bound)
+        return [(size, label) for (size,), label in zip(sizes, labels, strict=True)]
 
     assert len(drawn(SampleBound(n_docs=7))) == 7
-    assert 54 < sum(map(len, drawn(SampleBound(n_bytes=60)))) <= 60
-    assert drawn(SampleBound())["SAME"] == 0.5
+    assert 54 < sum(size for size, _ in drawn(SampleBound(n_bytes=60))) <= 60
+    assert sorted(drawn(SampleBound())) == [(4, 0.5), *[(6, 1)] * 30, (500, 1)]
 
 
 @pytest.mark.parametrize(

@@ -4,10 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierseries.llm.ragged import Ragged
 from tierseries.llm.words import text_or_empty
 
 
@@ -25,11 +25,11 @@ def labelled_sample(
     label: str,
     features_of: Callable[[Column], Column],
     bound: SampleBound,
-) -> tuple[pa.Array, np.ndarray]:
-    """The features and labels of documents picked by a hash of ``doc_id``, in a fixed order.
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The features and labels of documents picked by a hash of their text, in that order.
 
-    Null ids and labels are ignored. Copies of a text count once, and contradicting labels are
-    averaged. Only ids and sizes are shuffled to choose the sample.
+    ``features_of`` turns a text into an array of numbers. Null ids and labels are ignored. Copies
+    of a text count once, and contradicting labels are averaged. No text is shuffled.
     """
     text = text_or_empty("text")
     marked = docs.select("doc_id", F.xxhash64(text).alias("digest"), text.alias("text"))
@@ -52,6 +52,7 @@ def labelled_sample(
         .select("digest", "label", features_of(F.col("text")).alias("features"))
         .dropDuplicates(["digest"])
         .toArrow()
-        .sort_by("digest")
     )
-    return sample["features"].combine_chunks(), sample["label"].to_numpy()
+    order = np.argsort(sample["digest"].to_numpy())
+    features = [row for chunk in sample["features"].chunks for row in Ragged.from_lists(chunk)]
+    return [features[number] for number in order], sample["label"].to_numpy()[order]

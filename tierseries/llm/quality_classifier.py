@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from tierseries.llm.columns import batched, with_fields
 from tierseries.llm.labelled import SampleBound, labelled_sample
 from tierseries.llm.learning import Adam, sigmoid
-from tierseries.llm.ragged import Ragged, distinct
+from tierseries.llm.ragged import Ragged, distinct, running_total
 from tierseries.llm.words import STOP_WORDS, term_hashes
 
 # The kinds of bytes whose shares of a line are measured. The rest are lower case or not ASCII.
@@ -35,6 +35,7 @@ _STOP_HASHES = pa.array(term_hashes(Ragged.from_texts(pa.array(STOP_WORDS))).val
 _N_MEASURES = len(_BYTE_KINDS) + 7
 
 _DOCS_PER_TRAINING_CHAIN = 2
+_LONGEST_TRAINING_CHAIN = 256
 _RESULT_TYPE = "struct<score: double, n_lines: bigint, bad_lines: array<int>>"
 
 
@@ -66,7 +67,8 @@ def fit_quality(
     """Fit the field on a bounded sample of the documents that ``labels`` marks 1 (good) or 0.
 
     Each line takes its document's label, and documents are chained in twos, so that the field also
-    meets borders between good and bad text. Without any label, every line is good with chance 0.5.
+    meets borders between good and bad text. A very long one makes several chains, which advance
+    side by side. Without any label, every line is good with chance 0.5.
     """
 
     def line_measures(texts: pa.Array) -> pa.Array:
@@ -77,9 +79,10 @@ def fit_quality(
         return batched(line_measures, text, "array<float>")
 
     features, doc_labels = labelled_sample(docs, labels, label, features_of, bound)
-    flat = Ragged.from_lists(features)
-    measures, bounds = flat.values.reshape(-1, _N_MEASURES), flat.bounds // _N_MEASURES
-    chains = np.append(bounds[:-1:_DOCS_PER_TRAINING_CHAIN], bounds[-1])
+    measures = np.concatenate([[], *features]).reshape(-1, _N_MEASURES)
+    bounds = running_total([len(own) // _N_MEASURES for own in features])
+    even_cuts = [*range(0, bounds[-1], _LONGEST_TRAINING_CHAIN), bounds[-1]]
+    chains = np.union1d(bounds[::_DOCS_PER_TRAINING_CHAIN], even_cuts)
     return train_crf(measures, chains, np.repeat(doc_labels, np.diff(bounds)), l2, n_steps)
 
 

@@ -119,30 +119,41 @@ def _holds(rule: Rule, counts: Column) -> Column:
 
 
 def _words_in_repeated_phrases(words: Column) -> Column:
-    """Sort the phrases with their places, so that equal ones meet, and add up what they cover."""
+    """Sort the phrases with their places, so that equal ones meet, and add up what they cover.
+
+    Numbers sort far faster than words. So each phrase is first one number, made of its hash and its
+    place, and only those whose hash recurs are then compared by their words.
+    """
     n_phrases = F.size(words) - (_PHRASE_WORDS - 1)
     phrases = F.arrays_zip(*[F.slice(words, 1 + i, n_phrases) for i in range(_PHRASE_WORDS)])
-    # Leading with a hash makes most comparisons cheap; the words themselves still decide.
-    entries = F.transform(phrases, lambda x, i: struct_of(hash=F.hash(x), phrase=x, place=i))
-
-    def repeated_places(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            before, after = [F.get(ordered, index + step) for step in (-1, 1)]
-            return _same_phrase(entry, before) | _same_phrase(entry, after)
+    codes = F.transform(phrases, lambda x, place: F.shiftleft(F.xxhash64(x), 32) + place)
 
-        return F.sort_array(F.filter(ordered, has_twin)["place"])
+    def spelled_out(code: Column) -> Column:
+        place = code.bitwiseAND(2**32 - 1).cast("int")
+        own_words = F.concat_ws(" ", F.slice(words, place + 1, _PHRASE_WORDS))
+        return struct_of(hash=F.shiftright(code, 32), phrase=own_words, place=place)
 
     def cover(state: Column, place: Column) -> Column:
         end = place + _PHRASE_WORDS
         return struct_of(total=state["total"] + end - F.greatest(place, state["end"]), end=end)
 
-    places = _let(F.sort_array(entries), repeated_places)
+    suspects = F.transform(_with_twins(codes, lambda code: F.shiftright(code, 32)), spelled_out)
+    places = F.sort_array(_with_twins(suspects, lambda suspect: suspect["phrase"])["place"])
     covered = F.aggregate(places, struct_of(total=0, end=0), cover)["total"]
     return F.when(n_phrases > 1, covered).otherwise(0)
 
 
-def _same_phrase(one: Column, other: Column) -> Column:
-    return (one["hash"] == other["hash"]) & (one["phrase"] == other["phrase"])
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that, once sorted, have a neighbour with the same key."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, index: Column) -> Column:
+            before, after = [key(F.get(ordered, index + step)) for step in (-1, 1)]
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(items), among)
 
 
 def _trails_off(line: Column) -> Column:

@@ -56,8 +56,9 @@ class SparseWeights:
         maybe_weighted = np.zeros(_FILTER_SIZE, bool)
         maybe_weighted[self.features % _FILTER_SIZE] = True
         wanted = maybe_weighted[features % _FILTER_SIZE]
-        rows = _numbered(_feature_sets(owners[wanted], features[wanted], len(texts)), self.features)
-        return sigmoid(self.bias + np.bincount(rows.owners(), self.weights[rows.values], len(rows)))
+        rows = _feature_sets(owners[wanted], features[wanted], len(texts))
+        weights = np.append(self.weights, 0)[_places_in(self.features, rows.values)]
+        return sigmoid(self.bias + Ragged(weights, rows.bounds).sums())
 
 
 def fit_toxicity(
@@ -79,7 +80,7 @@ def fit_toxicity(
         return batched(hashed_grams, text, "array<int>")
 
     features, doc_labels = labelled_sample(docs, labels, label, features_of, bound)
-    return train_ftrl(Ragged.from_lists(features), doc_labels, settings)
+    return train_ftrl(features, doc_labels, settings)
 
 
 def score_toxicity(docs: DataFrame, model: SparseWeights, text: str = "text") -> DataFrame:
@@ -91,14 +92,13 @@ def score_toxicity(docs: DataFrame, model: SparseWeights, text: str = "text") ->
     return docs.withColumn("score", batched(toxicity, text, "double"))
 
 
-def train_ftrl(examples: Ragged, labels: np.ndarray, settings: FtrlSettings) -> SparseWeights:
+def train_ftrl(
+    examples: list[np.ndarray], labels: np.ndarray, settings: FtrlSettings
+) -> SparseWeights:
     """Learn from one set of features at a time. The last coordinate is the bias."""
-    features = _recurring(examples.values, settings.min_docs)
-    rows = [
-        np.append(row, np.int32(len(features)))
-        for part in examples.parts(2**20)
-        for row in _numbered(part, features)
-    ]
+    features = _recurring(examples, settings.min_docs)
+    places = (_places_in(features, example) for example in examples)
+    rows = [np.append(own[own >= 0], len(features)).astype(np.int32) for own in places]
     values = _log_count_ratios(rows, labels, len(features) + 1, settings.prior_docs)
     linear, squares = np.zeros((2, len(values)))
 
@@ -162,14 +162,17 @@ def _feature_sets(owners: np.ndarray, features: np.ndarray, n_texts: int) -> Rag
     return Ragged(pairs.astype(np.int32), np.searchsorted(pairs, np.arange(n_texts + 1) << 32))
 
 
-def _recurring(features: np.ndarray, least: int) -> np.ndarray:
-    ordered = np.sort(features)
+def _recurring(examples: list[np.ndarray], least: int) -> np.ndarray:
+    ordered = np.concatenate([np.empty(0, np.int32), *examples])
+    ordered.sort()
     later = ordered[least - 1 :]
     recurring = later[later == ordered[: len(later)]]
     return recurring[run_bounds(recurring)[:-1]]
 
 
-def _numbered(rows: Ragged, known: np.ndarray) -> Ragged:
-    """Replace features by their places in the sorted ``known``, leaving out all others."""
-    places = np.searchsorted(known, rows.values).astype(np.int32)
-    return Ragged(places, rows.bounds).keep(np.append(known, -1)[places] == rows.values)
+def _places_in(known: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Where each feature stands in the sorted ``known``, or -1."""
+    if not len(known):
+        return np.full(len(features), -1)
+    places = known.searchsorted(features)
+    return np.where(known.take(places, mode="clip") == features, places, -1)
