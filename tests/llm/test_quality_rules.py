@@ -27,6 +27,13 @@ def test_counts_match_plain_python(spark):
     assert rows_of(judged, *names) == in_order((i, *base_counts(text or "")) for i, text in rows)
 
 
+def test_phrases_that_only_share_a_hash_are_no_repeats(spark):
+    """Among 300,000 different phrases, about ten pairs agree in 32 bits of their hashes."""
+    all_different = " ".join(f"w{number}" for number in range(300_000))
+    docs = documents(spark, [all_different, f"{all_different} w7 w8 w9", "spam " * 100_000])
+    assert rows_of(judge(docs), "doc_id", "n_repeat_words") == [(0, 0), (1, 6), (2, 100_000)]
+
+
 def test_each_rule_rejects_its_kind_of_junk(spark):
     words = prose(1, 200).split()
     lines = [" ".join(words[i : i + 10]) for i in range(0, 200, 10)]

@@ -18,6 +18,11 @@ from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tierseries.llm import queries
+from tierseries.llm.mixing import MixSettings, SourceMix
+from tierseries.llm.packing import read_packed, write_packed
+from tierseries.llm.quality_rules import keep_passing
+from tierseries.llm.simhash import drop_near_duplicates
+from tierseries.llm.suffix_dedup import remove_repeats
 from tierseries.scratch import staged
 
 QUERIES = [
@@ -154,3 +159,15 @@ def test_each_stage_acts_on_what_the_last_kept(spark):
     assert texts[4] == (f"{prose(3)}A", len(prose(3)) + 1) and texts[1][0] == prose(2)
     assert mixed == encoded and set(mixed) == set(cleaned) and mixed[7] == 2
     assert {x.decoded_sha256 for x in seen[4]} == {digest(x.text.encode()) for x in seen[2]}
+
+
+def test_the_operators_compose_into_packed_files(spark, tokenizer, library_tokenizer, tmp_path):
+    book, page = prose(1), prose(2)
+    rows = [(1, book, "books"), (2, book), (3, page), (4, "spam " * 80)]
+    clean = staged(keep_passing(documents(spark, rows)), "clean")
+    unique = staged(remove_repeats(drop_near_duplicates(clean), min_bytes=200), "unique")
+    mix = SourceMix(unique, {"books": 3, "web": 1}, MixSettings(budget=1.5, max_epochs=2))
+    write_packed(mix.rows(), tokenizer, folder := str(tmp_path / "packed"))
+
+    expected = sum(len(library_tokenizer.encode(text).ids) + 1 for text in (book, book, page))
+    assert read_packed(spark, folder).agg(F.sum("n_tokens")).first()[0] == expected
