@@ -3,7 +3,8 @@
 Every round shuffles once. A task merges the groups that share one of its nodes and names the result
 after a pseudo-random member; the merged groups are the nodes of the next round. Even a path shrinks
 by a constant factor each time. A node gets at most one row from each slice of the round before, so
-a hub never gathers its neighbours in one task, and nothing comes to the driver.
+a hub never gathers its neighbours in one task, and nothing is collected. Rounds are many and soon
+tiny, so each is a checkpoint, which costs less than committing a table.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tierseries.llm.hashing import scramble
 from tierseries.llm.ragged import run_bounds
-from tierseries.scratch import staged
+from tierseries.scratch import checkpointed, staged
 
 _SLICE_ROWS = 2**20
 _MEMBERS = "node bigint, group bigint, settled boolean"
@@ -33,7 +34,7 @@ def with_components(nodes: DataFrame, links: DataFrame, slice_rows: int = _SLICE
     while not rounds or not members.isEmpty():
         merge = partial(_merge_groups, slice_rows=slice_rows, seed=len(rounds) + 1)
         by_node = members.repartition("node").sortWithinPartitions("node")
-        step = staged(by_node.mapInArrow(merge, _MEMBERS), "components")
+        step = checkpointed(by_node.mapInArrow(merge, _MEMBERS))
         rounds.append(step.where("settled").drop("settled"))
         members = step.where("NOT settled")
 
