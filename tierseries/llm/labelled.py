@@ -1,4 +1,4 @@
-"""A bounded sample of labelled documents, which is all that a classifier brings to the driver."""
+"""A bounded sample of labelled documents, which is all that fitting a classifier collects."""
 
 from collections.abc import Callable
 from dataclasses import dataclass

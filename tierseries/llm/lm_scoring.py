@@ -2,7 +2,7 @@
 
 Texts are tokenized once into a saved table. Training then makes one pass over every token of every
 training text, in a few rounds of growing size: each task trains its own copy of the model on its
-share, and the copies are averaged. The driver only ever holds the model.
+share, and the copies are averaged. Only the model and the common words are collected.
 """
 
 from collections.abc import Callable, Iterator
