@@ -37,6 +37,9 @@ QUERIES = [
     queries.source_mix_usage,
     queries.repeated_passages,
     queries.packed_sequences,
+    queries.tokenizer_links,
+    queries.url_verdicts,
+    queries.filter_interactions,
 ]
 
 
@@ -132,7 +135,7 @@ def test_the_language_model_prefers_good_held_out_texts(result, sample_dir):
 
 
 def test_empty_tables_give_empty_results(spark, sample_dir, result, tmp_path):
-    for name in ("documents", "labels", "embeddings"):
+    for name in ("documents", "labels", "embeddings", "pages"):
         schema = pq.read_schema(f"{sample_dir}/{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     for query, running in run_all(spark, str(tmp_path)).items():

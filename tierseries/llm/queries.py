@@ -1,7 +1,7 @@
 """Each corpus operator as a function of ``(spark, data_dir)``, with its production settings.
 
 The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding, label).
+(doc_id, quality, toxic), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url).
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierseries.llm.bpe import load_tokenizer, round_trip
 from tierseries.llm.embedding_dedup import near_duplicate_vectors
+from tierseries.llm.filter_audit import audit_orders, find_failures
 from tierseries.llm.lm_scoring import score_texts
 from tierseries.llm.mixing import MixSettings, SourceMix
 from tierseries.llm.packing import read_packed, write_packed
@@ -18,11 +19,16 @@ from tierseries.llm.quality_classifier import fit_quality, score_quality
 from tierseries.llm.quality_rules import BASE_RULES, judge
 from tierseries.llm.simhash import near_duplicate_groups
 from tierseries.llm.suffix_dedup import find_repeats
+from tierseries.llm.token_alignment import count_links, link_tokens, score_links, token_groups
+from tierseries.llm.token_spans import TokenizerPair
 from tierseries.llm.toxicity import fit_toxicity, score_toxicity
-from tierseries.scratch import scratch_path
+from tierseries.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
+from tierseries.llm.words import text_or_empty, words_of
+from tierseries.scratch import scratch_path, staged
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SETTINGS = MixSettings(budget=1.5, max_epochs=2)
+SITE_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -109,6 +115,48 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_packed(spark, folder)
 
 
+def tokenizer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    linked = staged(link_tokens(docs, token_groups("text", TokenizerPair())).drop("text"), "links")
+    return score_links(linked, count_links(linked)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict, with the site ``rule`` or else the ``pattern`` that decided it."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    is_site, rule = F.col("is_site"), F.col("rule")
+    return judge_urls(pages, rule_table(spark, SITE_RULES)).select(
+        *["page_id", "host", "path", F.when(is_site, rule).alias("rule"), "verdict"],
+        F.when(~is_site, rule).alias("pattern"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source in each order, and the labelled texts among that.
+
+    They reject texts that are short (A), repetitive (B), shouting (C), marked up (D) or copies (E).
+    """
+    text, words = text_or_empty("text"), words_of("text")
+    n_words, n_distinct = (F.size(x).cast("bigint") for x in (words, F.array_distinct(words)))
+    capitals = F.regexp_replace(text, "[^A-Z]++", "")
+    n_capitals, n_characters = (F.length(x).cast("bigint") for x in (capitals, text))
+    filters = {
+        "A": n_words < 50,
+        "B": 100 * n_distinct < 65 * n_words,
+        "C": 100 * n_capitals > 5 * n_characters,
+        "D": text.rlike("[#$%&*|]"),
+    }
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    marks = labels.agg(*[F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")])
+    failures = find_failures(read_table(spark, data_dir), filters, copy_filter=True)
+    labelled = failures.join(marks, "doc_id", "left")
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_orders(labelled, [*filters, "E"], separator="", **losses).drop("filter")
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 
@@ -171,3 +219,59 @@ UNIGRAM_SCORES_SQL = f"""
     FROM tokens LEFT JOIN counts USING (token), totals
     GROUP BY ALL
 """
+
+SITE_RULES_SQL = f"""
+    WITH rules(rule_host, rule_path, verdict) AS (
+        VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+            ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+    ),
+    addresses AS (
+        SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+            translate(
+                regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                '{ascii_uppercase}', '{ascii_lowercase}'
+            ) AS host
+        FROM pages
+    )
+    SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
+    FROM addresses
+    LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+FILTER_INTERACTIONS_SQL = f"""
+    WITH RECURSIVE orders(letters) AS (
+        SELECT ''
+        UNION ALL
+        SELECT letters || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS t(letter)
+        WHERE NOT contains(letters, letter)
+    ),
+    docs AS (SELECT *, coalesce(text, '') AS body FROM ({_WORDS_SQL})),
+    judged AS (
+        SELECT coalesce(source, '') AS part,
+            doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+            doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+            concat(
+                if(len(words) < 50, 'A', ''),
+                if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+                if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+                if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+            ) AS failed
+        FROM docs
+    ),
+    trials AS (
+        SELECT *, letters[step] AS letter, contains(failed, letter) AS fails,
+            translate(failed, left(letters, step - 1), '') <> failed AS gone
+        FROM judged, orders, range(1, 6) AS t(step) WHERE length(letters) = 5
+    )
+    SELECT part, letters AS filter_order, step::INT AS step,
+        count(*) FILTER (NOT fails AND NOT gone) AS kept,
+        count(*) FILTER (fails AND NOT gone) AS removed,
+        count(*) FILTER (fails AND gone) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+        count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost,
+        (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+    FROM trials GROUP BY part, letters, step, letter
+"""
