@@ -1,4 +1,6 @@
+import itertools
 import os
+import time
 
 import pytest
 
@@ -47,6 +49,14 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 
+@pytest.fixture
+def backward_clock(monkeypatch):
+    """Python's clock shows a minute less each time that it is read."""
+    seconds = itertools.count(int(time.time()), -60)
+    monkeypatch.setattr(time, "time", lambda: float(next(seconds)))
+    monkeypatch.setattr(time, "time_ns", lambda: next(seconds) * 10**9)
+
+
 @pytest.fixture
 def slicing_session(spark, monkeypatch):
     """A session in which a key with more than seven rows is crowded, and cut into small slices."""

@@ -96,6 +96,11 @@ def test_a_sieve_loses_no_wanted_row_even_if_the_types_differ(spark):
     assert sorted(passing + others) == rows_of(rows)
 
 
+def test_a_sieve_of_a_million_keys_still_holds_the_others_back(spark):
+    sieve = KeySieve(spark.range(10**6), ["id"])
+    assert sieve.passing(spark.range(-100_000, 0)).count() < 200
+
+
 @pytest.mark.parametrize("threshold", ["-1", "10MB"])
 def test_one_long_request_grows_into_hours_in_many_tasks(spark, threshold):
     session = spark.newSession()

@@ -1,10 +1,13 @@
 """The yearly store and the partitioned tables under it."""
 
+import math
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.builders import (
     at,
@@ -15,18 +18,38 @@ from tests.builders import (
     month,
     month_pages,
     page,
+    plan_of,
     rows_of,
     series_rows,
     shuffled_rows,
     store_rows,
 )
+from tierseries.model import CATALOG_FILE_SCHEMA
 from tierseries.operators import pages
+from tierseries.operators.feed import changes_by_month
 from tierseries.operators.series import number_by_time
-from tierseries.plans.maintenance import merge_feed
+from tierseries.plans.maintenance import compact_store, merge_feed
+from tierseries.sources import partitioned
 from tierseries.sources.partitioned import Layout, PartitionedTable
-from tierseries.sources.store import HourlyStore
+from tierseries.sources.store import MAX_GROWTH, HourlyStore
+from tierseries.sources.warehouse import Warehouse
 
-HOUR, STORED_AT = "2024-01-05 00:00", "2024-01-10"
+HOUR, STORED_AT, JANUARY = "2024-01-05 00:00", "2024-01-10", month("2024-01")
+VALUES = Layout("id bigint, day date, value int", ("id", "day"), dated_by="day", by_month=True)
+
+# Feed batches and pages with one fetch time, by id and in order of arrival, and the one that wins.
+TIES = {
+    "f9 p5 - -": "p5",
+    "- p5 f2 -": "f2",
+    "f9 p5 f9 -": "p5",
+    "f9 p5 f2 -": "p5",
+    "f2 p5 f9 -": "f9",
+    "f2 p5 f9 p5": "f9",
+    "f2 p5 f9 p4": "f9",
+    "f2 p5 f9 p6": "p6",
+    "f9 - f2 -": "f9",
+    "- p5 - p4": "p5",
+}
 
 # The stored value, tier and fetch time; the delivered value, fetch time and tier; the outcome.
 MERGES = [
@@ -70,18 +93,126 @@ def test_replaying_an_old_piece_of_the_feed_changes_nothing(spark, warehouse):
         assert rows_of(warehouse.store.readings(), "ts", "value_nt") == [(at("2024-01-02"), 2)]
 
 
-@pytest.mark.parametrize("arrivals", ["feed page", "page feed", "feed page feed"])
-@pytest.mark.parametrize("compacts", [False, True])
-def test_a_tie_between_sources_goes_to_the_incoming_row(spark, warehouse, arrivals, compacts):
-    store, fetched = warehouse.store, page(5, month("2024-01"), {at(HOUR): -7}, fetched=STORED_AT)
-    for batch_id, source in zip([900, 2, 900], arrivals.split()):
-        if source == "feed":
-            merge_feed(feed_rows(spark, delivery(batch_id, HOUR, -1, STORED_AT)), store)
+def merge_tied(spark, store, arrivals):
+    """For each series, merge ``f<id>`` from the feed or ``p<id>``, a page that deletes the hour."""
+    tied, batches, fetches = "2024-02-02", [], []
+    for series, name in arrivals.items():
+        number = int(name[1:])
+        if name.startswith("f"):
+            batches.append(delivery(1000 * series + number, HOUR, number, tied, series=series))
         else:
-            store.upsert(pages.store_updates(pages.sound_pages(month_pages(spark, fetched))))
+            fetches.append(page(1000 * series + number, JANUARY, {}, fetched=tied, series=series))
+    if batches:
+        store.merge_feed(feed_rows(spark, *batches))
+    if fetches:
+        store.merge_pages(pages.sound_pages(month_pages(spark, *fetches)), one_per_month=True)
+
+
+@pytest.mark.parametrize("compacts", [False, True])
+def test_a_new_delivery_wins_a_tie_and_a_replay_does_not(spark, warehouse, compacts):
+    for step in range(4):
+        store = HourlyStore(spark, warehouse.store.table.path)
+        arrivals = {n: order.split()[step] for n, order in enumerate(TIES)}
+        merge_tied(spark, store, {n: name for n, name in arrivals.items() if name != "-"})
         if compacts:
             store.table.compact()
-    assert rows_of(store.table.read(), "source") == [(source,)]
+    winners = rows_of(store.table.read().where(f"ts = '{HOUR}'"), "delivery_id", "source")
+    assert [f"{source[0]}{number % 1000}" for number, source in winners] == list(TIES.values())
+
+
+@pytest.mark.parametrize("lost", ["store", "page"])
+def test_a_merge_that_lost_one_of_its_writes_is_repeated(spark, warehouse, monkeypatch, lost):
+    store, merge = warehouse.store, PartitionedTable.merge
+
+    def lose_one(table, rows):
+        if table.path.endswith(lost):
+            raise ConnectionError
+        merge(table, rows)
+
+    merge_tied(spark, store, {1: "f9"})
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(PartitionedTable, "merge", lose_one)
+        merge_tied(spark, store, {1: "p5"})
+    for name in ("p5", "f9"):
+        merge_tied(spark, store, {1: name})
+    assert store.readings().isEmpty()
+
+
+def test_the_last_merge_wins_while_the_clock_runs_backwards(spark, tmp_path, backward_clock):
+    for value in range(4):
+        table = PartitionedTable(spark, str(tmp_path / "table"), VALUES)
+        table.merge(frame(spark, VALUES.schema, [(1, JANUARY, -value)]))
+        assert rows_of(table.read(), "value") == [(-value,)]
+
+
+def test_a_million_changed_series_in_one_month_shuffle_no_row_of_another(spark, tmp_path):
+    def rows(n_series, first_day, value):
+        return spark.range(n_series).selectExpr("id", f"DATE '{first_day}' day", f"{value} value")
+
+    table, n_busy = PartitionedTable(spark, str(tmp_path / "table"), VALUES), 2**20 + 1
+    table.overwrite(rows(300_000, "2024-02-01", 0).union(rows(300_000, "2024-03-01", 0)))
+    table.merge(rows(n_busy, "2024-01-01", 1).union(rows(10, "2024-02-01", 1)))
+
+    totals = table.read().groupBy("day").agg(F.count("*"), F.sum("value"))
+    assert shuffled_rows(totals) == pytest.approx(n_busy, rel=0.005)
+    assert [row[1:] for row in rows_of(totals)] == [(n_busy, n_busy), (300_000, 10), (300_000, 0)]
+    others = table.read().where("day >= '2024-02-01'").agg(F.sum("value"))
+    assert 20 <= shuffled_rows(others) < 40
+
+
+def test_a_settled_store_is_read_by_one_plain_scan(spark, warehouse):
+    warehouse.store.replace_years(store_rows(spark, new_years(1)))
+    warehouse.store.merge_feed(feed_rows(spark, delivery(1, HOUR, 5, STORED_AT)))
+    plan = plan_of(warehouse.store.readings_between(date(2021, 1, 1), date(2023, 12, 31)))
+    assert plan.count(") Scan parquet") == 1 and "Exchange" not in plan
+
+
+def test_repeated_merges_keep_each_month_within_twice_its_hours(spark, warehouse):
+    store, start = warehouse.store, at("2024-01-31")
+    store.replace_years(store_rows(spark, series_rows(start, [1] * 48)))
+    settled = data_files(store.table.path)
+    hours = [f"2024-01-31 {hour:02}:00" for hour in range(20)] + ["2024-02-01"]
+    for _ in range(4):
+        merge_feed(feed_rows(spark, *[delivery(1, ts, 5, "2024-03-01") for ts in hours]), store)
+        sizes = rows_of(spark.read.parquet(store.table.path).groupBy("month").count(), "count")
+        assert max(sizes) <= (MAX_GROWTH * 24,)
+    (untouched,) = settled & data_files(store.table.path)
+    assert "month=2" in untouched
+    assert rows_of(store.readings().groupBy("value_nt").count()) == [(1, 27), (5, 21)]
+
+
+def test_many_small_merges_are_compacted_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_CHANGES", 2)
+    table, n_files = PartitionedTable(spark, str(tmp_path / "table"), VALUES), []
+    for key in range(3):
+        table.merge(frame(spark, VALUES.schema, [(key, JANUARY, 0)]))
+        table.compact_overgrown(math.inf)
+        n_files.append(len(data_files(str(tmp_path))))
+    assert n_files == [1, 2, 1] and table.read().count() == 3
+
+
+def test_a_report_of_changes_shuffles_no_hour_of_an_untouched_month(spark, warehouse):
+    store = warehouse.store
+    rows = [row for n in range(3) for row in series_rows(at("2024-01-31"), [1] * 600, series=n)]
+    store.replace_years(store_rows(spark, rows))
+    store.merge_feed(feed_rows(spark, delivery(1, "2024-01-31", 2, "2024-03-01")))
+    start = store.table.last_change()
+    changes = {"2024-01-30": 3, "2024-01-31": 2, "2024-01-31 01:00": None, "2024-01-31 02:00": 4}
+    store.merge_feed(feed_rows(spark, *[delivery(2, *x, "2024-03-02") for x in changes.items()]))
+
+    report = changes_by_month(store.table.read_against(start))
+    assert shuffled_rows(report) < 24 + 5 + 20
+    assert rows_of(report.where("n_from_feed > 0")) == [(1, JANUARY, 21, 3, 0, 30, 1, 1, 1)]
+
+
+def test_a_path_is_never_read_as_a_pattern(spark, tmp_path):
+    for value, name in enumerate(["w1", "w[1]", "w*", "{w1,x}"]):
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        for _ in range(2):
+            warehouse.store.replace_years(store_rows(spark, new_years(value, value)))
+        warehouse.catalog.write_entries(frame(spark, CATALOG_FILE_SCHEMA, [(value, "F", "", "")]))
+        assert rows_of(warehouse.store.readings(), "value_nt") == [(value,)] * 3
+        assert rows_of(warehouse.catalog.read_entries(), "series_id") == [(value,)]
 
 
 def test_a_one_row_merge_rewrites_nothing_and_shuffles_no_other_series(spark, warehouse):
@@ -131,20 +262,39 @@ def test_an_absent_store_reads_as_empty_and_is_not_created(warehouse):
     assert not Path(warehouse.root).exists()
 
 
-def test_an_overwrite_that_died_while_swapping_folders_is_finished_once(spark, tmp_path):
-    store = HourlyStore(spark, str(tmp_path / "store"))
+@pytest.mark.parametrize("dying_mode", ["append", "overwrite"])
+def test_a_compaction_that_died_loses_no_row(spark, tmp_path, monkeypatch, dying_mode):
+    store, write = HourlyStore(spark, str(tmp_path / "store")), DataFrameWriter.parquet
+    store.replace_years(store_rows(spark, new_years(1)))
+    store.merge_feed(feed_rows(spark, delivery(1, "2022-01-02", 2, "2024-01-01")))
+
+    def die(writer, path, mode):
+        if mode != dying_mode:
+            return write(writer, path, mode=mode)
+        if mode == "overwrite":
+            (tmp_path / "store/year=2022/month=1").rename(tmp_path / "half-swapped")
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(DataFrameWriter, "parquet", die)
+        store.table.compact()
+    if dying_mode == "overwrite":
+        with pytest.raises(RuntimeError, match="unfinished"):
+            store.readings()
+
+    for batch_id in (3, 4):
+        store.merge_feed(feed_rows(spark, delivery(batch_id, f"2022-01-0{batch_id}", 5, HOUR)))
+    assert [row[2] for row in rows_of(compact_store(spark, store.table.path))] == [1, 1, 2, 5, 5, 1]
+
+
+def test_compacting_keeps_deletions_and_then_rewrites_nothing(spark, warehouse):
+    store, path = warehouse.store, warehouse.store.table.path
     store.replace_years(store_rows(spark, new_years(1)))
-    HourlyStore(spark, str(tmp_path / "next")).replace_years(store_rows(spark, new_years(1, 2)[1:]))
-    staging = (tmp_path / "next").rename(tmp_path / "store/.spark-staging-killed")
-    (staging / "_SUCCESS").touch()
-    for half_removed in (tmp_path / "store/year=2022/month=1").iterdir():
-        half_removed.unlink()
-
-    with pytest.raises(RuntimeError, match="unfinished"):
-        store.readings()
-    for batch_id, ts in enumerate(["2022-05-01", "2021-05-01"]):
-        merge_feed(feed_rows(spark, delivery(batch_id, ts, 5, "2024-01-01")), store)
-    assert [row[2] for row in rows_of(store.readings())] == [1, 5, 2, 5, 2]
+    store.merge_feed(feed_rows(spark, delivery(1, "2022-01-01", 9999, HOUR)))
+    assert [row[2] for row in rows_of(compact_store(spark, path))] == [1, None, 1]
+    files = data_files(warehouse.root)
+    compact_store(spark, path)
+    assert data_files(warehouse.root) == files and not any(Path(f"{path}-staging").iterdir())
 
 
 def test_appending_adds_each_key_once_even_if_part_of_it_is_null(spark, tmp_path):

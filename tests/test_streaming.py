@@ -10,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import (
+    arrow_table,
     at,
     data_files,
     delivery,
     feed_rows,
+    index_page,
     month,
     month_pages,
     page,
@@ -192,6 +194,7 @@ def test_a_batch_for_one_series_rewrites_no_file_and_adds_only_that_series(spark
 
 def test_storms_survive_when_other_groups_pass_the_sieve(warehouse, revise, monkeypatch):
     monkeypatch.setattr(sizing, "_SIEVE_CLASSES", 1)
+    monkeypatch.setattr(sizing, "_SIEVE_MARKS", 0)
     job = StormCatalog(warehouse)
     revise(job, {"2024-01-05": -60})
     assert [row[3] for row in revise(job, {"2024-02-05": -70})] == [-60, -70]
@@ -205,10 +208,42 @@ def test_a_restart_does_not_scan_the_store_again(spark, warehouse):
     assert rows_of(job.result(), "status", "min_nt") == [("partial", -60)]
 
 
-def test_following_takes_a_backlog_in_batches_and_compacts(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(stream_job, "BATCHES_PER_COMPACTION", 3)
+@pytest.mark.parametrize("name", list(JOBS)[:6])
+def test_restarts_with_the_clock_set_back_give_the_same_rows(spark, tmp_path, backward_clock, name):
+    set_up, tables = JOBS[name]
+    arrivals = {
+        "hourly_feed": [delivery(n, "2024-01-01", -60 - n, "2024-03-01") for n in range(3)],
+        "month_pages": [page(n, month("2024-01"), n) for n in range(3)],
+        "index_pages": [index_page(n, "F", []) for n in range(3)],
+    }
+
+    def catch_up(folder):
+        job = set_up(Warehouse(spark, str(tmp_path / folder)))
+        job.catch_up(*[read_inbox(spark, str(tmp_path / x), SCHEMAS[x]) for x in tables])
+        return job
+
+    for n in range(3):
+        for table in tables:
+            (tmp_path / table).mkdir(exist_ok=True)
+            rows = arrow_table(SCHEMAS[table], arrivals[table][n : n + 1])
+            pq.write_table(rows, tmp_path / table / f"{n}.parquet")
+        restarted = catch_up("restarted")
+    assert rows_of(restarted.result()) == rows_of(catch_up("at-once").result()) != []
+
+
+def test_a_view_is_compacted_every_so_many_batches(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_job, "BATCHES_PER_COMPACTION", 2)
+    job, inbox = DailySummary(warehouse), str(tmp_path / "inbox")
+    for n in range(2):
+        rows = feed_rows(spark, delivery(n, "2024-01-01", n, "2024-03-01"))
+        rows.write.parquet(inbox, mode="append")
+        job.catch_up(read_inbox(spark, inbox, SCHEMAS["hourly_feed"]))
+    assert rows_of(spark.read.parquet(job.days.path), "min_nt", "change_no") == [(1, 0)]
+
+
+def test_following_takes_a_backlog_in_batches_and_compacts(spark, warehouse, tmp_path):
     root = tmp_path / "landing"
-    fetches = [page(n, month("2024-01"), n) for n in (1, 2)]
+    fetches = [page(n, month("2024-01"), n) for n in range(3)]
     landing.land_pages(month_pages(spark, *fetches), str(root))
     (root / "stray.html").write_text("made-up page that is in the wrong place")
     main(["follow", "--warehouse", warehouse.root, "--batch-bytes", "10", str(root)])

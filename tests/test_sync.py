@@ -165,7 +165,7 @@ def test_a_sync_that_stopped_midway_can_be_started_again(spark, warehouse, monke
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(HourlyStore, "upsert", lose_the_cluster)
+        patch.setattr(HourlyStore, "merge_pages", lose_the_cluster)
         sync(typed, warehouse, publisher, TODAY)
     run = sync(typed, Warehouse(spark, warehouse.root), publisher, TODAY)
 

@@ -13,6 +13,7 @@ from tierseries.plans.collector import Collector, one_source, parse_range
 from tierseries.queries.registry import QUERIES
 from tierseries.session import build_session
 from tierseries.sources.landing import stream_landed_pages
+from tierseries.sources.tables import Tables
 from tierseries.sources.text_files import DEFAULT_PREFIX
 from tierseries.sources.transfer import FetchPolicy
 from tierseries.sources.warehouse import Warehouse
@@ -82,6 +83,12 @@ def _merge_feed(spark: SparkSession, arguments: Namespace) -> None:
     maintenance.merge_feed(delivered, _warehouse(spark, arguments).store)
 
 
+def _merge_pages(spark: SparkSession, arguments: Namespace) -> None:
+    """merge the month pages in a folder of archive tables into the store"""
+    archive = Tables(spark, arguments.path).read("month_pages")
+    maintenance.merge_archive(archive, _warehouse(spark, arguments).store)
+
+
 def _import_years(spark: SparkSession, arguments: Namespace) -> None:
     """replace years of the store from a folder of text files"""
     warehouse = _warehouse(spark, arguments)
@@ -107,7 +114,7 @@ def _mirror(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, arguments: Namespace) -> None:
-    """rewrite the months that merges have added to, which makes reading them cheaper"""
+    """rewrite the months that merges have added to, so that any tool reads one row per hour"""
     _warehouse(spark, arguments).store.table.compact()
 
 
@@ -195,6 +202,7 @@ def _parser() -> ArgumentParser:
     add("stale", _stale, stored, published, ranged)
     add("chart", _chart, stored, offline, ranged)
     add("merge-feed", _merge_feed, stored, located)
+    add("merge-pages", _merge_pages, stored, located)
     importer = add("import-years", _import_years, stored, located)
     importer.add_argument("--series-id", type=int, help="the folder is flat and holds this series")
     add("export-years", _export_years, stored, located)

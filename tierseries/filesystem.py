@@ -1,16 +1,34 @@
 """Small metadata operations on any file system that the session can reach."""
 
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The pattern that matches only this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, reached through Hadoop's file system layer with the session's settings."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.path}/{name}")
+
+    def beside(self, label: str) -> "Location":
+        """The neighbour that is named ``<this name>-<label>``."""
+        return Location(self._spark, f"{self._files.makeQualified(self._path)}-{label}")
+
     def uri(self) -> str:
         """The absolute address, with its scheme."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
@@ -18,9 +36,11 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def matches(self) -> list[str]:
-        """The paths that this one matches when read as a glob pattern."""
-        return [found.getPath().toString() for found in self._files.globStatus(self._path) or []]
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, both taken from this folder on."""
+        whole = Location(self._spark, f"{literal_path(self.path)}/{pattern}")
+        paths = [found.getPath().toString() for found in self._files.globStatus(whole._path) or []]
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
     def move_to(self, target: "Location") -> None:
         """Rename to a place that is still free."""
@@ -33,7 +53,44 @@ class Location:
 
     def create_temporary_folder(self) -> None:
         """Make a new folder that is removed again when the application ends."""
+        self._create_new_folder()
+        self._files.deleteOnExit(self._path)
+
+    @contextmanager
+    def kept_on_failure(self) -> Iterator[str]:
+        """Make a new folder for a block, and remove it again unless the block fails."""
+        self._create_new_folder()
+        yield self.path
+        self._files.delete(self._path, True)
+
+    def _create_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self.uri())
         self.create_folder()
-        self._files.deleteOnExit(self._path)
+
+
+class ReplaceableFolder:
+    """A folder that is only ever replaced whole. Its earlier states stay in ``<path>-history``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._current = Location(spark, path)
+        self._history = self._current.beside("history")
+
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """A free path to write at, which takes the folder's place unless the block fails."""
+        draft = self._history / f"draft-{uuid.uuid4().hex}"
+        yield draft.path
+        if self._current.exists():
+            self._current.move_to(self._history / f"replaced-{self._n_replaced() + 1}")
+        draft.move_to(self._current)
+
+    def latest(self) -> Location:
+        """The folder, or its last state if a run was killed between the two moves."""
+        if self._current.exists() or not (number := self._n_replaced()):
+            return self._current
+        return self._history / f"replaced-{number}"
+
+    def _n_replaced(self) -> int:
+        names = self._history.find("replaced-*")
+        return max((int(name.removeprefix("replaced-")) for name in names), default=0)

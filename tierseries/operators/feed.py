@@ -56,21 +56,24 @@ def change_log(stored: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def changes_by_month(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per series and month, where the readings ``after`` came from and how they differ."""
-    old = before.select(*HOUR_KEY, F.struct("value_nt", "tier").alias("old"))
-    new = after.withColumn("new", F.struct("value_nt", "tier"))
+def changes_by_month(hours: DataFrame) -> DataFrame:
+    """Per series and month, where the readings came from and how they differ from ``before``.
+
+    ``hours`` are store rows, deleted ones included, each with its hour's earlier row or null.
+    """
+    has, had = has_reading(), F.isnotnull("before.value_nt")
+    differs = F.struct("value_nt", "tier") != F.struct("before.value_nt", "before.tier")
     return (
-        old.join(new, list(HOUR_KEY), "full")
+        hours.where(has | had)
         .groupBy("series_id", month_of("ts").alias("month_start"))
         .agg(
-            F.count_if(has_reading() & F.isnull("source")).alias("n_from_store"),
-            F.count_if(F.col("source") == FROM_FEED).alias("n_from_feed"),
-            F.count_if(F.col("source") == FROM_PAGE).alias("n_from_pages"),
+            F.count_if(has & F.isnull("source")).alias("n_from_store"),
+            F.count_if(has & (F.col("source") == FROM_FEED)).alias("n_from_feed"),
+            F.count_if(has & (F.col("source") == FROM_PAGE)).alias("n_from_pages"),
             F.sum("value_nt").alias("value_sum"),
-            F.count_if(F.isnull("old")).alias("n_inserted"),
-            F.count_if(F.col("old") != F.col("new")).alias("n_updated"),
-            F.count_if(F.isnull("new")).alias("n_deleted"),
+            F.count_if(~had).alias("n_inserted"),
+            F.count_if(has & had & differs).alias("n_updated"),
+            F.count_if(~has).alias("n_deleted"),
         )
     )
 

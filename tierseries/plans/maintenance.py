@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierseries.model import CURRENT_FILE, LAST_FILE
-from tierseries.operators import feed, pages, saved_files
+from tierseries.filesystem import literal_path
+from tierseries.model import CURRENT_FILE, HOURLY_STORE_SCHEMA, LAST_FILE
+from tierseries.operators import pages, saved_files
 from tierseries.operators.archive import page_fates, with_recovery
 from tierseries.operators.catalog import render_catalog_files
 from tierseries.operators.summaries import describe_years
@@ -20,7 +21,25 @@ from tierseries.sources.warehouse import Warehouse
 
 def merge_feed(delivered: DataFrame, store: HourlyStore) -> None:
     """Merge delivered hours: newer rows replace older ones, and withdrawals delete readings."""
-    store.upsert(feed.store_updates(delivered))
+    store.merge_feed(delivered)
+    store.tidy()
+
+
+def merge_archive(archive: DataFrame, store: HourlyStore) -> None:
+    """Merge every sound page of an archive, such as a mirror's, on the same terms as the feed."""
+    store.merge_pages(checkpointed(pages.sound_pages(archive)))
+    store.tidy()
+
+
+def compact_store(spark: SparkSession, path: str) -> DataFrame:
+    """Settle the store at ``path``, and return its files as any Parquet reader sees them.
+
+    They hold one row per series and hour, in which a null value is a deletion. Months that were
+    settled already keep their files, and a compaction that stopped is completed first.
+    """
+    HourlyStore(spark, path).table.compact()
+    files = spark.read.schema(HOURLY_STORE_SCHEMA)
+    return files.parquet(literal_path(path), recursiveFileLookup=True)
 
 
 def quarantine(archive: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -20,11 +20,10 @@ from tierseries.operators.catalog import (
 )
 from tierseries.operators.feed import changes_by_month
 from tierseries.operators.manifest import months_to_refresh, years_to_check
-from tierseries.operators.series import drop_missing, keep_last
+from tierseries.operators.series import keep_last
 from tierseries.operators.summaries import describe_years
 from tierseries.overlap import side_by_side
-from tierseries.plans.maintenance import merge_feed
-from tierseries.scratch import checkpointed
+from tierseries.scratch import checkpointed, staged
 from tierseries.sizing import fan_out
 from tierseries.sources.catalog_file import CatalogFile
 from tierseries.sources.publishers import Publisher
@@ -62,37 +61,26 @@ def sync(typed: DataFrame, warehouse: Warehouse, publisher: Publisher, today: da
     Invalid requests, failed index pages, and month pages that are absent or unsound go to the
     warehouse's rejects tables and stop nothing.
     """
-    spark, store = warehouse.spark, warehouse.store
-    checked = checkpointed(requests.validate_requests(typed))
-    valid = checked.where(requests.is_valid())
-    side_by_side(
-        spark,
-        lambda: warehouse.rejected_requests.append_new(checked.where(~requests.is_valid())),
-        lambda: take_in_indexes(publisher.index_pages(valid, today), warehouse),
-    )
-
-    store.table.recover()
-    answers = _ask(publisher, checkpointed(plan_refresh(valid, warehouse, today)), today)
-    side_by_side(
-        spark,
-        lambda: warehouse.reject_unsound(answers),
-        lambda: store.upsert(pages.store_updates(pages.keep_sound(answers))),
-    )
-    publisher.finish_run()
-    return SyncRun(warehouse, valid, answers)
+    run = _fetch_and_merge(typed, warehouse, publisher, today)
+    warehouse.store.tidy()
+    return run
 
 
 def nightly_update(
     delivered: DataFrame, typed: DataFrame, warehouse: Warehouse, publisher: Publisher, today: date
 ) -> DataFrame:
-    """Merge the feed, fetch what the requests still need, and report the changes by month."""
+    """Merge the feed, fetch what the requests still need, and report the changes by month.
+
+    The report is made before the store is tidied, while it still holds what this run replaced.
+    """
     store = warehouse.store
     store.table.recover()
-    # Merges only add files, so this goes on showing the store as it is now.
-    before = store.readings()
-    merge_feed(delivered, store)
-    sync(typed, warehouse, publisher, today)
-    return changes_by_month(before, drop_missing(store.table.read()))
+    start = store.table.last_change()
+    store.merge_feed(delivered)
+    _fetch_and_merge(typed, warehouse, publisher, today)
+    report = staged(changes_by_month(store.table.read_against(start)), "changes")
+    store.tidy()
+    return report
 
 
 def take_in_indexes(index_pages: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -146,6 +134,29 @@ def explain_backlog(planned: DataFrame, publisher: Publisher, today: date) -> Da
     return planned.join(answers, list(PAGE_KEY)).select(*PAGE_KEY, cause.alias("cause"))
 
 
+def _fetch_and_merge(
+    typed: DataFrame, warehouse: Warehouse, publisher: Publisher, today: date
+) -> SyncRun:
+    spark, store = warehouse.spark, warehouse.store
+    checked = checkpointed(requests.validate_requests(typed))
+    valid = checked.where(requests.is_valid())
+    side_by_side(
+        spark,
+        lambda: warehouse.rejected_requests.append_new(checked.where(~requests.is_valid())),
+        lambda: take_in_indexes(publisher.index_pages(valid, today), warehouse),
+    )
+
+    store.table.recover()
+    answers = _ask(publisher, checkpointed(plan_refresh(valid, warehouse, today)), today)
+    side_by_side(
+        spark,
+        lambda: warehouse.reject_unsound(answers),
+        lambda: store.merge_pages(pages.keep_sound(answers), one_per_month=True),
+    )
+    publisher.finish_run()
+    return SyncRun(warehouse, valid, answers)
+
+
 def _ask(publisher: Publisher, planned: DataFrame, today: date) -> DataFrame:
     answers = pages.inspect_pages(publisher.month_pages(planned, today))
     reason = F.when(F.isnull("fetch_id"), NO_PAGE).otherwise(F.col("reason"))

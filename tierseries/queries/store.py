@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tierseries.model import HOUR_KEY
 from tierseries.operators import saved_files
 from tierseries.operators.catalog import usable_catalog
+from tierseries.operators.pages import sound_pages
 from tierseries.operators.series import number_by_time
 from tierseries.plans import maintenance
 from tierseries.queries.snapshot import loaded_warehouse, new_warehouse
-from tierseries.queries.terms import PAGES, READINGS, SAVED_CATALOG, SAVED_FILES, statement
-from tierseries.scratch import scratch_path
+from tierseries.queries.terms import FEED, PAGES, READINGS, SAVED_CATALOG, SAVED_FILES, statement
+from tierseries.scratch import checkpointed, scratch_path
 from tierseries.sources import text_files
 from tierseries.sources.tables import Tables
 
@@ -37,6 +38,29 @@ FROM readings WHERE ts::DATE BETWEEN '2023-12-15' AND '2024-03-01'
 )
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, the pages and the feed again, compact, and return every row of the files."""
+    tables = Tables(spark, data_dir)
+    store = loaded_warehouse(tables).store
+    store.merge_feed(tables.read("hourly_feed"))
+    store.merge_pages(checkpointed(sound_pages(tables.read("month_pages"))))
+    store.merge_feed(tables.read("hourly_feed"))
+    return maintenance.compact_store(spark, store.table.path)
+
+
+COMPACT_STORE_SQL = statement(
+    FEED,
+    PAGES,
+    """
+SELECT series_id, ts, value_nt, tier, fetched_at
+FROM (FROM hourly_store UNION ALL BY NAME FROM deliveries
+      UNION ALL BY NAME FROM page_hours WHERE closed OR value_nt IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY series_id, ts
+  ORDER BY fetched_at DESC NULLS LAST, fetch_id DESC NULLS LAST, batch_id DESC NULLS LAST) = 1
+""",
+)
+
+
 def rebuild_best_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store made from the page archive alone, each month in the best tier ever fetched."""
     tables = Tables(spark, data_dir)

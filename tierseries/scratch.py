@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierseries.filesystem import Location
+from tierseries.filesystem import Location, literal_path
 from tierseries.session import is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -44,7 +44,7 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now into a Parquet table, of which Spark then knows the true size."""
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def _own_folder(spark: SparkSession) -> str:

@@ -18,6 +18,7 @@ _BYTES_PER_FIELD = 16
 _FIXED_WIDTH = (BooleanType, NumericType, DateType, TimestampNTZType)
 _SAMPLED_ROWS_PER_SHARE = 100
 _SIEVE_CLASSES = 2**20
+_SIEVE_MARKS = 4
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -31,11 +32,17 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits else rows.hint("merge")
 
 
+def max_broadcast_keys(spark: SparkSession) -> int:
+    """How many hashes of keys may be broadcast: a fixed number, or none if broadcasts are off."""
+    return _SIEVE_CLASSES if _broadcast_threshold(spark) > 0 else 0
+
+
 class KeySieve:
     """Tells rows that may share ``keys`` with ``wanted`` from those that cannot, with no shuffle.
 
-    Keys are hashed into a fixed number of classes, and only the set of wanted classes is broadcast,
-    so its size is bounded however many keys there are. Rows with equal keys always stay together.
+    It is a blocked Bloom filter: a key's hash picks one of a fixed number of classes, and a few
+    marks among that class's 64 bits. Only those words are broadcast, so their size is bounded.
+    With a million wanted keys, about one other in a thousand passes. Equal keys stay together.
     """
 
     def __init__(self, wanted: DataFrame, keys: Sequence[ColumnOrName]):
@@ -53,11 +60,20 @@ class KeySieve:
         """A hash depends on the type, so the wanted keys take the types that they have in rows."""
         fields = rows.select(*self._keys).schema
         alike = [key.try_cast(field.dataType) for key, field in zip(self._keys, fields)]
-        own, wanted = (F.pmod(F.xxhash64(*x), F.lit(_SIEVE_CLASSES)) for x in (self._keys, alike))
-        classes = self._wanted.select(wanted.alias("wanted_class")).distinct()
-        if _broadcast_threshold(rows.sparkSession) > 0:
-            classes = F.broadcast(classes)
-        return rows.join(classes, own == F.col("wanted_class"), how)
+        own_class = F.pmod("key_hash", F.lit(_SIEVE_CLASSES))
+        # A shift uses only the lowest six bits of its distance.
+        bits = [f"shiftleft(1L, int(key_hash >> {58 - 6 * n}))" for n in range(_SIEVE_MARKS)]
+        marks = F.expr(" | ".join(["0L", *bits]))
+        words = (
+            self._wanted.select(F.xxhash64(*alike).alias("key_hash"))
+            .groupBy(own_class.alias("wanted_class"))
+            .agg(F.bitwise_not(F.bit_or(marks)).alias("unmarked"))
+        )
+        if max_broadcast_keys(rows.sparkSession):
+            words = F.broadcast(words)
+        fits = (own_class == F.col("wanted_class")) & (marks.bitwiseAND(F.col("unmarked")) == 0)
+        hashed = rows.withColumn("key_hash", F.xxhash64(*self._keys))
+        return hashed.join(words, fits, how).drop("key_hash")
 
 
 def crowded_keys(

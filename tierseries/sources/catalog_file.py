@@ -1,12 +1,9 @@
 """The tier catalog on disk: comma-separated text with a header, and months as ``YYYY-MM``."""
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierseries.filesystem import Location
+from tierseries.filesystem import ReplaceableFolder, literal_path
 from tierseries.model import CATALOG_FILE_SCHEMA
 from tierseries.operators.catalog import catalog_entries, usable_catalog
 
@@ -25,10 +22,10 @@ class CatalogFile:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._history = f"{path.rstrip('/')}-history"
+        self._folder = ReplaceableFolder(spark, path)
 
     def exists(self) -> bool:
-        return Location(self.spark, self._latest()).exists()
+        return self._folder.latest().exists()
 
     def read(self) -> DataFrame:
         """The undamaged entries, as a typed catalog. One that does not exist yet is empty."""
@@ -43,25 +40,13 @@ class CatalogFile:
     def read_entries(self, series_id: int | None = None) -> DataFrame:
         """The entries as text. Give ``series_id`` for a one-series file that lacks that column."""
         reader = self.spark.read.options(multiLine=True, **_CSV_OPTIONS)
+        path = literal_path(self._folder.latest().path)
         if series_id is None:
-            return reader.csv(self._latest(), CATALOG_FILE_SCHEMA)
-        entries = reader.csv(self._latest(), CATALOG_FILE_SCHEMA.removeprefix("series_id bigint, "))
+            return reader.csv(path, CATALOG_FILE_SCHEMA)
+        entries = reader.csv(path, CATALOG_FILE_SCHEMA.removeprefix("series_id bigint, "))
         return entries.select(F.lit(series_id).cast("bigint").alias("series_id"), "*")
 
     def write_entries(self, entries: DataFrame) -> None:
-        """Replace the file with entries that are text already.
-
-        They are written beside it first, so a failed write leaves the catalog as it was. The
-        replaced one moves to the history, and stands in if a run is killed between the two moves.
-        """
-        draft = f"{self._history}/draft-{uuid.uuid4().hex}"
-        entries.write.options(**_CSV_OPTIONS).csv(draft)
-        current = Location(self.spark, self.path)
-        if current.exists():
-            current.move_to(Location(self.spark, f"{self._history}/replaced-{time.time_ns()}"))
-        Location(self.spark, draft).move_to(current)
-
-    def _latest(self) -> str:
-        if Location(self.spark, self.path).exists():
-            return self.path
-        return max(Location(self.spark, f"{self._history}/replaced-*").matches(), default=self.path)
+        """Replace the file with entries that are text already. A failed write changes nothing."""
+        with self._folder.replacement() as draft:
+            entries.write.options(**_CSV_OPTIONS).csv(draft)

@@ -1,24 +1,32 @@
 """Keyed Parquet tables in folders by date, changed by appending.
 
-A merge appends its rows with a rising ``change_no`` and rewrites nothing, so it costs what changed.
-A read picks each key's winning version, and shuffles only the groups that have been changed.
-:meth:`PartitionedTable.compact` does that for good, now and then. Every write can be repeated
-without harm, which makes restarts and replayed stream batches safe. A table has a single writer.
+A merge appends its rows as files named ``change-<number>-...`` and rewrites nothing, so it costs
+what changed. Its number is one more than any in the table; no clock has a say. A read scans the
+folders without such files as they are, and shuffles only the changed groups of the others.
+Compacting a folder makes that choice for good. Every write can be repeated without harm, which
+makes restarts and replayed stream batches safe. A table has a single writer.
 """
 
-import time
+import re
+import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierseries.filesystem import Location
-from tierseries.functions.columns import ColumnOrName, as_column
+from tierseries.filesystem import Location, literal_path
+from tierseries.functions.columns import ColumnOrName
 from tierseries.functions.times import month_of
-from tierseries.sizing import KeySieve
+from tierseries.sizing import KeySieve, max_broadcast_keys
+
+# A folder is compacted once it holds the files of so many merges, however small they are.
+MAX_CHANGES = 32
 
 # The ``change_no`` of rows that were their key's only version when they were written.
 _SETTLED = 0
@@ -29,6 +37,7 @@ _WRITE_OPTIONS = {
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary#ts": "false",
 }
+_FILE_NAME_OPTION = "mapreduce.output.basename"
 
 Period = Callable[[str], Column]
 
@@ -63,32 +72,43 @@ class PartitionedTable:
         self.path = path
         self.layout = layout
         self._schema = StructType.fromDDL(layout.schema)
-        dated = layout.dated_by or F.lit(None).cast("date")
-        parts = {"year": F.year, "month": F.month} if layout.by_month else {"year": F.year}
-        self._levels = {name: F.zeroifnull(part(dated)) for name, part in parts.items()}
+        self._levels = ("year", "month") if layout.by_month else ("year",)
 
     def exists(self) -> bool:
         return bool(self.years())
 
     def years(self) -> set[int]:
         """The years that have a folder."""
-        folders = Location(self.spark, f"{self.path}/year=*").matches()
-        return {int(folder.rpartition("=")[2]) for folder in folders}
+        return {int(name.removeprefix("year=")) for name in self._folder.find("year=*")}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall in, among the years that the table has."""
-        placed = rows.select(*[column.alias(name) for name, column in self._levels.items()])
-        found = placed.where(F.col("year").isin(self.years())).distinct()
-        return {Partition(**row.asDict()) for row in found.collect()}
+        if not (years := self.years()):
+            return set()
+        placed = self._placed(rows).select(*self._levels).where(F.col("year").isin(years))
+        return {Partition(*row) for row in placed.distinct().collect()}
+
+    def last_change(self) -> int:
+        """The number of the latest merge that has not been compacted, or 0."""
+        return max(map(max, self._changes().values()), default=_SETTLED)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current row of every key, in all folders or in the given ones."""
-        versions = self._scan(partitions)
-        settled = versions.where(F.col("change_no") == _SETTLED)
-        changes = versions.where(F.col("change_no") > _SETTLED)
-        changed = KeySieve(changes, self._group(month_of))
-        contested = self._winners(changed.passing(settled).union(changes))
-        return changed.others(settled).drop("change_no").unionByName(contested)
+        sole, contested = self._versions(partitions)
+        names = self._schema.names
+        return sole.select(*names).union(self._winners(contested).select(*names))
+
+    def read_against(self, change_no: int) -> DataFrame:
+        """The current row of every key, and in ``before`` its row as of an earlier change.
+
+        That number comes from :meth:`last_change`, and holds until the next compaction.
+        """
+        sole, contested = self._versions(None)
+        row = F.struct(*self._schema.names)
+        so_far = self._rivals().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before = F.last(F.when(F.col("change_no") <= change_no, row), ignorenulls=True).over(so_far)
+        changed = self._winners(contested.withColumn("before", before))
+        return sole.withColumn("before", row).union(changed).select(*self._schema.names, "before")
 
     def read_groups(self, rows: DataFrame, period: Period | None = month_of) -> DataFrame:
         """The current rows that agree with any of ``rows`` in first key column and ``period``.
@@ -96,87 +116,176 @@ class PartitionedTable:
         With no period, that is over all time. A few other groups may come along, each whole.
         """
         versions = self._scan(None if period is None else self.partitions_of(rows))
-        return self._winners(KeySieve(rows, self._group(period)).passing(versions))
+        passing = KeySieve(rows, self._group(period)).passing(versions)
+        return self._winners(passing).select(*self._schema.names)
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert rows that are unique by key, without reading or rewriting any stored file."""
         self.recover()
-        self._write(rows, "append", time.time_ns() if self.exists() else _SETTLED)
+        self._append(rows, self.path, self.last_change() + 1 if self.exists() else _SETTLED)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add one row for each key that the table lacks."""
+        self.recover()
         rows = rows.to(self._schema).dropDuplicates(list(self.layout.key))
         if self.exists():
             stored = self._scan(self.partitions_of(rows))
             known = KeySieve(rows, self.layout.key).passing(stored).alias("known")
             same_key = [F.equal_null(f"new.{name}", f"known.{name}") for name in self.layout.key]
             rows = rows.alias("new").join(known, same_key, "left_anti")
-        self._write(rows, "append")
+        self._append(rows, self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in."""
+        """Replace the partitions that ``rows`` fall in. The rows may come from this very table.
+
+        An overwrite that is killed can leave a folder half gone. So the rows are first written to
+        ``<path>-staging``, and marked as pending for as long as they are copied in from there.
+        """
         self.recover()
-        self._write(rows, "overwrite")
+        if not self.exists():
+            self._append(rows, self.path)
+            return
+        name = uuid.uuid4().hex
+        with (self._staging / name).kept_on_failure() as staged:
+            self._append(rows, staged)
+            with (self._staging / f"{name}.pending").kept_on_failure():
+                self._copy_in(staged)
+
+    def recover(self) -> None:
+        """Repeat an overwrite that stopped midway. Its staged rows are not needed afterwards."""
+        for mark in self._staging.find("*.pending"):
+            name = mark.removesuffix(".pending")
+            self._copy_in((self._staging / name).path)
+            (self._staging / mark).move_to(self._staging / f"{name}.done")
 
     def compact(self) -> None:
         """Rewrite the folders that hold merged rows, leaving one row per key."""
         self.recover()
-        if partitions := self.partitions_of(self._scan(None).where(F.col("change_no") > _SETTLED)):
+        self._settle(self._changes())
+
+    def compact_overgrown(self, max_growth: float) -> None:
+        """Compact just enough that no folder holds over ``max_growth`` rows for each of its keys.
+
+        The rows of one merge have different keys, as have the settled ones. So the largest of these
+        layers is a floor for the keys, and no key has to be read to find it.
+        """
+        self.recover()
+        changes = self._changes()
+        due = {folder for folder, numbers in changes.items() if len(numbers) >= MAX_CHANGES}
+        layered = {folder for folder, numbers in changes.items() if len(numbers) + 1 > max_growth}
+        if unsure := layered - due:
+            layers = self._scan(unsure).groupBy(*self._levels, "change_no").count()
+            sizes = defaultdict(list)
+            for *levels, _, n_rows in layers.collect():
+                sizes[Partition(*levels)].append(n_rows)
+            due |= {folder for folder, rows in sizes.items() if sum(rows) > max_growth * max(rows)}
+        self._settle(due)
+
+    @cached_property
+    def _folder(self) -> Location:
+        return Location(self.spark, self.path)
+
+    @cached_property
+    def _staging(self) -> Location:
+        return self._folder.beside("staging")
+
+    def _settle(self, partitions: Collection[Partition]) -> None:
+        if partitions:
             self.overwrite(self.read(partitions))
 
-    def recover(self) -> None:
-        """Finish an overwrite that was killed while Spark swapped its finished folders in."""
-        for marker in self._unfinished_swaps():
-            staging = marker.removesuffix("/_SUCCESS")
-            if folders := Location(self.spark, f"{staging}/year=*").matches():
-                self._write(self._files(staging, folders), "overwrite")
-            Location(self.spark, marker).move_to(Location(self.spark, f"{staging}/_RECOVERED"))
+    def _changes(self) -> dict[Partition, set[int]]:
+        """The numbers of the merges in each folder that has any, from the names of its files."""
+        changes = defaultdict(set)
+        for name in self._folder.find("".join(f"{x}=*/" for x in self._levels) + "change-*"):
+            *levels, change_no = map(int, re.findall(r"(?:=|/change-)(-?\d+)", name))
+            changes[Partition(*levels)].add(change_no)
+        return changes
 
-    def _unfinished_swaps(self) -> list[str]:
-        return Location(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS").matches()
+    def _versions(self, partitions: Collection[Partition] | None) -> tuple[DataFrame, DataFrame]:
+        """The rows that are known to be their key's only version, and all others.
+
+        Changed groups are told by their hashes, taken folder by folder from the quietest for as
+        long as they fit a broadcast. A busier folder counts as changed throughout, so its groups
+        never cost another folder anything.
+        """
+        rows = self._scan(partitions)
+        changed = [x for x in self._changes() if partitions is None or x in partitions]
+        if not changed:
+            return rows, rows.limit(0)
+        in_changed, is_settled = self._lies_in(changed), F.col("change_no") == _SETTLED
+        group = F.xxhash64(*self._group(month_of))
+        changes = rows.where(in_changed & ~is_settled)
+        groups = changes.select(*self._levels, group.alias("changed_group")).distinct()
+        if not (quiet := self._quietest(groups)):
+            return rows.where(~in_changed), rows.where(in_changed)
+
+        wanted = F.broadcast(groups.where(self._lies_in(quiet)).select("changed_group"))
+        is_sifted = self._lies_in(quiet) & is_settled
+        untouched, touched = (
+            rows.where(is_sifted).join(wanted, group == F.col("changed_group"), how)
+            for how in ("left_anti", "left_semi")
+        )
+        contested = rows.where(in_changed & ~is_sifted).union(touched)
+        return rows.where(~in_changed).union(untouched), contested
+
+    def _quietest(self, groups: DataFrame) -> list[Partition]:
+        counted = sorted(groups.groupBy(*self._levels).count().collect(), key=lambda row: row[-1])
+        totals, limit = accumulate(row[-1] for row in counted), max_broadcast_keys(self.spark)
+        return [Partition(*row[:-1]) for row, total in zip(counted, totals) if total <= limit]
 
     def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
-        if self._unfinished_swaps():
+        if self._staging.find("*.pending"):
             raise RuntimeError(f"an overwrite of {self.path} is unfinished; compact() completes it")
         years = self.years()
-        if partitions is not None:
-            years &= {partition.year for partition in partitions}
-        rows = self._files(self.path, [f"{self.path}/year={year}" for year in sorted(years)])
-        if partitions is not None and self.layout.by_month and years:
-            months = sorted(year * 100 + month for year, month in partitions if year in years)
-            rows = rows.where(f"year * 100 + month IN ({', '.join(map(str, months))})")
-        return rows.drop(*self._levels)
-
-    def _files(self, root: str, folders: Sequence[str]) -> DataFrame:
+        if partitions is None:
+            return self._files(self.path, years)
+        rows = self._files(self.path, years & {partition.year for partition in partitions})
+        return rows.where(self._lies_in([x for x in partitions if x.year in years]))
+
+    def _files(self, root: str, years: Collection[int]) -> DataFrame:
         levels = ", ".join(f"{name} int" for name in self._levels)
         schema = StructType.fromDDL(f"{self.layout.schema}, change_no bigint, {levels}")
-        if not folders:
+        if not years:
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*blanks).limit(0)
         # Without an option to tell them apart, Spark takes two reads of the same folders for one,
         # even if files were added in between.
-        reader = self.spark.read.schema(schema).options(basePath=root, listedAt=time.time_ns())
-        return reader.parquet(*folders)
+        reader = self.spark.read.schema(schema).options(basePath=root, listing=uuid.uuid4().hex)
+        return reader.parquet(*[f"{literal_path(root)}/year={year}" for year in sorted(years)])
+
+    def _lies_in(self, partitions: Collection[Partition]) -> Column:
+        codes = ", ".join(str(year * 100 + month) for year, month in sorted(partitions))
+        month = "month" if self.layout.by_month else "0"
+        return F.expr(f"year * 100 + {month} IN ({codes})") if codes else F.lit(False)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        dated = self.layout.dated_by or F.lit(None).cast("date")
+        parts = zip(self._levels, (F.year, F.month))
+        return rows.withColumns({name: F.zeroifnull(part(dated)) for name, part in parts})
 
     def _group(self, period: Period | None) -> list[ColumnOrName]:
         periods = [period(self.layout.dated_by)] if period and self.layout.dated_by else []
         return [self.layout.key[0], *periods]
 
-    def _winners(self, versions: DataFrame) -> DataFrame:
+    def _rivals(self) -> WindowSpec:
         """A key has at most one version for each merge since the last compaction."""
-        ranks = {f"rank_{n}": as_column(rank) for n, rank in enumerate(self.layout.precedence())}
-        rivals = Window.partitionBy(*self.layout.key).orderBy(*ranks, "change_no")
-        ranked = versions.withColumns(ranks).withColumn("beaten", F.lead(F.lit(1)).over(rivals))
-        return ranked.where(F.isnull("beaten")).select(*self._schema.names)
+        return Window.partitionBy(*self.layout.key).orderBy(*self.layout.precedence(), "change_no")
 
-    def _write(self, rows: DataFrame, mode: str, change_no: int = _SETTLED) -> None:
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        ranked = versions.withColumn("beaten", F.lead(F.lit(1)).over(self._rivals()))
+        return ranked.where(F.isnull("beaten")).drop("beaten")
+
+    def _append(self, rows: DataFrame, root: str, change_no: int = _SETTLED) -> None:
         """Rebalancing gives a small folder one file, and a large one as many tasks as it needs."""
-        (
-            rows.to(self._schema)
-            .withColumns({"change_no": F.lit(change_no).cast("bigint"), **self._levels})
-            .hint("rebalance", *self._levels)
-            .sortWithinPartitions(*self._levels, *self.layout.key)
-            .write.partitionBy(*self._levels)
-            .options(**_WRITE_OPTIONS)
-            .parquet(self.path, mode=mode)
-        )
+        numbered = rows.to(self._schema).withColumn("change_no", F.lit(change_no).cast("bigint"))
+        writer = self._writer(self._placed(numbered).hint("rebalance", *self._levels))
+        file_name = "part" if change_no == _SETTLED else f"change-{change_no}"
+        writer.option(_FILE_NAME_OPTION, file_name).parquet(root, mode="append")
+
+    def _copy_in(self, staged: str) -> None:
+        years = PartitionedTable(self.spark, staged, self.layout).years()
+        self._writer(self._files(staged, years)).parquet(self.path, mode="overwrite")
+
+    def _writer(self, placed: DataFrame) -> DataFrameWriter:
+        ordered = placed.sortWithinPartitions(*self._levels, *self.layout.key)
+        return ordered.write.partitionBy(*self._levels).options(**_WRITE_OPTIONS)

@@ -1,49 +1,50 @@
 """The store of hourly readings: Parquet, kept by year and month, with a row per series and hour.
 
 A deleted reading stays as a row with a null value. Every row remembers its fetch time, its
-``source`` (page or feed) and that source's ``delivery_id`` (fetch or batch). An old delivery can
-therefore be merged again at any time without undoing a later one.
+``source`` (page or feed), that source's ``delivery_id`` (fetch or batch), and the ``turn`` in which
+that delivery first arrived. An old delivery can therefore be merged again at any time, before or
+after a compaction, without undoing a later one.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierseries.functions.columns import ColumnOrName
 from tierseries.functions.times import month_of
-from tierseries.model import HOUR_KEY, HOURLY_STORE_SCHEMA, MONTH_KEY
+from tierseries.model import FROM_FEED, FROM_PAGE, HOUR_KEY, HOURLY_STORE_SCHEMA, MONTH_KEY
+from tierseries.operators import feed, pages
 from tierseries.operators.series import drop_missing, slice_range
+from tierseries.overlap import side_by_side
 from tierseries.sizing import as_lookup
+from tierseries.sources.deliveries import DELIVERY_KEY, DeliveryLog
 from tierseries.sources.partitioned import Layout, Partition, PartitionedTable
 
-_SERIES_YEAR = ["series_id", "year"]
-
-
-def _precedence() -> list[ColumnOrName]:
-    """Later fetches win, whatever their tier.
-
-    The ids of different sources are unrelated, so a tie goes to the source that was merged last,
-    and only then to the greater id. Tier and value just make a complete tie repeatable.
-    """
-    same_source = Window.partitionBy(*HOUR_KEY).orderBy("fetched_at", "source").rangeBetween(0, 0)
-    return ["fetched_at", F.max("change_no").over(same_source), "delivery_id", "tier", "value_nt"]
+# After any job, a month's files hold at most so many rows for each of its hours.
+MAX_GROWTH = 2
 
+_SERIES_YEAR = ["series_id", "year"]
+_ORIGIN = ("turn", "source", "delivery_id")
 
+# Later fetches win, whatever their tier. Tier and value only make a complete tie repeatable.
 STORE = Layout(
-    f"{HOURLY_STORE_SCHEMA}, source string, delivery_id bigint",
+    f"{HOURLY_STORE_SCHEMA}, source string, delivery_id bigint, turn int",
     HOUR_KEY,
     dated_by="ts",
     by_month=True,
-    precedence=_precedence,
+    precedence=lambda: ["fetched_at", *_ORIGIN, "tier", "value_nt"],
 )
 
 
 class HourlyStore:
-    """The store under ``path``. It reads as empty until the first write creates it."""
+    """The store under ``path``, and its log of deliveries in ``<path>-deliveries``.
+
+    It reads as empty until the first write creates it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, STORE)
+        self._log = DeliveryLog(spark, f"{path.rstrip('/')}-deliveries")
 
     def readings(self) -> DataFrame:
         """Every stored reading."""
@@ -59,9 +60,23 @@ class HourlyStore:
         """The readings in the folders that hold the given ``series_id`` and ``year`` pairs."""
         return _readings(self.table.read(self._partitions_of_years(series_years)))
 
-    def upsert(self, updates: DataFrame) -> None:
-        """Merge rows that are unique by series and hour, by adding files to their months."""
-        self.table.merge(updates)
+    def merge_feed(self, delivered: DataFrame) -> None:
+        """Merge feed rows, of any number for an hour, by adding files to their months."""
+        batches = feed.deliveries(delivered).withColumnRenamed("batch_id", "delivery_id")
+        months = batches.withColumn("month_start", month_of("ts"))
+        self._upsert(feed.store_updates(delivered), months, FROM_FEED)
+
+    def merge_pages(self, sound: DataFrame, one_per_month: bool = False) -> None:
+        """Merge sound pages, which are read more than once, by adding files to their months.
+
+        ``one_per_month`` promises that no two are for the same series and month, which saves work.
+        """
+        updates = pages.store_updates(sound) if one_per_month else pages.net_store_updates(sound)
+        self._upsert(updates, sound.withColumnRenamed("fetch_id", "delivery_id"), FROM_PAGE)
+
+    def tidy(self) -> None:
+        """Compact the months that merges have left with over ``MAX_GROWTH`` rows for each hour."""
+        self.table.compact_overgrown(MAX_GROWTH)
 
     def replace_years(self, rows: DataFrame) -> None:
         """Make ``rows`` all the readings of each series and year that they have a row in.
@@ -69,6 +84,7 @@ class HourlyStore:
         Spark replaces only folders that get a row, so each month that a series loses keeps its
         first hour, as a deleted reading.
         """
+        rows = rows.withColumn("turn", F.lit(0))
         self.table.recover()
         if not self.table.exists():
             self.table.merge(rows)
@@ -85,6 +101,21 @@ class HourlyStore:
         kept = stored.where(F.isnull("months")).unionByName(deletions, allowMissingColumns=True)
         self.table.overwrite(kept.unionByName(rows, allowMissingColumns=True))
 
+    def _upsert(self, updates: DataFrame, deliveries: DataFrame, source: str) -> None:
+        """If only one of the two writes succeeds, repeating the merge still mends all."""
+        tied = self._log.tied(deliveries, source)
+
+        def with_turns(rows: DataFrame) -> DataFrame:
+            if tied is None:
+                return rows.withColumn("turn", F.lit(0))
+            return rows.join(tied, list(DELIVERY_KEY), "left").fillna(0, ["turn"])
+
+        side_by_side(
+            self.table.spark,
+            lambda: self.table.merge(with_turns(updates.withColumn("month_start", month_of("ts")))),
+            lambda: self._log.record(with_turns(deliveries), source),
+        )
+
     def _partitions_of_years(self, series_years: DataFrame) -> set[Partition]:
         january = F.make_date("year", F.lit(1), F.lit(1))
         found = self.table.partitions_of(series_years.select(january.alias("ts")))
@@ -92,4 +123,4 @@ class HourlyStore:
 
 
 def _readings(rows: DataFrame) -> DataFrame:
-    return drop_missing(rows).drop("source", "delivery_id")
+    return drop_missing(rows).drop(*_ORIGIN)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierseries import model
-from tierseries.filesystem import Location
+from tierseries.filesystem import Location, literal_path
 from tierseries.operators.requests import valid_requests
 from tierseries.operators.series import drop_missing
 
@@ -30,7 +30,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A whole table, in the splits in which it lies on disk."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(literal_path(self._path(name)))
 
     def add_fetches(self, name: str, fetches: DataFrame) -> DataFrame:
         """Append the distinct ``fetches`` that a page table lacks, and read them all back."""

@@ -29,7 +29,9 @@ class StreamJob(ABC):
 
     After a failure Spark hands the unfinished batch over again. Every :meth:`update` is therefore
     idempotent, which also makes it indifferent to repeated rows and to the order of arrival.
-    Updates only append, and the job's ``tables`` are compacted every so many batches.
+    Each table numbers its own changes, so a batch outranks those before it and its own failed
+    attempts, whatever the clock of the machine that resumes it. Updates only append, and the job's
+    ``tables`` are compacted every so many batches.
     """
 
     name: str

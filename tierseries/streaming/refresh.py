@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from tierseries.operators import pages
 from tierseries.overlap import side_by_side
-from tierseries.sources.warehouse import Warehouse
 from tierseries.streaming.job import StreamJob
 
 
@@ -14,10 +13,6 @@ class StoreRefresh(StreamJob):
     name = "store_refresh"
     parses_documents = True
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.tables.append(warehouse.store.table)
-
     def prepare(self, month_pages: DataFrame) -> DataFrame:
         return pages.inspect_pages(month_pages)
 
@@ -26,8 +21,9 @@ class StoreRefresh(StreamJob):
         side_by_side(
             self.warehouse.spark,
             lambda: self.warehouse.reject_unsound(batch),
-            lambda: store.upsert(pages.net_store_updates(sound)),
+            lambda: store.merge_pages(sound),
         )
+        store.tidy()
 
     def result(self) -> DataFrame:
         return self.warehouse.store.readings()
