@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tierseries.model import CATALOG_FILE_SCHEMA
 from tierseries.operators.catalog import usable_catalog
 from tierseries.operators.saved_files import stack_saved_files
 from tierseries.plans import maintenance
-from tierseries.sources import landing, text_files
+from tierseries.sources import documents, landing, text_files
 from tierseries.sources.documents import write_documents
 from tierseries.sources.tables import Tables
 
@@ -24,8 +25,9 @@ def rejected_names(warehouse):
 def test_year_files_hold_readings_in_time_order_and_other_years_stay(spark, tmp_path):
     rows = series_rows(at("2023-12-31 23:00"), [1, -12, None, -105], tier="P")
     maintenance.export_years(store_rows(spark, series_rows(rows[0][1], [5, 5])), str(tmp_path))
-    maintenance.export_years(store_rows(spark, rows[:0:-1]), str(tmp_path))
+    described = maintenance.export_years(store_rows(spark, rows[:0:-1]), str(tmp_path))
 
+    assert rows_of(described, "file_year", "n_lines") == [(2024, 2)]
     assert {path.name: path.read_text() for path in (tmp_path / "0").iterdir()} == {
         "1_2023.txt": "Date\tValues\tdatatype\n2023-12-31 23:00:00\t5\tF\n",
         "1_2024.txt": "Date\tValues\tdatatype\n"
@@ -119,6 +121,68 @@ def test_month_files_keep_missing_hours_and_are_replaced(spark, tmp_path):
     assert lines[:3] == ["Date\tvalue", "2024-02-01 00:00:00\t", "2024-02-01 01:00:00\t-12"]
 
 
+def test_an_export_after_the_month_turns_returns_each_hour_once(spark, tmp_path):
+    for value, today in enumerate([date(2024, 3, 20), date(2024, 4, 2)]):
+        fetched = month_pages(spark, page(1, month("2024-03"), value))
+        lines = maintenance.export_recent_months(fetched, today, str(tmp_path))
+        assert rows_of(lines.groupBy("value_nt").count()) == [(value, 744)]
+
+
+def test_a_year_that_has_lost_its_readings_is_not_exported_again(spark, tmp_path):
+    def export(catalog_rows, *values_by_series):
+        start = at("2023-12-31 23:00")
+        rows = [x for n, values in values_by_series for x in series_rows(start, values, series=n)]
+        catalog = usable_catalog(frame(spark, CATALOG_FILE_SCHEMA, catalog_rows))
+        return maintenance.export_series_folders(store_rows(spark, rows), catalog, str(tmp_path))
+
+    export([(1, "F", "2020-01", "2022-12")], (1, [1, 2]), (2, [3]), (3, [4]))
+    (tmp_path / "0/1/notes_2023.txt").write_text("not\nthe\nexporter's\n")
+    lines = export([], (1, [None, 5]), (2, [None]))
+
+    assert rows_of(lines, "series_id", "file_label", "line_no") == [(1, "2024", 1), (1, "2024", 2)]
+    files = {str(x.relative_to(tmp_path)): x.read_text() for x in tmp_path.rglob("*.txt")}
+    assert {name: text.count("\n") for name, text in files.items()} == {
+        "0/1/datatype_intervals.txt": 1,
+        "0/1/notes_2023.txt": 3,
+        "0/1/series_2023.txt": 1,
+        "0/1/series_2024.txt": 2,
+        "0/2/series_2023.txt": 1,
+        "0/3/series_2023.txt": 2,
+    }
+
+
+def test_pruning_can_be_repeated_even_in_place(spark, tmp_path):
+    path, fetches = str(tmp_path / "pruned"), [page(n, month("2024-01"), n) for n in range(3)]
+    for n_fetches in (2, 3):
+        maintenance.prune_archive(month_pages(spark, *fetches[:n_fetches]), path)
+    fates = maintenance.prune_archive(spark.read.parquet(path), path)
+    assert rows_of(fates, "fetch_id", "reason", "kept") == [(2, "latest", True)]
+
+
+def test_one_month_of_pages_is_listed_by_several_tasks(slicing_session, tmp_path, monkeypatch):
+    root, seen, list_folders = tmp_path / "landing", tmp_path / "seen", documents.list_folders
+
+    def noting_tasks(batches, **options):
+        for batch in list_folders(batches, **options):
+            if any(path.endswith(".html") for path in batch["path"].to_pylist()):
+                (seen / str(TaskContext.get().taskAttemptId())).mkdir(parents=True, exist_ok=True)
+            yield batch
+
+    monkeypatch.setattr(documents, "list_folders", noting_tasks)
+    fetches = [page(n, month("2024-03"), "made-up body") for n in range(60)]
+    landing.land_pages(month_pages(slicing_session, *fetches), str(root))
+    assert landing.read_landed_pages(slicing_session, str(root)).count() == 60
+    assert len(list(seen.iterdir())) > 5
+
+
+def test_files_are_found_at_any_depth_but_not_under_hidden_names(spark, tmp_path):
+    shown = ["a.txt", "a/b.txt", "a/b/c.txt", "a/b/c/d/e/f.txt"]
+    for name in [*shown, ".draft.txt", "a/.hidden/x.txt", "a/b/c/.hidden/x.txt", "a/other.csv"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    assert rows_of(documents.list_documents(spark, str(tmp_path), ".txt")) == [(x,) for x in shown]
+
+
 def test_landed_pages_come_back_unchanged(spark, tmp_path):
     bodies = ["\ufeffé台😀\r\n\r\n", "no line end", "\x00\n"]
     stamps = ["2024-03-10 02:30", "2024-03-10 02:30", "1969-01-01 00:00:00.000001"]

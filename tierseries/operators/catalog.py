@@ -16,6 +16,7 @@ from tierseries.operators.series import keep_last
 from tierseries.sizing import as_lookup
 
 CATALOG_KEY = ("series_id", "tier")
+CATALOG_HEADER = "datatype,starttime,endtime"
 CATALOG_COLUMNS = (*CATALOG_KEY, "start_month", "end_month")
 
 
@@ -77,11 +78,9 @@ def catalog_entries(catalog: DataFrame) -> DataFrame:
 
 def render_catalog_files(catalog: DataFrame) -> DataFrame:
     """One ``file_text`` per series, without the series column and with final before provisional."""
-    entries = catalog_entries(catalog)
-    fields = entries.columns[1:]
-    lines = F.sort_array(F.collect_list(F.concat_ws(",", *fields)))
-    text = F.concat_ws("\n", F.lit(",".join(fields)), lines, F.lit(""))
-    return entries.groupBy("series_id").agg(text.alias("file_text"))
+    lines = F.sort_array(F.collect_list(F.concat_ws(",", *CATALOG_HEADER.split(","))))
+    text = F.concat_ws("\n", F.lit(CATALOG_HEADER), lines, F.lit(""))
+    return catalog_entries(catalog).groupBy("series_id").agg(text.alias("file_text"))
 
 
 def parse_catalog(entries: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierseries.filesystem import literal_path
+from tierseries.filesystem import ReplaceableFolder, literal_path
 from tierseries.model import CURRENT_FILE, HOURLY_STORE_SCHEMA, LAST_FILE
 from tierseries.operators import pages, saved_files
 from tierseries.operators.archive import page_fates, with_recovery
@@ -50,12 +50,16 @@ def quarantine(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def prune_archive(archive: DataFrame, path: str) -> DataFrame:
-    """Write the pages that a rebuild still needs as a new table, and tell each page's fate."""
+    """Write the pages that a rebuild still needs as a table, and tell each page's fate.
+
+    A table that is at ``path`` already, even the archive itself, moves to ``<path>-history``.
+    """
     fates = checkpointed(page_fates(archive))
     needed = fates.where(F.col("reason").isin("latest", "still_needed"))
     bodies = pages.distinct_fetches(KeySieve(needed, ["fetch_id"]).passing(archive))
-    bodies.join(needed, "fetch_id", "left_semi").select(*archive.columns).write.parquet(path)
-    pruned = archive.sparkSession.read.schema(archive.schema).parquet(path)
+    with ReplaceableFolder(archive.sparkSession, path).replacement() as draft:
+        bodies.join(needed, "fetch_id", "left_semi").select(*archive.columns).write.parquet(draft)
+    pruned = archive.sparkSession.read.schema(archive.schema).parquet(literal_path(path))
     kept = pruned.select("fetch_id", F.lit(True).alias("kept"))
     return fates.join(kept, "fetch_id", "left").fillna(False, ["kept"])
 
@@ -116,29 +120,32 @@ def restore_years(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def export_years(rows: DataFrame, root: str) -> DataFrame:
-    """Save one text file per series and year, and describe the folder as read back."""
-    text_files.write_year_files(saved_files.render_year_files(rows), root)
-    return saved_files.describe_year_files(text_files.read_year_files(rows.sparkSession, root))
+    """Save one text file per series and year, and describe those files as read back."""
+    files = text_files.write_year_files(saved_files.render_year_files(rows), root)
+    return saved_files.describe_year_files(files)
 
 
 def export_series_folders(
     rows: DataFrame, catalog: DataFrame, root: str, prefix: str = text_files.DEFAULT_PREFIX
 ) -> DataFrame:
-    """Give each series a flat folder of year files and its catalog; return the lines read back."""
-    years = saved_files.render_year_files(rows)
-    text_files.write_series_folders(years, render_catalog_files(catalog), root, prefix)
+    """Give each series a flat folder of year files and its catalog; return the lines read back.
+
+    ``rows`` may include deleted readings, so that a series with none left is brought up to date.
+    """
+    years, catalogs = saved_files.render_year_files(rows), render_catalog_files(catalog)
+    series = rows.select("series_id").union(catalog.select("series_id"))
     lines = F.posexplode(F.split(F.rtrim("file_text", F.lit("\n")), "\n"))
     return (
-        text_files.read_series_folders(rows.sparkSession, root)
+        text_files.write_series_folders(years, catalogs, series, root, prefix)
         .select("series_id", "file_label", lines.alias("line_no", "line_text"))
         .withColumn("line_no", F.col("line_no") + 1)
     )
 
 
 def export_months(hours: DataFrame, root: str) -> DataFrame:
-    """Save one file per series, month and ``file_kind``, and return the lines as read back."""
-    text_files.write_month_files(saved_files.render_month_files(hours), root)
-    return saved_files.month_file_lines(text_files.read_month_files(hours.sparkSession, root))
+    """Save one file per series, month and ``file_kind``, and return their lines as read back."""
+    files = text_files.write_month_files(saved_files.render_month_files(hours), root)
+    return saved_files.month_file_lines(files)
 
 
 def export_recent_months(archive: DataFrame, today: date, root: str) -> DataFrame:

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierseries.filesystem import Location
+from tierseries.filesystem import Location, literal_path
 from tierseries.functions.columns import ColumnOrName, as_column
+from tierseries.scratch import staged
 from tierseries.sizing import fan_out
 from tierseries.sources.transfer import list_folders, load_files, save_files
 
@@ -22,44 +23,51 @@ def shelf() -> Column:
     return F.expr(f"series_id div {_SERIES_PER_SHELF}")
 
 
-def write_documents(rows: DataFrame, root: str, path: Column, text: ColumnOrName) -> None:
-    """Save each row's ``text`` in UTF-8 at its ``path`` under ``root``; a null text is no file.
+def write_documents(rows: DataFrame, root: str, path: Column, text: ColumnOrName) -> DataFrame:
+    """Save each row's ``text`` in UTF-8 at its ``path`` under ``root``, and list those files.
 
-    Spark's own writers add a line end, need a folder for each file, and move all those folders one
-    by one when the job commits. Here every task saves its rows exactly as they are, each file
-    appears whole, and a repeated task or run replaces the same files.
+    A null text is no file. Spark's own writers add a line end, need a folder for each file, and
+    move all those folders one by one when the job commits. Here every task saves its rows exactly
+    as they are, each file appears whole, and a repeated task or run replaces the same files.
     """
     folder = Location(rows.sparkSession, root)
     folder.create_folder()
-    (
-        rows.select(path.alias("path"), as_column(text).cast("binary").alias("body"))
-        .where(F.isnotnull("body"))
-        .mapInArrow(partial(save_files, root_uri=folder.uri()), "n_files bigint")
-        .write.format("noop")
-        .save(mode="append")
-    )
+    files = rows.select(path.alias("path"), as_column(text).cast("binary").alias("body"))
+    save = partial(save_files, root_uri=folder.uri())
+    return staged(files.where(F.isnotnull("body")).mapInArrow(save, "path string"), "saved-files")
 
 
-def read_documents(spark: SparkSession, root: str, ending: str) -> DataFrame:
-    """The ``path`` and whole ``text`` of each file under ``root`` whose name ends so.
+def list_documents(spark: SparkSession, root: str, ending: str, depth: int = 3) -> DataFrame:
+    """The ``path`` under ``root`` of each file whose name ends so.
 
-    Spark's own readers list every file on the driver. Here tasks list the top folder's entries,
-    other tasks list what lies under those, and the files are then dealt out evenly to be read.
+    Spark's own readers list every file on the driver. Here tasks list one level of the tree at a
+    time, and what they find is dealt out again before the next. The last of ``depth`` levels takes
+    all that lies deeper.
     """
     root_uri = Location(spark, root).uri()
     entries = spark.range(0, 1, 1, 1).selectExpr("'' AS path", "true AS is_folder")
-    for recursive in (False, True):
-        opened = partial(list_folders, root_uri=root_uri, recursive=recursive)
-        entries = fan_out(entries.mapInArrow(opened, entries.schema), "path")
-    files = entries.where(~F.col("is_folder") & F.col("path").endswith(ending))
-    bodies = files.mapInArrow(partial(load_files, root_uri=root_uri), "path string, body binary")
+    for level in range(1, depth + 1):
+        opened = partial(list_folders, root_uri=root_uri, recursive=level == depth)
+        dealt = entries if level == 1 else fan_out(entries, "path")
+        entries = dealt.mapInArrow(opened, entries.schema)
+    return entries.where(~F.col("is_folder") & F.col("path").endswith(ending)).select("path")
+
+
+def load_documents(listed: DataFrame, root: str) -> DataFrame:
+    """The full ``path`` and whole ``text`` of listed files, which are dealt out evenly."""
+    load = partial(load_files, root_uri=Location(listed.sparkSession, root).uri())
+    bodies = fan_out(listed, "path").mapInArrow(load, "path string, body binary")
     return bodies.select("path", F.col("body").cast("string").alias("text"))
 
 
+def read_documents(spark: SparkSession, root: str, ending: str) -> DataFrame:
+    """The full ``path`` and whole ``text`` of each file under ``root`` whose name ends so."""
+    return load_documents(list_documents(spark, root, ending), root)
+
+
 def stream_documents(spark: SparkSession, root: str, ending: str, batch_bytes: int) -> DataFrame:
     """Like :func:`read_documents`, as files arrive. A backlog comes ``batch_bytes`` at a time."""
     files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    found = files.load(
-        root, recursiveFileLookup=True, pathGlobFilter=f"*{ending}", maxBytesPerTrigger=batch_bytes
-    )
+    limited = files.options(pathGlobFilter=f"*{ending}", maxBytesPerTrigger=batch_bytes)
+    found = limited.load(literal_path(root), recursiveFileLookup=True)
     return found.select("path", F.col("content").cast("string").alias("text"))

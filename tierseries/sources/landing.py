@@ -1,8 +1,9 @@
 """A landing tree of month pages, with one file per fetch::
 
-    <YYYY-MM>/<shelf>/<series_id>_<tier>_<fetched_at>_<fetch_id>.html
+    <YYYY-MM>/<shelf>-<lane>/<series_id>_<tier>_<fetched_at>_<fetch_id>.html
 
 A refetch never replaces an earlier file, because a file stream ignores a path that it has seen.
+A shelf's fetches are dealt into lanes, so that a closely watched series fills no one folder.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tierseries.operators.pages import distinct_fetches
 from tierseries.sources.documents import read_documents, shelf, stream_documents, write_documents
 
 _PATH = r"/(\d{4}-\d\d)/[^/]+/(-?\d+)_([A-Z]+)_([-\d]+T[\dh.]+)_(-?\d+)\.html$"
+_LANES_PER_SHELF = 32
 
 # Spaces and colons do not travel well in file names: 11:05:00 is written T11h05h00.
 _IN_TIME, _IN_NAME = " :", "Th"
@@ -23,7 +25,8 @@ def land_pages(pages: DataFrame, root: str) -> None:
     """Save the body of every fetch that has one, sound or not."""
     stamp = F.translate(F.col("fetched_at").cast("string"), _IN_TIME, _IN_NAME)
     name = F.concat_ws("_", "series_id", "tier", stamp, "fetch_id")
-    path = F.concat_ws("/", month_text("month_start"), shelf(), F.concat(name, F.lit(".html")))
+    folder = F.concat_ws("-", shelf(), F.pmod(F.xxhash64("fetch_id"), F.lit(_LANES_PER_SHELF)))
+    path = F.concat_ws("/", month_text("month_start"), folder, F.concat(name, F.lit(".html")))
     write_documents(distinct_fetches(pages.where(F.col("html") != "")), root, path, "html")
 
 

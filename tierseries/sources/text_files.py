@@ -9,14 +9,25 @@
 A series' own folder is what single-series tools keep. To read one that has some other name, pass
 its ``series_id``. Files are read whole, because the order of their lines matters. One whose path
 says nothing comes back with a null ``series_id``, so that it can be reported.
+
+Each writer returns the files that it has just written, as read back, and none of an earlier run.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierseries.filesystem import Location
 from tierseries.functions.times import parse_day
 from tierseries.model import CURRENT_FILE, LAST_FILE
-from tierseries.sources.documents import read_documents, shelf, write_documents
+from tierseries.operators.catalog import CATALOG_HEADER
+from tierseries.operators.saved_files import YEAR_FORMAT
+from tierseries.sources.documents import (
+    list_documents,
+    load_documents,
+    read_documents,
+    shelf,
+    write_documents,
+)
 
 CATALOG_NAME = "datatype_intervals.txt"
 DEFAULT_PREFIX = "series"
@@ -35,49 +46,80 @@ def is_named() -> Column:
     return F.isnotnull("series_id")
 
 
-def write_year_files(files: DataFrame, root: str) -> None:
+def write_year_files(files: DataFrame, root: str) -> DataFrame:
     """Save each ``file_text``, replacing the file of that series and year and no other."""
     path = F.format_string("%s/%s_%04d.txt", shelf(), "series_id", "file_year")
-    write_documents(files, root, path, "file_text")
+    return _as_year_files(load_documents(write_documents(files, root, path, "file_text"), root))
 
 
 def write_series_folders(
-    year_files: DataFrame, catalog_files: DataFrame, root: str, prefix: str = DEFAULT_PREFIX
-) -> None:
-    """Save year files and catalogs in the folders of their series, replacing those there."""
+    year_files: DataFrame,
+    catalog_files: DataFrame,
+    series: DataFrame,
+    root: str,
+    prefix: str = DEFAULT_PREFIX,
+) -> DataFrame:
+    """Make the folders of ``series`` say what the given year files and catalogs do, and no more.
+
+    No file is ever removed. One of these names that an earlier run left, and that has nothing to
+    say now, is cut down to its header. The others come back with a ``file_label``: their year, or
+    ``catalog``.
+    """
+    spark = series.sparkSession
+    is_used = Location(spark, root).exists()
     year_name = F.format_string("%s_%04d.txt", F.lit(prefix), "file_year")
     files = year_files.withColumn("name", year_name).unionByName(
         catalog_files.withColumn("name", F.lit(CATALOG_NAME)), allowMissingColumns=True
     )
-    _write_to_series_folders(files, root, F.col("name"))
+    written = _write_to_series_folders(files, root, F.col("name"))
+    if is_used:
+        earlier = list_documents(spark, root, ".txt").join(written, "path", "left_anti")
+        _write_to_series_folders(_emptied(earlier, series, prefix), root, F.col("name"))
+    label = F.when(_is_catalog(), "catalog").otherwise(_path_part(_YEAR_NAME))
+    return _described(load_documents(written, root), None, file_label=label)
 
 
-def write_month_files(files: DataFrame, root: str, prefix: str = DEFAULT_PREFIX) -> None:
+def write_month_files(files: DataFrame, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Save each ``file_text``, replacing the file of that series, month and kind and no other."""
     period = (F.year("month_start"), F.month("month_start"))
     ending = _translated(F.col("file_kind"), _KIND_ENDINGS)
     name = F.format_string("%s_%04d_%d_%s.txt", F.lit(prefix), *period, ending)
-    _write_to_series_folders(files, root, name)
+    return _as_month_files(load_documents(_write_to_series_folders(files, root, name), root))
 
 
 def read_year_files(spark: SparkSession, root: str, series_id: int | None = None) -> DataFrame:
     """The text files under ``root`` other than catalogs, with their ``file_year``."""
-    files = _read(spark, root, series_id, file_year=_path_part(_YEAR_NAME).try_cast("int"))
-    return files.where(~_is_catalog())
+    return _as_year_files(read_documents(spark, root, ".txt"), series_id).where(~_is_catalog())
 
 
 def read_month_files(spark: SparkSession, root: str, series_id: int | None = None) -> DataFrame:
     """The text files under ``root``, with their ``month_start`` and ``file_kind``."""
+    return _as_month_files(read_documents(spark, root, ".txt"), series_id)
+
+
+def _as_year_files(documents: DataFrame, series_id: int | None = None) -> DataFrame:
+    return _described(documents, series_id, file_year=_path_part(_YEAR_NAME).try_cast("int"))
+
+
+def _as_month_files(documents: DataFrame, series_id: int | None = None) -> DataFrame:
     year, month, ending = (_path_part(_MONTH_NAME, index) for index in (1, 2, 3))
     month_start = parse_day(F.concat_ws("-", year, month, F.lit("1")))
     kind = _translated(ending, {ending: kind for kind, ending in _KIND_ENDINGS.items()})
-    return _read(spark, root, series_id, month_start=month_start, file_kind=kind)
+    return _described(documents, series_id, month_start=month_start, file_kind=kind)
 
 
-def read_series_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files in the series' own folders, with a ``file_label``: their year, or ``catalog``."""
-    label = F.when(_is_catalog(), "catalog").otherwise(_path_part(_YEAR_NAME))
-    return _read(spark, root, None, file_label=label)
+def _emptied(listed: DataFrame, series: DataFrame, prefix: str) -> DataFrame:
+    """The listed files that an export of ``series`` could have written, with just their headers."""
+    name = F.substring_index("path", "/", -1)
+    header = F.when(name == CATALOG_NAME, CATALOG_HEADER).when(
+        F.regexp_replace(name, r"_\d{4}\.txt\z", "/") == f"{prefix}/", YEAR_FORMAT.header
+    )
+    folders = series.select("series_id").distinct()
+    return (
+        listed.withColumns({"name": name, "file_text": F.concat(header, F.lit("\n"))})
+        .join(folders, F.regexp_extract("path", "(.*)/", 1) == _series_folder())
+        .drop("path")
+    )
 
 
 def _is_catalog() -> Column:
@@ -92,17 +134,20 @@ def _translated(text: Column, meanings: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(text == known, meaning) for known, meaning in meanings.items()])
 
 
-def _write_to_series_folders(files: DataFrame, root: str, name: Column) -> None:
-    write_documents(files, root, F.concat_ws("/", shelf(), "series_id", name), "file_text")
+def _series_folder() -> Column:
+    return F.concat_ws("/", shelf(), "series_id")
+
+
+def _write_to_series_folders(files: DataFrame, root: str, name: Column) -> DataFrame:
+    return write_documents(files, root, F.concat_ws("/", _series_folder(), name), "file_text")
 
 
-def _read(spark: SparkSession, root: str, series_id: int | None, **facts: Column) -> DataFrame:
+def _described(documents: DataFrame, series_id: int | None, **facts: Column) -> DataFrame:
     in_path = F.coalesce(_path_part(_SERIES_IN_NAME), _path_part(_SERIES_IN_FOLDER))
     series = (in_path if series_id is None else F.lit(series_id)).try_cast("bigint")
     understood = F.least(F.lit(True), *[F.isnotnull(name) for name in facts])
     return (
-        read_documents(spark, root, ".txt")
-        .withColumns(facts)
+        documents.withColumns(facts)
         .withColumn("series_id", F.when(understood, series))
         .select("series_id", *facts, F.col("text").alias("file_text"), "path")
     )

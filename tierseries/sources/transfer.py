@@ -36,6 +36,7 @@ _ANSWER_FIELDS = pa.schema(
     }
 )
 _BODIES_PER_BATCH = 64
+_ENTRIES_PER_BATCH = 10_000
 _WEB_SCHEMES = ("http", "https")
 _TRANSIENT_STATUS = (408, 429, 500, 502, 503, 504)
 
@@ -60,22 +61,26 @@ class FetchPolicy:
 
 
 def save_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
-    """Write each ``body`` to its ``path``, by way of a hidden name so that none is seen in part."""
+    """Write each ``body`` to its ``path``, and pass the paths on."""
     (files, root), made = file_system(root_uri), set()
     for batch in batches:
         for path, body in zip(batch["path"].to_pylist(), batch["body"]):
             if ".." in path.split("/"):
                 raise ValueError(f"{path} leads out of {root_uri}")
             target = f"{root}/{path}"
-            folder = posixpath.dirname(target)
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            if folder not in made:
+            if (folder := posixpath.dirname(target)) not in made:
                 files.create_dir(folder)
                 made.add(folder)
-            with files.open_output_stream(draft, compression=None) as stream:
-                stream.write(body.as_buffer())
-            files.move(draft, target)
-        yield pa.record_batch({"n_files": [batch.num_rows]})
+            save_file(files, target, body.as_buffer())
+        yield batch.select(["path"])
+
+
+def save_file(files: pyarrow.fs.FileSystem, path: str, body: bytes | pa.Buffer) -> None:
+    """Write a file by way of a hidden name, so that it is never seen in part."""
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+    with files.open_output_stream(draft, compression=None) as stream:
+        stream.write(body)
+    files.move(draft, path)
 
 
 def list_folders(
@@ -86,10 +91,11 @@ def list_folders(
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"]))
         for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
-            found = files.get_file_info(pyarrow.fs.FileSelector(root + folder, recursive=recursive))
-            entries = [{"path": x.path[len(root) :], "is_folder": not x.is_file} for x in found]
-            shown = [entry for entry in entries if "/." not in entry["path"]]
-            yield pa.RecordBatch.from_pylist(shown, batch.schema)
+            selector = pyarrow.fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive)
+            found = ((x.path[len(root) :], x.is_file) for x in files.get_file_info(selector))
+            shown = ((path[1:], not is_file) for path, is_file in found if "/." not in path)
+            while some := list(islice(shown, _ENTRIES_PER_BATCH)):
+                yield pa.record_batch(list(zip(*some)), schema=batch.schema)
 
 
 def load_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
@@ -97,8 +103,8 @@ def load_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.
     files, root = file_system(root_uri)
     paths = (path for batch in batches for path in batch["path"].to_pylist())
     while some := list(islice(paths, _BODIES_PER_BATCH)):
-        bodies = [_read_file(files, root + path) for path in some]
-        yield pa.record_batch({"path": [root_uri + path for path in some], "body": bodies})
+        bodies = [_read_file(files, f"{root}/{path}") for path in some]
+        yield pa.record_batch({"path": [f"{root_uri}/{path}" for path in some], "body": bodies})
 
 
 def download(
