@@ -89,7 +89,9 @@ class PartitionedTable:
         return {Partition(*row) for row in placed.distinct().collect()}
 
     def last_change(self) -> int:
-        """The number of the latest merge that has not been compacted, or 0."""
+        """The number of the latest merge: 0 if all is settled, and -1 before the first write."""
+        if not self.exists():
+            return _SETTLED - 1
         return max(map(max, self._changes().values()), default=_SETTLED)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -104,11 +106,11 @@ class PartitionedTable:
         That number comes from :meth:`last_change`, and holds until the next compaction.
         """
         sole, contested = self._versions(None)
-        row = F.struct(*self._schema.names)
+        old = F.when(F.col("change_no") <= change_no, F.struct(*self._schema.names))
         so_far = self._rivals().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        before = F.last(F.when(F.col("change_no") <= change_no, row), ignorenulls=True).over(so_far)
+        before = F.last(old, ignorenulls=True).over(so_far)
         changed = self._winners(contested.withColumn("before", before))
-        return sole.withColumn("before", row).union(changed).select(*self._schema.names, "before")
+        return sole.withColumn("before", old).union(changed).select(*self._schema.names, "before")
 
     def read_groups(self, rows: DataFrame, period: Period | None = month_of) -> DataFrame:
         """The current rows that agree with any of ``rows`` in first key column and ``period``.
@@ -122,7 +124,7 @@ class PartitionedTable:
     def merge(self, rows: DataFrame) -> None:
         """Upsert rows that are unique by key, without reading or rewriting any stored file."""
         self.recover()
-        self._append(rows, self.path, self.last_change() + 1 if self.exists() else _SETTLED)
+        self._append(rows, self.path, self.last_change() + 1)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add one row for each key that the table lacks."""
