@@ -16,6 +16,7 @@ from tests.builders import (
     delivery,
     feed_rows,
     index_page,
+    index_pages,
     month,
     month_pages,
     page,
@@ -208,6 +209,18 @@ def test_a_restart_does_not_scan_the_store_again(spark, warehouse):
     assert rows_of(job.result(), "status", "min_nt") == [("partial", -60)]
 
 
+def test_a_refresh_takes_in_a_store_that_has_changed(spark, warehouse):
+    def stored(tier, *days):
+        return store_rows(spark, [row for day in days for row in series_rows(at(day), [1], tier)])
+
+    job = TierPromotions(warehouse, stored("RT", "2023-12-01", "2024-01-01"))
+    listed = index_page(1, "F", [month("2023-12"), month("2024-01")])
+    job.update(job.prepare(index_pages(spark, listed)))
+    assert rows_of(job.result(), "n_behind") == [(1,), (1,)]
+    job.refresh(stored("P", "2024-01-01", "2024-01-02"))
+    assert rows_of(job.result(), "n_behind") == [(0,), (2,)]
+
+
 @pytest.mark.parametrize("name", list(JOBS)[:6])
 def test_restarts_with_the_clock_set_back_give_the_same_rows(spark, tmp_path, backward_clock, name):
     set_up, tables = JOBS[name]

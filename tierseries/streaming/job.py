@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tierseries.filesystem import literal_path
 from tierseries.sources.partitioned import Layout, PartitionedTable
 from tierseries.sources.warehouse import Warehouse
 
@@ -20,7 +21,7 @@ def read_inbox(
     return (
         spark.readStream.schema(schema)
         .option("maxBytesPerTrigger", max_bytes_per_batch or cores * BYTES_PER_CORE_AND_BATCH)
-        .parquet(path, recursiveFileLookup=True)
+        .parquet(literal_path(path), recursiveFileLookup=True)
     )
 
 

@@ -1,18 +1,19 @@
-"""Streams that are held against a store which stands still.
+"""Streams that are held against a summary of the store.
 
-The store is summarised by month once, when the job is first set up, and the summary stays in the
-warehouse. A batch reads only the series and months that it needs of that, and never an hourly row.
+The store is summarised by month when the job is first set up, and again whenever the job is told
+to. A batch reads only the series and months that it needs of that, and never an hourly row.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierseries.filesystem import ReplaceableFolder
 from tierseries.functions.readings import tier_rank
 from tierseries.model import FINAL, MONTH_KEY, PROVISIONAL, REAL_TIME
 from tierseries.operators import coverage, requests
 from tierseries.operators.catalog import listings
 from tierseries.operators.series import keep_last
-from tierseries.sources.partitioned import Layout
+from tierseries.sources.partitioned import Layout, PartitionedTable
 from tierseries.sources.warehouse import Warehouse
 from tierseries.streaming.job import StreamJob
 
@@ -54,9 +55,17 @@ class StoreLookup(StreamJob):
     def __init__(self, warehouse: Warehouse, readings: DataFrame, summary: Layout):
         super().__init__(warehouse)
         self.stored = self._table("stored_months", summary)
-        self.stored.recover()
         if not self.stored.exists():
-            self.stored.overwrite(coverage.stored_months(readings))
+            self._summarise(readings)
+
+    def refresh(self, readings: DataFrame) -> None:
+        """Take in a store that has changed, as after a sync. The stream must not be running."""
+        self._summarise(readings)
+
+    def _summarise(self, readings: DataFrame) -> None:
+        spark, layout = self.warehouse.spark, self.stored.layout
+        with ReplaceableFolder(spark, self.stored.path).replacement() as draft:
+            PartitionedTable(spark, draft, layout).overwrite(coverage.stored_months(readings))
 
 
 class TierPromotions(StoreLookup):
@@ -89,6 +98,11 @@ class TierPromotions(StoreLookup):
         )
         self.promotions.merge(listed)
 
+    def refresh(self, readings: DataFrame) -> None:
+        """Also count again the readings behind each month that has been listed so far."""
+        super().refresh(readings)
+        self.update(self.promotions.read())
+
     def result(self) -> DataFrame:
         return self.promotions.read()
 
