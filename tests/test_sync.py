@@ -7,6 +7,8 @@ import pytest
 
 from tests.builders import (
     at,
+    delivery,
+    feed_rows,
     hours_of,
     index_html,
     index_page,
@@ -23,7 +25,7 @@ from tests.builders import (
 from tierseries.cli import main
 from tierseries.operators.manifest import TIER_FOLDERS
 from tierseries.plans.collector import Collector, one_source
-from tierseries.plans.sync import sync
+from tierseries.plans.sync import nightly_update, sync
 from tierseries.sources.publishers import ArchivePublisher
 from tierseries.sources.store import HourlyStore
 from tierseries.sources.tables import Tables
@@ -60,6 +62,10 @@ def counts(readings):
     return rows_of(readings.groupBy("tier", "value_nt").count())
 
 
+def lose_the_cluster(*_, **__):
+    raise ConnectionError
+
+
 def test_later_syncs_fetch_only_the_open_month_and_upgrades(spark, site, collector):
     first = collector.sync("2024-01-31", "2024-3-2")
     assert counts(first) == [("P", -2, 24), ("RT", -60, 1), ("RT", -3, 696)]
@@ -70,6 +76,7 @@ def test_later_syncs_fetch_only_the_open_month_and_upgrades(spark, site, collect
     assert rows_of(collector.stale_months("2024-01-31", "2024-03-02")) == [(1, JANUARY, "F", 744)]
     second = collector.sync("2024-01-31", "2024-03-02")
     assert counts(second) == [("F", -1, 23), ("RT", -60, 1), ("RT", -3, 696)]
+    assert spark.read.parquet(collector.warehouse.store.table.path).count() == 744 + 696 + 1
 
     fetched = spark.read.parquet(f"{collector.publisher.landing}/month_pages/*")
     assert rows_of(fetched, "month_start", "tier") == [
@@ -110,9 +117,6 @@ def test_a_mirror_that_stopped_retrieves_nothing_twice(spark, site, collector, m
     (site / "realtime/index.html").write_text(index_html([JANUARY, MARCH]))
     (site / "provisional/202401/index.html").write_text("")
 
-    def lose_the_cluster(*_):
-        raise ConnectionError
-
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Tables, "add_fetches", lose_the_cluster)
         collector.mirror(archive)
@@ -129,6 +133,87 @@ def test_a_mirror_that_stopped_retrieves_nothing_twice(spark, site, collector, m
     assert collector.warehouse.rejected_pages.read().count() == 2
 
 
+def on_day(collector, day):
+    return Collector(collector.sources, collector.warehouse, collector.publisher.policy, today=day)
+
+
+def test_a_sync_resumed_on_a_later_day_refetches_what_may_have_changed(
+    spark, site, collector, monkeypatch
+):
+    (site / "provisional/202401/index.html").rename(site / "not-yet-served")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(HourlyStore, "merge_pages", lose_the_cluster)
+        on_day(collector, date(2024, 3, 2)).sync("2024-01-01", "2024-03-31")
+    publish(site, "P", {JANUARY: -2, month("2023-12"): -2})
+    publish(site, "RT", {FEBRUARY: -4, MARCH: {at("2024-03-19"): -70}})
+
+    readings = collector.sync("2024-01-01", "2024-03-31")
+    assert counts(readings) == [("P", -2, 744), ("RT", -70, 1), ("RT", -3, 696)]
+    assert rows_of(collector.warehouse.catalog.read(), "start_month") == [(month("2023-12"),)]
+
+
+def test_one_job_does_not_finish_the_run_of_another(spark, site, collector, monkeypatch):
+    archive = f"{collector.warehouse.root}/archive"
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Tables, "add_fetches", lose_the_cluster)
+        collector.mirror(archive)
+    publish(site, "RT", {FEBRUARY: -4, MARCH: -5})
+    assert rows_of(collector.current_month().select("value_nt").distinct()) == [(-5,)]
+
+    collector.mirror(archive)
+    main(["merge-pages", "--warehouse", collector.warehouse.root, archive])
+    stored = counts(collector.warehouse.store.readings())
+    assert stored == [("P", -2, 744), ("RT", -60, 1), ("RT", -3, 696)]
+
+
+def test_a_second_night_with_the_same_feed_does_not_undo_a_page(spark, warehouse):
+    tied, hour = "2024-02-02", "2024-01-05"
+    fetched = page(1, JANUARY, dict.fromkeys(hours_of(JANUARY)[:24], 7), fetched=tied)
+    publisher = ArchivePublisher(index_pages(spark), month_pages(spark, fetched))
+    delivered = feed_rows(spark, delivery(900, hour, -1, tied))
+    typed = typed_requests(spark, ("2024-01-01", "2024-01-01"))
+    first, second = (nightly_update(delivered, typed, warehouse, publisher, TODAY) for _ in "12")
+    assert rows_of(first) == [(1, JANUARY, 0, 0, 24, 168, 24, 0, 0)]
+    assert rows_of(second) == [(1, JANUARY, 0, 0, 24, 168, 0, 0, 0)]
+
+
+def test_an_audit_finds_and_repairs_corrections_within_a_tier(spark, site, collector):
+    stored = series_rows(at("2024-01-01"), [-2, -9, -2], "P") + series_rows(at("2024-02-01"), [-3])
+    collector.warehouse.store.replace_years(store_rows(spark, stored))
+    publish(site, "P", {JANUARY: dict.fromkeys(hours_of(JANUARY)[:2], -2)})
+
+    report = collector.audit("2024-01-01", "2024-02-29", repair=True).drop("series_id", "fetch_id")
+    assert rows_of(report) == [(JANUARY, "P", 3, 0, 1, 1, 1, 7), (FEBRUARY, "F", 1, 1, 0, 0, 0, 0)]
+    assert counts(collector.warehouse.store.readings()) == [("F", -3, 1), ("P", -2, 2)]
+
+
+def test_polls_date_pages_by_the_day_and_keep_a_file_until_a_sound_page_comes(site, collector):
+    def poll_on(day, **bodies):
+        for address, body in bodies.items():
+            (site / "realtime" / address).mkdir(exist_ok=True)
+            (site / "realtime" / address / "index.html").write_text(body)
+        return on_day(collector, day).poll()
+
+    first = poll_on(date(2024, 2, 29), presentmonth=month_html(FEBRUARY, {at("2024-02-28"): -51}))
+    march = month_html(MARCH, {at("2024-03-01"): 4})
+    second = poll_on(TODAY, presentmonth=march, lastmonth=month_html(FEBRUARY, -3))
+    third = poll_on(TODAY, presentmonth="<p>Made-up error page</p>")
+
+    columns = ("month_start", "status", "n_readings", "hours_below")
+    assert [rows_of(run.report, *columns) for run in (first, second, third)] == [
+        [(JANUARY, "unserved", 0, 0), (FEBRUARY, "saved", 1, 1)],
+        [(FEBRUARY, "saved", 696, 0), (MARCH, "saved", 1, 0)],
+        [(FEBRUARY, "saved", 696, 0), (MARCH, "unsound", 0, 0)],
+    ]
+    assert (second.present_hours().count(), second.chart().count()) == (744, 697)
+    assert third.present_hours().isEmpty()
+    folder = Path(collector.warehouse.root, "months/0/1")
+    assert len(list(folder.iterdir())) == 3
+    assert "2024-03-01 00:00:00\t4\n" in (folder / "series_2024_3_realtime.txt").read_text()
+    rejects = rows_of(collector.warehouse.rejected_pages.read(), "month_start", "reason")
+    assert rejects == [(JANUARY, "fetch_failed"), (MARCH, "no_block")]
+
+
 def test_the_current_month_needs_no_store(collector, tmp_path):
     hours = collector.current_month(save_to=str(tmp_path / "saved")).toArrow()
     assert hours["ts"].to_pylist() == hours_of(MARCH)
@@ -161,9 +246,6 @@ def test_a_sync_that_stopped_midway_can_be_started_again(spark, warehouse, monke
     )
     typed = typed_requests(spark, ("2024-01-01", "2024-03-31"), ("yesterday", "today"))
 
-    def lose_the_cluster(*_):
-        raise ConnectionError
-
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(HourlyStore, "merge_pages", lose_the_cluster)
         sync(typed, warehouse, publisher, TODAY)

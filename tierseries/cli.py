@@ -57,6 +57,16 @@ def _recent(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return fetch(arguments.save_to)
 
 
+def _poll(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """save this month and the last as text files, from their undated addresses"""
+    return _collector(spark, arguments).poll().report
+
+
+def _audit(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """compare the stored readings of a range with the publishers' pages of the same tier"""
+    return _collector(spark, arguments).audit(arguments.start, arguments.end, arguments.repair)
+
+
 def _catalog(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """update the catalog of final and provisional months"""
     return _collector(spark, arguments).update_catalog()
@@ -104,8 +114,8 @@ def _read_months(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _export_series(spark: SparkSession, arguments: Namespace) -> None:
     """give each series a flat folder with its year files and its catalog"""
     warehouse = _warehouse(spark, arguments)
-    readings, catalog = warehouse.store.readings(), warehouse.catalog.read()
-    maintenance.export_series_folders(readings, catalog, arguments.path, arguments.prefix)
+    hours, catalog = warehouse.store.table.read(), warehouse.catalog.read()
+    maintenance.export_series_folders(hours, catalog, arguments.path, arguments.prefix)
 
 
 def _mirror(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -197,6 +207,9 @@ def _parser() -> ArgumentParser:
     recent = add("recent", _recent, stored, published)
     recent.add_argument("--save-to", help="also save this month and the last as text files")
     recent.add_argument("--chart", action="store_true", help="give the chart table of both months")
+    add("poll", _poll, stored, published)
+    auditor = add("audit", _audit, stored, published, ranged)
+    auditor.add_argument("--repair", action="store_true", help="merge the months that differ")
     add("catalog", _catalog, stored, published)
     add("missing", _missing, stored, offline, ranged)
     add("stale", _stale, stored, published, ranged)

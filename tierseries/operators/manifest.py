@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierseries.functions.columns import struct_of
 from tierseries.functions.times import compact_month_text
 from tierseries.model import FINAL, MONTH_KEY, PROVISIONAL, REAL_TIME
 from tierseries.operators.catalog import expected_tier, tier_bounds, tier_to_fetch
@@ -15,6 +16,9 @@ from tierseries.operators.requests import months_of_years, requested_years
 # The folder under a publisher's root that holds each tier.
 TIER_FOLDERS = {FINAL: "final", PROVISIONAL: "provisional", REAL_TIME: "realtime"}
 
+# The real-time folders whose names never change, and how many months before today's each shows.
+UNDATED_FOLDERS = {"presentmonth": 0, "lastmonth": 1}
+
 _FLAGS = ("is_missing", "is_stale", "is_open")
 
 
@@ -60,6 +64,21 @@ def months_to_refresh(
     )
 
 
+def undated_months(series: DataFrame, today: date) -> DataFrame:
+    """For each series and undated ``address``, the real-time month that it shows on a day."""
+    open_month = F.lit(today.replace(day=1))
+    shown = [
+        struct_of(month_start=F.add_months(open_month, -age), tier=REAL_TIME, address=name)
+        for name, age in UNDATED_FOLDERS.items()
+    ]
+    return series.select("series_id", F.inline(F.array(*shown)))
+
+
+def undated_page_path(folders: Mapping[str, str] = TIER_FOLDERS) -> Column:
+    """Where the page of ``tier`` and an undated ``address`` lies under a publisher's root."""
+    return F.concat_ws("/", _tier_folder(folders), "address", _page_name())
+
+
 def month_page_path(folders: Mapping[str, str] = TIER_FOLDERS) -> Column:
     """Where the page of ``tier`` and ``month_start`` lies under a publisher's root."""
     return F.concat_ws("/", _tier_folder(folders), compact_month_text("month_start"), _page_name())

@@ -1,12 +1,16 @@
-"""Audits of the stored series: outages, tiers and readings that look wrong."""
+"""Audits of the stored series: outages, tiers and readings that look wrong or have changed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierseries.functions.readings import has_reading
-from tierseries.functions.times import hour_from_number
+from tierseries.functions.matrix import cell_value
+from tierseries.functions.readings import fetched_while_open, has_reading
+from tierseries.functions.times import hour_from_number, month_of
+from tierseries.model import FETCH_ORDER, PAGE_KEY
 from tierseries.operators.blocks import block_window, neighbour, with_margins, without_margins
 from tierseries.operators.runs import collapse_runs, hour_spans
+from tierseries.operators.series import keep_last
+from tierseries.sizing import as_lookup
 
 SPIKE_NT = 40
 STUCK_HOURS = 8
@@ -84,3 +88,43 @@ def suspect_readings(
         .where(F.isnotnull("finding"))
         .select("series_id", "ts", "value_nt", "tier", "finding")
     )
+
+
+def audit_values(readings: DataFrame, sound: DataFrame) -> DataFrame:
+    """Hold each stored month and tier against the latest sound page of that same tier.
+
+    A sync sees only gaps and tiers, so it misses corrections within a tier. A reading is
+    *unchecked* if there is no page, if it was fetched after the page, or if the page had no value
+    for it yet. Otherwise the page has *withdrawn*, *revised* or *confirmed* it.
+
+    A page stays one row, from which each reading takes its own cell. No key has over 744 rows.
+    """
+    latest = keep_last(sound, PAGE_KEY, FETCH_ORDER).select(
+        *PAGE_KEY,
+        "fetch_id",
+        "days",
+        F.col("fetched_at").alias("page_at"),
+        fetched_while_open("month_start").alias("was_open"),
+    )
+    published, finding = F.col("published"), F.col("finding")
+    too_early = (F.col("page_at") < F.col("fetched_at")) | (published.isNull() & F.col("was_open"))
+    judged = (
+        F.when(F.isnull("fetch_id") | too_early, "unchecked")
+        .when(published.isNull(), "withdrawn")
+        .when(published != F.col("value_nt"), "revised")
+        .otherwise("confirmed")
+    )
+    change = F.when(finding == "revised", F.abs(published - F.col("value_nt"))).otherwise(0)
+    findings = ("unchecked", "withdrawn", "revised", "confirmed")
+    return (
+        readings.withColumn("month_start", month_of("ts"))
+        .join(as_lookup(latest), list(PAGE_KEY), "left")
+        .withColumn("published", cell_value(F.element_at("days", F.day("ts")), F.hour("ts")))
+        .withColumn("finding", judged)
+        .groupBy(*PAGE_KEY, "fetch_id")
+        .agg(
+            F.count("*").alias("n_readings"),
+            *[F.count_if(finding == name).alias(f"n_{name}") for name in findings],
+            F.max(change).alias("max_abs_change"),
+        )
+    )

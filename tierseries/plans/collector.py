@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierseries.functions.times import zoneless
-from tierseries.model import HOUR_KEY, MONTH_KEY, REAL_TIME
+from tierseries.model import HOUR_KEY, MONTH_KEY, PAGE_KEY, REAL_TIME
 from tierseries.operators import charts, coverage, pages, requests
 from tierseries.operators.manifest import TIER_FOLDERS
 from tierseries.plans import maintenance, sync
 from tierseries.plans.mirror import mirror
+from tierseries.plans.polling import Poll, poll
 from tierseries.sources.publishers import WebPublisher
 from tierseries.sources.tables import Tables
 from tierseries.sources.transfer import FetchPolicy
@@ -58,16 +59,30 @@ class Collector:
         return self._today or datetime.now(UTC).date()
 
     def sync(self, start: str, end: str) -> DataFrame:
-        """Fetch whatever the range lacks or holds in an outdated tier, and return its readings."""
+        """Fetch whatever the range lacks or holds in an outdated tier, and return its readings.
+
+        All series change in the same months, so the store is compacted too, and any Parquet reader
+        then finds one row per hour in it.
+        """
         run = sync.sync(self._typed(start, end), self.warehouse, self.publisher, self.today)
+        self.warehouse.store.table.compact()
         return run.readings().orderBy(*HOUR_KEY)
 
+    def audit(self, start: str, end: str, repair: bool = False) -> DataFrame:
+        """Count the stored readings of the range that their publishers have since corrected."""
+        valid = requests.valid_requests(self._typed(start, end))
+        readings = sync.read_requested(self.warehouse.store, valid)
+        report = sync.audit_readings(readings, self.warehouse, self.publisher, self.today, repair)
+        return report.orderBy(*PAGE_KEY)
+
     def update_catalog(self) -> DataFrame:
         """Ask the publishers which months are final and provisional now, and save the answer."""
-        index_pages = self.publisher.index_pages(self.sources, self.today)
-        catalog = sync.take_in_indexes(index_pages, self.warehouse)
-        self.publisher.finish_run()
-        return catalog.orderBy("series_id", "tier")
+        index_pages = self._new_run("catalog").index_pages(self.sources, self.today)
+        return sync.take_in_indexes(index_pages, self.warehouse).orderBy("series_id", "tier")
+
+    def poll(self) -> Poll:
+        """Save this month and the last under the warehouse, from their undated addresses."""
+        return poll(self.publisher, self.warehouse.root, self.today)
 
     def mirror(self, archive: str) -> DataFrame:
         """Copy every page on offer, in all three tiers, into the tables under ``archive``."""
@@ -103,6 +118,12 @@ class Collector:
         """The table behind a chart of the last and the open month. The store is not used."""
         return charts.recent_chart(self._recent_pages(save_to), self.today).orderBy(*HOUR_KEY)
 
+    def _new_run(self, job: str) -> WebPublisher:
+        """For a job that tells how things stand now, and so never resumes an earlier run."""
+        publisher = self.publisher.for_job(job)
+        publisher.finish_run()
+        return publisher
+
     def _recent_pages(self, save_to: str | None) -> DataFrame:
         open_month = F.lit(self.today.replace(day=1))
         months = self.sources.select(
@@ -110,8 +131,7 @@ class Collector:
             F.explode(F.array(F.add_months(open_month, -1), open_month)).alias("month_start"),
             F.lit(REAL_TIME).alias("tier"),
         )
-        fetched = self.publisher.month_pages(months, self.today)
-        self.publisher.finish_run()
+        fetched = self._new_run("recent").month_pages(months, self.today)
         self.warehouse.reject_unsound(pages.inspect_pages(fetched))
         if save_to is not None:
             maintenance.export_recent_months(fetched, self.today, save_to)

@@ -19,9 +19,11 @@ def mirror(publisher: WebPublisher, tables: Tables, warehouse: Warehouse, today:
     """Fetch all three index pages of every series, then each month that they list.
 
     The answers join ``index_pages`` and ``month_pages`` in ``tables``, and the bad ones also go to
-    the warehouse's rejects. A run that stopped midway retrieves only what it has not landed yet.
+    the warehouse's rejects. A run that stopped midway retrieves only what it has not landed yet,
+    and on a later day also what may have changed since.
     Returns, per series and tier, what this run added to the archive.
     """
+    publisher = publisher.for_job("mirror")
     indexes = publisher.index_pages(publisher.sources, today, TIERS)
     listed = checkpointed(inspect_indexes(indexes))
     offered = listed.select(*CATALOG_KEY, F.explode("months").alias("month_start"))

@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierseries.model import FETCH_ORDER, PAGE_KEY
+from tierseries.functions.times import month_of
+from tierseries.model import FETCH_ORDER, MONTH_KEY, PAGE_KEY
 from tierseries.operators import pages, requests
 from tierseries.operators.catalog import (
     CATALOG_KEY,
@@ -20,6 +21,7 @@ from tierseries.operators.catalog import (
 )
 from tierseries.operators.feed import changes_by_month
 from tierseries.operators.manifest import months_to_refresh, years_to_check
+from tierseries.operators.quality import audit_values
 from tierseries.operators.series import keep_last
 from tierseries.operators.summaries import describe_years
 from tierseries.overlap import side_by_side
@@ -83,6 +85,33 @@ def nightly_update(
     return report
 
 
+def audit_readings(
+    readings: DataFrame, warehouse: Warehouse, publisher: Publisher, today: date, repair: bool
+) -> DataFrame:
+    """Fetch the page of every month and tier among stored ``readings``, and say what differs.
+
+    With ``repair``, each month with a revised or withdrawn reading is merged anew from its page,
+    which in a month of mixed tiers is that of the best.
+    """
+    publisher = publisher.for_job("audit")
+    months = readings.select("series_id", month_of("ts").alias("month_start"), "tier").distinct()
+    answers = _ask(publisher, checkpointed(months), today)
+    sound = pages.keep_sound(answers)
+    report, _ = side_by_side(
+        warehouse.spark,
+        lambda: staged(audit_values(readings, sound), "audit"),
+        lambda: warehouse.reject_unsound(answers),
+    )
+    if repair:
+        differing = report.where(F.col("n_revised") + F.col("n_withdrawn") > 0)
+        best = pages.keep_sound(pages.drop_outranked(answers))
+        mending = checkpointed(best.join(differing, list(MONTH_KEY), "left_semi"))
+        warehouse.store.merge_pages(mending, one_per_month=True)
+        warehouse.store.tidy()
+    publisher.finish_run()
+    return report
+
+
 def take_in_indexes(index_pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Update the catalog from final and provisional index pages, and return it as read back.
 
@@ -137,7 +166,7 @@ def explain_backlog(planned: DataFrame, publisher: Publisher, today: date) -> Da
 def _fetch_and_merge(
     typed: DataFrame, warehouse: Warehouse, publisher: Publisher, today: date
 ) -> SyncRun:
-    spark, store = warehouse.spark, warehouse.store
+    spark, store, publisher = warehouse.spark, warehouse.store, publisher.for_job("sync")
     checked = checkpointed(requests.validate_requests(typed))
     valid = checked.where(requests.is_valid())
     side_by_side(

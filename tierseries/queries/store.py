@@ -8,6 +8,7 @@ from tierseries.model import HOUR_KEY
 from tierseries.operators import saved_files
 from tierseries.operators.catalog import usable_catalog
 from tierseries.operators.pages import sound_pages
+from tierseries.operators.quality import audit_values
 from tierseries.operators.series import number_by_time
 from tierseries.plans import maintenance
 from tierseries.queries.snapshot import loaded_warehouse, new_warehouse
@@ -61,6 +62,38 @@ QUALIFY row_number() OVER (PARTITION BY series_id, ts
 )
 
 
+def audit_store_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored month and tier, the readings that its latest page confirms, revises or drops."""
+    tables = Tables(spark, data_dir)
+    return audit_values(tables.readings(), sound_pages(tables.read("month_pages")))
+
+
+AUDIT_STORE_VALUES_SQL = statement(
+    READINGS,
+    PAGES,
+    """
+latest_hours AS (
+  FROM page_hours QUALIFY rank()
+    OVER (PARTITION BY series_id, month_start, tier ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+findings AS (
+  SELECT series_id, ts, tier, fetch_id, abs(p.value_nt - r.value_nt) AS change,
+         CASE WHEN fetch_id IS NULL OR r.fetched_at > p.fetched_at THEN 'unchecked'
+              WHEN p.value_nt IS NULL THEN if(closed, 'withdrawn', 'unchecked')
+              WHEN change > 0 THEN 'revised' ELSE 'confirmed' END AS finding
+  FROM readings r LEFT JOIN latest_hours p USING (series_id, ts, tier))
+""",
+    """
+SELECT series_id, date_trunc('month', ts)::DATE AS month_start, tier, fetch_id,
+       count(*) AS n_readings, count(*) FILTER (finding = 'unchecked') AS n_unchecked,
+       count(*) FILTER (finding = 'withdrawn') AS n_withdrawn,
+       count(*) FILTER (finding = 'revised') AS n_revised,
+       count(*) FILTER (finding = 'confirmed') AS n_confirmed,
+       coalesce(max(change) FILTER (finding = 'revised'), 0) AS max_abs_change
+FROM findings GROUP BY ALL
+""",
+)
+
+
 def rebuild_best_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store made from the page archive alone, each month in the best tier ever fetched."""
     tables = Tables(spark, data_dir)

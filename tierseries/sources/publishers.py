@@ -2,16 +2,17 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierseries.filesystem import Location
+from tierseries.filesystem import Location, literal_path
+from tierseries.functions.readings import fetched_while_open
 from tierseries.model import FETCH_ORDER, FINAL, PAGE_KEY, PROVISIONAL
 from tierseries.operators import manifest
 from tierseries.operators.pages import distinct_fetches
@@ -28,21 +29,26 @@ def fetch_all(
     landing: str,
     policy: FetchPolicy = FetchPolicy(),
     as_of: date | None = None,
+    lasting: Column | bool = False,
 ) -> DataFrame:
     """Retrieve the ``url`` of every distinct row, and add the ``body`` or a ``fetch_error``.
 
     Answers are added to the table ``landing`` chunk by chunk, and rows that it holds already are
     skipped. So a fetch that stopped retrieves only the rest, and using the result fetches nothing.
-    ``as_of`` is the day that ``fetched_at`` shows, if that is not to be the clock's.
+    ``as_of`` is the day that ``fetched_at`` shows, if that is not to be the clock's. An answer
+    that was landed on another day is retrieved again, unless it meets the condition ``lasting``.
     """
     spark = addresses.sparkSession
     schema = StructType([*addresses.schema, *StructType.fromDDL(ANSWER_SCHEMA)]).toNullable()
     n_tasks = policy.max_parallel or spark.sparkContext.defaultParallelism
-    clock_shift = as_of - datetime.now(UTC).date() if as_of else timedelta()
-    fetch = partial(download, policy=policy, clock_shift=clock_shift)
+    clock_day = datetime.now(UTC).date()
+    day = as_of or clock_day
+    fetch = partial(download, policy=policy, clock_shift=day - clock_day)
 
     def landed() -> DataFrame:
-        return spark.read.schema(schema).parquet(landing)
+        dated = StructType([*schema, *StructType.fromDDL("asked_on date")])
+        answers = spark.read.schema(dated).parquet(literal_path(landing))
+        return answers.where((F.col("asked_on") == day) | F.lit(lasting)).drop("asked_on")
 
     Location(spark, landing).create_folder()
     is_resumed = bool(landed().inputFiles())
@@ -53,11 +59,13 @@ def fetch_all(
     for number in range(n_chunks):
         chunk = chunks.where(F.col("chunk") == number).drop("chunk")
         dealt = chunk.repartitionById(n_tasks, _task_of_address(n_tasks, policy.max_per_host))
-        dealt.mapInArrow(fetch, schema).write.parquet(landing, mode="append")
+        answers = dealt.mapInArrow(fetch, schema).withColumn("asked_on", F.lit(day))
+        answers.write.parquet(landing, mode="append")
     if not is_resumed:
         return landed()
     asked = addresses.select(F.struct(*addresses.columns).alias("asked"))
-    return landed().join(asked, F.struct(*addresses.columns) == F.col("asked"), "left_semi")
+    latest = keep_last(landed(), addresses.columns, FETCH_ORDER)
+    return latest.join(asked, F.struct(*addresses.columns) == F.col("asked"), "left_semi")
 
 
 def _task_of_address(n_tasks: int, max_per_host: int) -> Column:
@@ -79,6 +87,9 @@ class Publisher(Protocol):
     def month_pages(self, months: DataFrame, today: date) -> DataFrame:
         """One row per given series, month and tier. ``fetch_id`` is null if there is no page."""
 
+    def for_job(self, job: str) -> Self:
+        """The same publisher, with runs that only the job of that name resumes or finishes."""
+
     def finish_run(self) -> None:
         """Note that the answers so far have been used, so that asking again gets fresh ones."""
 
@@ -105,6 +116,9 @@ class ArchivePublisher:
         found = distinct_fetches(fan_out(bodies, "fetch_id")).join(answers, "fetch_id", "left_semi")
         return found.unionByName(answers.where(F.isnull("fetch_id")), allowMissingColumns=True)
 
+    def for_job(self, job: str) -> Self:
+        return self
+
     def finish_run(self) -> None:
         """An archive keeps nothing between requests."""
 
@@ -113,13 +127,16 @@ class ArchivePublisher:
 class WebPublisher:
     """Fetches from the ``base_url`` of each series in ``sources``, and lands what comes back.
 
-    Each run lands in its own folders. Until it is finished, it is resumed by whoever asks next.
+    Each run of a ``job`` lands in its own folders, and that job resumes it until it is finished.
+    On a later day only the served pages of months that had ended are kept. Index pages, running
+    months and failures may have changed since, and are retrieved again.
     """
 
     sources: DataFrame
     landing: str
     policy: FetchPolicy = FetchPolicy()
     folders: Mapping[str, str] = field(default_factory=manifest.TIER_FOLDERS.copy)
+    job: str = "fetch"
 
     def index_pages(
         self, series: DataFrame, today: date, tiers: Sequence[str] = CATALOG_TIERS
@@ -129,20 +146,31 @@ class WebPublisher:
 
     def month_pages(self, months: DataFrame, today: date) -> DataFrame:
         path = manifest.month_page_path(self.folders)
-        return self._fetch(months.select(*PAGE_KEY), path, "month_pages", today)
+        lasting = F.isnull("fetch_error") & ~fetched_while_open("month_start")
+        return self._fetch(months.select(*PAGE_KEY), path, "month_pages", today, lasting)
+
+    def undated_pages(self, today: date) -> DataFrame:
+        """Every series' real-time pages at the two fixed addresses, dated by ``today`` alone."""
+        pages = manifest.undated_months(self.sources, today)
+        return self._fetch(pages, manifest.undated_page_path(self.folders), "undated_pages", today)
+
+    def for_job(self, job: str) -> Self:
+        return replace(self, job=job)
 
     def finish_run(self) -> None:
-        self._finished(str(self._run_no())).create_folder()
+        (self._finished_runs() / str(self._run_no())).create_folder()
 
     def _run_no(self) -> int:
-        return len(self._finished("*").matches())
+        return len(self._finished_runs().find("*"))
 
-    def _finished(self, name: str) -> Location:
-        return Location(self.sources.sparkSession, f"{self.landing}/finished_runs/{name}")
+    def _finished_runs(self) -> Location:
+        return Location(self.sources.sparkSession, f"{self.landing}/finished_runs/{self.job}")
 
-    def _fetch(self, pages: DataFrame, path: Column, kind: str, today: date) -> DataFrame:
+    def _fetch(
+        self, pages: DataFrame, path: Column, kind: str, today: date, lasting: Column | bool = False
+    ) -> DataFrame:
         addresses = manifest.with_urls(pages, self.sources, path)
-        folder = f"{self.landing}/{kind}/{self._run_no()}"
-        answers = fetch_all(addresses, folder, self.policy, today)
+        folder = f"{self.landing}/{kind}/{self.job}-{self._run_no()}"
+        answers = fetch_all(addresses, folder, self.policy, today, lasting)
         html = F.make_valid_utf8(F.col("body").cast("string"))
         return answers.withColumn("html", html).drop("body")
