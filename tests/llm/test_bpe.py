@@ -103,3 +103,15 @@ def test_packed_files_hold_every_token_once(spark, tokenizer, library_tokenizer,
         bounds, positions = shard["cu_seqlens"], shard["position_ids"].ravel()
         assert bounds[-1] == shard["input_ids"].size and not positions[bounds[:-1]].any()
     assert len(written) > 2
+
+
+def test_shards_are_the_same_whatever_the_size_of_a_batch(spark, tokenizer, tmp_path):
+    def shards(batch_rows):
+        session, folder = spark.newSession(), tmp_path / str(batch_rows)
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        docs = documents(session, [prose(i, 20) for i in range(100)] + [None]).coalesce(1)
+        write_packed(docs, tokenizer, str(folder), sequence_length=256, shard_bytes=5000)
+        return {path.name: path.read_bytes() for path in (folder / "shards").iterdir()}
+
+    whole = shards(10_000)
+    assert len(whole) == 3 and shards(3) == whole

@@ -1,6 +1,6 @@
 """Attach the results of batch functions to a table, whatever other columns it has."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierseries.functions.columns import ColumnOrName
-from tierseries.llm.ragged import slices_of
+from tierseries.llm.ragged import running_total, slices_of
 
 # Small enough for a slice and the arrays derived from it to stay in the processor's cache.
 _SLICE_VALUES = 2**19
@@ -39,6 +39,26 @@ def row_slices(values: pa.Array, slice_values: int) -> list[slice]:
     return slices_of(measure(values).fill_null(0).to_numpy(), slice_values)
 
 
+def regathered(
+    batches: Iterable[pa.RecordBatch], column: str, n_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut wherever ``column`` has come to ``n_bytes``, however they were batched.
+
+    Every row counts one byte more than it holds, so that empty ones cannot pile up.
+    """
+    held, room = [], n_bytes
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        totals, start = running_total(sizes + 1), 0
+        while (end := totals.searchsorted(totals[start] + room)) <= len(batch):
+            yield pa.concat_batches([*held, batch[start:end]])
+            held, room, start = [], n_bytes, end
+        held.append(batch[start:])
+        room -= totals[-1] - totals[start]
+    if room < n_bytes:
+        yield pa.concat_batches(held)
+
+
 def unused_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that hides none of the table's own."""
     taken = {name.lower() for name in rows.columns}

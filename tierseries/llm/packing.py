@@ -6,7 +6,6 @@ shard at a time, so nothing is shuffled.
 """
 
 import io
-import uuid
 import zipfile
 from collections import defaultdict
 from collections.abc import Iterator
@@ -16,13 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_hexdigest
 
 from tierseries.filesystem import Location
 from tierseries.llm.bpe import INDEX_BYTES, BpeTokenizer
-from tierseries.llm.columns import row_slices
+from tierseries.llm.columns import regathered
 from tierseries.llm.ragged import Ragged, running_total, spread
 from tierseries.sizing import fan_out
-from tierseries.sources.transfer import file_system
+from tierseries.sources.transfer import file_system, save_file
 
 _MANIFEST = "shard string, n_docs bigint, n_tokens bigint, n_sequences bigint"
 _SEQUENCES = """
@@ -87,7 +87,8 @@ class Shard(NamedTuple):
             for name, array in self._asdict().items():
                 np.save(member := io.BytesIO(), array)
                 method = zipfile.ZIP_STORED if array is self.input_ids else zipfile.ZIP_DEFLATED
-                archive.writestr(f"{name}.npy", member.getbuffer(), method, compresslevel=1)
+                undated = zipfile.ZipInfo(f"{name}.npy")
+                archive.writestr(undated, member.getbuffer(), method, compresslevel=1)
         return file.getvalue()
 
     def sequences(self) -> dict[str, pa.Array]:
@@ -122,26 +123,28 @@ def write_packed(
 ) -> None:
     """Tokenize ``docs`` (``doc_id``, ``text``) into :class:`Shard` files under a new folder.
 
-    Every token of every row is written once, and a null or empty text is just its end token. A
-    shard holds about ``shard_bytes`` of text. Only the files listed in the Parquet table
+    Every token of every row is written once, and a null or empty text is just its end token.
+    ``doc_id`` is stored as a ``bigint``. A shard holds ``shard_bytes`` of text, or what is left of
+    a partition, and is named after its content. Only the files listed in the Parquet table
     ``manifest`` count: Spark commits it last, so a lost task's leftovers are never read.
     """
     root, end_id = Location(docs.sparkSession, path).uri(), tokenizer.added_ids[end_token.encode()]
 
+    def packed(rows: pa.RecordBatch) -> dict:
+        ids = tokenizer.encode(Ragged.from_texts(rows["text"]))
+        ids = Ragged(ids.values.astype(_unsigned(tokenizer.size)), ids.bounds)
+        shard = Shard.pack(rows["doc_id"], ids, sequence_length, end_id)
+        body = shard.to_bytes()
+        name = f"{xxh3_128_hexdigest(body)}.npz"
+        save_file(*file_system(f"{root}/shards/{name}"), body)
+        n_docs, n_tokens = len(ids), len(ids.values) + len(ids)
+        return dict(shard=name, n_docs=n_docs, n_tokens=n_tokens, n_sequences=len(shard.input_ids))
+
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = file_system(f"{root}/shards")
-        files.create_dir(folder)
-        for batch in batches:
-            for rows in row_slices(batch["text"], shard_bytes):
-                ids = tokenizer.encode(Ragged.from_texts(batch["text"][rows]))
-                ids = Ragged(ids.values.astype(_unsigned(tokenizer.size)), ids.bounds)
-                shard = Shard.pack(batch["doc_id"][rows], ids, sequence_length, end_id)
-                name = f"{uuid.uuid4().hex}.npz"
-                with files.open_output_stream(f"{folder}/{name}") as stream:
-                    stream.write(shard.to_bytes())
-                entry = [[name], [len(ids)], [len(ids.values) + len(ids)], [len(shard.input_ids)]]
-                yield pa.record_batch(entry, names=["shard", "n_docs", "n_tokens", "n_sequences"])
+        for rows in regathered(batches, "text", shard_bytes):
+            yield pa.RecordBatch.from_pylist([packed(rows)])
 
+    Location(docs.sparkSession, f"{path}/shards").create_folder()
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     texts.mapInArrow(pack_shards, _MANIFEST).write.parquet(f"{path}/manifest")
 
@@ -167,7 +170,10 @@ def read_packed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """The bin of each item and its offset there: largest first, into the fullest bin with room."""
+    """The bin of each item and its offset there: largest first, into the fullest bin with room.
+
+    Equal items go in their given order, and of equally full bins the last one used takes the item.
+    """
     places = np.empty((len(sizes), 2), np.int64)
     open_bins, n_bins = _OpenBins(capacity), 0
     for item in np.argsort(-sizes, kind="stable").tolist():
