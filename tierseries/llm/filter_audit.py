@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tierseries.functions.columns import ColumnOrName, as_column
 from tierseries.llm.words import text_or_empty
 from tierseries.scratch import staged
-from tierseries.sizing import fan_out, salted_join
+from tierseries.sizing import fan_out
 
 # Seven filters have 5,040 orders. Each one more multiplies a part's work by about twenty.
 MAX_FILTERS = 7
@@ -46,9 +46,10 @@ def find_failures(
         return docs.select(*columns)
     digest = F.unhex(F.sha2(text_or_empty("text"), 256)).alias("digest")
     rows = staged(docs.select(*columns, digest), "filter-masks")
-    copied = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    copy_bit = F.when(F.col("doc_id") > F.col("first_id"), 1 << len(filters)).otherwise(0)
-    return salted_join(rows, copied.where("n > 1"), ["digest"], "doc_id", how="left").select(
+    # The id is part of the key, so that a group of copies is joined by many tasks.
+    firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.lit(True).alias("first"))
+    copy_bit = F.when(F.col("first") | F.isnull("doc_id"), 0).otherwise(1 << len(filters))
+    return rows.join(firsts.hint("merge"), ["digest", "doc_id"], "left").select(
         "doc_id", "part", (F.col("mask") + copy_bit).alias("mask")
     )
 
