@@ -1,12 +1,17 @@
 """Vector links against all pairwise cosines."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.corpus import in_order, rows_of, with_clashing_columns
 from tierseries.llm import embedding_dedup
 from tierseries.llm.embedding_dedup import RecallAudit, near_duplicate_vectors
+from tierseries.llm.queries import embedding_groups
+from tierseries.llm.vector_crowds import CrowdSettings, settle_crowds
 from tierseries.llm.vector_graph import NO_NODE, GraphSettings, robust_prune
 from tierseries.llm.vector_shards import ShardSettings, directions, overlapping_shards
 
@@ -73,15 +78,65 @@ def test_no_shard_is_much_larger_than_asked(spark):
     assert members.node.nunique() == 900 and members.groupby("shard").size().max() < 130
 
 
-def test_the_audit_widens_a_poor_search_and_then_gives_up(spark, monkeypatch):
+def assert_exact(result, linked):
+    found = result.toPandas().sort_values("vec_id")
+    assert found.n_links.tolist() == linked.sum(axis=1).tolist()
+    groups = smallest_reachable(range(len(linked)), lambda a, b: linked[a, b])
+    assert found.component_id.tolist() == groups and set(found.audited_recall) == {1}
+
+
+def test_the_audit_widens_a_poor_search_and_then_compares_all_pairs(spark, monkeypatch):
     beams, search = [], embedding_dedup._search
 
     def lossy(nodes, threshold, shards, graph):
         beams.append(graph.beam)
-        return search(nodes, threshold, shards, graph).where("node % 2 = 0")
+        return search(nodes, threshold, ShardSettings(), graph).where("node % 2 = 0")
 
     monkeypatch.setattr(embedding_dedup, "_search", lossy)
-    rows = table_of(spark, clustered([2] * 30, noise=0.05))
-    with pytest.raises(RuntimeError, match="recall is 0.5"):
-        near_duplicate_vectors(rows, within="kind", audit=RecallAudit(max_attempts=2))
-    assert beams[1] == 2 * beams[0]
+    vectors, audit = clustered([2] * 30, noise=0.05), RecallAudit(max_attempts=2)
+    rows, shards = table_of(spark, vectors), ShardSettings(size=40)
+    result = near_duplicate_vectors(rows, within="kind", shards=shards, audit=audit)
+    assert_exact(result, true_links(vectors))
+    assert beams == [beams[0], 2 * beams[0]]
+
+
+@pytest.mark.parametrize("n_pairs, recall", [(0, None), (1, 1)])
+def test_the_audit_grows_until_it_meets_a_link_or_says_nothing(spark, n_pairs, recall):
+    rows = table_of(spark, clustered([2] * n_pairs + [1] * 60, noise=0.05))
+    result = near_duplicate_vectors(rows, within="kind", audit=RecallAudit(n_queries=4))
+    assert set(rows_of(result, "audited_recall")) == {(recall,)}
+
+
+def test_crowds_with_a_fringe_are_exact(scattered):
+    vectors = clustered([200, 150] + [2] * 10, noise=0.09)
+    vectors = np.vstack([vectors, vectors[:30]])
+    crowds, no_graph = CrowdSettings(min_size=5, block_size=40), RecallAudit(max_attempts=0)
+    rows = table_of(scattered, vectors)
+    nodes = rows.selectExpr("'all' shard", "vec_id node", "embedding vector", "1L copies")
+    assert 50 < settle_crowds(nodes, 0.98, crowds)[0].count() < 300
+    result = near_duplicate_vectors(rows, within="kind", audit=no_graph, crowds=crowds)
+    assert_exact(result, true_links(vectors))
+
+
+def test_a_huge_crowd_of_near_copies_never_enters_the_shards(spark, monkeypatch):
+    n_members = []
+
+    def counting(nodes, threshold, settings):
+        members = overlapping_shards(nodes, threshold, settings)
+        n_members.append(members.count())
+        return members
+
+    monkeypatch.setattr(embedding_dedup, "overlapping_shards", counting)
+    rows = table_of(spark, clustered([16_000] + [1] * 100, noise=0.02))
+    groups = near_duplicate_vectors(rows, within="kind").groupBy("n_links")
+    assert rows_of(groups.agg(F.count_distinct("component_id"))) == [(0, 100), (15_999, 1)]
+    assert n_members == [100]
+
+
+def test_the_query_matches_all_pairs_on_planted_copies(spark, tmp_path):
+    vectors = clustered([30, 8] + [2] * 40 + [1] * 100, noise=0.12).astype(np.float32)
+    labels = np.arange(len(vectors)) // 3 % 2
+    table = {"vec_id": range(len(vectors)), "embedding": list(vectors), "label": labels}
+    pq.write_table(pa.table(table), tmp_path / "embeddings.parquet")
+    linked = true_links(vectors.astype(float)) & (labels[:, None] == labels)
+    assert_exact(embedding_groups(spark, str(tmp_path)), linked)

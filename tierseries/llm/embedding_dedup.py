@@ -1,12 +1,13 @@
 """Near-duplicate embeddings, found in a robust-pruned flat graph.
 
-1. Equal vectors collapse into one node, and nodes are divided into overlapping cluster shards.
+1. Equal vectors collapse into one node, and tight crowds of near copies are settled by counting.
+   The other nodes are divided into overlapping cluster shards.
 2. Each shard builds a graph, and a node's lists from all its shards are united.
 3. Every node is searched for in each of its shards, from the medoids and along the united edges,
    with no limit on the hits. Each hit is verified in double precision.
 4. Tasks return link counts and spanning stars, never the pairs.
 5. A sample of nodes is compared with all others by brute force. If the search found too few of
-   their links, it is repeated with more overlap and a wider beam.
+   their links, it is repeated with more overlap and a wider beam, and at last done exactly.
 """
 
 from collections.abc import Iterator
@@ -18,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierseries.llm.components import local_roots, with_components
-from tierseries.llm.ragged import Ragged, run_bounds
+from tierseries.llm.components import with_components
+from tierseries.llm.ragged import Ragged
+from tierseries.llm.vector_crowds import CrowdSettings, settle_crowds
 from tierseries.llm.vector_graph import (
     NO_NODE,
     GraphSettings,
@@ -35,19 +37,27 @@ from tierseries.llm.vector_shards import (
     directions,
     in_hash_order,
     overlapping_shards,
+    rows_by_value,
 )
+from tierseries.llm.vector_tiles import LINKS_SCHEMA, cosines, exact_links, summarize_links
 from tierseries.scratch import staged
 from tierseries.sizing import fan_out, salted_join
 
-_AUDIT_ROWS_AT_ONCE = 2048
+_AUDIT_PAIRS_AT_ONCE = 2**21
+_AUDIT_GROWTH = 4
 
 
 @dataclass(frozen=True)
 class RecallAudit:
-    """``n_queries`` nodes must on average have ``min_recall`` of their true links found. The search
-    is tried ``max_attempts`` times, and then raises rather than return a poor result."""
+    """Sampled nodes that have links must on average have ``min_recall`` of them found.
+
+    The sample starts at ``n_queries`` nodes, and grows up to ``max_queries`` until ``min_linked``
+    of them have a link. After ``max_attempts`` searches that fall short, all pairs are compared.
+    """
 
     n_queries: int = 1024
+    max_queries: int = 16_384
+    min_linked: int = 50
     min_recall: float = 0.95
     max_attempts: int = 3
 
@@ -59,11 +69,13 @@ def near_duplicate_vectors(
     shards: ShardSettings = ShardSettings(),
     graph: GraphSettings = GraphSettings(),
     audit: RecallAudit = RecallAudit(),
+    crowds: CrowdSettings = CrowdSettings(),
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``) that agree in ``within`` and reach the cosine.
 
     Returns for each row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
-    smallest id reachable), ``kept`` (the id is that one) and the ``audited_recall`` of the run.
+    smallest id reachable), ``kept`` (the id is that one) and the ``audited_recall`` of the run,
+    which is null if no audited node had any link to find.
 
     A row links with nothing if its ``within`` is null, or its vector is null, empty, zero or holds
     a null or non-finite number. Vectors of different lengths never link. Repeated rows link with
@@ -78,16 +90,13 @@ def near_duplicate_vectors(
     keyed = rows.select("vec_id", key.alias("key"), scope.alias("shard"), vector.alias("vector"))
     nodes = staged(_distinct_vectors(keyed.dropna(subset="key")), "vectors")
 
-    for _ in range(audit.max_attempts):
-        found = staged(_search(nodes, threshold, shards, graph), "vector-links")
+    rest, in_crowds = settle_crowds(nodes, threshold, crowds)
+    for searched in _searches(rest, threshold, shards, graph, audit.max_attempts):
+        found = staged(searched if in_crowds is None else searched.union(in_crowds), "vector-links")
         counts = found.groupBy("node").agg(F.sum("n_found").alias("n_found"))
-        recall = _audited_recall(nodes, counts, threshold, audit.n_queries)
-        if recall >= audit.min_recall:
+        recall = _audited_recall(nodes, counts, threshold, audit)
+        if recall is None or recall >= audit.min_recall:
             break
-        shards = replace(shards, overlap=2 * shards.overlap)
-        graph = replace(graph, beam=2 * graph.beam)
-    else:
-        raise RuntimeError(f"recall is {recall:.3f}, below {audit.min_recall}; use larger shards")
 
     groups = with_components(nodes.drop("shard", "vector"), found.select("node", "hub"))
     n_links = (F.zeroifnull("n_found") + F.col("copies") - 1).alias("n_links")
@@ -96,7 +105,7 @@ def near_duplicate_vectors(
     unusable = keyed.where("key IS NULL").select("vec_id", F.lit(0), "vec_id")
     kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
     result = usable.drop("key").union(unusable)
-    return result.withColumns({"kept": kept, "audited_recall": F.lit(recall)})
+    return result.withColumns({"kept": kept, "audited_recall": F.lit(recall).cast("double")})
 
 
 def _has_direction(vector: Column) -> Column:
@@ -118,6 +127,17 @@ def _distinct_vectors(keyed: DataFrame) -> DataFrame:
     )
 
 
+def _searches(
+    nodes: DataFrame, threshold: float, shards: ShardSettings, graph: GraphSettings, n_attempts: int
+) -> Iterator[DataFrame]:
+    """Ever wider searches of the graph, and then the exact one, which no cap limits."""
+    for _ in range(n_attempts):
+        yield _search(nodes, threshold, shards, graph)
+        shards = replace(shards, overlap=2 * shards.overlap)
+        graph = replace(graph, beam=2 * graph.beam)
+    yield exact_links(nodes, threshold, block_size=shards.size // 2)
+
+
 def _search(
     nodes: DataFrame, threshold: float, shards: ShardSettings, graph: GraphSettings
 ) -> DataFrame:
@@ -147,7 +167,7 @@ def _search(
         .withColumn("of", F.explode("shards"))
     )
     paired = by_shard.cogroup(fan_out(united, "of").groupBy("of"))
-    return paired.applyInArrow(search_shard, "node bigint, n_found bigint, hub bigint")
+    return paired.applyInArrow(search_shard, LINKS_SCHEMA)
 
 
 def _search_shard(members: pa.Table, lists: pa.Table, threshold: float, beam: int) -> pa.Table:
@@ -162,38 +182,48 @@ def _search_shard(members: pa.Table, lists: pa.Table, threshold: float, beam: in
     homes = lists["shards"].combine_chunks()
     earlier = pc.less(homes.flatten(), members["shard"][0])
     visitors = homes.value_parent_indices().filter(earlier).to_numpy()
-    for _, rows in _rows_by_value(homes.flatten().filter(earlier)):
+    for _, rows in rows_by_value(homes.flatten().filter(earlier)):
         found[np.ix_(visitors[rows], visitors[rows])] = False
 
     left, right = np.nonzero(np.triu(found))
     norms = np.linalg.norm(matrix, axis=1)
     linked = similarities(matrix, left, right) / (norms[left] * norms[right]) >= threshold
-    left, right, copies = left[linked], right[linked], members["copies"].to_numpy()
-    n_found = np.bincount(left, copies[right], len(ids))
-    n_found += np.bincount(right, copies[left], len(ids))
-    hubs = ids.take(local_roots(left, right, len(ids)))
-    outcome = pa.table({"node": ids, "n_found": n_found.astype(np.int64), "hub": hubs})
-    return outcome.filter(n_found > 0)
-
-
-def _audited_recall(nodes: DataFrame, counts: DataFrame, threshold: float, n_queries: int) -> float:
-    """The mean share of true links found, over the sampled nodes that have any; else 1."""
-    sample = nodes.orderBy("key").limit(n_queries).select("shard", "node", "vector").toArrow()
+    return summarize_links(members, left[linked], right[linked])
+
+
+def _audited_recall(
+    nodes: DataFrame, counts: DataFrame, threshold: float, audit: RecallAudit
+) -> float | None:
+    """The mean share of true links found, over the sampled nodes that have any."""
+    n_queries = audit.n_queries
+    while True:
+        sample = nodes.orderBy("key").limit(n_queries).select("shard", "node", "vector").toArrow()
+        compared = _true_links(nodes, sample, threshold).join(counts, "node", "left")
+        share = F.zeroifnull("n_found") / F.col("n_true")
+        n_linked, recall = compared.agg(F.count("*"), F.avg(share)).first()
+        is_exhausted = len(sample) < n_queries or n_queries >= audit.max_queries
+        if n_linked >= audit.min_linked or is_exhausted:
+            return recall
+        n_queries = min(_AUDIT_GROWTH * n_queries, audit.max_queries)
+
+
+def _true_links(nodes: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
+    """``n_true``, the rows that each sampled ``node`` links with, if there are any."""
     queries = {
         scope: (sample["node"].to_numpy()[rows], as_matrix(sample["vector"].take(rows)))
-        for scope, rows in _rows_by_value(sample["shard"].combine_chunks())
+        for scope, rows in rows_by_value(sample["shard"].combine_chunks())
     }
 
     def count_true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for scope, rows in _rows_by_value(batch["shard"]):
+            for scope, rows in rows_by_value(batch["shard"]):
                 if scope not in queries:
                     continue
-                for start in range(0, len(rows), _AUDIT_ROWS_AT_ONCE):
-                    block = batch.take(rows[start : start + _AUDIT_ROWS_AT_ONCE])
-                    (ids, asked), matrix = queries[scope], as_matrix(block["vector"])
-                    norms = np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(matrix, axis=1))
-                    linked = asked @ matrix.T / norms >= threshold
+                ids, asked = queries[scope]
+                step = _AUDIT_PAIRS_AT_ONCE // len(ids) + 1
+                for start in range(0, len(rows), step):
+                    block = batch.take(rows[start : start + step])
+                    linked = cosines(asked, as_matrix(block["vector"])) >= threshold
                     linked &= ids[:, None] != block["node"].to_numpy()
                     n_true = linked @ block["copies"].to_numpy()
                     yield pa.record_batch({"node": ids, "n_true": n_true}).filter(n_true > 0)
@@ -201,13 +231,4 @@ def _audited_recall(nodes: DataFrame, counts: DataFrame, threshold: float, n_que
     compared = nodes["shard", "node", "vector", "copies"].mapInArrow(
         count_true_links, "node bigint, n_true bigint"
     )
-    truth = compared.groupBy("node").agg(F.sum("n_true").alias("n_true"))
-    recall = F.coalesce(F.avg(F.zeroifnull("n_found") / F.col("n_true")), F.lit(1.0))
-    return truth.join(counts, "node", "left").agg(recall).first()[0]
-
-
-def _rows_by_value(values: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
-    encoded = values.dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    order = np.argsort(codes, kind="stable")
-    return zip(encoded.dictionary.to_pylist(), Ragged(order, run_bounds(codes[order])))
+    return compared.groupBy("node").agg(F.sum("n_true").alias("n_true"))

@@ -4,11 +4,12 @@ A vector lives in the cluster of its nearest centre, and is a guest in the next
 link could cross that border. Guests are not copied again, so copies grow with the depth of the tree
 and not with a power of it.
 
-Clustering cannot divide a huge group of near copies without losing its links. Such a shard is dealt
+Clustering cannot divide a large, loose group of copies without losing links. Such a shard is dealt
 into blocks, and every two blocks form a shard: all its pairs still meet, in many small tasks.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierseries.llm.hashing import scramble
+from tierseries.llm.ragged import Ragged, run_bounds
 from tierseries.llm.vector_graph import centroids, two_links_apart
 from tierseries.scratch import staged
 from tierseries.sizing import fan_out
@@ -89,6 +91,14 @@ def in_hash_order(rows: pa.Table) -> pa.Table:
     return rows.take(np.argsort(scramble(scramble(rows["node"].to_numpy()) + np.uint64(len(rows)))))
 
 
+def rows_by_value(values: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
+    """Each distinct value, in order of first appearance, with the positions that hold it."""
+    encoded = values.dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    order = np.argsort(codes, kind="stable")
+    return zip(encoded.dictionary.to_pylist(), Ragged(order, run_bounds(codes[order])))
+
+
 def _fit_centres(sample: pa.Table, threshold: float, settings: ShardSettings) -> pa.Table:
     """The centres of one shard, or null if they would not divide it."""
     vectors = directions(as_matrix(in_hash_order(sample)["vector"]))
