@@ -1,6 +1,7 @@
 """Targets by hand, the splitting tree's distribution, and the mix that results."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -48,6 +49,36 @@ def test_excess_is_shared_again_until_no_source_is_over_its_cap(spark):
     assert usage.taken.max() == 20
 
 
+def plain_targets(sizes, weights, budget, max_epochs):
+    full = {}
+    while True:
+        rest = [n for n in range(len(sizes)) if n not in full]
+        to_share = budget * sum(sizes) - sum(full.values())
+        shares = {n: to_share * weights[n] / sum(weights[m] for m in rest) for n in rest}
+        over = {n: max_epochs * sizes[n] for n in rest if shares[n] > max_epochs * sizes[n]}
+        if not over:
+            return [(full | shares)[n] for n in range(len(sizes))]
+        full |= over
+
+
+@pytest.mark.parametrize("budget", [0.4, 1.9])
+def test_targets_of_many_sources_match_a_plain_resharing_loop(scattered, budget):
+    sizes = [int(random.Random(n).paretovariate(1)) - 1 for n in range(300)]
+    docs = documents(scattered, [(n, "w " * size, f"{n:03}") for n, size in enumerate(sizes)])
+    usage = SourceMix(docs, (3, 1, 2.5), MixSettings(budget, 2, block_words=3)).usage().toPandas()
+    found = usage.sort_values("doc_id")
+    assert list(found.target) == pytest.approx(plain_targets(sizes, [3, 1, 2.5] * 100, budget, 2))
+    assert ((found.taken - found.target).abs() <= found["size"] / 2).all()
+
+
+def test_the_trees_of_very_many_sources_grow_in_several_tasks(scattered):
+    quotas = scattered.range(20_000).selectExpr("id AS source_no", "id % 3 AS quota")
+    ranges = split_quotas(quotas, 16, seed=0).withColumn("task", F.spark_partition_id()).toPandas()
+    by_source, by_shard = (ranges.groupby(name)["count"].sum() for name in ("source_no", "shard"))
+    assert by_source.to_dict() == {n: n % 3 for n in range(20_000) if n % 3}
+    assert by_shard.max() < 1.03 * by_shard.min() and ranges.task.nunique() == 5
+
+
 def test_the_mix_is_what_usage_says_however_rows_are_partitioned(spark, scattered):
     weights, settings = {"a": 1.7, None: 4}, MixSettings(0.6, 2, 20, 1000, min_shards=1)
     usage = SourceMix(corpus(spark), weights, settings).usage().collect()

@@ -9,6 +9,7 @@ locally. The plan is made from sizes alone; texts move only if the mix itself is
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tierseries.llm.columns import unused_name
 from tierseries.llm.splitting_tree import split_quotas
 from tierseries.llm.words import words_of
-from tierseries.scratch import staged
+from tierseries.scratch import checkpointed, staged
 from tierseries.sizing import as_lookup, task_count
 
 # A prime above any quota, so that multiplying by it permutes the blocks.
@@ -54,8 +55,12 @@ class SourceMix:
         self._docs, self._settings = docs, settings
         size = F.size(words_of("text")).cast("bigint").alias("size")
         self._sizes = staged(docs.select("doc_id", self._key().alias("key"), size), "sizes")
-        self.sources = as_lookup(_targets(self._sizes, weights, settings))
-        n_words = self.sources.agg(F.sum("target")).first()[0] or 0
+        totals = self._sizes.groupBy("key.source").agg(F.sum("size").alias("source_size"))
+        sources = as_lookup(_numbered(totals).withColumn("weight", _weight(weights)))
+        level, n_words = _fill_level(sources, settings)
+        target = F.least(_capacity(settings), F.col("weight") * level)
+        quota = F.ceil(target / settings.block_words)
+        self.sources = sources.withColumns({"target": target, "quota": quota})
         self.n_shards = max(settings.min_shards, math.ceil(n_words / settings.shard_words))
 
     def usage(self) -> DataFrame:
@@ -113,29 +118,40 @@ class SourceMix:
         return copies.join(draws, ["source_no", "rank"]).select("key", "epoch", "shard")
 
 
-def _targets(sizes: DataFrame, weights: Weights, settings: MixSettings) -> DataFrame:
-    """One row per source, with its target in words and its quota in blocks.
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Add ``source_no``, from 0 in code point order. Each task numbers one range of names."""
+    order = F.col("source").asc_nulls_last()
+    ranged = sources.repartitionByRange(order).withColumn("range", F.spark_partition_id())
+    ranged = checkpointed(ranged)
+    sizes = dict(ranged.groupBy("range").count().collect())
+    starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
+    within = F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    return ranged.withColumn("source_no", F.lit(starts)[F.col("range")] + within).drop("range")
 
-    Sources fill up in the order of capacity per weight. Supposing that all before one are full
-    gives a level of words per weight that is never too high, and the true level is among these.
+
+def _capacity(settings: MixSettings) -> Column:
+    return F.col("source_size") * float(settings.max_epochs)
+
+
+def _fill_level(sources: DataFrame, settings: MixSettings) -> tuple[float, float]:
+    """The words per unit of weight that sources supply unless they are full, and all words taken.
+
+    The level rises until no further source fills up. Each step collects whole numbers for each
+    distinct weight, so the outcome does not depend on the order of a sum.
     """
-    totals = sizes.groupBy("key.source").agg(F.sum("size").alias("source_size"))
-    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight, capacity = F.col("weight"), F.col("source_size") * float(settings.max_epochs)
-    filling = Window.orderBy(F.try_divide(capacity, weight).asc_nulls_last(), "source_no")
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    remaining = filling.rowsBetween(0, Window.unboundedFollowing)
-    budget = F.sum("source_size").over(Window.partitionBy()) * float(settings.budget)
-    to_share = budget - F.zeroifnull(F.sum(capacity).over(earlier))
-    level = F.zeroifnull(F.max("level").over(Window.partitionBy()))
-    return (
-        totals.withColumn("source_no", number)
-        .withColumn("weight", _weight(weights))
-        .withColumn("level", F.try_divide(to_share, F.sum(weight).over(remaining)))
-        .withColumn("target", F.least(capacity, weight * level))
-        .withColumn("quota", F.ceil(F.col("target") / settings.block_words))
-        .drop("level")
-    )
+    level = 0.0
+    while True:
+        is_full = (_capacity(settings) <= F.col("weight") * level).alias("is_full")
+        sums = F.count("*").alias("n"), F.sum("source_size").alias("size")
+        groups = sources.groupBy("weight", is_full).agg(*sums).collect()
+        budget = settings.budget * sum(group.size for group in groups)
+        from_full = settings.max_epochs * sum(group.size for group in groups if group.is_full)
+        open_weight = math.fsum(group.weight * group.n for group in groups if not group.is_full)
+        if not open_weight:
+            return level, from_full
+        if (raised := (budget - from_full) / open_weight) <= level:
+            return level, budget
+        level = raised
 
 
 def _weight(weights: Weights) -> Column:

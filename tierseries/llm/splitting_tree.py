@@ -3,6 +3,9 @@
 A node of the tree holds a range of shards and, for every source, a range of ranks. It halves its
 shards and draws the left half's part of each source from the multivariate hypergeometric
 distribution. Draws come from hashes, so a repeated or retried task makes the same tree.
+
+There may be millions of sources, so they are taken in bands of a few hundred. Each band is spread
+evenly over all shards by a tree of its own, and a node forgets the sources of which it has nothing.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +15,7 @@ from tierseries.functions.columns import struct_of
 from tierseries.sizing import fan_out
 
 _LEVELS_PER_STAGE = 6
+_SOURCES_PER_BAND = 256
 
 # By Hoeffding's bound, outcomes further than this many roots of the sample size from the mean have
 # a combined chance under 1e-21, which a double cannot draw anyway.
@@ -21,23 +25,22 @@ _REACH = 5
 def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
     """Turn (``source_no`` from 0, ``quota``) into (``shard``, ``source_no``, ``start``, ``count``).
 
-    Each source's ranges are disjoint and cover 0 to its quota. Shards get equal totals, to within
-    one. A node holds one number for each source.
+    Each source's ranges are disjoint and cover 0 to its quota. Shards get equal totals of each
+    band, to within one, and the odd ones fall at random.
     """
-    counts = F.sort_array(F.collect_list(F.struct("source_no", "quota")))["quota"]
-    nodes = quotas.agg(counts.alias("count")).select(
-        F.lit(0).alias("shard"),
-        F.lit(n_shards).alias("n_shards"),
-        F.transform("count", lambda count: count * 0).alias("start"),
-        "count",
+    whole = struct_of(source_no=F.col("source_no"), start=F.col("quota") * 0, count=F.col("quota"))
+    nodes = (
+        quotas.where("quota > 0")
+        .groupBy(F.floor(F.col("source_no") / _SOURCES_PER_BAND).alias("band"))
+        .agg(F.sort_array(F.collect_list(whole)).alias("ranges"))
+        .withColumns({"shard": F.lit(0), "n_shards": F.lit(n_shards)})
     )
     left_share, children = _left_share(seed), _children()
     for level in range((n_shards - 1).bit_length()):
-        if level and level % _LEVELS_PER_STAGE == 0:
-            nodes = fan_out(nodes, "shard")
-        nodes = nodes.withColumn("left", left_share).select(F.inline(children))
-    ranges = F.posexplode(F.arrays_zip("start", "count")).alias("source_no", "range")
-    return nodes.select("shard", ranges).select("shard", "source_no", "range.*").where("count > 0")
+        if level % _LEVELS_PER_STAGE == 0:
+            nodes = fan_out(nodes, "band", "shard")
+        nodes = nodes.withColumn("left", left_share).select("band", F.inline(children))
+    return nodes.select("shard", F.inline("ranges"))
 
 
 def multivariate_hypergeometric(counts: Column, n_draws: Column, seed: Column) -> Column:
@@ -76,23 +79,29 @@ def hypergeometric(total: Column, marked: Column, n_draws: Column, seed: Column)
 
 
 def _left_share(seed: int) -> Column:
-    weighted = _total(F.col("count")) * F.shiftright("n_shards", 1)
+    counts, node_seed = F.col("ranges.count"), F.xxhash64(F.lit(seed), "band", "shard", "n_shards")
+    weighted = _total(counts) * F.shiftright("n_shards", 1) + F.pmod(node_seed, "n_shards")
     n_draws = F.call_function("div", weighted, F.col("n_shards"))
-    node_seed = F.xxhash64(F.lit(seed), "shard", "n_shards")
-    return multivariate_hypergeometric(F.col("count"), n_draws, node_seed)
+    return multivariate_hypergeometric(counts, n_draws, node_seed)
 
 
 def _children() -> Column:
-    """Both halves of a node. A single shard has an empty left half, and so passes down whole."""
-    n_left = F.shiftright("n_shards", 1)
-    left = F.struct("shard", n_left.alias("n_shards"), "start", F.col("left").alias("count"))
-    right = struct_of(
-        shard=F.col("shard") + n_left,
-        n_shards=F.col("n_shards") - n_left,
-        start=F.zip_with("start", "left", lambda start, taken: start + taken),
-        count=F.zip_with("count", "left", lambda count, taken: count - taken),
+    """The halves of a node that get anything. A single shard has no left half, and stays whole."""
+
+    def head(whole: Column, taken: Column) -> Column:
+        return whole.withField("count", taken)
+
+    def tail(whole: Column, taken: Column) -> Column:
+        return head(whole, whole["count"] - taken).withField("start", whole["start"] + taken)
+
+    n_left, shard = F.shiftright("n_shards", 1), F.col("shard")
+    heads, tails = (
+        F.filter(F.zip_with("ranges", "left", part), lambda kept: kept["count"] > 0)
+        for part in (head, tail)
     )
-    return F.filter(F.array(left, right), lambda child: child["n_shards"] > 0)
+    left = struct_of(shard=shard, n_shards=n_left, ranges=heads)
+    right = struct_of(shard=shard + n_left, n_shards=F.col("n_shards") - n_left, ranges=tails)
+    return F.filter(F.array(left, right), lambda child: F.size(child["ranges"]) > 0)
 
 
 def _less(urn: Column, count: Column, n_taken: Column) -> Column:
