@@ -85,15 +85,32 @@ def test_dense_chance_repeats(scattered, length, settings):
 def test_the_edge_of_a_common_passage_is_sorted_with_longer_cores(spark, monkeypatch):
     passes, recurring = [], suffix_dedup._recurring_cores
 
-    def watching(blocks, anchoring, max_variants):
+    def watching(blocks, anchoring, settings):
         passes.append(anchoring.core)
-        return recurring(blocks, anchoring, max_variants)
+        return recurring(blocks, anchoring, settings)
 
     monkeypatch.setattr(suffix_dedup, "_recurring_cores", watching)
     assert_exact(spark, [(i, prose(0, 60) + prose(i + 1, 60)) for i in range(30)], 200, CROWDED)
     assert passes == [67, 189, 200]
 
 
+def test_a_passage_in_every_document_is_counted_by_several_tasks(scattered, monkeypatch):
+    n_tasks, recurring = [], suffix_dedup._recurring_cores
+
+    def watching(blocks, anchoring, settings):
+        cores = recurring(blocks, anchoring, settings)
+        placed = cores.select("core", F.spark_partition_id().alias("task")).toPandas()
+        figures = placed.groupby("core").task.agg(["size", "nunique"])
+        n_tasks.extend(figures[figures["size"] >= 30]["nunique"])
+        return cores
+
+    monkeypatch.setattr(suffix_dedup, "_recurring_cores", watching)
+    settings = SortSettings(300, max_variants=20, frequent_stretches=10, sampled_share=0.5)
+    rows = [(i, prose(i + 1, 20) + prose(0, 60) + prose(i + 50, 20)) for i in range(40)]
+    assert_exact(scattered, rows, 200, settings)
+    assert min(n_tasks) > 2
+
+
 def test_removal_leaves_whole_characters_and_other_columns(spark):
     rows = [(1, "xé0123456789€y"), (2, "zĩ0123456789₭w"), (3, None), (4, "alone")]
     rows.append((4, "0123456789"))

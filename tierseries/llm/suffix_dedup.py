@@ -29,6 +29,7 @@ from tierseries.llm.columns import row_slices, unused_name, with_fields
 from tierseries.llm.ragged import Ragged, distinct, run_bounds
 from tierseries.llm.suffix_runs import LONGEST_WINDOW, SuffixRun
 from tierseries.scratch import checkpointed
+from tierseries.sizing import HARMLESS_ROWS, as_lookup
 
 # What the steps of the sort pass on: runs still to merge, repeated spans, and crowded stretches.
 _RUN, _SPAN, _CROWDED = range(3)
@@ -42,13 +43,17 @@ class SortSettings:
     """How the work is divided. None of these changes the result.
 
     A task merges about ``bucket_suffixes`` keys and sends runs to at most ``max_fan_out`` others.
-    A core is crowded if it lies in more than ``max_variants`` different stretches.
+    A core is crowded if it lies in more than ``max_variants`` different stretches. One that
+    seems to lie in over ``frequent_stretches``, going by a ``sampled_share`` of the blocks, is not
+    gathered in one task to be counted.
     """
 
     block_bytes: int = 2**22
     bucket_suffixes: int = 50_000
     max_fan_out: int = 256
     max_variants: int = 8192
+    frequent_stretches: int = HARMLESS_ROWS
+    sampled_share: float = 1 / 64
 
 
 def find_repeats(
@@ -122,7 +127,7 @@ def _repeated_spans(blocks: DataFrame, window: int, settings: SortSettings) -> D
     """(``block``, ``start``, ``stop``) of ranges that together cover exactly the repeats."""
     anchoring, spans = Anchoring(window, n_choices=math.ceil(window * 2 / 3)), []
     while True:
-        cores = checkpointed(_recurring_cores(blocks, anchoring, settings.max_variants))
+        cores = checkpointed(_recurring_cores(blocks, anchoring, settings))
         n_cores = blocks.sparkSession.sparkContext.defaultParallelism
         n_buckets = max(n_cores, math.ceil(cores.count() / settings.bucket_suffixes))
         sort = _MergeSort.reaching(anchoring, n_buckets, settings.max_fan_out)
@@ -135,8 +140,12 @@ def _repeated_spans(blocks: DataFrame, window: int, settings: SortSettings) -> D
         anchoring = Anchoring(window, math.ceil(anchoring.n_choices / _NARROWING))
 
 
-def _recurring_cores(blocks: DataFrame, anchoring: Anchoring, max_variants: int) -> DataFrame:
-    """(``block``, ``core``, ``crowded``) for each distinct stretch whose core occurs twice."""
+def _recurring_cores(blocks: DataFrame, anchoring: Anchoring, settings: SortSettings) -> DataFrame:
+    """(``block``, ``core``, ``crowded``) for each distinct stretch whose core occurs twice.
+
+    A core that is frequent in the sample surely recurs, and the sample also says whether to treat
+    it as crowded, which either way loses nothing. All other cores are counted exactly.
+    """
 
     def count_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,15 +162,27 @@ def _recurring_cores(blocks: DataFrame, anchoring: Anchoring, max_variants: int)
                     yield from counts.to_batches()
 
     schema = "core bigint, variant smallint, count_all bigint, block bigint"
-    by_variant = Window.partitionBy("core").orderBy("variant")
+    share = settings.sampled_share
+    is_varied = F.count_distinct("variant") > settings.max_variants * share
+    frequent = (
+        blocks.sample(share, seed=0)
+        .mapInArrow(count_cores, schema)
+        .groupBy("core")
+        .agg(F.count("*").alias("n_sampled"), is_varied.alias("is_varied"))
+        .where(F.col("n_sampled") > max(1, settings.frequent_stretches * share))
+    )
+    by_variant = Window.partitionBy("core", "salt").orderBy("variant")
     whole_core = by_variant.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    crowded = (F.max("number").over(whole_core) > max_variants) & F.lit(anchoring.n_choices > 1)
+    crowded = F.coalesce("is_varied", F.max("number").over(whole_core) > settings.max_variants)
     return (
         blocks.mapInArrow(count_cores, schema)
+        .join(as_lookup(frequent.drop("n_sampled")), "core", "left")
+        .withColumn("salt", F.when(F.isnotnull("is_varied"), F.col("block")))
+        .repartition("core", "salt")
         .withColumn("total", F.sum("count_all").over(whole_core))
-        .where("total > 1")
+        .where("total > 1 OR salt IS NOT NULL")
         .withColumn("number", F.dense_rank().over(by_variant))
-        .select("block", "core", crowded.alias("crowded"))
+        .select("block", "core", (crowded & F.lit(anchoring.n_choices > 1)).alias("crowded"))
     )
 
 
