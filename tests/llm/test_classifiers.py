@@ -1,16 +1,28 @@
 """The line CRF and the toxicity model: their arithmetic, and what they learn."""
 
+import math
 import random
-from itertools import product
+import re
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tierseries.llm import quality_classifier
 from tierseries.llm.labelled import SampleBound, labelled_sample
-from tierseries.llm.quality_classifier import Chains, fit_quality, score_quality
-from tierseries.llm.toxicity import fit_toxicity, score_toxicity
+from tierseries.llm.quality_classifier import Chains, LineCrf, fit_quality, score_quality
+from tierseries.llm.ragged import Ragged
+from tierseries.llm.toxicity import (
+    FtrlSettings,
+    SparseWeights,
+    fit_toxicity,
+    score_toxicity,
+    train_ftrl,
+)
+from tierseries.llm.words import STOP_WORDS, term_hashes
 
 
 def labels_of(spark, values):
@@ -67,6 +79,72 @@ def test_toxicity_is_learned_from_words_pairs_and_skips(spark):
     assert 3 <= len(model.weights) < 60
 
 
+def plain_measures(line):
+    terms = re.findall(rb"[a-z0-9\x80-\xff]+", line.lower())
+    n_stop, n = sum(term.decode() in STOP_WORDS for term in terms), len(terms) + 2
+    kinds = [sum(byte in kind for byte in line) for kind in quality_classifier._BYTE_KINDS]
+    return [
+        *(math.sqrt(count / (len(line) + 4)) for count in kinds),
+        *map(math.log, [len(line) + 1, (len(line) + 12) / n, (n_stop + 0.6) / n]),
+        n_stop / n,
+        sum(one == other for one, other in pairwise(terms)) / n,
+        (len(terms) - len(set(terms))) / n,
+        line.endswith(b"."),
+    ]
+
+
+def test_a_quality_score_equals_a_sum_over_all_labellings_of_plain_features(spark):
+    lines = [b"The end of the day.", b"BUY buy NOW!!! $9", b"", "für él | für".encode(), b"ok."]
+    draw = np.random.default_rng(0)
+    model = LineCrf(draw.normal(size=14), np.full(14, 2), draw.normal(size=42) / 3, 0.2, 0.7)
+    scaled = (np.array(list(map(plain_measures, lines))) - model.mean) / model.scale
+    padded = np.pad(scaled, [(1, 1), (0, 0)])
+    evidence = [padded[n : n + 3].ravel() @ model.weights + model.bias for n in range(5)]
+    labels = np.array(list(product([0, 1], repeat=5)))
+    odds = np.exp(labels @ evidence + model.agreement * (np.diff(labels) == 0).sum(axis=1))
+    expected = np.average(odds @ labels / odds.sum(), weights=[len(line) + 1 for line in lines])
+
+    scored = score_quality(documents(spark, [b"\n".join(lines).decode()] * 3), model).collect()
+    assert [row.score for row in scored] == pytest.approx([expected] * 3, abs=1e-6)
+
+
+def test_ftrl_equals_the_published_update_one_coordinate_at_a_time():
+    draw, settings = random.Random(0), FtrlSettings(0.5, l1=0.05, l2=0.1, n_passes=2, min_docs=1)
+    examples = [sorted(draw.sample(range(12), 4)) for _ in range(60)]
+    labels = [float(3 in example or draw.random() < 0.1) for example in examples]
+    rate, values = (sum(labels) + 1) / 62, {"bias": 1.0}
+    for feature in range(12):
+        own = [label for example, label in zip(examples, labels) if feature in example]
+        values[feature] = math.log((sum(own) / rate + 10) / (own.count(0) / (1 - rate) + 10))
+    z, n = dict.fromkeys(values, 0.0), dict.fromkeys(values, 0.0)
+
+    def weight(feature, n_passes):
+        excess = max(abs(z[feature]) - settings.l1 * n_passes * (feature != "bias"), 0)
+        pace = (settings.beta + n[feature] ** 0.5) / settings.alpha + settings.l2
+        return -math.copysign(excess, z[feature]) / pace
+
+    for n_passes, (example, label) in product((1, 2), zip(examples, labels)):
+        weights = {feature: weight(feature, n_passes) for feature in [*example, "bias"]}
+        error = 1 / (1 + math.exp(-sum(w * values[x] for x, w in weights.items()))) - label
+        for x, w in weights.items():
+            slope = error * values[x]
+            z[x] += slope - ((n[x] + slope**2) ** 0.5 - n[x] ** 0.5) / settings.alpha * w
+            n[x] += slope**2
+
+    model = train_ftrl(list(map(np.array, examples)), np.array(labels), settings)
+    found = dict(zip(model.features.tolist(), model.weights), bias=model.bias)
+    assert found == pytest.approx({x: weight(x, 2) * values[x] for x in values if weight(x, 2)})
+
+
+def test_a_toxicity_score_adds_each_weighted_word_once(spark):
+    hashes = term_hashes(Ragged.from_texts(pa.array(["zorblax", "kind"]))).values >> np.uint64(33)
+    order = hashes.argsort()
+    model = SparseWeights(hashes[order].astype(np.int32), np.array([3.0, -1.0])[order], -2.0)
+    texts = ["Zorblax, zorblax!", "a kind zorblax", "kindly", None]
+    scores = [row.score for row in score_toxicity(documents(spark, texts), model).collect()]
+    assert scores == pytest.approx([1 / (1 + math.exp(-total)) for total in (1, 0, -2, -2)])
+
+
 def test_the_training_sample_is_bounded_and_counts_copies_once(spark):
     docs = documents(spark, ["same", "same", *[f"text{i:02d}" for i in range(30)], "x" * 500])
     marks = labels_of(spark, [0, 1] + [1] * 31)

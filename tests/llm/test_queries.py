@@ -1,10 +1,12 @@
 """The named corpus queries and the pipeline, on the sample tables, odd rows and empty tables."""
 
 import hashlib
+import math
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -127,6 +129,56 @@ def test_held_out_accuracy(result, sample_dir, query, label, least):
     assert (tested.predicted == tested[label]).mean() >= least
 
 
+def test_held_out_toxic_texts_are_caught_and_clean_ones_left_alone(spark, sample_dir):
+    data_dir = Path(sample_dir).with_name("sf0.1")
+    labels = pq.read_table(data_dir / "labels.parquet").to_pandas()
+    scored = queries.toxicity_scores(spark, str(data_dir)).toPandas()
+    tested = scored.query("held_out").merge(labels)
+    n_caught = (tested.predicted * tested.toxic).sum()
+    assert n_caught >= 0.85 * tested.toxic.sum() and n_caught >= 0.98 * tested.predicted.sum()
+
+
+@pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores])
+def test_held_out_labels_change_no_score(spark, sample_dir, result, docs, tmp_path, query):
+    labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pandas()
+    labels.loc[[fold(i, 5) == 0 for i in labels.doc_id], ["quality", "toxic"]] ^= 1
+    labels.to_parquet(tmp_path / "labels.parquet")
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    runs = (query(spark, str(tmp_path)).toArrow(), result(query))
+    flipped, original = (run.sort_by("doc_id")["score"].to_pylist() for run in runs)
+    assert flipped == pytest.approx(original, abs=1e-12)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5])
+def test_a_score_at_the_threshold_is_predicted_as_one(spark, threshold):
+    rows = [(1, math.nextafter(threshold, 0)), (2, threshold)]
+    scored = spark.createDataFrame(rows, "doc_id bigint, score double")
+    judged = scored.select(queries._prediction(threshold)).collect()
+    assert [row.predicted for row in judged] == [0, 1]
+
+
+def test_a_text_longer_than_any_slice_is_read_to_its_end(spark, library_tokenizer, tmp_path):
+    # The ending is a made-up insult amid junk.
+    long, ending = prose(0, 90_000), "\nZORBLAX!! $$$ " * 3
+    texts = [prose(i, 30) + ending * (i % 2) for i in range(1, 61)] + [long, long + ending]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(60).selectExpr("id AS doc_id", "id % 2 AS quality", "1 - id % 2 AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    def last_two(query):
+        return query(spark, str(tmp_path)).toArrow().sort_by("doc_id").to_pylist()[-2:]
+
+    learned = (queries.language_model_scores, queries.quality_scores, queries.toxicity_scores)
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(last_two, [*learned, queries.simhash_groups, queries.bpe_round_trip])
+    model, quality, toxicity, simhash, bpe = results
+    assert simhash[1]["fingerprint"] == f"{brute_force.simhash(texts[-1]):016x}"
+    assert bpe[1]["ids_sha256"] == digest(np.array(library_tokenizer.encode(texts[-1]).ids, "<u4"))
+    assert quality[1]["bad_lines"][-1] + 1 == quality[1]["n_lines"] == quality[0]["n_lines"] + 3
+    assert model[1]["n_tokens"] == 90_007 and model[1]["score"] < model[0]["score"]
+    assert toxicity[1]["score"] > toxicity[0]["score"]
+
+
 def test_the_language_model_prefers_good_held_out_texts(result, sample_dir):
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pandas()
     scored = result(queries.language_model_scores).to_pandas().query("held_out").merge(labels)

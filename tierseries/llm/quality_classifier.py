@@ -35,7 +35,6 @@ _STOP_HASHES = pa.array(term_hashes(Ragged.from_texts(pa.array(STOP_WORDS))).val
 _N_MEASURES = len(_BYTE_KINDS) + 7
 
 _DOCS_PER_TRAINING_CHAIN = 2
-_LONGEST_TRAINING_CHAIN = 256
 _RESULT_TYPE = "struct<score: double, n_lines: bigint, bad_lines: array<int>>"
 
 
@@ -66,9 +65,8 @@ def fit_quality(
 ) -> LineCrf:
     """Fit the field on a bounded sample of the documents that ``labels`` marks 1 (good) or 0.
 
-    Each line takes its document's label, and documents are chained in twos, so that the field also
-    meets borders between good and bad text. A very long one makes several chains, which advance
-    side by side. Without any label, every line is good with chance 0.5.
+    Each line takes its document's label, and whole documents are chained in twos, so that the field
+    also meets borders between good and bad text. Without any label, each line is good by even odds.
     """
 
     def line_measures(texts: pa.Array) -> pa.Array:
@@ -81,8 +79,7 @@ def fit_quality(
     features, doc_labels = labelled_sample(docs, labels, label, features_of, bound)
     measures = np.concatenate([[], *features]).reshape(-1, _N_MEASURES)
     bounds = running_total([len(own) // _N_MEASURES for own in features])
-    even_cuts = [*range(0, bounds[-1], _LONGEST_TRAINING_CHAIN), bounds[-1]]
-    chains = np.union1d(bounds[::_DOCS_PER_TRAINING_CHAIN], even_cuts)
+    chains = np.union1d(bounds[::_DOCS_PER_TRAINING_CHAIN], bounds[-1])
     return train_crf(measures, chains, np.repeat(doc_labels, np.diff(bounds)), l2, n_steps)
 
 
