@@ -287,6 +287,13 @@ def test_a_compaction_that_died_loses_no_row(spark, tmp_path, monkeypatch, dying
     assert [row[2] for row in rows_of(compact_store(spark, store.table.path))] == [1, 1, 2, 5, 5, 1]
 
 
+def test_what_a_killed_write_left_uncommitted_is_not_stored_twice(spark, tmp_path):
+    store, rows = HourlyStore(spark, str(tmp_path / "store")), store_rows(spark, new_years(1))
+    HourlyStore(spark, f"{store.table.path}/_temporary/0/task_of_a_killed_job").replace_years(rows)
+    store.replace_years(rows)
+    assert rows_of(store.readings()) == rows_of(rows)
+
+
 def test_compacting_keeps_deletions_and_then_rewrites_nothing(spark, warehouse):
     store, path = warehouse.store, warehouse.store.table.path
     store.replace_years(store_rows(spark, new_years(1)))

@@ -1,11 +1,12 @@
 """Small metadata operations on any file system that the session can reach."""
 
 import re
+import secrets
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -13,6 +14,15 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def append_parquet(writer: DataFrameWriter, path: str) -> None:
+    """Add files to a folder, and none that an earlier, killed write has left uncommitted there.
+
+    Hadoop commits all that it finds under a write's attempt number, which by default is always 0.
+    """
+    attempt = secrets.randbelow(2**31)
+    writer.option("mapreduce.job.application.attempt.id", attempt).parquet(path, mode="append")
+
+
 class Location:
     """A file or folder, reached through Hadoop's file system layer with the session's settings."""
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierseries.filesystem import Location, literal_path
+from tierseries.filesystem import Location, append_parquet, literal_path
 from tierseries.functions.columns import ColumnOrName
 from tierseries.functions.times import month_of
 from tierseries.sizing import KeySieve, max_broadcast_keys
@@ -282,7 +282,7 @@ class PartitionedTable:
         numbered = rows.to(self._schema).withColumn("change_no", F.lit(change_no).cast("bigint"))
         writer = self._writer(self._placed(numbered).hint("rebalance", *self._levels))
         file_name = "part" if change_no == _SETTLED else f"change-{change_no}"
-        writer.option(_FILE_NAME_OPTION, file_name).parquet(root, mode="append")
+        append_parquet(writer.option(_FILE_NAME_OPTION, file_name), root)
 
     def _copy_in(self, staged: str) -> None:
         years = PartitionedTable(self.spark, staged, self.layout).years()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierseries.filesystem import Location, literal_path
+from tierseries.filesystem import Location, append_parquet, literal_path
 from tierseries.functions.readings import fetched_while_open
 from tierseries.model import FETCH_ORDER, FINAL, PAGE_KEY, PROVISIONAL
 from tierseries.operators import manifest
@@ -60,7 +60,7 @@ def fetch_all(
         chunk = chunks.where(F.col("chunk") == number).drop("chunk")
         dealt = chunk.repartitionById(n_tasks, _task_of_address(n_tasks, policy.max_per_host))
         answers = dealt.mapInArrow(fetch, schema).withColumn("asked_on", F.lit(day))
-        answers.write.parquet(landing, mode="append")
+        append_parquet(answers.write, landing)
     if not is_resumed:
         return landed()
     asked = addresses.select(F.struct(*addresses.columns).alias("asked"))

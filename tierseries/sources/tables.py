@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierseries import model
-from tierseries.filesystem import Location, literal_path
+from tierseries.filesystem import Location, append_parquet, literal_path
 from tierseries.operators.requests import valid_requests
 from tierseries.operators.series import drop_missing
 
@@ -36,7 +36,7 @@ class Tables:
         """Append the distinct ``fetches`` that a page table lacks, and read them all back."""
         Location(self.spark, self._path(name)).create_folder()
         new = fetches.join(self.read(name), "fetch_id", "left_anti")
-        new.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(self._path(name), mode="append")
+        append_parquet(new.to(StructType.fromDDL(SCHEMAS[name])).write, self._path(name))
         return self.read(name).join(fetches, "fetch_id", "left_semi")
 
     def readings(self) -> DataFrame:
