@@ -256,12 +256,12 @@ def test_a_view_is_compacted_every_so_many_batches(spark, warehouse, tmp_path, m
 
 def test_following_takes_a_backlog_in_batches_and_compacts(spark, warehouse, tmp_path):
     root = tmp_path / "landing"
-    fetches = [page(n, month("2024-01"), n) for n in range(3)]
+    fetches = [page(n, month("2024-01"), n) for n in range(5)]
     landing.land_pages(month_pages(spark, *fetches), str(root))
     (root / "stray.html").write_text("made-up page that is in the wrong place")
     main(["follow", "--warehouse", warehouse.root, "--batch-bytes", "10", str(root)])
 
     plain = spark.read.parquet(warehouse.store.table.path)
-    assert rows_of(plain.groupBy("value_nt", "change_no").count()) == [(2, 0, 744)]
+    assert rows_of(plain.groupBy("value_nt", "change_no").count()) == [(4, 0, 744)]
     ((url,),) = rows_of(warehouse.rejected_pages.read(), "url")
     assert url.endswith("/stray.html")

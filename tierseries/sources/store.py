@@ -20,7 +20,7 @@ from tierseries.sizing import as_lookup
 from tierseries.sources.deliveries import DELIVERY_KEY, DeliveryLog
 from tierseries.sources.partitioned import Layout, Partition, PartitionedTable
 
-# After any job, a month's files hold at most so many rows for each of its hours.
+# After a batch job, a month's files hold at most so many rows for each of its hours.
 MAX_GROWTH = 2
 
 _SERIES_YEAR = ["series_id", "year"]
@@ -74,9 +74,9 @@ class HourlyStore:
         updates = pages.store_updates(sound) if one_per_month else pages.net_store_updates(sound)
         self._upsert(updates, sound.withColumnRenamed("fetch_id", "delivery_id"), FROM_PAGE)
 
-    def tidy(self) -> None:
-        """Compact the months that merges have left with over ``MAX_GROWTH`` rows for each hour."""
-        self.table.compact_overgrown(MAX_GROWTH)
+    def tidy(self, max_growth: float = MAX_GROWTH) -> None:
+        """Compact the months that merges have left with over ``max_growth`` rows for each hour."""
+        self.table.compact_overgrown(max_growth)
 
     def replace_years(self, rows: DataFrame) -> None:
         """Make ``rows`` all the readings of each series and year that they have a row in.

@@ -4,15 +4,25 @@ from pyspark.sql import DataFrame
 
 from tierseries.operators import pages
 from tierseries.overlap import side_by_side
+from tierseries.sources.warehouse import Warehouse
 from tierseries.streaming.job import StreamJob
 
 
 class StoreRefresh(StreamJob):
-    """Upserts every sound page, and puts each unsound one into the rejects table once."""
+    """Upserts every sound page, and puts each unsound one into the rejects table once.
+
+    After each batch, a month's files hold at most ``max_growth`` rows for each hour. Every refetch
+    brings the running month whole, so a bound as tight as a batch job's would have the stream
+    rewrite that month after every second batch.
+    """
 
     name = "store_refresh"
     parses_documents = True
 
+    def __init__(self, warehouse: Warehouse, max_growth: float = 4):
+        super().__init__(warehouse)
+        self.max_growth = max_growth
+
     def prepare(self, month_pages: DataFrame) -> DataFrame:
         return pages.inspect_pages(month_pages)
 
@@ -23,7 +33,7 @@ class StoreRefresh(StreamJob):
             lambda: self.warehouse.reject_unsound(batch),
             lambda: store.merge_pages(sound),
         )
-        store.tidy()
+        store.tidy(self.max_growth)
 
     def result(self) -> DataFrame:
         return self.warehouse.store.readings()
