@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tierseries.llm import attention, lm_scoring
-from tierseries.llm.attention import Architecture, AttentionModel, Lexicon
+from tierseries.llm.attention import Architecture, AttentionModel, Lexicon, Weights
 from tierseries.llm.learning import Adam
 from tierseries.llm.ragged import Ragged
 from tierseries.llm.word_counts import WordCounts
@@ -62,6 +62,42 @@ def test_the_gradient_matches_finite_differences(model, monkeypatch):
     assert model.gradient(batch) == pytest.approx(expected, abs=3e-4)
 
 
+def plain_log_probabilities(model, tokens):
+    """Masked attention for one token at a time, with the exponential that is really used."""
+    shape, lexicon = model.architecture, model.lexicon
+    weights = Weights.view(model.parameters.astype(float), shape)
+    padded = weights.embedding[lexicon.rows[[-1] * (shape.overlap + 1) + tokens]]
+
+    def softmax(values):
+        power, fraction = np.divmod(values / np.log(2), 1)
+        return 2**power * (1 + fraction) / (2**power * (1 + fraction)).sum()
+
+    for place, token in enumerate(tokens):
+        seen = padded[place - place % shape.stride : place + shape.overlap + 1]
+        bias = weights.distance_bias[0, : len(seen)][::-1]
+        context = softmax(seen[-1] @ weights.match @ seen.T + bias) @ seen
+        classes = softmax(weights.readout @ np.append(seen[-1], context) + weights.class_bias[:, 0])
+        yield np.log(classes[lexicon.classes[token]]) + lexicon.log_shares[token]
+
+
+def test_batched_windows_equal_plain_masked_attention(model):
+    tokens = np.random.default_rng(3).integers(0, 7, 25).tolist()
+    expected = list(plain_log_probabilities(model, tokens))
+    assert model.log_probabilities(sequences(tokens)) == pytest.approx(expected, abs=1e-3)
+
+
+def test_scores_do_not_depend_on_how_the_rows_are_split(spark, tokenizer):
+    def scores(n_partitions, batch_rows):
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        docs = documents(session, [prose(i, 200) for i in range(100)]).repartition(n_partitions)
+        training, held_out = lm_scoring.Training(lot_tokens=20_000), F.col("doc_id") % 7 == 0
+        scored = lm_scoring.score_texts(docs, tokenizer, held_out, training=training)
+        return [row.score for row in sorted(scored.collect())]
+
+    assert scores(32, 2) == pytest.approx(scores(1, 10_000), rel=1e-6)
+
+
 def test_attention_learns_what_the_last_token_cannot_tell():
     shape, draw = Architecture(n_classes=5, n_embedded=5), np.random.default_rng(2)
     lexicon = Lexicon(np.arange(5), np.arange(5), np.zeros(5))

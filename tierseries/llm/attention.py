@@ -2,7 +2,7 @@
 
 One attention layer reads a window of tokens and predicts the class of the next token; corpus counts
 give the token's share of its class. That is an exact distribution over the whole vocabulary at the
-cost of a softmax over a few dozen classes, which makes it affordable to train on every token.
+cost of a softmax over about 100 classes, which makes it affordable to train on every token.
 """
 
 from collections.abc import Iterator
@@ -36,11 +36,11 @@ class Architecture:
     The ``n_embedded`` commonest tokens have their own embedding, and others that of their class.
     """
 
-    width: int = 16
+    width: int = 12
     stride: int = 12
     overlap: int = 4
-    n_classes: int = 32
-    n_embedded: int = 2048
+    n_classes: int = 96
+    n_embedded: int = 1024
 
     def __post_init__(self):
         if self.width % 2 or not 0 < self.overlap <= self.stride:

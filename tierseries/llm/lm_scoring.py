@@ -1,10 +1,12 @@
 """Score texts with a causal self-attention model that is trained on the corpus itself.
 
 Texts are tokenized once into a saved table. Training then makes one pass over every token of every
-training text, in a few rounds of growing size: each task trains its own copy of the model on its
-share, and the copies are averaged. Only the model and the common words are collected.
+training text, in a few rounds of growing size. A round's texts are dealt into lots by hash, a copy
+of the model is trained on each lot in hash order, and the copies are averaged. So the model depends
+on the rows, and not on how they are split. Only the model and the common words are collected.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -17,21 +19,29 @@ from pyspark.sql import functions as F
 
 from tierseries.llm.attention import N_PREDECESSOR_BUCKETS, Architecture, AttentionModel, Lexicon
 from tierseries.llm.bpe import INDEX_BYTES, BpeTokenizer, spell_out
-from tierseries.llm.columns import batched, with_fields
+from tierseries.llm.columns import batched, regathered, with_fields
 from tierseries.llm.learning import Adam
 from tierseries.llm.ragged import Ragged
 from tierseries.llm.word_counts import LOOKUP_FIELDS, CommonWords, WordCounts
 from tierseries.llm.words import lower_case_words
 from tierseries.scratch import staged
 
-_TOKENS_AT_ONCE = 2**18
+_BYTES_AT_ONCE = 2**19
+
+# Copies are rounded to this grain before they are added, which makes the sum exact in any order.
+_GRAIN = 2.0**-36
 
 
 @dataclass(frozen=True)
 class Training:
-    """Each round takes four times the texts of all before it, at its own learning rate."""
+    """Each round takes four times the texts of all before it, at its own learning rate.
+
+    It has one lot for every ``lot_tokens`` of them, and beyond ``max_lots`` the lots grow instead.
+    """
 
     rates: tuple[float, ...] = (0.03, 0.02, 0.01)
+    lot_tokens: int = 2**21
+    max_lots: int = 8192
     seed: int = 0
 
 
@@ -71,7 +81,10 @@ def score_texts(
 def fit_model(
     sequences: DataFrame, n_ids: int, architecture: Architecture, training: Training
 ) -> AttentionModel:
-    """Train on all of ``ids``: the bytes of unsigned integers, as narrow as ``n_ids`` allows."""
+    """Train on all of ``ids``: the bytes of unsigned integers, as narrow as ``n_ids`` allows.
+
+    ``doc_id`` only serves to deal the copies of a text into different lots.
+    """
 
     def count_pairs(parts: Iterator[Ragged]) -> np.ndarray:
         counts = np.zeros(n_ids * N_PREDECESSOR_BUCKETS)
@@ -85,9 +98,13 @@ def fit_model(
     model = AttentionModel(architecture, lexicon, architecture.initial_parameters(training.seed))
 
     cuts = [0, *(5**number for number in range(len(training.rates)))]
-    lot = F.pmod(F.xxhash64(F.lit(training.seed), "ids"), F.lit(cuts[-1]))
+    drawn = sequences.select("ids", F.xxhash64(F.lit(training.seed), "doc_id", "ids").alias("draw"))
     for rate, (first, beyond) in zip(training.rates, pairwise(cuts)):
-        model = _train_round(sequences.where(lot.between(first, beyond - 1)), model, rate)
+        chosen = drawn.where(F.pmod("draw", F.lit(cuts[-1])).between(first, beyond - 1))
+        n_tokens = max(1, counts.sum() * (beyond - first) / cuts[-1])
+        n_lots = min(math.ceil(n_tokens / training.lot_tokens), training.max_lots)
+        lots = chosen.repartitionById(n_lots, F.pmod(F.hash("draw"), F.lit(n_lots)))
+        model = _train_round(lots.sortWithinPartitions("draw", "ids"), model, rate, n_tokens)
     return model
 
 
@@ -126,8 +143,10 @@ def _tokenized(docs: DataFrame, tokenizer: BpeTokenizer, common: CommonWords) ->
     return with_fields(docs, fields).drop("text").withColumn("row", F.monotonically_increasing_id())
 
 
-def _train_round(sequences: DataFrame, model: AttentionModel, rate: float) -> AttentionModel:
-    """The mean of the tasks' trained copies, weighted by the tokens that each has seen."""
+def _train_round(
+    lots: DataFrame, model: AttentionModel, rate: float, expected_tokens: float
+) -> AttentionModel:
+    """The mean of the copies trained on each partition, weighted by the tokens that each saw."""
 
     def train_copy(parts: Iterator[Ragged]) -> np.ndarray:
         copy, n_tokens = replace(model, parameters=model.parameters.copy()), 0
@@ -136,9 +155,10 @@ def _train_round(sequences: DataFrame, model: AttentionModel, rate: float) -> At
             n_tokens += len(part.values)
             for batch in copy.batches(part):
                 optimizer.descend(copy.gradient(batch))
-        return np.append(copy.parameters, 1.0) * n_tokens
+        weighted = np.append(copy.parameters, 1.0) * (n_tokens / expected_tokens)
+        return np.rint(weighted / _GRAIN)
 
-    total = _summed(sequences, model.n_ids, train_copy, len(model.parameters) + 1)
+    total = _summed(lots, model.n_ids, train_copy, len(model.parameters) + 1)
     if not total[-1]:
         return model
     return replace(model, parameters=(total[:-1] / total[-1]).astype(np.float32))
@@ -150,8 +170,8 @@ def _summed(
     """Add up the vectors that ``compute`` makes of each partition, by a shuffle on their places."""
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpacked = (_unpacked(batch["ids"], n_ids) for batch in batches)
-        vector = compute(part for rows in unpacked for part in rows.parts(_TOKENS_AT_ONCE))
+        parts = regathered(batches, "ids", _BYTES_AT_ONCE)
+        vector = compute(_unpacked(part["ids"], n_ids) for part in parts)
         places = np.flatnonzero(vector)
         yield pa.record_batch({"place": places, "amount": vector[places].astype(np.float64)})
 
