@@ -19,6 +19,7 @@ from tests.builders import (
     month_pages,
     page,
     plan_of,
+    requests_for,
     rows_of,
     series_rows,
     shuffled_rows,
@@ -29,6 +30,7 @@ from tierseries.operators import pages
 from tierseries.operators.feed import changes_by_month
 from tierseries.operators.series import number_by_time
 from tierseries.plans.maintenance import compact_store, merge_feed
+from tierseries.plans.sync import plan_refresh, read_requested
 from tierseries.sources import partitioned
 from tierseries.sources.partitioned import Layout, PartitionedTable
 from tierseries.sources.store import MAX_GROWTH, HourlyStore
@@ -160,6 +162,15 @@ def test_a_million_changed_series_in_one_month_shuffle_no_row_of_another(spark,
     assert 20 <= shuffled_rows(others) < 40
 
 
+def test_asking_for_one_series_shuffles_no_changed_hour_of_another(spark, warehouse):
+    store, asked = warehouse.store, requests_for(spark, ("2024-01-01", "2024-01-01"), series=1)
+    rows = [row for n in range(9) for row in series_rows(at("2024-01-01"), [1] * 100, series=n)]
+    store.replace_years(store_rows(spark, rows))
+    store.merge_feed(feed_rows(spark, *[delivery(n, HOUR, 5, HOUR, series=n) for n in range(9)]))
+    for result in (read_requested(store, asked), plan_refresh(asked, warehouse, date(2024, 3, 20))):
+        assert 100 < shuffled_rows(result) < 200
+
+
 def test_a_settled_store_is_read_by_one_plain_scan(spark, warehouse):
     warehouse.store.replace_years(store_rows(spark, new_years(1)))
     warehouse.store.merge_feed(feed_rows(spark, delivery(1, HOUR, 5, STORED_AT)))

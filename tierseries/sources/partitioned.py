@@ -94,11 +94,16 @@ class PartitionedTable:
             return _SETTLED - 1
         return max(map(max, self._changes().values()), default=_SETTLED)
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current row of every key, in all folders or in the given ones."""
+    def read(
+        self, partitions: Collection[Partition] | None = None, wanted: KeySieve | None = None
+    ) -> DataFrame:
+        """The current row of every key, in all folders or in the given ones.
+
+        ``wanted`` is a sieve on the key. A changed key that it holds back is left out unshuffled.
+        """
         sole, contested = self._versions(partitions)
-        names = self._schema.names
-        return sole.select(*names).union(self._winners(contested).select(*names))
+        winners = self._winners(contested if wanted is None else wanted.passing(contested))
+        return sole.union(winners).select(*self._schema.names)
 
     def read_against(self, change_no: int) -> DataFrame:
         """The current row of every key, and in ``before`` its row as of an earlier change.

@@ -16,7 +16,7 @@ from tierseries.model import FROM_FEED, FROM_PAGE, HOUR_KEY, HOURLY_STORE_SCHEMA
 from tierseries.operators import feed, pages
 from tierseries.operators.series import drop_missing, slice_range
 from tierseries.overlap import side_by_side
-from tierseries.sizing import as_lookup
+from tierseries.sizing import KeySieve, as_lookup
 from tierseries.sources.deliveries import DELIVERY_KEY, DeliveryLog
 from tierseries.sources.partitioned import Layout, Partition, PartitionedTable
 
@@ -57,8 +57,9 @@ class HourlyStore:
         return _readings(slice_range(self.table.read(partitions), start, end))
 
     def readings_near(self, series_years: DataFrame) -> DataFrame:
-        """The readings in the folders that hold the given ``series_id`` and ``year`` pairs."""
-        return _readings(self.table.read(self._partitions_of_years(series_years)))
+        """All readings of the given ``series_id`` and ``year`` pairs, and some of other series."""
+        wanted = KeySieve(_at_new_year(series_years), ["series_id", F.year("ts")])
+        return _readings(self.table.read(self._partitions_of_years(series_years), wanted))
 
     def merge_feed(self, delivered: DataFrame) -> None:
         """Merge feed rows, of any number for an hour, by adding files to their months."""
@@ -117,10 +118,13 @@ class HourlyStore:
         )
 
     def _partitions_of_years(self, series_years: DataFrame) -> set[Partition]:
-        january = F.make_date("year", F.lit(1), F.lit(1))
-        found = self.table.partitions_of(series_years.select(january.alias("ts")))
+        found = self.table.partitions_of(_at_new_year(series_years))
         return {Partition(year, month) for year, _ in found for month in range(1, 13)}
 
 
+def _at_new_year(series_years: DataFrame) -> DataFrame:
+    return series_years.select("series_id", F.make_date("year", F.lit(1), F.lit(1)).alias("ts"))
+
+
 def _readings(rows: DataFrame) -> DataFrame:
     return drop_missing(rows).drop(*_ORIGIN)
