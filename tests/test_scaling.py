@@ -90,10 +90,9 @@ def test_the_archive_is_ranked_without_its_bodies(spark, sample_dir, monkeypatch
 
 def test_a_sieve_loses_no_wanted_row_even_if_the_types_differ(spark):
     rows, wanted = spark.range(1000), spark.range(0, 1000, 7).selectExpr("int(id) AS id")
-    sieve = KeySieve(wanted, ["id"])
-    passing, others = rows_of(sieve.passing(rows)), rows_of(sieve.others(rows))
+    passing = rows_of(KeySieve(wanted, ["id"]).passing(rows))
     assert set(rows_of(wanted)) <= set(passing) and len(passing) < 150
-    assert sorted(passing + others) == rows_of(rows)
+    assert len(set(passing)) == len(passing)
 
 
 def test_a_sieve_of_a_million_keys_still_holds_the_others_back(spark):

@@ -205,8 +205,8 @@ def test_polls_date_pages_by_the_day_and_keep_a_file_until_a_sound_page_comes(si
         [(FEBRUARY, "saved", 696, 0), (MARCH, "saved", 1, 0)],
         [(FEBRUARY, "saved", 696, 0), (MARCH, "unsound", 0, 0)],
     ]
-    assert (second.present_hours().count(), second.chart().count()) == (744, 697)
-    assert third.present_hours().isEmpty()
+    assert (second.hours.count(), second.chart.count()) == (744, 697)
+    assert third.hours.isEmpty()
     folder = Path(collector.warehouse.root, "months/0/1")
     assert len(list(folder.iterdir())) == 3
     assert "2024-03-01 00:00:00\t4\n" in (folder / "series_2024_3_realtime.txt").read_text()

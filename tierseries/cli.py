@@ -59,7 +59,7 @@ def _recent(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _poll(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """save this month and the last as text files, from their undated addresses"""
-    return _collector(spark, arguments).poll().report
+    return getattr(_collector(spark, arguments).poll(), arguments.give)
 
 
 def _audit(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -207,7 +207,8 @@ def _parser() -> ArgumentParser:
     recent = add("recent", _recent, stored, published)
     recent.add_argument("--save-to", help="also save this month and the last as text files")
     recent.add_argument("--chart", action="store_true", help="give the chart table of both months")
-    add("poll", _poll, stored, published)
+    poller = add("poll", _poll, stored, published)
+    poller.add_argument("--give", choices=("report", "hours", "chart"), default="report")
     auditor = add("audit", _audit, stored, published, ranged)
     auditor.add_argument("--repair", action="store_true", help="merge the months that differ")
     add("catalog", _catalog, stored, published)

@@ -23,20 +23,15 @@ from tierseries.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Poll:
-    """A finished run. ``report`` has a row for each series and address, and outlasts later runs."""
+    """What one run delivers. Later runs change none of it.
 
-    today: date
-    fetched: DataFrame
-    report: DataFrame
-
-    def present_hours(self) -> DataFrame:
-        """The running month's hours, with those to come as nulls."""
-        hours = pages.decode_hours(pages.recent_pages(self.fetched, self.today))
-        return hours.select(*HOUR_KEY, "value_nt")
+    ``hours`` are the running month's, with those to come as nulls, and ``chart`` is the table
+    behind a chart of both months. ``report`` has a row for each series and address.
+    """
 
-    def chart(self) -> DataFrame:
-        """The table behind a chart of both months."""
-        return charts.recent_chart(self.fetched, self.today)
+    hours: DataFrame
+    chart: DataFrame
+    report: DataFrame
 
 
 def poll(publisher: WebPublisher, folder: str, today: date) -> Poll:
@@ -54,7 +49,11 @@ def poll(publisher: WebPublisher, folder: str, today: date) -> Poll:
         lambda: export_recent_months(fetched, today, f"{folder}/months"),
         lambda: Warehouse(spark, folder).reject_unsound(inspected),
     )
-    return Poll(today, fetched, staged(_report(inspected, lines, today), "poll"))
+    return Poll(
+        hours=pages.decode_hours(pages.recent_pages(fetched, today)).select(*HOUR_KEY, "value_nt"),
+        chart=charts.recent_chart(fetched, today),
+        report=staged(_report(inspected, lines, today), "poll"),
+    )
 
 
 def _report(inspected: DataFrame, lines: DataFrame, today: date) -> DataFrame:

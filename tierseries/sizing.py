@@ -50,14 +50,7 @@ class KeySieve:
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """Every row with a wanted key, and by chance a few more."""
-        return self._join(rows, "left_semi")
-
-    def others(self, rows: DataFrame) -> DataFrame:
-        """All rows that :meth:`passing` leaves out."""
-        return self._join(rows, "left_anti")
-
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        """A hash depends on the type, so the wanted keys take the types that they have in rows."""
+        # A hash depends on the type, so the wanted keys take the types that they have in the rows.
         fields = rows.select(*self._keys).schema
         alike = [key.try_cast(field.dataType) for key, field in zip(self._keys, fields)]
         own_class = F.pmod("key_hash", F.lit(_SIEVE_CLASSES))
@@ -73,7 +66,7 @@ class KeySieve:
             words = F.broadcast(words)
         fits = (own_class == F.col("wanted_class")) & (marks.bitwiseAND(F.col("unmarked")) == 0)
         hashed = rows.withColumn("key_hash", F.xxhash64(*self._keys))
-        return hashed.join(words, fits, how).drop("key_hash")
+        return hashed.join(words, fits, "left_semi").drop("key_hash")
 
 
 def crowded_keys(
