@@ -117,6 +117,15 @@ def test_spans_inside_a_character_are_refined_by_bytes(tokenizers):
         assert spans.refined_ends(token_bytes).tolist() == token_bytes[spans.ids].cumsum().tolist()
 
 
+def test_coarse_piece_spans_are_those_of_the_proto(tokenizers):
+    pytest.importorskip("google.protobuf")
+    model = SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_PIECE_MODEL}")
+    text = "".join(FRAGMENTS)
+    spans = tokenizers.b.spans(Ragged.from_texts(pa.array([f" {text}"])))
+    pieces = model.encode(text, return_type="proto").pieces
+    assert list(zip(spans.ids, spans.ends)) == [(piece.id, piece.end + 1) for piece in pieces]
+
+
 def test_a_vocabulary_that_drops_white_space_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         TokenizerPair(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
