@@ -1,11 +1,13 @@
 """SimHash groups, Golay keys and connected components against brute force."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from tests.builders import plan_of
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_order, odd_rows, prose, rows_of, with_clashing_columns
 from tierseries.llm.components import with_components
@@ -82,3 +84,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     expected = [(3, one), (None, two), (7, three), (7, four), (8, " ")]
     assert rows_of(kept, "doc_id", "text") == in_order(expected)
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(scattered):
+    plan = plan_of(drop_near_duplicates(documents(scattered, [prose(1)] * 2)))
+    carried = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum("first" in columns or "text," in columns for columns in carried) == 1

@@ -61,8 +61,8 @@ def drop_near_duplicates(
     groups = _grouped(docs, shingle_words, max_distance)
     first = F.min(F.struct(F.isnull("row.doc_id"), "row"))["row"]
     key = unused_name(docs, "row")
-    kept = groups.groupBy("root").agg(first.alias(key))
-    keyed = docs.withColumn(key, _row_key()).dropDuplicates([key])
+    kept = groups.groupBy("root").agg(_flat(first).alias(key))
+    keyed = docs.withColumn(key, _flat(_row_key())).dropDuplicates([key])
     return keyed.join(kept, key, "left_semi").drop(key)
 
 
@@ -109,6 +109,11 @@ def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def _flat(row_key: Column) -> Column:
+    """Spark would cast a struct for the join, and then shuffle the texts a second time."""
+    return F.concat_ws(":", row_key["text_hash"], row_key["doc_id"])
+
+
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
     words = text.lower().split()
     staggered = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
