@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the
 last return the columns that they were given, extra ones included, and an empty table stays empty.
+Every stage reads a text whole, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all repeats of 200 bytes, drop documents with no text left, update ``n_chars``."""
+    """Cut out all repeats of 200 bytes, drop documents with no text left, update ``n_chars``.
+
+    Repeated rows are repeats of each other, so from that length on all of them go.
+    """
     remaining = remove_repeats(docs, min_bytes=200).where(F.col("text") != "")
     if "n_chars" not in docs.columns:
         return remaining
@@ -34,7 +38,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document zero, one or two rows, by its source's weight. Null is a source too."""
+    """Give each document zero, one or two rows, by its source's weight.
+
+    Null is a source too, and repeated rows are taken or left together.
+    """
     return SourceMix(docs, SOURCE_WEIGHTS, MIX_SETTINGS).rows()
 
 
