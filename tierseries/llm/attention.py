@@ -2,7 +2,7 @@
 
 One attention layer reads a window of tokens and predicts the class of the next token; corpus counts
 give the token's share of its class. That is an exact distribution over the whole vocabulary at the
-cost of a softmax over about 100 classes, which makes it affordable to train on every token.
+cost of a softmax over a few dozen classes, which makes it affordable to train on every token.
 """
 
 from collections.abc import Iterator
@@ -20,6 +20,7 @@ N_PREDECESSOR_BUCKETS = 61
 
 _TOKENS_PER_BATCH = 6144
 _CLUSTERING_ROUNDS = 15
+_SEEDS_PER_CLASS = 4
 
 # A float doubles when its bits, read as an integer, rise by 2**23.
 _BITS_OF_ONE = np.float32(127 * 2**23)
@@ -39,7 +40,7 @@ class Architecture:
     width: int = 12
     stride: int = 12
     overlap: int = 4
-    n_classes: int = 96
+    n_classes: int = 64
     n_embedded: int = 1024
 
     def __post_init__(self):
@@ -97,7 +98,8 @@ class Lexicon(NamedTuple):
         ranks = np.argsort(np.argsort(-totals, kind="stable"))
         classes = ranks % architecture.n_classes
         seen = totals > 0
-        classes[seen] = _cluster(counts[seen], classes[seen], architecture.n_classes)
+        if seen.any():
+            classes[seen] = _cluster(counts[seen], architecture.n_classes)
         shares = (totals + 1) / np.bincount(classes, totals + 1)[classes]
         rows = np.where(ranks < architecture.n_embedded, ranks, architecture.n_embedded + classes)
         return cls(rows, classes, np.log(shares))
@@ -263,9 +265,36 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*leading, 1)
 
 
-def _cluster(counts: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
+def _cluster(counts: np.ndarray, n_classes: int) -> np.ndarray:
     """Move each token to the class whose predecessors are most like its own, again and again."""
+    profiles = _first_profiles(counts, n_classes) + 0.1
     for _ in range(_CLUSTERING_ROUNDS):
-        profiles = np.eye(n_classes)[classes].T @ counts + 0.1
         classes = np.argmax(counts @ np.log(profiles / profiles.sum(1, keepdims=True)).T, axis=1)
+        profiles = np.eye(len(profiles))[classes].T @ counts + 0.1
     return classes
+
+
+def _first_profiles(counts: np.ndarray, n_classes: int) -> np.ndarray:
+    """Merge the commonest tokens into classes, always those two that lose the least likelihood."""
+    commonest_first = np.argsort(-counts.sum(axis=1), kind="stable")
+    profiles = counts[commonest_first[: _SEEDS_PER_CLASS * n_classes]]
+
+    def losses_of(row: int) -> np.ndarray:
+        apart = _log_likelihood(profiles)
+        losses = apart[row] + apart - _log_likelihood(profiles[row] + profiles)
+        losses[row] = np.inf
+        return losses
+
+    losses = np.array([losses_of(row) for row in range(len(profiles))])
+    while len(profiles) > n_classes:
+        kept, merged = sorted(np.unravel_index(losses.argmin(), losses.shape))
+        profiles[kept] += profiles[merged]
+        stays = np.arange(len(profiles)) != merged
+        profiles, losses = profiles[stays], losses[np.ix_(stays, stays)]
+        losses[kept] = losses[:, kept] = losses_of(kept)
+    return profiles
+
+
+def _log_likelihood(counts: np.ndarray) -> np.ndarray:
+    """How probable each row of counts is by its own shares."""
+    return (counts * np.log(np.maximum(counts, 1) / counts.sum(axis=1, keepdims=True))).sum(axis=1)
