@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierseries.llm.attention import N_PREDECESSOR_BUCKETS, Architecture, AttentionModel, Lexicon
-from tierseries.llm.bpe import INDEX_BYTES, BpeTokenizer, spell_out
+from tierseries.llm.bpe import BpeTokenizer, spell_out
 from tierseries.llm.columns import batched, regathered, with_fields
 from tierseries.llm.learning import Adam
 from tierseries.llm.ragged import Ragged
@@ -26,7 +26,9 @@ from tierseries.llm.word_counts import LOOKUP_FIELDS, CommonWords, WordCounts
 from tierseries.llm.words import lower_case_words
 from tierseries.scratch import staged
 
-_BYTES_AT_ONCE = 2**19
+# The bytes of text that a task tokenizes at once, and the bytes of ids that it trains on.
+_TEXT_BYTES = 2**22
+_ID_BYTES = 2**19
 
 # Copies are rounded to this grain before they are added, which makes the sum exact in any order.
 _GRAIN = 2.0**-36
@@ -139,7 +141,7 @@ def _tokenized(docs: DataFrame, tokenizer: BpeTokenizer, common: CommonWords) ->
         fields["ids"] = Ragged.from_lengths(ended, ids.lengths() + 1).to_binary()
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    fields = batched(read_words, "text", f"struct<{LOOKUP_FIELDS}, ids: binary>", INDEX_BYTES)
+    fields = batched(read_words, "text", f"struct<{LOOKUP_FIELDS}, ids: binary>", _TEXT_BYTES)
     return with_fields(docs, fields).drop("text").withColumn("row", F.monotonically_increasing_id())
 
 
@@ -170,7 +172,7 @@ def _summed(
     """Add up the vectors that ``compute`` makes of each partition, by a shuffle on their places."""
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = regathered(batches, "ids", _BYTES_AT_ONCE)
+        parts = regathered(batches, "ids", _ID_BYTES)
         vector = compute(_unpacked(part["ids"], n_ids) for part in parts)
         places = np.flatnonzero(vector)
         yield pa.record_batch({"place": places, "amount": vector[places].astype(np.float64)})

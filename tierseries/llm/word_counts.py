@@ -99,3 +99,4 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, words = lower_case_words(Ragged.from_texts(batch["text"]))
         yield pa.record_batch({"word": words, "count": np.bincount(texts.values)})
         yield pa.record_batch({"word": [b""], "count": [len(texts)]})
+        pa.default_memory_pool().release_unused()
