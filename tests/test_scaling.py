@@ -154,6 +154,24 @@ def test_everyone_may_ask_for_the_same_day(spark):
     assert rows_of(per_request) == [(n, at("2024-03-01 23:00"), 3) for n in range(2000)]
 
 
+def test_a_chart_reads_each_stored_hour_once(spark):
+    stored = store_rows(spark, series_rows(at("2024-02-29 21:00"), [1] * 50))
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    asked = requests_for(spark, ("2024-02-29", "2024-03-01"), ("2024-03-02", "2024-03-09"))
+    chart = charts.range_chart(asked, stored.mapInArrow(count_rows, stored.schema))
+    assert rows_of(chart.groupBy("request_id", "axis_start", "axis_end").count()) == [
+        (0, at("2024-02-29 21:00"), at("2024-03-01 23:00"), 27),
+        (1, at("2024-03-02 00:00"), at("2024-03-02 22:00"), 23),
+    ]
+    assert n_read.value == 50
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch.scratch_path(spark, "x").startswith(scratch.shared_folder(spark))
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierseries.functions.columns import evaluated_once
 from tierseries.functions.readings import is_storm
 from tierseries.functions.times import day_of, hour_number, month_of
 from tierseries.model import HOUR_KEY, MONTH_KEY, STORM_THRESHOLD_NT
@@ -17,7 +18,7 @@ from tierseries.operators.requests import (
     within_requests,
 )
 from tierseries.operators.series import drop_missing
-from tierseries.scratch import checkpointed
+from tierseries.scratch import checkpointed, staged
 from tierseries.sizing import as_lookup, fan_out
 
 CHART_COLUMNS = 1200
@@ -49,18 +50,14 @@ def range_chart(
 ) -> DataFrame:
     """The stored readings of each request, against the storm line.
 
-    The axis limits are worked out from daily summaries beforehand, so the result, which can be
-    many times the size of the store, is never shuffled.
+    The store is read once, into one row for each requested month. The axis limits are worked out
+    from those rows before they expand, so the result, which can be many times the size of the
+    store, is never shuffled.
     """
-    wanted = within_requests(readings, requests).withColumn("month_start", month_of("ts"))
-    daily = (
-        wanted.groupBy(*MONTH_KEY, day_of("ts"))
-        .agg(F.array(F.min("ts"), F.max("ts")).alias("limits"))
-        .groupBy(*MONTH_KEY)
-        .agg(F.flatten(F.collect_list("limits")).alias("limits"))
-    )
+    monthly = readings.withColumn("month_start", month_of("ts"))
+    wanted = staged(_packed_months(within_requests(monthly, requests)), "chart-months")
     limits, request = F.filter("limits", on_requested_day), Window.partitionBy("request_id")
-    months = join_months(request_months(requests), daily).select(
+    months = join_months(request_months(requests), wanted.drop("readings")).select(
         "request_id",
         *MONTH_KEY,
         "days",
@@ -68,7 +65,8 @@ def range_chart(
         F.max(F.array_max(limits)).over(request).alias("axis_end"),
     )
     return (
-        join_months(checkpointed(months), wanted, harmless_rows=_HARMLESS_REQUESTS)
+        join_months(checkpointed(months), wanted.drop("limits"), harmless_rows=_HARMLESS_REQUESTS)
+        .select("*", F.inline("readings"))
         .where(on_requested_day("ts"))
         .withColumn("below_threshold", is_storm(threshold=threshold))
         .select("request_id", *HOUR_KEY, "value_nt", "below_threshold", "axis_start", "axis_end")
@@ -104,5 +102,20 @@ def downsample(readings: DataFrame, n_columns: int = CHART_COLUMNS) -> DataFrame
     )
 
 
+def _packed_months(readings: DataFrame) -> DataFrame:
+    """Each month's ``readings``, at most 744, and as ``limits`` each day's first and last hour."""
+
+    def is_limit(ts: Column, index: Column) -> Column:
+        before, after = (day_of(F.get("hours", index + step)) for step in (-1, 1))
+        return F.coalesce(before != after, F.lit(True))
+
+    return (
+        readings.groupBy(*MONTH_KEY)
+        .agg(F.collect_list(F.struct("ts", "value_nt")).alias("readings"))
+        .withColumn("hours", evaluated_once(F.sort_array("readings.ts")))
+        .select(*MONTH_KEY, "readings", F.filter("hours", is_limit).alias("limits"))
+    )
+
+
 def _floor_divide(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
