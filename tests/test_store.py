@@ -1,6 +1,7 @@
 """The yearly store and the partitioned tables under it."""
 
 import math
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -126,10 +127,10 @@ def test_a_new_delivery_wins_a_tie_and_a_replay_does_not(spark, warehouse, compa
 def test_a_merge_that_lost_one_of_its_writes_is_repeated(spark, warehouse, monkeypatch, lost):
     store, merge = warehouse.store, PartitionedTable.merge
 
-    def lose_one(table, rows):
+    def lose_one(table, *arguments):
         if table.path.endswith(lost):
             raise ConnectionError
-        merge(table, rows)
+        merge(table, *arguments)
 
     merge_tied(spark, store, {1: "f9"})
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -171,6 +172,39 @@ def test_asking_for_one_series_shuffles_no_changed_hour_of_another(spark, wareho
         assert 100 < shuffled_rows(result) < 200
 
 
+def test_asking_for_one_month_shuffles_no_changed_hour_of_another(spark, warehouse):
+    store, asked = warehouse.store, requests_for(spark, ("2024-01-31", "2024-01-31"))
+    store.replace_years(store_rows(spark, series_rows(at("2024-01-31"), [1] * 600)))
+    changes = [delivery(1, day, 5, "2024-03-01") for day in ("2024-01-31", "2024-02-01")]
+    store.merge_feed(feed_rows(spark, *changes))
+    result = read_requested(store, asked)
+    assert 24 < shuffled_rows(result) < 40
+    assert rows_of(result.groupBy("value_nt").count()) == [(1, 23), (5, 1)]
+
+
+@pytest.mark.parametrize("one_per_month", [False, True])
+def test_pages_reach_their_months_without_a_shuffle_of_hours(
+    slicing_session, tmp_path, monkeypatch, one_per_month
+):
+    store, written = HourlyStore(slicing_session, str(tmp_path / "store")), {}
+    make_writer = PartitionedTable._writer
+
+    def note_rows(table, placed):
+        written[table.path] = placed
+        return make_writer(table, placed)
+
+    monkeypatch.setattr(PartitionedTable, "_writer", note_rows)
+    monkeypatch.setattr(pages, "_MAX_PAGES_PER_TASK", 10)
+    fetches = [page(n, JANUARY if n else month("2024-02"), n, series=n) for n in range(40)]
+    store.merge_pages(pages.sound_pages(month_pages(slicing_session, *fetches)), one_per_month)
+
+    assert 40 <= shuffled_rows(written[store.table.path]) <= 3 * 40
+    folders = Counter(str(Path(name).parent) for name in data_files(store.table.path))
+    assert folders == {"year=2024/month=1": 4, "year=2024/month=2": 1}
+    hours = rows_of(store.readings().groupBy("series_id", "value_nt").count())
+    assert hours == [(n, n, 744 if n else 696) for n in range(40)]
+
+
 def test_a_settled_store_is_read_by_one_plain_scan(spark, warehouse):
     warehouse.store.replace_years(store_rows(spark, new_years(1)))
     warehouse.store.merge_feed(feed_rows(spark, delivery(1, HOUR, 5, STORED_AT)))

@@ -8,6 +8,7 @@ A page stays one row for as long as possible. Choosing and joining happen on pag
 expansion into hours comes last and needs no shuffle.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +18,17 @@ from tierseries.functions import matrix
 from tierseries.functions.columns import evaluated_once
 from tierseries.functions.markup import data_block
 from tierseries.functions.readings import fetched_while_open, has_reading, tier_rank
-from tierseries.functions.times import days_in_month, hour_at
+from tierseries.functions.times import days_in_month, hour_at, month_of
 from tierseries.model import FETCH_ORDER, FROM_PAGE, HOUR_KEY, MONTH_KEY, REAL_TIME
 from tierseries.operators.series import keep_last
-from tierseries.sizing import as_lookup, fan_out
+from tierseries.sizing import as_lookup, fan_out, task_count
 
 _PAGE_COLUMNS = ("fetch_id", *MONTH_KEY, "tier", "fetched_at")
 
+# Fewer pages are not worth a file of their own, and more would make a task sort millions of hours.
+_MIN_PAGES_PER_TASK = 128
+_MAX_PAGES_PER_TASK = 4096
+
 
 def is_sound() -> Column:
     """Whether an inspected page can be trusted."""
@@ -122,39 +127,54 @@ def day_matrix(sound: DataFrame) -> DataFrame:
     return page_days(sound).withColumn("values_nt", matrix.cell_values("cells")).drop("cells")
 
 
-def decode_hours(sound: DataFrame) -> DataFrame:
-    """One row per page and hour, stamped with the hour's start. A missing hour has a null value."""
+def decode_hours(sound: DataFrame, *carried: str) -> DataFrame:
+    """One row per page and hour, stamped with the hour's start. A missing hour has a null value.
+
+    ``carried`` names further columns of the page that its hours keep.
+    """
     return (
         page_days(sound)
         .withColumn("hour", F.explode(matrix.hours_of_day()))
         .withColumn("ts", hour_at("obs_date", F.col("hour")))
         .withColumn("value_nt", matrix.cell_value("cells", "hour"))
-        .select("fetch_id", *HOUR_KEY, "value_nt", "tier", "fetched_at", "month_start")
+        .select("fetch_id", *HOUR_KEY, "value_nt", "tier", "fetched_at", "month_start", *carried)
     )
 
 
-def store_updates(sound: DataFrame) -> DataFrame:
+def gather_months(sound: DataFrame, n_pages: int) -> DataFrame:
+    """Give each task an equal stretch of about ``n_pages`` pages, by month and then by series.
+
+    Their hours can then go into a few files for each month without being shuffled themselves.
+    """
+    worthwhile = min(task_count(sound.sparkSession), n_pages // _MIN_PAGES_PER_TASK)
+    n_tasks = max(1, worthwhile, math.ceil(n_pages / _MAX_PAGES_PER_TASK))
+    return sound.repartitionByRange(n_tasks, "month_start", "series_id")
+
+
+def store_updates(sound: DataFrame, *carried: str) -> DataFrame:
     """What pages have to say to the store: readings, and deletions once their month is over."""
-    hours = decode_hours(sound).where(~fetched_while_open("month_start") | has_reading())
+    hours = decode_hours(sound, *carried).where(~fetched_while_open("month_start") | has_reading())
     hours = hours.withColumn("source", F.lit(FROM_PAGE))
     return hours.withColumnRenamed("fetch_id", "delivery_id").drop("month_start")
 
 
-def net_store_updates(sound: DataFrame) -> DataFrame:
+def net_store_updates(sound: DataFrame, *carried: str, gathered: bool = False) -> DataFrame:
     """The latest update of each hour, out of any number of pages for a month.
 
     A page fetched after its month ended speaks for every hour, so the latest such page is the only
-    one decoded. Only months that have none yet are settled hour by hour.
+    one decoded. Only months that have none yet are settled hour by hour. If ``gathered``, those
+    too end up in a few tasks for each month.
     """
     is_open = fetched_while_open("month_start")
     closed, running = sound.where(~is_open), sound.where(is_open)
     settled = as_lookup(closed.select(*MONTH_KEY).distinct())
     unsettled = distinct_fetches(running.join(settled, list(MONTH_KEY), "left_anti"))
-    by_page, by_hour = [
-        store_updates(fan_out(chosen, "fetch_id"))
-        for chosen in (keep_last(closed, MONTH_KEY, FETCH_ORDER), unsettled)
-    ]
-    return by_page.unionByName(keep_last(by_hour, HOUR_KEY, ["fetched_at", "delivery_id"]))
+    latest = gather_months(keep_last(closed, MONTH_KEY, FETCH_ORDER), settled.count())
+    versions = store_updates(fan_out(unsettled, "fetch_id"), *carried)
+    by_hour = keep_last(versions, HOUR_KEY, ["fetched_at", "delivery_id"])
+    if gathered:
+        by_hour = by_hour.withColumn("month", month_of("ts")).hint("rebalance", "month")
+    return store_updates(latest, *carried).unionByName(by_hour.drop("month"))
 
 
 def last_valid_cells(sound: DataFrame) -> DataFrame:

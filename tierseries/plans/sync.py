@@ -147,7 +147,8 @@ def plan_refresh(valid: DataFrame, warehouse: Warehouse, today: date) -> DataFra
 
 def read_requested(store: HourlyStore, valid: DataFrame) -> DataFrame:
     """The stored readings that valid requests cover, each once. Nothing is fetched."""
-    return requests.within_requests(store.readings_near(requests.requested_years(valid)), valid)
+    stored = store.readings_near_months(requests.request_months(valid))
+    return requests.within_requests(stored, valid)
 
 
 def explain_backlog(planned: DataFrame, publisher: Publisher, today: date) -> DataFrame:

@@ -126,10 +126,13 @@ class PartitionedTable:
         passing = KeySieve(rows, self._group(period)).passing(versions)
         return self._winners(passing).select(*self._schema.names)
 
-    def merge(self, rows: DataFrame) -> None:
-        """Upsert rows that are unique by key, without reading or rewriting any stored file."""
+    def merge(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Upsert rows that are unique by key, without reading or rewriting any stored file.
+
+        Rows that are ``gathered`` by folder already are written by the tasks that hold them.
+        """
         self.recover()
-        self._append(rows, self.path, self.last_change() + 1)
+        self._append(rows, self.path, self.last_change() + 1, gathered)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add one row for each key that the table lacks."""
@@ -282,10 +285,13 @@ class PartitionedTable:
         ranked = versions.withColumn("beaten", F.lead(F.lit(1)).over(self._rivals()))
         return ranked.where(F.isnull("beaten")).drop("beaten")
 
-    def _append(self, rows: DataFrame, root: str, change_no: int = _SETTLED) -> None:
+    def _append(
+        self, rows: DataFrame, root: str, change_no: int = _SETTLED, gathered: bool = False
+    ) -> None:
         """Rebalancing gives a small folder one file, and a large one as many tasks as it needs."""
         numbered = rows.to(self._schema).withColumn("change_no", F.lit(change_no).cast("bigint"))
-        writer = self._writer(self._placed(numbered).hint("rebalance", *self._levels))
+        placed = self._placed(numbered)
+        writer = self._writer(placed if gathered else placed.hint("rebalance", *self._levels))
         file_name = "part" if change_no == _SETTLED else f"change-{change_no}"
         append_parquet(writer.option(_FILE_NAME_OPTION, file_name), root)
 

@@ -61,19 +61,33 @@ class HourlyStore:
         wanted = KeySieve(_at_new_year(series_years), ["series_id", F.year("ts")])
         return _readings(self.table.read(self._partitions_of_years(series_years), wanted))
 
+    def readings_near_months(self, series_months: DataFrame) -> DataFrame:
+        """The same for ``series_id`` and ``month_start`` pairs, opening no other month."""
+        firsts = series_months.select("series_id", F.col("month_start").alias("ts"))
+        wanted = KeySieve(firsts, ["series_id", month_of("ts")])
+        return _readings(self.table.read(self.table.partitions_of(firsts), wanted))
+
     def merge_feed(self, delivered: DataFrame) -> None:
         """Merge feed rows, of any number for an hour, by adding files to their months."""
         batches = feed.deliveries(delivered).withColumnRenamed("batch_id", "delivery_id")
         months = batches.withColumn("month_start", month_of("ts"))
-        self._upsert(feed.store_updates(delivered), months, FROM_FEED)
+        updates = feed.store_updates(delivered).withColumn("month_start", month_of("ts"))
+        tied = self._log.tied(months, FROM_FEED)
+        self._upsert(_with_turns(updates, tied), _with_turns(months, tied), FROM_FEED)
 
     def merge_pages(self, sound: DataFrame, one_per_month: bool = False) -> None:
         """Merge sound pages, which are read more than once, by adding files to their months.
 
+        Pages travel to the task that writes their month, and are decoded only there.
         ``one_per_month`` promises that no two are for the same series and month, which saves work.
         """
-        updates = pages.store_updates(sound) if one_per_month else pages.net_store_updates(sound)
-        self._upsert(updates, sound.withColumnRenamed("fetch_id", "delivery_id"), FROM_PAGE)
+        fetches = sound.withColumn("delivery_id", F.col("fetch_id"))
+        fetches = _with_turns(fetches, self._log.tied(fetches, FROM_PAGE))
+        if one_per_month:
+            updates = pages.store_updates(pages.gather_months(fetches, sound.count()), "turn")
+        else:
+            updates = pages.net_store_updates(fetches, "turn", gathered=True)
+        self._upsert(updates, fetches, FROM_PAGE, gathered=True)
 
     def tidy(self, max_growth: float = MAX_GROWTH) -> None:
         """Compact the months that merges have left with over ``max_growth`` rows for each hour."""
@@ -102,19 +116,14 @@ class HourlyStore:
         kept = stored.where(F.isnull("months")).unionByName(deletions, allowMissingColumns=True)
         self.table.overwrite(kept.unionByName(rows, allowMissingColumns=True))
 
-    def _upsert(self, updates: DataFrame, deliveries: DataFrame, source: str) -> None:
+    def _upsert(
+        self, updates: DataFrame, deliveries: DataFrame, source: str, gathered: bool = False
+    ) -> None:
         """If only one of the two writes succeeds, repeating the merge still mends all."""
-        tied = self._log.tied(deliveries, source)
-
-        def with_turns(rows: DataFrame) -> DataFrame:
-            if tied is None:
-                return rows.withColumn("turn", F.lit(0))
-            return rows.join(tied, list(DELIVERY_KEY), "left").fillna(0, ["turn"])
-
         side_by_side(
             self.table.spark,
-            lambda: self.table.merge(with_turns(updates.withColumn("month_start", month_of("ts")))),
-            lambda: self._log.record(with_turns(deliveries), source),
+            lambda: self.table.merge(updates, gathered),
+            lambda: self._log.record(deliveries, source),
         )
 
     def _partitions_of_years(self, series_years: DataFrame) -> set[Partition]:
@@ -122,6 +131,12 @@ class HourlyStore:
         return {Partition(year, month) for year, _ in found for month in range(1, 13)}
 
 
+def _with_turns(rows: DataFrame, tied: DataFrame | None) -> DataFrame:
+    if tied is None:
+        return rows.withColumn("turn", F.lit(0))
+    return rows.join(tied, list(DELIVERY_KEY), "left").fillna(0, ["turn"])
+
+
 def _at_new_year(series_years: DataFrame) -> DataFrame:
     return series_years.select("series_id", F.make_date("year", F.lit(1), F.lit(1)).alias("ts"))
 
