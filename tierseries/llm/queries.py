@@ -18,6 +18,7 @@ from tierseries.llm.packing import read_packed, write_packed
 from tierseries.llm.quality_classifier import fit_quality, score_quality
 from tierseries.llm.quality_rules import BASE_RULES, judge
 from tierseries.llm.simhash import near_duplicate_groups
+from tierseries.llm.splits import over_all_cores
 from tierseries.llm.suffix_dedup import find_repeats
 from tierseries.llm.token_alignment import count_links, link_tokens, score_links, token_groups
 from tierseries.llm.token_spans import TokenizerPair
@@ -117,7 +118,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
-    docs = read_table(spark, data_dir).select("doc_id", "text")
+    docs = over_all_cores(read_table(spark, data_dir)).select("doc_id", "text")
     linked = staged(link_tokens(docs, token_groups("text", TokenizerPair())).drop("text"), "links")
     return score_links(linked, count_links(linked)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
@@ -151,7 +152,7 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
     marks = labels.agg(*[F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")])
-    failures = find_failures(read_table(spark, data_dir), filters, copy_filter=True)
+    failures = find_failures(over_all_cores(read_table(spark, data_dir)), filters, copy_filter=True)
     labelled = failures.join(marks, "doc_id", "left")
     losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
     return audit_orders(labelled, [*filters, "E"], separator="", **losses).drop("filter")
