@@ -26,8 +26,9 @@ from tierseries.scratch import staged
 # A ``pair`` is an A id followed by this many bits of B id.
 ID_BITS = 20
 
-# The bytes of text whose words are tokenized together. More means fewer words tokenized twice.
-_SLICE_BYTES = 2**25
+# The bytes of text whose words are tokenized together. More means fewer words tokenized twice,
+# but a worker's memory grows by several times as much.
+_SLICE_BYTES = 2**23
 
 _GROUPS = "array<struct<end: int, a_ids: array<int>, b_ids: array<int>>>"
 _LINKS = "array<struct<pair: bigint, n: bigint>>"
