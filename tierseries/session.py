@@ -1,6 +1,9 @@
 """A Spark session set up for this library."""
 
 import re
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +23,26 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTING_LOCK = threading.RLock()
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in one process rather than on a cluster."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting for the jobs of a block. Threads take turns, so it is always put back."""
+    with _SETTING_LOCK:
+        usual = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, usual)
+
+
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or reuse a session. Any other session works too: no result depends on a setting."""
     builder = SparkSession.builder.appName("tierseries")

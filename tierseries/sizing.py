@@ -1,7 +1,9 @@
 """Joins and task counts that rest on measured sizes, where Spark's own estimates mislead it."""
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +11,14 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 
 from tierseries.functions.columns import ColumnOrName, as_column
 from tierseries.scratch import checkpointed
+from tierseries.session import temporary_setting
 
 # A key with no more rows than this is never worth splitting, however small the rest is.
 HARMLESS_ROWS = 200_000
 
+# A task sorts so many narrow rows in about 200 MB.
+ROWS_PER_TASK = 2**21
+
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 _BYTES_PER_FIELD = 16
 _FIXED_WIDTH = (BooleanType, NumericType, DateType, TimestampNTZType)
@@ -128,6 +134,26 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
 
 
+def bounded_task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks that none gets over ``ROWS_PER_TASK`` rows, and one per core if that pays."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // HARMLESS_ROWS)
+    return max(1, worthwhile, math.ceil(n_rows / ROWS_PER_TASK))
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs of a block read files of hours in bounded and even shares.
+
+    A stored hour takes about a byte. A split of the usual size would be 100 million rows, and the
+    usual allowance for opening a file would put all the largest files into one task.
+    """
+    with (
+        temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "4m"),
+        temporary_setting(spark, "spark.sql.files.openCostInBytes", "32k"),
+    ):
+        yield
+
+
 def _measure(rows: DataFrame) -> tuple[DataFrame, bool]:
     """The rows, computed once, and whether they are small enough to broadcast."""
     unbounded = [f.name for f in rows.schema if not isinstance(f.dataType, _FIXED_WIDTH)]

@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 from tierseries.filesystem import Location, append_parquet, literal_path
 from tierseries.functions.columns import ColumnOrName
 from tierseries.functions.times import month_of
-from tierseries.sizing import KeySieve, max_broadcast_keys
+from tierseries.operators import bundles
+from tierseries.sizing import KeySieve, max_broadcast_keys, small_splits
 
 # A folder is compacted once it holds the files of so many merges, however small they are.
 MAX_CHANGES = 32
@@ -48,6 +49,7 @@ class Layout:
 
     ``dated_by`` names the column that decides a row's folder: its year, and its month if
     ``by_month``. Of a key's versions the last in ``precedence`` wins, then the last merged.
+    Hourly readings whose precedence is plain names, ending in ``value_nt``, can be ``bundled``.
     """
 
     schema: str
@@ -55,6 +57,7 @@ class Layout:
     dated_by: str | None = None
     by_month: bool = False
     precedence: Callable[[], Sequence[ColumnOrName]] = tuple
+    bundled: bool = False
 
 
 class Partition(NamedTuple):
@@ -145,7 +148,7 @@ class PartitionedTable:
             rows = rows.alias("new").join(known, same_key, "left_anti")
         self._append(rows, self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in. The rows may come from this very table.
 
         An overwrite that is killed can leave a folder half gone. So the rows are first written to
@@ -153,11 +156,11 @@ class PartitionedTable:
         """
         self.recover()
         if not self.exists():
-            self._append(rows, self.path)
+            self._append(rows, self.path, gathered=gathered)
             return
         name = uuid.uuid4().hex
         with (self._staging / name).kept_on_failure() as staged:
-            self._append(rows, staged)
+            self._append(rows, staged, gathered=gathered)
             with (self._staging / f"{name}.pending").kept_on_failure():
                 self._copy_in(staged)
 
@@ -199,8 +202,16 @@ class PartitionedTable:
     def _staging(self) -> Location:
         return self._folder.beside("staging")
 
+    @cached_property
+    def _bundle_order(self) -> Sequence[str]:
+        return self.layout.precedence()[:-1]
+
     def _settle(self, partitions: Collection[Partition]) -> None:
-        if partitions:
+        if partitions and self.layout.bundled:
+            versions = self._scan(partitions).select(*self._schema.names)
+            packed = bundles.gather(bundles.bundle(versions, self._bundle_order))
+            self.overwrite(bundles.winners(packed, self._bundle_order), gathered=True)
+        elif partitions:
             self.overwrite(self.read(partitions))
 
     def _changes(self) -> dict[Partition, set[int]]:
@@ -297,7 +308,8 @@ class PartitionedTable:
 
     def _copy_in(self, staged: str) -> None:
         years = PartitionedTable(self.spark, staged, self.layout).years()
-        self._writer(self._files(staged, years)).parquet(self.path, mode="overwrite")
+        with small_splits(self.spark):
+            self._writer(self._files(staged, years)).parquet(self.path, mode="overwrite")
 
     def _writer(self, placed: DataFrame) -> DataFrameWriter:
         ordered = placed.sortWithinPartitions(*self._levels, *self.layout.key)

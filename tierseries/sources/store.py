@@ -10,10 +10,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierseries.functions.times import month_of
 from tierseries.model import FROM_FEED, FROM_PAGE, HOUR_KEY, HOURLY_STORE_SCHEMA, MONTH_KEY
-from tierseries.operators import feed, pages
+from tierseries.operators import bundles, feed, pages
 from tierseries.operators.series import drop_missing, slice_range
 from tierseries.overlap import side_by_side
 from tierseries.sizing import KeySieve, as_lookup
@@ -25,6 +26,8 @@ MAX_GROWTH = 2
 
 _SERIES_YEAR = ["series_id", "year"]
 _ORIGIN = ("turn", "source", "delivery_id")
+_BATCH_SCHEMA = f"{HOURLY_STORE_SCHEMA}, delivery_id bigint"
+_BATCH_ORDER = ("fetched_at", "delivery_id")
 
 # Later fetches win, whatever their tier. Tier and value only make a complete tie repeatable.
 STORE = Layout(
@@ -33,6 +36,7 @@ STORE = Layout(
     dated_by="ts",
     by_month=True,
     precedence=lambda: ["fetched_at", *_ORIGIN, "tier", "value_nt"],
+    bundled=True,
 )
 
 
@@ -68,12 +72,17 @@ class HourlyStore:
         return _readings(self.table.read(self.table.partitions_of(firsts), wanted))
 
     def merge_feed(self, delivered: DataFrame) -> None:
-        """Merge feed rows, of any number for an hour, by adding files to their months."""
+        """Merge feed rows, of any number for an hour, by adding files to their months.
+
+        The feed is read once. Its hours travel in bundles to the task that writes their month.
+        """
         batches = feed.deliveries(delivered).withColumnRenamed("batch_id", "delivery_id")
-        months = batches.withColumn("month_start", month_of("ts"))
-        updates = feed.store_updates(delivered).withColumn("month_start", month_of("ts"))
-        tied = self._log.tied(months, FROM_FEED)
-        self._upsert(_with_turns(updates, tied), _with_turns(months, tied), FROM_FEED)
+        batches = batches.to(StructType.fromDDL(_BATCH_SCHEMA))
+        months = bundles.bundle(batches, _BATCH_ORDER)
+        months = _with_turns(months, self._log.tied(months, FROM_FEED))
+        latest = bundles.winners(bundles.gather(months), _BATCH_ORDER)
+        updates = latest.withColumn("source", F.lit(FROM_FEED))
+        self._upsert(updates, months, FROM_FEED, gathered=True)
 
     def merge_pages(self, sound: DataFrame, one_per_month: bool = False) -> None:
         """Merge sound pages, which are read more than once, by adding files to their months.
