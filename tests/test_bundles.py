@@ -80,3 +80,21 @@ def test_more_hours_are_gathered_into_more_tasks(spark, monkeypatch):
     packed = bundles.gather(bundles.bundle(many_hours(spark, 80, 1, "2024-02-01"), ORDER))
     sizes = rows_of(bundles.winners(packed, ORDER).groupBy(F.spark_partition_id()).count(), "count")
     assert len(sizes) == 8 and max(sizes) <= (480 + 48,)
+
+
+def changed_store(spark, path):
+    """Two days of 300 series, merged twice, and the number of the first merge."""
+    store = HourlyStore(spark, path)
+    store.replace_years(many_hours(spark, 301, 1, "2024-02-01").where("hour(ts) > 0"))
+    store.merge_feed(many_hours(spark, 300, 2, "2024-02-03").where("hour(ts) > 11"))
+    start = store.table.last_change()
+    store.merge_feed(many_hours(spark, 300, "nullif(hour(ts), 5)", "2024-02-02"))
+    return store, start
+
+
+def test_a_report_of_many_changes_shuffles_no_single_hours(spark, tmp_path, monkeypatch):
+    store, start = changed_store(spark, str(tmp_path / "store"))
+    hours = store.table.read_against(start)
+    assert shuffled_rows(hours) <= (3 + 2) * 300, "three bundles and two marks of change a series"
+    monkeypatch.setattr(PartitionedTable, "_pays_to_bundle", lambda *_: False)
+    assert Counter(hours.collect()) == Counter(store.table.read_against(start).collect())

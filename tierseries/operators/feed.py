@@ -62,7 +62,7 @@ def changes_by_month(hours: DataFrame) -> DataFrame:
     ``hours`` are store rows, deleted ones included, each with its hour's earlier row or null.
     """
     has, had = has_reading(), F.isnotnull("before.value_nt")
-    differs = F.struct("value_nt", "tier") != F.struct("before.value_nt", "before.tier")
+    differs = ~F.equal_null("value_nt", "before.value_nt") | ~F.equal_null("tier", "before.tier")
     return (
         hours.where(has | had)
         .groupBy("series_id", month_of("ts").alias("month_start"))

@@ -26,7 +26,7 @@ from tierseries.operators.series import keep_last
 from tierseries.operators.summaries import describe_years
 from tierseries.overlap import side_by_side
 from tierseries.scratch import checkpointed, staged
-from tierseries.sizing import fan_out
+from tierseries.sizing import fan_out, small_splits
 from tierseries.sources.catalog_file import CatalogFile
 from tierseries.sources.publishers import Publisher
 from tierseries.sources.store import HourlyStore
@@ -80,7 +80,9 @@ def nightly_update(
     start = store.table.last_change()
     store.merge_feed(delivered)
     _fetch_and_merge(typed, warehouse, publisher, today)
-    report = staged(changes_by_month(store.table.read_against(start)), "changes")
+    with small_splits(warehouse.spark):
+        hours = store.table.read_against(start, ["value_nt", "tier"])
+        report = staged(changes_by_month(hours), "changes")
     store.tidy()
     return report
 

@@ -16,7 +16,7 @@ from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,7 @@ from tierseries.filesystem import Location, append_parquet, literal_path
 from tierseries.functions.columns import ColumnOrName
 from tierseries.functions.times import month_of
 from tierseries.operators import bundles
-from tierseries.sizing import KeySieve, max_broadcast_keys, small_splits
+from tierseries.sizing import KeySieve, bounded_task_count, max_broadcast_keys, small_splits
 
 # A folder is compacted once it holds the files of so many merges, however small they are.
 MAX_CHANGES = 32
@@ -32,6 +32,12 @@ MAX_CHANGES = 32
 # The ``change_no`` of rows that were their key's only version when they were written.
 _SETTLED = 0
 
+# With fewer changed groups, shuffling their rows one by one costs less than bundling them.
+_MIN_BUNDLED_GROUPS = 256
+
+# About the versions in a changed group of hours: a month as it was, and as it came again.
+_VERSIONS_PER_GROUP = 1500
+
 # Sorted hours take almost no room as deltas, which halves the files against a dictionary of them.
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
@@ -104,21 +110,30 @@ class PartitionedTable:
 
         ``wanted`` is a sieve on the key. A changed key that it holds back is left out unshuffled.
         """
-        sole, contested = self._versions(partitions)
+        sole, contested, _ = self._versions(partitions)
         winners = self._winners(contested if wanted is None else wanted.passing(contested))
         return sole.union(winners).select(*self._schema.names)
 
-    def read_against(self, change_no: int) -> DataFrame:
+    def read_against(self, change_no: int, compared: Sequence[str] = ()) -> DataFrame:
         """The current row of every key, and in ``before`` its row as of an earlier change.
 
         That number comes from :meth:`last_change`, and holds until the next compaction.
+        If any columns are named in ``compared``, ``before`` has only those.
         """
-        sole, contested = self._versions(None)
-        old = F.when(F.col("change_no") <= change_no, F.struct(*self._schema.names))
-        so_far = self._rivals().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        before = F.last(old, ignorenulls=True).over(so_far)
-        changed = self._winners(contested.withColumn("before", before))
-        return sole.withColumn("before", old).union(changed).select(*self._schema.names, "before")
+        sole, contested, n_groups = self._versions(None)
+        names, is_old = self._schema.names, F.col("change_no") <= change_no
+        compared = compared or names
+        old = F.when(is_old, F.struct(*compared))
+        if self._pays_to_bundle(n_groups):
+            versions = contested.select(*names, is_old.alias("is_old"))
+            before = F.when(F.isnotnull("before"), F.struct(*[f"before.{x}" for x in compared]))
+            changed = self._bundled_winners(versions, n_groups, "is_old")
+            changed = changed.withColumn("before", before)
+        else:
+            so_far = self._rivals().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            before = F.last(old, ignorenulls=True).over(so_far)
+            changed = self._winners(contested.withColumn("before", before))
+        return sole.select(*names, old.alias("before")).union(changed.select(*names, "before"))
 
     def read_groups(self, rows: DataFrame, period: Period | None = month_of) -> DataFrame:
         """The current rows that agree with any of ``rows`` in first key column and ``period``.
@@ -222,8 +237,10 @@ class PartitionedTable:
             changes[Partition(*levels)].add(change_no)
         return changes
 
-    def _versions(self, partitions: Collection[Partition] | None) -> tuple[DataFrame, DataFrame]:
-        """The rows that are known to be their key's only version, and all others.
+    def _versions(
+        self, partitions: Collection[Partition] | None
+    ) -> tuple[DataFrame, DataFrame, int]:
+        """The rows known to be their key's only version, all others, and how many groups changed.
 
         Changed groups are told by their hashes, taken folder by folder from the quietest for as
         long as they fit a broadcast. A busier folder counts as changed throughout, so its groups
@@ -232,13 +249,16 @@ class PartitionedTable:
         rows = self._scan(partitions)
         changed = [x for x in self._changes() if partitions is None or x in partitions]
         if not changed:
-            return rows, rows.limit(0)
+            return rows, rows.limit(0), 0
         in_changed, is_settled = self._lies_in(changed), F.col("change_no") == _SETTLED
-        group = F.xxhash64(*self._group(month_of))
+        by_folder = [self.layout.key[0], *self._levels]
+        group = F.xxhash64(*(by_folder if self.layout.by_month else self._group(month_of)))
         changes = rows.where(in_changed & ~is_settled)
         groups = changes.select(*self._levels, group.alias("changed_group")).distinct()
-        if not (quiet := self._quietest(groups)):
-            return rows.where(~in_changed), rows.where(in_changed)
+        counted = groups.groupBy(*self._levels).count().collect()
+        n_groups = sum(row[-1] for row in counted)
+        if not (quiet := self._quietest(counted)):
+            return rows.where(~in_changed), rows.where(in_changed), n_groups
 
         wanted = F.broadcast(groups.where(self._lies_in(quiet)).select("changed_group"))
         is_sifted = self._lies_in(quiet) & is_settled
@@ -247,10 +267,10 @@ class PartitionedTable:
             for how in ("left_anti", "left_semi")
         )
         contested = rows.where(in_changed & ~is_sifted).union(touched)
-        return rows.where(~in_changed).union(untouched), contested
+        return rows.where(~in_changed).union(untouched), contested, n_groups
 
-    def _quietest(self, groups: DataFrame) -> list[Partition]:
-        counted = sorted(groups.groupBy(*self._levels).count().collect(), key=lambda row: row[-1])
+    def _quietest(self, counted: list[Row]) -> list[Partition]:
+        counted = sorted(counted, key=lambda row: row[-1])
         totals, limit = accumulate(row[-1] for row in counted), max_broadcast_keys(self.spark)
         return [Partition(*row[:-1]) for row, total in zip(counted, totals) if total <= limit]
 
@@ -296,6 +316,17 @@ class PartitionedTable:
         ranked = versions.withColumn("beaten", F.lead(F.lit(1)).over(self._rivals()))
         return ranked.where(F.isnull("beaten")).drop("beaten")
 
+    def _pays_to_bundle(self, n_groups: int) -> bool:
+        return self.layout.bundled and n_groups >= _MIN_BUNDLED_GROUPS
+
+    def _bundled_winners(
+        self, versions: DataFrame, n_groups: int, earlier: str | None = None
+    ) -> DataFrame:
+        n_tasks = bounded_task_count(self.spark, n_groups * _VERSIONS_PER_GROUP)
+        packed = bundles.bundle(versions, self._bundle_order, earlier)
+        grouped = packed.repartition(n_tasks, *bundles.BUNDLE_GROUP)
+        return bundles.winners(grouped, self._bundle_order, earlier)
+
     def _append(
         self, rows: DataFrame, root: str, change_no: int = _SETTLED, gathered: bool = False
     ) -> None:
