@@ -98,3 +98,11 @@ def test_a_report_of_many_changes_shuffles_no_single_hours(spark, tmp_path, monk
     assert shuffled_rows(hours) <= (3 + 2) * 300, "three bundles and two marks of change a series"
     monkeypatch.setattr(PartitionedTable, "_pays_to_bundle", lambda *_: False)
     assert Counter(hours.collect()) == Counter(store.table.read_against(start).collect())
+
+
+def test_a_read_after_many_changes_shuffles_no_single_hours(spark, tmp_path, monkeypatch):
+    store, _ = changed_store(spark, str(tmp_path / "store"))
+    hours = store.table.read()
+    assert shuffled_rows(hours) <= (3 + 2) * 300, "three bundles and two marks of change a series"
+    monkeypatch.setattr(PartitionedTable, "_pays_to_bundle", lambda *_: False)
+    assert Counter(hours.collect()) == Counter(store.table.read().collect())

@@ -134,8 +134,9 @@ def decode_hours(sound: DataFrame, *carried: str) -> DataFrame:
     """
     return (
         page_days(sound)
+        .withColumn("midnight", F.col("obs_date").cast("timestamp_ntz"))
         .withColumn("hour", F.explode(matrix.hours_of_day()))
-        .withColumn("ts", hour_at("obs_date", F.col("hour")))
+        .withColumn("ts", hour_at("midnight", F.col("hour")))
         .withColumn("value_nt", matrix.cell_value("cells", "hour"))
         .select("fetch_id", *HOUR_KEY, "value_nt", "tier", "fetched_at", "month_start", *carried)
     )
@@ -153,8 +154,9 @@ def gather_months(sound: DataFrame, n_pages: int) -> DataFrame:
 
 def store_updates(sound: DataFrame, *carried: str) -> DataFrame:
     """What pages have to say to the store: readings, and deletions once their month is over."""
-    hours = decode_hours(sound, *carried).where(~fetched_while_open("month_start") | has_reading())
-    hours = hours.withColumn("source", F.lit(FROM_PAGE))
+    sound = sound.withColumn("is_closed", ~fetched_while_open("month_start"))
+    hours = decode_hours(sound, "is_closed", *carried).where(F.col("is_closed") | has_reading())
+    hours = hours.drop("is_closed").withColumn("source", F.lit(FROM_PAGE))
     return hours.withColumnRenamed("fetch_id", "delivery_id").drop("month_start")
 
 

@@ -110,9 +110,15 @@ class PartitionedTable:
 
         ``wanted`` is a sieve on the key. A changed key that it holds back is left out unshuffled.
         """
-        sole, contested, _ = self._versions(partitions)
-        winners = self._winners(contested if wanted is None else wanted.passing(contested))
-        return sole.union(winners).select(*self._schema.names)
+        sole, contested, n_groups = self._versions(partitions)
+        names = self._schema.names
+        if wanted is not None:
+            contested = wanted.passing(contested)
+        if self._pays_to_bundle(n_groups):
+            winners = self._bundled_winners(contested.select(*names), n_groups)
+        else:
+            winners = self._winners(contested)
+        return sole.select(*names).union(winners.select(*names))
 
     def read_against(self, change_no: int, compared: Sequence[str] = ()) -> DataFrame:
         """The current row of every key, and in ``before`` its row as of an earlier change.
