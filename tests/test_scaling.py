@@ -95,6 +95,13 @@ def test_a_sieve_loses_no_wanted_row_even_if_the_types_differ(spark):
     assert len(set(passing)) == len(passing)
 
 
+def test_a_sieve_works_out_the_key_of_each_row_once(spark):
+    sieve = KeySieve(scratch.checkpointed(spark.range(3)), ["id"])
+    rows = spark.range(100).select(F.bit_count("id").cast("bigint").alias("id"))
+    (condition,) = re.findall("Join condition: .*", plan_of(sieve.passing(rows)))
+    assert "key_hash" in condition and "xxhash64" not in condition
+
+
 def test_a_sieve_of_a_million_keys_still_holds_the_others_back(spark):
     sieve = KeySieve(spark.range(10**6), ["id"])
     assert sieve.passing(spark.range(-100_000, 0)).count() < 200

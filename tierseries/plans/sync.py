@@ -147,6 +147,12 @@ def plan_refresh(valid: DataFrame, warehouse: Warehouse, today: date) -> DataFra
     return months_to_refresh(valid, stored, warehouse.catalog.read(), today)
 
 
+def make_plan(valid: DataFrame, warehouse: Warehouse, today: date) -> DataFrame:
+    """Work out :func:`plan_refresh` now, with the store's files shared evenly among the tasks."""
+    with small_splits(warehouse.spark):
+        return checkpointed(plan_refresh(valid, warehouse, today))
+
+
 def read_requested(store: HourlyStore, valid: DataFrame) -> DataFrame:
     """The stored readings that valid requests cover, each once. Nothing is fetched."""
     stored = store.readings_near_months(requests.request_months(valid))
@@ -179,7 +185,7 @@ def _fetch_and_merge(
     )
 
     store.table.recover()
-    answers = _ask(publisher, checkpointed(plan_refresh(valid, warehouse, today)), today)
+    answers = _ask(publisher, make_plan(valid, warehouse, today), today)
     side_by_side(
         spark,
         lambda: warehouse.reject_unsound(answers),

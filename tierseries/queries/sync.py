@@ -11,7 +11,6 @@ from tierseries.queries.catalog import update_tier_catalog
 from tierseries.queries.requests import MISSING_MONTHS_IN, STALE_MONTHS_IN
 from tierseries.queries.snapshot import TODAY, loaded_warehouse, new_warehouse
 from tierseries.queries.terms import FEED, LISTINGS, PAGES, READINGS, REQUESTS, statement
-from tierseries.scratch import checkpointed
 from tierseries.sources.publishers import ArchivePublisher
 from tierseries.sources.tables import Tables
 from tierseries.sources.warehouse import Warehouse
@@ -125,8 +124,8 @@ def sync_rerun_backlog(spark: SparkSession, data_dir: str, today: date = TODAY)
     """Sync, then plan again from nothing but what was written, and explain what is still due."""
     tables = Tables(spark, data_dir)
     root = _sync(tables, loaded_warehouse(tables), today).warehouse.root
-    planned = sync.plan_refresh(tables.valid_requests(), Warehouse(spark, root), today)
-    return sync.explain_backlog(checkpointed(planned), _publisher(tables), today)
+    planned = sync.make_plan(tables.valid_requests(), Warehouse(spark, root), today)
+    return sync.explain_backlog(planned, _publisher(tables), today)
 
 
 SYNC_RERUN_BACKLOG_SQL = statement(

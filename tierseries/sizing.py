@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
-from tierseries.functions.columns import ColumnOrName, as_column
+from tierseries.functions.columns import ColumnOrName, as_column, evaluated_once
 from tierseries.scratch import checkpointed
 from tierseries.session import temporary_setting
 
@@ -71,7 +71,7 @@ class KeySieve:
         if max_broadcast_keys(rows.sparkSession):
             words = F.broadcast(words)
         fits = (own_class == F.col("wanted_class")) & (marks.bitwiseAND(F.col("unmarked")) == 0)
-        hashed = rows.withColumn("key_hash", F.xxhash64(*self._keys))
+        hashed = rows.withColumn("key_hash", evaluated_once(F.xxhash64(*self._keys)))
         return hashed.join(words, fits, "left_semi").drop("key_hash")
 
 
