@@ -7,10 +7,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, data_files, plan_of, requests_for, rows_of, series_rows, store_rows
+from tests.builders import (
+    at,
+    data_files,
+    plan_of,
+    requests_for,
+    rows_of,
+    series_rows,
+    shuffled_rows,
+    store_rows,
+)
 from tests.comparing import assert_same_rows, run_sql
-from tierseries import scratch
-from tierseries.operators import charts, coverage, pages
+from tierseries import scratch, sizing
+from tierseries.models.shapes import storm_shapes
+from tierseries.operators import charts, coverage, pages, storms
 from tierseries.overlap import side_by_side
 from tierseries.queries.registry import QUERIES, sql_of
 from tierseries.sizing import KeySieve, as_lookup, crowded_keys, salted_join
@@ -153,6 +163,21 @@ def test_a_crowded_key_is_joined_whole_by_several_tasks(slicing_session, how):
     assert sum(key == -1 for key, _ in placed) > 1
 
 
+def test_many_storms_take_more_tasks_and_shuffle_no_calm_day(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    values = [-60] + [-30] * 999
+    rows = [row for n in range(10) for row in series_rows(at("2024-01-01"), values, series=n)]
+    stored = store_rows(session, rows)
+    near = storms.readings_around(stored, storms.storm_onsets(stored), before=0, after=47)
+    assert shuffled_rows(near) < 10 * 60 and near.count() == 10 * 48
+
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 96)
+    shapes = storm_shapes(stored)
+    assert [row.shape for row in shapes.collect()] == [[1] + [0.5] * 47] * 10
+    assert "hashpartitioning(series_id, onset, 5)" in plan_of(shapes)
+
+
 def test_everyone_may_ask_for_the_same_day(spark):
     asked = requests_for(spark, *[("2024-03-01", "2024-03-01")] * 2000)
     stored = store_rows(spark, series_rows(at("2024-03-01 21:00"), [1] * 5))

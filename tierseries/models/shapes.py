@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tierseries.functions.times import hour_from_number
 from tierseries.operators.storms import readings_around, storm_onsets
 from tierseries.scratch import checkpointed
+from tierseries.sizing import in_bounded_tasks
 
 SHAPE_HOURS = 48
 N_CLUSTERS = 4
@@ -19,8 +20,10 @@ _SEEDS = range(10)
 def storm_shapes(readings: DataFrame, n_hours: int = SHAPE_HOURS) -> DataFrame:
     """For each onset without a gap after it, its first hours divided by their lowest reading."""
     course = F.sort_array(F.collect_list(F.struct("offset_hours", "value_nt")))["value_nt"]
+    onsets = checkpointed(storm_onsets(readings))
+    hours = readings_around(readings, onsets, before=0, after=n_hours - 1)
     return (
-        readings_around(readings, storm_onsets(readings), before=0, after=n_hours - 1)
+        in_bounded_tasks(hours, onsets.count() * n_hours, "series_id", "onset")
         .groupBy("series_id", "onset")
         .agg(F.min("value_nt").alias("min_nt"), course.alias("course"))
         .where(F.size("course") == n_hours)
@@ -43,7 +46,7 @@ def cluster_shapes(
     So is a fit that has not settled after ``max_rounds``; an unsettled one is never returned.
     """
     shapes = checkpointed(shapes)
-    n_possible = shapes.select("shape").distinct().limit(n_clusters).count()
+    n_possible = _count_different(shapes.select("shape"), n_clusters)
     if n_possible < 2:
         return shapes.withColumn("cluster_no", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
@@ -55,3 +58,12 @@ def cluster_shapes(
             cluster_no = numbers[F.col("prediction")].alias("cluster_no")
             return model.transform(points).select(*shapes.columns, cluster_no)
     raise RuntimeError(f"no start settled on {n_possible} filled clusters in {max_rounds} rounds")
+
+
+def _count_different(shapes: DataFrame, at_most: int) -> int:
+    """Look for one more shape at a time, so that no task has to remember all that it has seen."""
+    for n_found in range(at_most):
+        if (row := shapes.first()) is None:
+            return n_found
+        shapes = shapes.where(F.col("shape") != F.lit(row.shape))
+    return at_most

@@ -8,7 +8,7 @@ from tierseries.functions.times import hour_from_number, hour_number
 from tierseries.model import FINAL, HOURS_PER_DAY, STORM_THRESHOLD_NT
 from tierseries.operators.blocks import block_window, with_margins, without_margins
 from tierseries.operators.runs import adjoins, collapse_runs
-from tierseries.sizing import as_lookup
+from tierseries.sizing import in_bounded_tasks, sparse_join
 
 QUIET_HOURS_BEFORE_ONSET = 24
 
@@ -53,8 +53,9 @@ def storm_onsets(readings: DataFrame, threshold: float = STORM_THRESHOLD_NT) ->
     """The storm hours that follow a whole day without one, as hour numbers in ``onset``."""
     stormy = readings.where(is_storm(threshold=threshold)).select("series_id", "ts")
     pause = F.col("hour") - F.lag("hour").over(block_window())
+    blocks = with_margins(stormy, before=QUIET_HOURS_BEFORE_ONSET)
     return (
-        with_margins(stormy, before=QUIET_HOURS_BEFORE_ONSET)
+        in_bounded_tasks(blocks, stormy.count(), "series_id", "block")
         .withColumn("pause", pause)
         .transform(without_margins)
         .where(F.isnull("pause") | (F.col("pause") > QUIET_HOURS_BEFORE_ONSET))
@@ -73,10 +74,9 @@ def readings_around(readings: DataFrame, onsets: DataFrame, before: int, after:
 
     onset = F.col("onset")
     days = onsets.withColumn("day", F.explode(F.sequence(day(onset - before), day(onset + after))))
+    hours = readings.withColumn("hour", hour_number("ts")).withColumn("day", day(F.col("hour")))
     return (
-        readings.withColumn("hour", hour_number("ts"))
-        .withColumn("day", day(F.col("hour")))
-        .join(as_lookup(days), ["series_id", "day"])
+        sparse_join(hours, days, ["series_id", "day"])
         .select("series_id", "onset", (F.col("hour") - onset).alias("offset_hours"), "value_nt")
         .where(F.col("offset_hours").between(-before, after))
     )

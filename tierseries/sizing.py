@@ -119,6 +119,28 @@ def salted_join(
     return many.join(few.hint("merge"), [*keys, "salt"], how).drop("salt", "n_shares")
 
 
+def sparse_join(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which most rows of ``many`` have no partner, and no key is crowded.
+
+    If ``few`` is too large to broadcast, those rows are sifted out before the shuffle, and the rest
+    go to as many tasks as they need. To count them, ``many`` is read twice.
+    """
+    few, fits = _measure(few)
+    if fits:
+        return many.join(F.broadcast(few), list(keys))
+    if max_broadcast_keys(many.sparkSession):
+        many = KeySieve(few, keys).passing(many)
+    n_tasks = bounded_task_count(many.sparkSession, many.count() + few.count())
+    many, few = (side.repartition(n_tasks, *keys) for side in (many, few))
+    return many.join(few.hint("merge"), list(keys))
+
+
+def in_bounded_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition about ``n_rows`` rows by ``keys``. More rows get more tasks, not larger ones."""
+    n_tasks = bounded_task_count(rows.sparkSession, n_rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks > 1 else rows
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are small, but about to cause much work, over all tasks.
 
