@@ -161,6 +161,20 @@ def test_a_huge_group_is_counted_without_listing_its_links(spark):
     assert scores == [(2 * 10**10, 2 * 10**10, 4 * 10**10)] * 2
 
 
+def test_links_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def batch_size(_, links):
+        n_bytes = links.values.nbytes
+        return pa.array([{"n_best": n_bytes, "count_sum": 0, "rare": []}] * len(links), found)
+
+    rare = pa.list_(pa.struct({"pair": pa.int64(), "n": pa.int64()}))
+    found = pa.struct({"n_best": pa.int64(), "count_sum": pa.int64(), "rare": rare})
+    monkeypatch.setattr(token_alignment._CommonPairs, "look_up", batch_size)
+    links = "transform(sequence(id, id + 999), pair -> struct(pair, 1L AS n)) AS links"
+    linked = spark.range(0, 1000, 1, 1).selectExpr(links)
+    sizes = [row.n_best for row in score_links(linked, count_links(linked)).collect()]
+    assert len(sizes) == 1000 and max(sizes) < 3 * 2**20
+
+
 def test_groups_reach_their_summary_in_one_worker_without_a_shuffle(spark, tokenizers):
     plan = plan_of(link_tokens(documents(spark, ["a"]), token_groups("text", tokenizers)))
     assert plan.count(") ArrowEvalPython") == 1 and "Exchange" not in plan

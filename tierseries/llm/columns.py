@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from tierseries.functions.columns import ColumnOrName
 from tierseries.llm.ragged import running_total, slices_of
+from tierseries.scratch import staged
+from tierseries.session import temporary_setting
 
 # Small enough for a slice and the arrays derived from it to stay in the processor's cache.
 _SLICE_VALUES = 2**19
 
+# The rows that are decoded from Parquet at once, where each may hold kilobytes.
+_WIDE_ROWS_PER_READ = 256
+
 
 def batched(
     compute: Callable[[pa.Array], pa.Array],
@@ -33,6 +38,20 @@ def batched(
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)
 
 
+def staged_in_batches(rows: DataFrame, label: str, batch_bytes: int) -> DataFrame:
+    """Compute wide rows now into a Parquet table, handing Python ``batch_bytes`` at a time.
+
+    Slicing inside Python comes too late to save memory: by then the whole batch lies in the JVM's
+    queue of rows, in its Arrow and socket buffers, and in the worker.
+    """
+    spark = rows.sparkSession
+    with (
+        temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", batch_bytes),
+        temporary_setting(spark, "spark.sql.parquet.columnarReaderBatchSize", _WIDE_ROWS_PER_READ),
+    ):
+        return staged(rows, label)
+
+
 def row_slices(values: pa.Array, slice_values: int) -> list[slice]:
     """Cut texts or lists into slices of about so many bytes or elements."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

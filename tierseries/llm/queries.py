@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierseries.llm.bpe import load_tokenizer, round_trip
+from tierseries.llm.columns import staged_in_batches
 from tierseries.llm.embedding_dedup import near_duplicate_vectors
 from tierseries.llm.filter_audit import audit_orders, find_failures
 from tierseries.llm.lm_scoring import score_texts
@@ -20,12 +21,18 @@ from tierseries.llm.quality_rules import BASE_RULES, judge
 from tierseries.llm.simhash import near_duplicate_groups
 from tierseries.llm.splits import over_all_cores
 from tierseries.llm.suffix_dedup import find_repeats
-from tierseries.llm.token_alignment import count_links, link_tokens, score_links, token_groups
+from tierseries.llm.token_alignment import (
+    TEXT_BATCH_BYTES,
+    count_links,
+    link_tokens,
+    score_links,
+    token_groups,
+)
 from tierseries.llm.token_spans import TokenizerPair
 from tierseries.llm.toxicity import fit_toxicity, score_toxicity
 from tierseries.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
 from tierseries.llm.words import text_or_empty, words_of
-from tierseries.scratch import scratch_path, staged
+from tierseries.scratch import scratch_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SETTINGS = MixSettings(budget=1.5, max_epochs=2)
@@ -119,7 +126,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
     docs = over_all_cores(read_table(spark, data_dir)).select("doc_id", "text")
-    linked = staged(link_tokens(docs, token_groups("text", TokenizerPair())).drop("text"), "links")
+    linked = link_tokens(docs, token_groups("text", TokenizerPair())).drop("text")
+    linked = staged_in_batches(linked, "links", TEXT_BATCH_BYTES)
     return score_links(linked, count_links(linked)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )

@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierseries.functions.columns import ColumnOrName
-from tierseries.llm.columns import batched, row_slices, unused_name, with_fields
+from tierseries.llm.columns import batched, row_slices, staged_in_batches, unused_name, with_fields
 from tierseries.llm.ragged import Ragged, run_bounds, spread
 from tierseries.llm.token_spans import TokenizerPair
-from tierseries.scratch import staged
 
 # A ``pair`` is an A id followed by this many bits of B id.
 ID_BITS = 20
@@ -29,6 +28,10 @@ ID_BITS = 20
 # The bytes of text whose words are tokenized together. More means fewer words tokenized twice.
 _SLICE_BYTES = 2**25
 
+# The bytes of texts, and of links, that a task hands to Python at once. Links gain nothing by more.
+TEXT_BATCH_BYTES = 2**23
+_LINK_BATCH_BYTES = 2**21
+
 _GROUPS = "array<struct<end: int, a_ids: array<int>, b_ids: array<int>>>"
 _LINKS = "array<struct<pair: bigint, n: bigint>>"
 _SUMMARY = (
@@ -49,6 +52,8 @@ def token_groups(text: ColumnOrName, tokenizers: TokenizerPair) -> Column:
         for batch in batches:
             for rows in row_slices(batch, _SLICE_BYTES):
                 yield from tokenizers.align(Ragged.from_texts(batch[rows]))
+                # Workers are reused, and Arrow would keep what it has freed for as long.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(align, _GROUPS).asNondeterministic()(F.make_valid_utf8(text))
 
@@ -86,15 +91,16 @@ def score_links(linked: DataFrame, counts: DataFrame, max_common: int = 2**20) -
     over links. At most ``max_common`` of the commonest pairs go to the tasks. The rest are joined,
     and since that many pairs are about as common or more, none of them can crowd a task.
     """
-    counts = staged(counts, "link-counts")
+    counts = staged_in_batches(counts, "link-counts", _LINK_BATCH_BYTES)
     least = _least_common_count(counts, max_common)
     common = _CommonPairs(counts.where(F.col("n_docs") >= least).toArrow())
     found, row, more = (unused_name(linked, name) for name in ("found", "row", "more"))
     fields = f"n_best bigint, count_sum bigint, rare {_LINKS}"
     scored = linked.withColumn(found, batched(common.look_up, "links", fields)).drop("links")
+    numbered = scored.withColumn(row, F.monotonically_increasing_id())
+    scored = staged_in_batches(numbered, "link-scores", _LINK_BATCH_BYTES)
     scores = {name: F.col(found)[name] for name in ("n_best", "count_sum")}
     if least > 1:
-        scored = staged(scored.withColumn(row, F.monotonically_increasing_id()), "link-scores")
         rare = scored.select(row, F.inline(F.col(found)["rare"]))
         sums = F.struct(
             F.sum(F.when(F.col("is_best"), F.col("n"))).alias("n_best"),
